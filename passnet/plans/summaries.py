@@ -1,0 +1,16 @@
+"""Keeping mergeable summaries of the event feed."""
+
+from pyspark.sql import DataFrame
+
+from passnet.reports.sketches import LINK_SUMMARIES, LINK_SUMMARY_KEY, link_summaries, merge_link_summaries
+from passnet.sources.tables import Table
+
+
+def add_link_summaries(events: DataFrame, table_dir: str, delivery: int = 0) -> DataFrame:
+    """Merge a delivery of events into the stored summaries per team and year, and return those.
+
+    Deliveries are numbered upwards, and one whose number has been reached already is ignored.
+    """
+    table = Table(events.sparkSession, table_dir, LINK_SUMMARIES, LINK_SUMMARY_KEY, unique=False)
+    table.upsert(merge_link_summaries(table.read(), link_summaries(events)), step=delivery)
+    return table.read()
