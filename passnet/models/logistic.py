@@ -1,6 +1,6 @@
 """Logistic regression that is fitted with MLlib and applied as a plain column expression."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -21,6 +21,10 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
+def margin(intercept: float, weights: Iterable[float], features: Iterable[Column]) -> Column:
+    return sum((float(weight) * feature for weight, feature in zip(weights, features)), F.lit(float(intercept)))
+
+
 def fit_probability(training: DataFrame, label: Column, features: Mapping[str, Column], penalty: float) -> Column:
     """Learn the chance that ``label`` is true from ``features``, which must never be null.
 
@@ -33,5 +37,4 @@ def fit_probability(training: DataFrame, label: Column, features: Mapping[str, C
         return F.lit((true + 1) / (seen["rows"] + 2))
     vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(vectors)
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features.values()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return 1 / (1 + F.exp(-margin(model.intercept, model.coefficients.toArray(), features.values())))

@@ -1,6 +1,5 @@
 """A player's role, from where and how they pass."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from passnet.functions import events as event
 from passnet.functions.events import PITCH_WIDTH
 from passnet.models.completion import pass_geometry
+from passnet.models.logistic import margin
 from passnet.operators.ranking import top
 from passnet.scratch import materialize_measured
 
@@ -27,31 +27,38 @@ def predict_roles(events: DataFrame, lineups: DataFrame, held_back: Column, min_
     ``held_back`` is a condition on ``player_id``. Those players' roles are shown but never learned from.
     """
     shape = pass_geometry(fill=True)
-    habits = F.array(
-        F.avg(shape["start_x"]),
-        F.stddev_pop(shape["start_x"]),
-        F.avg(F.abs(shape["start_y"] - PITCH_WIDTH / 2)),
-        F.avg(shape["end_x"] - shape["start_x"]),
-        F.avg(shape["length"]),
-    )
+    habits = {
+        "depth": F.avg(shape["start_x"]),
+        "roaming": F.stddev_pop(shape["start_x"]),
+        "width": F.avg(F.abs(shape["start_y"] - PITCH_WIDTH / 2)),
+        "advance": F.avg(shape["end_x"] - shape["start_x"]),
+        "length": F.avg(shape["length"]),
+    }
     passers = (
         events.where(event.is_pass() & F.col("player_id").isNotNull())
         .groupBy("player_id")
-        .agg(F.count("*").alias("passes"), habits.alias("habits"))
+        .agg(F.count("*").alias("passes"), *(habit.alias(name) for name, habit in habits.items()))
         .where(F.col("passes") >= min_passes)
     )
     teaches = F.col("known_role").isNotNull() & ~held_back
     players, seen = materialize_measured(
         passers.join(known_roles(lineups), "player_id", "left"), teachers=F.count_if(teaches)
     )
-    players = players.withColumn("features", array_to_vector("habits"))
     if seen["rows"] == seen["teachers"]:
-        return players.select("player_id", "known_role", F.col("known_role").alias("predicted_role")).limit(0)
-    if not seen["teachers"]:
+        predicted = F.col("known_role")
+    elif seen["teachers"]:
+        predicted = _fit_roles(players.where(teaches), [F.col(name) for name in habits])
+    else:
         raise ValueError("no player with enough passes has a known role to learn from")
+    return players.where(~teaches).select("player_id", "known_role", predicted.alias("predicted_role"))
+
 
-    indexer = StringIndexer(inputCol="known_role", outputCol="label", stringOrderType="alphabetAsc")
-    classifier = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-4)
-    roles, model = Pipeline(stages=[indexer, classifier]).fit(players.where(teaches)).stages
-    predicted = F.get(F.lit(roles.labels), F.col("prediction").cast("int")).alias("predicted_role")
-    return model.transform(players.where(~teaches)).select("player_id", "known_role", predicted)
+def _fit_roles(teachers: DataFrame, features: list[Column]) -> Column:
+    indexer = StringIndexer(inputCol="known_role", outputCol="label", stringOrderType="alphabetAsc").fit(teachers)
+    examples = indexer.transform(teachers).withColumn("features", array_to_vector(F.array(*features)))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+    options = (
+        F.struct(margin(intercept, weights, features).alias("margin"), F.lit(role).alias("role"))
+        for role, intercept, weights in zip(indexer.labels, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
+    )
+    return F.array_max(F.array(*options))["role"]
