@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from passnet.functions.numbers import is_finite
 from passnet.graph.components import component_leaders
-from passnet.graph.iteration import Step, sending_along
+from passnet.graph.iteration import Step, iterative, sending_along
 from passnet.graph.links import forward_and_backward, is_loop, players_on, reverse
 from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source
@@ -126,6 +126,7 @@ def _joined_player_flows(links: DataFrame, by: Sequence[str], measure: _Measure)
     return flows.unionByName(players_on(links, by).withColumn("flow", F.lit(0.0)))
 
 
+@iterative
 def _joined_flows(links: DataFrame, by: Sequence[str], measure: _Measure) -> DataFrame:
     count = F.sum(F.col("paths") * F.col("weight"))
     paths = F.when(is_finite(count), count).otherwise(F.raise_error("too many shortest paths to count"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from passnet.graph.iteration import is_own, receiver, sending_along, until_stable
+from passnet.graph.iteration import is_own, iterative, receiver, sending_along, until_stable
 from passnet.graph.links import both_ways, is_loop, unordered_pairs, with_end_values, with_loops
 from passnet.scratch import materialize
 
@@ -36,7 +36,11 @@ def core_numbers(links: DataFrame) -> DataFrame:
     It starts as the number of partners and falls to the h-index of the partners' numbers until none
     changes (Montresor, De Pellegrini and Miorandi, 2013). Partners are tallied by value, never listed.
     """
-    pairs = materialize(unordered_pairs(links))
+    return _settle_cores(unordered_pairs(links)).select("player", F.col("core").cast("int").alias("core_number"))
+
+
+@iterative
+def _settle_cores(pairs: DataFrame) -> DataFrame:
     partners = both_ways(pairs.where(~is_loop())).unionByName(pairs.where(is_loop()))
     at_least = F.sum("partners").over(Window.partitionBy("player").orderBy(F.desc("core")))
     core, before = F.max(F.least("core", "at_least")), F.max(F.when(F.col("own"), F.col("core")))
@@ -49,8 +53,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
             per_player = tally.withColumn("at_least", at_least).groupBy("player")
             return per_player.agg(core.alias("core"), (core < before).alias("changed"))
 
-        cores = until_stable(_partner_counts(pairs).withColumnRenamed("partners", "core"), step)
-    return cores.select("player", F.col("core").cast("int").alias("core_number"))
+        return until_stable(_partner_counts(pairs).withColumnRenamed("partners", "core"), step)
 
 
 def _partner_counts(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import sum_where
-from passnet.graph.iteration import Step, is_own, receiver, sending_along
+from passnet.graph.iteration import Step, is_own, iterative, receiver, sending_along
 from passnet.graph.links import between_leaders, final_leaders, is_loop, name_groups, undirected, with_loops
 from passnet.scratch import materialize, materialize_measured
 
@@ -14,6 +14,7 @@ _MAX_SWEEPS = 20
 _RESTING = 4
 
 
+@iterative
 def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each player's ``community``, named by its least player. Direction and self-passes are ignored.
 

@@ -1,11 +1,13 @@
 """Groups of connected players."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.graph.iteration import is_own, receiver, sending_along, until_stable
+from passnet.graph.iteration import is_own, iterative, receiver, sending_along, until_stable
 from passnet.graph.links import (
     between_leaders,
     both_ways,
@@ -14,30 +16,23 @@ from passnet.graph.links import (
     is_loop,
     name_groups,
     players_on,
-    reverse,
     unordered_pairs,
     with_end_values,
     with_loops,
 )
+from passnet.graph.packed import PackedNetworks, in_tasks, packed_bytes
 from passnet.scratch import materialize, materialize_measured
+from passnet.settings import MAX_NETWORK_BYTES
 
 
 def component_leaders(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give all players that links connect, in either direction, the same ``leader``.
 
     Each player joins the neighbour with the lowest hash and the graph is contracted. It shrinks by a constant
-    factor each time, however long its paths are (Bögeholz, Brand and Todor, 2020).
+    factor each time, however long its paths are (Bögeholz, Brand and Todor, 2020). Once what remains of
+    it is within ``MAX_NETWORK_BYTES``, that is finished without further shuffles.
     """
-    pairs = materialize(unordered_pairs(links, by))
-    levels = []
-    while True:
-        lowest = F.min(F.least(_drawn("src", len(levels)), _drawn("dst", len(levels))))
-        leaders = both_ways(pairs).groupBy(*by, F.col("src").alias("player")).agg(lowest["name"].alias("leader"))
-        levels.append(materialize(leaders))
-        remaining = between_leaders(pairs, levels[-1], by).where(~is_loop())
-        pairs, measured = materialize_measured(unordered_pairs(remaining, by))
-        if not measured["rows"]:
-            return final_leaders(levels, by)
+    return _contract(unordered_pairs(links, by), by)
 
 
 def player_components(facts: DataFrame) -> DataFrame:
@@ -49,6 +44,7 @@ def player_components(facts: DataFrame) -> DataFrame:
     return members.join(teams, "component").select("player", "component", "component_players", "component_teams")
 
 
+@iterative
 def circulation_groups(links: DataFrame) -> DataFrame:
     """Each player's strongly connected component: ``group_name`` and ``group_players``.
 
@@ -56,8 +52,8 @@ def circulation_groups(links: DataFrame) -> DataFrame:
     is in the group of whoever has the lowest hash both among those who reach them and among those they
     reach. Players who disagree on either of the two cannot share a group, so their links are cut.
     """
-    links = materialize(links.select("src", "dst"))
-    mutual = with_loops(links).join(reverse(with_loops(links)), ["src", "dst"], "left_semi")
+    links = links.select("src", "dst")
+    mutual = both_ways(with_loops(links)).groupBy("src", "dst").count().where(F.col("count") > 1)
     cores = materialize(component_leaders(mutual))
     remaining, measured = materialize_measured(between_leaders(links, cores).where(~is_loop()).distinct())
     settled = cores.limit(0)
@@ -78,6 +74,29 @@ def circulation_groups(links: DataFrame) -> DataFrame:
     return name_groups(final_leaders([cores, settled]), "group_name", "group_players")
 
 
+@iterative
+def _contract(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    levels = []
+    while True:
+        lowest = F.min(F.least(_drawn("src", len(levels)), _drawn("dst", len(levels))))
+        leaders = both_ways(pairs).groupBy(*by, F.col("src").alias("player")).agg(lowest["name"].alias("leader"))
+        levels.append(materialize(leaders))
+        remaining = between_leaders(pairs, levels[-1], by).where(~is_loop())
+        pairs, left = materialize_measured(unordered_pairs(remaining, by), bytes=F.sum(packed_bytes()))
+        if (left["bytes"] or 0) <= MAX_NETWORK_BYTES.of(pairs.sparkSession):
+            last = in_tasks(pairs.withColumn("weight", F.lit(1)), by, _packed_leaders, "player STRING, leader STRING")
+            return final_leaders([*levels, last], by)
+
+
+def _packed_leaders(graph: PackedNetworks) -> Iterator[pa.RecordBatch]:
+    leader = np.arange(graph.size)
+    while ((one := leader[graph.src]) != (other := leader[graph.dst])).any():
+        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    yield graph.player_rows(leader=graph.names.take(leader))
+
+
 def _drawn(player: str, draw: int) -> Column:
     """A player's place in a random order, which is another one for each ``draw``."""
     return F.struct(F.xxhash64(F.lit(draw), player).alias("lot"), F.col(player).alias("name"))

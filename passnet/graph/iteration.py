@@ -2,52 +2,74 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import wraps
+from typing import Concatenate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passnet.operators.frames import empty_frame
 from passnet.scratch import materialize_measured
 from passnet.settings import MAX_GROUP_ROWS
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Fewer links than this do not pay for the start of a task.
+_LINKS_PER_TASK = 15_000
+
+# In a graph of at most this many groups' worth of links, replanning each stage costs more than any skew could.
+_SMALL_GRAPH_GROUPS = 10
+
+
+def iterative[**P](
+    algorithm: Callable[Concatenate[DataFrame, P], DataFrame],
+) -> Callable[Concatenate[DataFrame, P], DataFrame]:
+    """Compute the links, an algorithm's first argument, once, and run it with settings that fit their number.
+
+    A loop runs dozens of short stages, so the number of partitions that suits the events is far too many
+    for their graph. The settings live in a session of their own and never affect the caller's other jobs.
+    """
+
+    @wraps(algorithm)
+    def run(links: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        stored, measured = materialize_measured(links)
+        session = _sized_session(links.sparkSession, measured["rows"])
+        return _move_to(links.sparkSession, algorithm(_move_to(session, stored), *args, **kwargs))
+
+    return run
+
 
 @contextmanager
 def sending_along(links: DataFrame, by: Sequence[str] = (), per_source: bool = False) -> Iterator[Step]:
     """Lay ``links`` out for repeated use, and give a function that sends a state along them.
 
     The function joins each state row to the links that leave its ``player``; their far end is ``neighbour``.
-    A large graph is partitioned by player once and cached, so an iteration shuffles only the state, and the
+    The links are partitioned by player once and cached, so an iteration shuffles only the state, and the
     links of a hub are spread over several tasks. ``per_source`` says that the state has a row for each
     source at each player, which makes the links the smaller side of the join.
     """
-    limit = MAX_GROUP_ROWS.of(links.sparkSession)
     sender = [*by, "player"]
-    links, measured = materialize_measured(links.withColumnsRenamed({"src": "player", "dst": "neighbour"}))
-    key, hubs = sender, None
-    if measured["rows"] > limit:
-        degrees = links.groupBy(*sender).agg(F.ceil(F.count("*") / limit).alias("_shards"))
-        found, measured = materialize_measured(degrees.where(F.col("_shards") > 1))
-        if measured["rows"]:
-            key, hubs = [*sender, "_shard"], found
-            links = _with_shard(links, hubs, sender, lambda shards: F.pmod(F.xxhash64("neighbour"), shards))
-        links = links.repartition(*key).persist()
+    links = links.withColumnsRenamed({"src": "player", "dst": "neighbour"})
+    shards = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(links.sparkSession)).alias("_shards")
+    hubs, found = materialize_measured(links.groupBy(*sender).agg(shards).where(F.col("_shards") > 1))
+    key = [*sender, "_shard"] if found["rows"] else sender
+
+    def with_shard(rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        if not found["rows"]:
+            return rows
+        shard = choose(F.coalesce("_shards", F.lit(1)))
+        return rows.join(hubs, sender, "left").withColumn("_shard", shard).drop("_shards")
 
     def send(state: DataFrame) -> DataFrame:
-        if hubs is not None:
-            state = _with_shard(state, hubs, sender, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
-        streamed, hashed = (state, links) if per_source else (links, state)
+        state = with_shard(state, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+        streamed, hashed = (state, laid_out) if per_source else (laid_out, state)
         return streamed.join(hashed.hint("shuffle_hash"), key).drop("_shard")
 
+    laid_out = with_shard(links, lambda count: F.pmod(F.xxhash64("neighbour"), count)).repartition(*key).persist()
     try:
         yield send
     finally:
-        links.unpersist()
-
-
-def _with_shard(rows: DataFrame, hubs: DataFrame, sender: list[str], choose: Callable[[Column], Column]) -> DataFrame:
-    shards = F.coalesce("_shards", F.lit(1))
-    return rows.join(hubs, sender, "left").withColumn("_shard", choose(shards)).drop("_shards")
+        laid_out.unpersist()
 
 
 def receiver() -> Column:
@@ -60,7 +82,7 @@ def is_own() -> Column:
     return F.col("player") == F.col("neighbour")
 
 
-def until_stable(state: DataFrame, step: Step, steps_per_job: int = 3) -> DataFrame:
+def until_stable(state: DataFrame, step: Step, steps_per_job: int = 4) -> DataFrame:
     """Repeat ``step`` until no row has ``changed`` set, storing the state after every few steps."""
     while True:
         for _ in range(steps_per_job):
@@ -68,3 +90,22 @@ def until_stable(state: DataFrame, step: Step, steps_per_job: int = 3) -> DataFr
         state, measured = materialize_measured(state, changed=F.count_if("changed"))
         if not measured["changed"]:
             return state.drop("changed")
+
+
+def _sized_session(spark: SparkSession, links: int) -> SparkSession:
+    session = spark.newSession()
+    settings = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    # Every iteration is the same code; these two let all of them use one compiled class.
+    settings |= {"spark.sql.codegen.useIdInClassName": False, "spark.sql.artifact.isolation.enabled": False}
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), links // _LINKS_PER_TASK + 1)
+    settings["spark.sql.shuffle.partitions"] = partitions
+    if links <= _SMALL_GRAPH_GROUPS * MAX_GROUP_ROWS.of(spark):
+        settings["spark.sql.adaptive.enabled"] = False
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _move_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """A union runs in the session of its first part."""
+    return empty_frame(session, rows.schema).union(rows)

@@ -12,8 +12,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.settings import task_count
-
 # Size of a packed link apart from its two names.
 _LINK_OVERHEAD_BYTES = 48
 
@@ -88,7 +86,7 @@ class PackedNetworks:
         keys = {name: values.take(self._network[vertices]) for name, values in self._keys.items()}
         return pa.RecordBatch.from_pydict({**keys, **columns})
 
-    def player_rows(self, **columns: np.ndarray) -> pa.RecordBatch:
+    def player_rows(self, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         """One result row for every vertex."""
         return self.rows(np.arange(self.size), player=self.names, **columns)
 
@@ -96,26 +94,23 @@ class PackedNetworks:
 Kernel = Callable[[PackedNetworks], Iterator[pa.RecordBatch]]
 
 
-def in_tasks(
-    links: DataFrame, by: Sequence[str], kernel: Kernel, columns: str, total_bytes: int, per_source: bool
-) -> DataFrame:
+def in_tasks(links: DataFrame, by: Sequence[str], kernel: Kernel, columns: str, search_tasks: int = 0) -> DataFrame:
     """Run ``kernel``, which yields ``by`` and ``columns`` (DDL), over networks whose size has been checked.
 
-    With ``per_source``, a larger network is copied to several tasks, each of which takes a slice of its sources.
+    A kernel that searches from every source is spread over ``search_tasks`` tasks: a larger
+    network is copied to several of them, and each takes a slice of its sources.
     """
-    spark = links.sparkSession
     from_source = F.col("from_source") if "from_source" in links.columns else F.lit(True)
     link = F.struct("src", "dst", F.col("weight").cast("double").alias("weight"), from_source.alias("from_source"))
-    most_slices = spark.sparkContext.defaultParallelism if per_source else 1
     packed = (
         links.groupBy(*by)
         .agg(F.collect_list(link).alias("_links"))
         .where(F.size("_links") > 0)
-        .withColumn("_slices", F.least(F.ceil(F.size("_links") / _LINKS_PER_SLICE), F.lit(most_slices)))
+        .withColumn("_slices", F.least(F.ceil(F.size("_links") / _LINKS_PER_SLICE), F.lit(max(search_tasks, 1))))
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     )
-    if per_source:
-        packed = packed.repartition(task_count(spark, total_bytes))
+    if search_tasks:
+        packed = packed.repartition(search_tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import SCORE_PLACES, best_score_first
-from passnet.graph.iteration import Step, receiver, sending_along
+from passnet.graph.iteration import Step, is_own, iterative, receiver, sending_along
 from passnet.graph.links import players_on, with_loops
 from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source
@@ -25,7 +25,10 @@ from passnet.scratch import materialize, materialize_measured
 DAMPING = 0.85
 ITERATIONS = 20
 
-_ITERATIONS_PER_JOB = 5
+_ITERATIONS_PER_JOB = 7
+
+# About this share of a club's score stays within the club in one update.
+_RETAINED = 0.96
 
 
 class NotConverged(RuntimeError):
@@ -44,7 +47,7 @@ def pagerank(
     with_joins = partial(_pagerank_with_joins, damping=damping, iterations=iterations)
     slim = links.select(*by, "src", "dst", "weight")
     if not by:
-        return with_joins(materialize(slim), by)
+        return with_joins(slim, by)
     kernel = partial(_packed_pagerank, damping=damping, iterations=iterations)
     return by_network_size(slim, by, "player STRING, pagerank DOUBLE", kernel, with_joins)
 
@@ -55,28 +58,30 @@ def top_playmakers(links: DataFrame, by: Sequence[str], count: int = 5) -> DataF
     return best.select(*by, "place", "player", "pagerank")
 
 
+@iterative
 def converged_pagerank(
     links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-4, max_iterations: int = 400
 ) -> DataFrame:
     """Each player's ``pagerank`` within a relative ``tolerance`` of its limit; raises ``NotConverged`` otherwise.
 
-    Once an update moves no score by more than ``tolerance`` times the base score, that bound holds for
-    all of them. Between jobs, the slowest part of the error is extrapolated away (Haveliwala et al., 2003).
+    Once an update changes no score by more than ``tolerance`` times the base score, that bound holds for all.
+    Clubs exchange little score, so the last changes shrink by nearly ``damping`` each time. Between jobs the
+    scores leap to the sum of that series, for as long as leaping beats plain updates.
     """
-    # Extrapolation is sure to converge if the error decays to less than a third in between.
-    stride = max(2, int(np.ceil(np.log(0.3) / np.log(damping))))
-    decay = damping**stride
-    links = materialize(links.select("src", "dst", "weight"))
-    start = materialize(players_on(links).withColumn("pagerank", F.lit(1.0)))
+    base, slowest = F.lit(base_score(damping)), _RETAINED * damping
+    leap, last_change = slowest / (1 - slowest), float("inf")
+    scores = players_on(links).withColumn("pagerank", F.lit(1.0))
     with sending_along(_transitions(links, ())) as send:
-        for _ in range(max_iterations // stride):
-            before = _iterate(send, start, (), F.lit(base_score(damping)), damping, stride - 1)
-            after = _update(send, before, (), F.lit(base_score(damping)), damping)
-            history = after.join(before.toDF("player", "before"), "player").join(start.toDF("player", "start"), "player")
-            history, measured = materialize_measured(history, moved=F.max(F.abs(F.col("pagerank") - F.col("before"))))
-            if (measured["moved"] or 0) <= tolerance * base_score(damping):
-                return history.select("player", "pagerank")
-            start = history.select("player", ((F.col("pagerank") - decay * F.col("start")) / (1 - decay)).alias("pagerank"))
+        for _ in range(max_iterations // _ITERATIONS_PER_JOB):
+            for _ in range(_ITERATIONS_PER_JOB):
+                scores = _update(send, scores, (), base, damping)
+            scores, measured = materialize_measured(scores, change=F.max(F.abs("change")))
+            if (measured["change"] or 0) <= tolerance * base_score(damping):
+                return scores.drop("change")
+            if measured["change"] > last_change * damping**_ITERATIONS_PER_JOB:
+                leap = 0
+            last_change = measured["change"]
+            scores = scores.withColumn("pagerank", F.col("pagerank") + leap * F.col("change"))
     raise NotConverged(f"PageRank is not within {tolerance} after {max_iterations} iterations")
 
 
@@ -108,26 +113,30 @@ def _transitions(links: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _update(send: Step, scores: DataFrame, keys: Sequence[str], base: Column, damping: float) -> DataFrame:
-    received = send(scores).groupBy(*keys, receiver()).agg(F.sum(F.col("pagerank") * F.col("share")).alias("received"))
-    return received.select(*keys, "player", (base + damping * F.col("received")).alias("pagerank"))
+    updated = base + damping * F.sum(F.col("pagerank") * F.col("share"))
+    before = F.max(F.when(F.col("own"), F.col("pagerank")))
+    received = send(scores).select(*keys, receiver(), is_own().alias("own"), "pagerank", "share")
+    return received.groupBy(*keys, "player").agg(updated.alias("pagerank"), (updated - before).alias("change"))
 
 
 def _iterate(
     send: Step, scores: DataFrame, keys: Sequence[str], base: Column, damping: float, iterations: int
 ) -> DataFrame:
     for left in reversed(range(iterations)):
-        scores = _update(send, scores, keys, base, damping)
+        scores = _update(send, scores, keys, base, damping).drop("change")
         if left % _ITERATIONS_PER_JOB == 0:
             scores = materialize(scores)
     return scores
 
 
+@iterative
 def _pagerank_with_joins(links: DataFrame, by: Sequence[str], damping: float, iterations: int) -> DataFrame:
     base = F.lit(base_score(damping))
     with sending_along(_transitions(links, by), by) as send:
         return _iterate(send, players_on(links, by).withColumn("pagerank", base), by, base, damping, iterations)
 
 
+@iterative
 def _personal_with_joins(links: DataFrame, by: Sequence[str], count: int, damping: float, iterations: int) -> DataFrame:
     base = F.when(F.col("player") == F.col("origin"), base_score(damping)).otherwise(0.0)
     results = []

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.graph.iteration import Step, receiver, sending_along
+from passnet.graph.iteration import Step, iterative, receiver, sending_along
 from passnet.graph.links import players_on
 from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import from_every_source
@@ -72,6 +72,7 @@ def _common_ancestors(parent: np.ndarray, depth: np.ndarray, left: np.ndarray, r
     return left
 
 
+@iterative
 def _joined_routes(links: DataFrame, by: Sequence[str]) -> DataFrame:
     def tally(pairs: DataFrame, players: Column, ends: int, lost: int) -> DataFrame:
         return pairs.select(*by, players.alias("player"), F.lit(ends).alias("ends"), F.lit(lost).alias("lost"))

@@ -9,8 +9,7 @@ from passnet.graph.components import component_leaders
 from passnet.graph.packed import Kernel, in_tasks, packed_bytes
 from passnet.operators.frames import union_all
 from passnet.operators.skew import split_groups
-from passnet.scratch import materialize
-from passnet.settings import MAX_NETWORK_BYTES
+from passnet.settings import MAX_NETWORK_BYTES, task_count
 
 WithJoins = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -25,9 +24,10 @@ def by_network_size(
     split = split_groups(links, by, packed_bytes(), MAX_NETWORK_BYTES.of(links.sparkSession))
     results = []
     if split.ordinary is not None:
-        results.append(in_tasks(split.ordinary, by, kernel, columns, split.total_size, per_source))
+        search_tasks = task_count(links.sparkSession, split.total_size) if per_source else 0
+        results.append(in_tasks(split.ordinary, by, kernel, columns, search_tasks))
     if split.oversized is not None:
-        results.append(with_joins(materialize(split.oversized), by))
+        results.append(with_joins(split.oversized, by))
     return union_all(results)
 
 

@@ -35,7 +35,7 @@ EXPECTED_ROWS = {
         SELECT match_id, home_score > away_score AS home_win
         FROM (FROM match_docs QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY source_file DESC, doc_index DESC) = 1)
         WHERE match_id <> 0 AND match_id::VARCHAR IN (SELECT match_id FROM {EVENTS}) AND home_win IS NOT NULL
-          AND season.season_name || home_team.home_team_name || away_team.away_team_name IS NOT NULL""",
+          AND season.season_name = '2023/2024' AND home_team.home_team_name || away_team.away_team_name IS NOT NULL""",
     models.player_role_model: f"""
         WITH counted AS (SELECT player_id, pitch_role, count(pitch_role) AS n FROM lineups GROUP BY ALL),
         roles AS (SELECT player_id, first(pitch_role ORDER BY n DESC, pitch_role) AS known_role FROM counted GROUP BY 1)
