@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,12 +88,7 @@ def _contract(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _packed_leaders(graph: PackedNetworks) -> Iterator[pa.RecordBatch]:
-    leader = np.arange(graph.size)
-    while ((one := leader[graph.src]) != (other := leader[graph.dst])).any():
-        np.minimum.at(leader, np.maximum(one, other), np.minimum(one, other))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    yield graph.player_rows(leader=graph.names.take(leader))
+    yield graph.player_rows(leader=graph.names.take(graph.component_start))
 
 
 def _drawn(player: str, draw: int) -> Column:

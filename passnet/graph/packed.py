@@ -27,59 +27,86 @@ def packed_bytes() -> Column:
     return F.octet_length("src") + F.octet_length("dst") + _LINK_OVERHEAD_BYTES
 
 
-def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All integers of the given ranges: for each one, the index of its range and its value."""
     lengths = stops - starts
     owner = np.repeat(np.arange(len(starts)), lengths)
     return owner, np.arange(len(owner)) + (stops - np.cumsum(lengths))[owner]
 
 
+def _lowest_connected(src: np.ndarray, dst: np.ndarray, size: int) -> np.ndarray:
+    """For each vertex, the lowest one in its connected component."""
+    lowest = np.arange(size)
+    while ((one := lowest[src]) != (other := lowest[dst])).any():
+        np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _number_vertices(network: np.ndarray, ends: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number players by network, component and name, given the ``src`` and then the ``dst`` of all links.
+
+    Returns the vertex of each end, and for each vertex its component and one of its places among the ends.
+    """
+    coded = ends.dictionary_encode()
+    name_rank = pc.rank(coded.dictionary).to_numpy().astype(np.int64)[coded.indices.to_numpy()]
+    _, place, by_name = np.unique(network * (len(ends) + 1) + name_rank, return_index=True, return_inverse=True)
+    component = _lowest_connected(*by_name.reshape(2, -1), len(place))
+    order = np.argsort(component, kind="stable")
+    return np.argsort(order)[by_name], component[order], place[order]
+
+
 class PackedNetworks:
-    """A batch of networks with integer vertices, numbered by network and name, and links sorted by their ends."""
+    """A batch of networks as one graph with integer vertices, its links sorted by their ends.
+
+    The vertices of a connected component are consecutive, so work for one source is confined to that range.
+    """
 
     def __init__(self, batch: pa.RecordBatch):
         self._keys = {name: batch[name] for name in batch.schema.names if not name.startswith("_")}
         links = batch["_links"].flatten()
         network = np.tile(np.repeat(np.arange(len(batch)), batch["_links"].value_lengths()), 2)
         ends = pa.concat_arrays([links.field("src"), links.field("dst")])
-        coded = ends.dictionary_encode()
-        name_rank = pc.rank(coded.dictionary).to_numpy().astype(np.int64)[coded.indices.to_numpy()]
-        _, seen_at, vertex = np.unique(network * (len(ends) + 1) + name_rank, return_index=True, return_inverse=True)
+        vertex, component, place = _number_vertices(network, ends)
         src, dst = vertex.reshape(2, -1)
         order = np.lexsort((dst, src))
 
-        self.size = len(seen_at)
-        self.names = ends.take(seen_at)
+        self.size = len(place)
+        self.names = ends.take(place)
         self.src, self.dst, self.weight = src[order], dst[order], links.field("weight").to_numpy()[order]
-        self._network = network[seen_at]
+        self.component_start = np.searchsorted(component, component)
+        self._component_stop = np.searchsorted(component, component, "right")
+        self._network = network[place]
         self._first_link = np.searchsorted(self.src, np.arange(self.size + 1))
-        self._start, self._stop = (np.searchsorted(self._network, self._network, side) for side in ("left", "right"))
 
         wanted = np.unique(src[links.field("from_source").to_numpy(zero_copy_only=False)])
-        own_slice, slices = (batch[name].to_numpy()[self._network[wanted]] for name in ("_slice", "_slices"))
-        self._sources = wanted[(wanted - self._start[wanted]) % slices == own_slice]
+        of_wanted = self._network[wanted]
+        own_slice, slices = (batch[name].to_numpy()[of_wanted] for name in ("_slice", "_slices"))
+        self._sources = wanted[(np.arange(len(wanted)) - np.searchsorted(of_wanted, of_wanted)) % slices == own_slice]
 
     def source_chunks(self) -> list[np.ndarray]:
         """This task's share of the sources, in chunks whose searches fit in memory together."""
-        work = np.cumsum(self._first_link[self._stop[self._sources]] - self._first_link[self._start[self._sources]])
+        first, stop = self._component_links(self._sources)
+        work = np.cumsum(stop - first)
         chunks = np.split(self._sources, np.flatnonzero(np.diff(work // _EXPANSION_LIMIT)) + 1)
         return [chunk for chunk in chunks if len(chunk)]
 
     def cells(self, sources: np.ndarray) -> tuple[np.ndarray, int]:
-        """Number the pairs of a source and a vertex of its network as ``base[source index] + vertex``.
+        """Number the pairs of a source and a vertex of its component as ``base[source index] + vertex``.
 
         Returns ``base`` and the number of such cells.
         """
-        ends = np.cumsum(self._stop[sources] - self._start[sources])
-        return ends - self._stop[sources], int(ends[-1])
+        ends = np.cumsum(self._component_stop[sources] - self.component_start[sources])
+        return ends - self._component_stop[sources], int(ends[-1])
 
     def links_from(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The links that leave the vertices, each with the index of its vertex."""
-        return ranges(self._first_link[vertices], self._first_link[vertices + 1])
+        return _ranges(self._first_link[vertices], self._first_link[vertices + 1])
 
     def links_around(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All links of the vertices' networks, each with the index of its vertex."""
-        return ranges(self._first_link[self._start[vertices]], self._first_link[self._stop[vertices]])
+        """All links of the vertices' components, each with the index of its vertex."""
+        return _ranges(*self._component_links(vertices))
 
     def rows(self, vertices: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         """Result rows: the keys of the vertices' networks, then ``columns``."""
@@ -90,6 +117,9 @@ class PackedNetworks:
         """One result row for every vertex."""
         return self.rows(np.arange(self.size), player=self.names, **columns)
 
+    def _component_links(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._first_link[self.component_start[vertices]], self._first_link[self._component_stop[vertices]]
+
 
 Kernel = Callable[[PackedNetworks], Iterator[pa.RecordBatch]]
 
