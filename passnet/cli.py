@@ -3,74 +3,128 @@
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from passnet.models.summaries import tactical_briefs, write_summaries
 from passnet.operators.players import leaderboard
 from passnet.plans import gold, graph, ingestion, metadata, refresh, silver
 from passnet.plans.lake import Lake
+from passnet.queries.catalogue import all_queries
+from passnet.schemas import LIVE_EVENTS, MATCH_DOCUMENTS
+from passnet.scratch import scratch_scope
 from passnet.session import build_session
 from passnet.sources.database import Database, export_facts
 from passnet.sources.feed import WebFeed
+from passnet.sources.language_model import ChatModel
+from passnet.streaming import events
 from passnet.streaming.arrivals import refresh_on_arrival
+from passnet.streaming.leaderboards import keep_leaderboard_history
+from passnet.streaming.matches import keep_match_metadata
+from passnet.streaming.runner import read_feed
 
+# The tables that can follow a live feed, each with its job and the feed's schema.
+_LIVE_TABLES = {
+    "counts": (events.keep_pass_counts, LIVE_EVENTS),
+    "windows": (events.keep_team_windows, LIVE_EVENTS),
+    "spells": (events.keep_passing_spells, LIVE_EVENTS),
+    "receipts": (events.keep_pass_receipts, LIVE_EVENTS),
+    "matches": (keep_match_metadata, MATCH_DOCUMENTS),
+}
 
-def _ingest(lake: Lake, args: argparse.Namespace) -> None:
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download seasons from a web source into a new bronze batch."""
-    seasons = lake.spark.createDataFrame(args.season, "competition_id BIGINT, season_id BIGINT")
+    seasons = spark.createDataFrame(args.season, "competition_id BIGINT, season_id BIGINT")
     feed = WebFeed(args.source_name or args.url, args.url, args.concurrency, args.timeout)
-    report = ingestion.ingest(feed, seasons, lake.bronze.folder, args.batch_id, args.match_id, args.match_limit)
+    bronze_dir = Lake(spark, args.lake).bronze.folder
+    report = ingestion.ingest(feed, seasons, bronze_dir, args.batch_id, args.match_id, args.match_limit)
     report.groupBy("status").count().show()
 
 
-def _silver(lake: Lake, args: argparse.Namespace) -> None:
+def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the pass counts and their CSV copy from bronze."""
-    silver.build_silver(lake.spark, lake.bronze.folder, lake.silver.path)
+    lake = Lake(spark, args.lake)
+    silver.build_silver(spark, lake.bronze.folder, lake.silver.path)
 
 
-def _matches(lake: Lake, args: argparse.Namespace) -> None:
+def _matches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the landed match lists into the match metadata."""
-    metadata.load_match_metadata(lake.spark, lake.bronze.folder, lake.matches.path, args.competition_id, args.season_id)
+    lake = Lake(spark, args.lake)
+    metadata.load_match_metadata(spark, lake.bronze.folder, lake.matches.path, args.competition_id, args.season_id)
 
 
-def _gold(lake: Lake, args: argparse.Namespace) -> None:
+def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert silver into the fact table."""
-    gold.load_gold(lake.spark, lake.silver.path, lake.facts.path)
+    lake = Lake(spark, args.lake)
+    gold.load_gold(spark, lake.silver.path, lake.facts.path)
 
 
-def _graph(lake: Lake, args: argparse.Namespace) -> None:
+def _graph(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV edge lists into the player graph, score it and show the leaders."""
+    lake = Lake(spark, args.lake)
     csv_dir = args.csv or f"{lake.silver.path}/csv"
-    graph.load_and_rank(lake.spark, csv_dir, lake.graph.folder, args.size, args.pivots).show(args.size, truncate=False)
+    graph.load_and_rank(spark, csv_dir, lake.graph.folder, args.size, args.pivots).show(args.size, truncate=False)
 
 
-def _leaders(lake: Lake, args: argparse.Namespace) -> None:
+def _leaders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the leading playmakers from the stored scores."""
-    leaderboard(lake.graph.players.read(), args.size).show(args.size, truncate=False)
+    leaderboard(Lake(spark, args.lake).graph.players.read(), args.size).show(args.size, truncate=False)
 
 
-def _refresh(lake: Lake, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh every table from all finished batches."""
-    refresh.full_refresh(lake.spark, lake.folder, args.pivots)
+    refresh.full_refresh(spark, args.lake, args.pivots)
 
 
-def _watch(lake: Lake, args: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the batches that have finished since the last run, and with --every keep doing so."""
-    refresh_on_arrival(lake.spark, lake.folder, args.every, pivots=args.pivots).awaitTermination()
+    refresh_on_arrival(spark, args.lake, args.every, pivots=args.pivots).awaitTermination()
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record the leading playmakers as they stood after each finished batch."""
+    bronze_dir = Lake(spark, args.lake).bronze.folder
+    keep_leaderboard_history(spark, bronze_dir, f"{args.lake}/history", args.size, args.every).awaitTermination()
 
 
-def _publish(lake: Lake, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the facts as a table of the session's catalog."""
-    gold.publish_facts(lake.facts.read(), f"{lake.folder}/serving/{args.table}", args.table)
+    gold.publish_facts(Lake(spark, args.lake).facts.read(), f"{args.lake}/serving/{args.table}", args.table)
 
 
-def _export(lake: Lake, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the facts into a database, signing in with PASSNET_DB_USER and PASSNET_DB_PASSWORD if they are set."""
     login = {name: os.environ.get(f"PASSNET_DB_{name.upper()}") for name in ("user", "password")}
     database = Database(args.jdbc_url, {name: value for name, value in login.items() if value})
-    export = export_facts(lake.facts.read(), database, args.table)
-    print(f"{export.written} facts written, {export.rejected.count()} rejected")
+    with scratch_scope(spark):
+        export = export_facts(Lake(spark, args.lake).facts.read(), database, args.table)
+        print(f"{export.written} facts written, {export.rejected.count()} rejected")
+
+
+def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a tactical summary of each team in each match, phrased by a language model if one is named."""
+    lake = Lake(spark, args.lake)
+    model = ChatModel(*args.model) if args.model else None
+    with scratch_scope(spark):
+        lake.summaries.replace(write_summaries(tactical_briefs(lake.facts.read(), lake.matches.read()), model))
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from a folder in which Parquet files of events or match documents arrive."""
+    job, schema = _LIVE_TABLES[args.table]
+    job(read_feed(spark, args.feed, schema), args.output, args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a dataset folder, and show or store its result."""
+    with scratch_scope(spark):
+        result = all_queries()[args.name](spark, args.dataset)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=60)
 
 
 def _season(text: str) -> tuple[int, int]:
@@ -81,13 +135,24 @@ def _season(text: str) -> tuple[int, int]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("passnet", description="Football passing networks on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
-    commands = {}
-    for job in (_ingest, _silver, _matches, _gold, _graph, _leaders, _refresh, _watch, _publish, _export):
-        commands[job] = jobs.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
-        commands[job].add_argument("lake", help="the lake's folder")
-        commands[job].set_defaults(job=job)
 
-    option = commands[_ingest].add_argument
+    def shared(*names: str, **details) -> argparse.ArgumentParser:
+        holder = argparse.ArgumentParser(add_help=False)
+        holder.add_argument(*names, **details)
+        return holder
+
+    def command(job: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = jobs.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__, parents=options)
+        added.set_defaults(job=job)
+        return added
+
+    lake = shared("lake", help="the lake's folder")
+    size = shared("--size", type=int, default=5, help="players on the leaderboard")
+    pivots = shared("--pivots", type=int, help="estimate betweenness from so many players per component")
+    every = shared("--every", metavar="INTERVAL", help="keep watching at this interval, such as '10 minutes'")
+    table = shared("--table", default="fact_passes", help="the table's name")
+
+    option = command(_ingest, lake).add_argument
     option("--url", required=True, help="the address under which competitions.json lies")
     option("--season", required=True, action="append", type=_season, metavar="COMPETITION_ID/SEASON_ID")
     option("--source-name", help="the source's name in the manifest; by default its address")
@@ -97,22 +162,37 @@ def _parser() -> argparse.ArgumentParser:
     option("--concurrency", type=int, default=WebFeed.concurrency, help="requests at a time")
     option("--timeout", type=float, default=WebFeed.timeout_seconds, help="seconds per request")
 
-    commands[_matches].add_argument("--competition-id", type=int)
-    commands[_matches].add_argument("--season-id", type=int)
-    commands[_graph].add_argument("--csv", help="a folder of edge lists; by default silver's CSV copy")
-    commands[_watch].add_argument("--every", metavar="INTERVAL", help="such as '10 minutes'")
-    commands[_export].add_argument("--jdbc-url", required=True)
-    for job in (_graph, _leaders):
-        commands[job].add_argument("--size", type=int, default=5, help="players to show")
-    for job in (_graph, _refresh, _watch):
-        commands[job].add_argument("--pivots", type=int, help="estimate betweenness from so many players per component")
-    for job in (_publish, _export):
-        commands[job].add_argument("--table", default="fact_passes")
+    command(_refresh, lake, pivots)
+    command(_watch, lake, every, pivots)
+    command(_silver, lake)
+    option = command(_matches, lake).add_argument
+    option("--competition-id", type=int, help="only this competition's lists")
+    option("--season-id", type=int, help="only this season's lists")
+    command(_gold, lake)
+    command(_graph, lake, size, pivots).add_argument("--csv", help="a folder of edge lists; by default silver's copy")
+    command(_leaders, lake, size)
+    command(_history, lake, size, every)
+    command(_publish, lake, table)
+    command(_export, lake, table).add_argument("--jdbc-url", required=True, help="the database's address")
+    command(_summarise, lake).add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="a chat endpoint")
+
+    option = command(_live, every).add_argument
+    option("table", choices=_LIVE_TABLES)
+    option("feed", help="the folder in which files arrive")
+    option("output", help="the table's folder")
+
+    query, queries = command(_query), all_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("dataset", help="a folder with one Parquet table per kind of input")
+    query.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that ``arguments``, by default those of the process, ask for."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("passnet").setLevel(logging.INFO)
-    args.job(Lake(spark or build_session(), args.lake.rstrip("/")), args)
+    args.job(spark or build_session(), args)

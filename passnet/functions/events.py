@@ -1,5 +1,8 @@
 """What an event row means: its match, its kind, its players and its place on the pitch."""
 
+from dataclasses import dataclass
+from math import ceil
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +55,31 @@ def is_on_pitch(point: str) -> Column:
     return x_of(point).between(0, PITCH_LENGTH) & y_of(point).between(0, PITCH_WIDTH)
 
 
+@dataclass(frozen=True)
+class Zones:
+    """The pitch cut into squares with the given ``side``, numbered from 0 across it and then along it."""
+
+    side: int
+
+    @property
+    def along(self) -> int:
+        return ceil(PITCH_LENGTH / self.side)
+
+    @property
+    def across(self) -> int:
+        return ceil(PITCH_WIDTH / self.side)
+
+    @property
+    def count(self) -> int:
+        return self.along * self.across
+
+    def of(self, point: str) -> Column:
+        """The point's zone, or null off the pitch. A border belongs to the higher zone, except at the pitch's edge."""
+        row = F.least(F.floor(x_of(point) / self.side), F.lit(self.along - 1))
+        column = F.least(F.floor(y_of(point) / self.side), F.lit(self.across - 1))
+        return F.when(is_on_pitch(point), row * self.across + column).cast("int")
+
+
 def utc_year(moment: str) -> Column:
     """The year in UTC, whatever the session's time zone."""
     return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int")))

@@ -1,30 +1,73 @@
-"""Strict JSON decoding into Spark's variant type, and questions about the decoded values."""
+"""Strict JSON decoding, into a declared schema or into Spark's variant type, and questions about decoded values."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-# Spark's parser stops after the first value and ignores what follows. A text is therefore parsed
-# as the first element of an array, and is whole only if this mark comes out as the second.
-_END_MARK = uuid.uuid4().hex
+# Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed as the first
+# element of an array, and is whole only if this mark, which no input can know, comes out in the second.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
+# A value that does not fit its declared type fills the field named by the mark, instead of silently becoming null.
+_REPORT_MISFITS = {"columnNameOfCorruptRecord": _MARK}
+_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win. Such JSON is valid, but Spark refuses it by default."""
+    """Let the last of an object's repeated keys win. Such JSON is valid, but Spark's variants refuse it by default."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the costly ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def is_utf8(payload: Column) -> Column:
     return F.is_valid_utf8(payload.cast("string"))
 
 
+def typed_array(payload: Column, schema: StructType) -> Column:
+    """The bytes as an array of ``schema``; null unless they are one JSON array in UTF-8, of objects that all fit."""
+    values = f"values_{_MARK}"
+    wrapper = StructType().add(values, ArrayType(ArrayType(_with_mark(schema))))
+    wrapped = F.concat(F.lit(f'{{"{values}":['), _text(payload), F.lit(f',[{{"{_MARK}":""}}]]}}'))
+
+    def if_sound(parsed: Column) -> Column:
+        records, end = F.get(parsed[values], 0), F.get(parsed[values], 1)
+        is_sound = parsed[_MARK].isNull() & F.get(end, 0)[_MARK].isNotNull() & F.forall(records, F.isnotnull)
+        return F.when(is_sound, F.transform(records, lambda record: record.dropFields(_MARK)))
+
+    return with_value(F.from_json(wrapped, _with_mark(wrapper), _REPORT_MISFITS | _STANDARD_SYNTAX), if_sound)
+
+
+def typed_object(text: Column, schema: StructType) -> Column:
+    """Valid JSON text as a struct of ``schema``; null unless it is an object whose declared fields all fit."""
+    parsed = F.from_json(text, _with_mark(schema), _REPORT_MISFITS)
+    return with_value(parsed, lambda record: F.when(record[_MARK].isNull(), record.dropFields(_MARK)))
+
+
 def json_value(payload: Column) -> Column:
     """The bytes as a variant, or null unless they are exactly one JSON value in UTF-8."""
-    text = F.try_validate_utf8(payload.cast("string"))
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.filter(F.array(marked), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARK)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+
+    def if_whole(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _MARK
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return with_value(F.try_parse_json(F.concat(F.lit("["), _text(payload), F.lit(f',"{_MARK}"]'))), if_whole)
+
+
+def opens_document(payload: Column) -> Column:
+    """Whether the bytes begin like a JSON array or object. This is far cheaper than asking their variant."""
+    return payload.cast("string").rlike(r"\A\s*[\[{]")
+
+
+def document_elements(value: Column) -> Column:
+    """The elements of a JSON array, a lone object counting as one; null for any other value."""
+    return with_value(value, lambda json: F.when(is_object(json), F.array(json)).otherwise(array_elements(json)))
 
 
 def is_object(value: Column) -> Column:
@@ -36,11 +79,6 @@ def array_elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def document_elements(value: Column) -> Column:
-    """The elements of a JSON array, a lone object counting as one; null for any other value."""
-    return F.when(is_object(value), F.array(value)).otherwise(array_elements(value))
-
-
 def object_fields(value: Column) -> Column:
     """The fields of a JSON object as a map, or null for any other value."""
     return value.try_cast("map<string, variant>")
@@ -64,3 +102,11 @@ def value_kind(value: Column) -> Column:
         .when(array_elements(value).isNotNull(), "array")
         .otherwise(F.coalesce(F.try_element_at(scalar_kinds, F.schema_of_variant(value)), F.lit("number")))
     )
+
+
+def _text(payload: Column) -> Column:
+    return F.try_validate_utf8(payload.cast("string"))
+
+
+def _with_mark(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(_MARK, StringType())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from passnet.functions.numbers import is_finite
 from passnet.graph.components import component_leaders
-from passnet.graph.iteration import Step, iterative, sending_along
+from passnet.graph.iteration import GraphLoop, Step
 from passnet.graph.links import forward_and_backward, is_loop, players_on, reverse
 from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source
@@ -126,21 +126,18 @@ def _joined_player_flows(links: DataFrame, by: Sequence[str], measure: _Measure)
     return flows.unionByName(players_on(links, by).withColumn("flow", F.lit(0.0)))
 
 
-@iterative
 def _joined_flows(links: DataFrame, by: Sequence[str], measure: _Measure) -> DataFrame:
     count = F.sum(F.col("paths") * F.col("weight"))
     paths = F.when(is_finite(count), count).otherwise(F.raise_error("too many shortest paths to count"))
-    slim = links.select(*by, "src", "dst", "weight")
+    loop = GraphLoop(links, per_source=True)
+    slim = loop.links.select(*by, "src", "dst", "weight")
     total = slim.withColumnRenamed("weight", "flow").limit(0)
-    with (
-        sending_along(slim, by, per_source=True) as send,
-        sending_along(reverse(slim), by, per_source=True) as send_back,
-    ):
-        for sources in source_batches(links, by):
+    with loop.sending_along(slim, by) as send, loop.sending_along(reverse(slim), by) as send_back:
+        for sources in source_batches(loop.links, by):
             levels = joined_search(send, sources.withColumn("paths", F.lit(1.0)), by, paths.alias("paths"))
             flows = union_all([total, *_flows_back(send_back, levels, by, measure)])
             total = materialize(flows.groupBy(*by, "src", "dst").agg(F.sum("flow").alias("flow")))
-    return total
+    return loop.result(total)
 
 
 def _flows_back(send_back: Step, levels: list[DataFrame], by: Sequence[str], measure: _Measure) -> Iterator[DataFrame]:

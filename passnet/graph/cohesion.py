@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from passnet.graph.iteration import is_own, iterative, receiver, sending_along, until_stable
+from passnet.graph.iteration import GraphLoop, is_own, receiver, until_stable
 from passnet.graph.links import both_ways, is_loop, unordered_pairs, with_end_values, with_loops
 from passnet.scratch import materialize
 
@@ -17,7 +17,8 @@ def triangles(links: DataFrame) -> DataFrame:
     pairs = materialize(unordered_pairs(links))
     degrees = materialize(_partner_counts(pairs))
     ranked = with_end_values(pairs.where(~is_loop()), degrees, "partners")
-    ends = F.when(F.col("src_partners") <= F.col("dst_partners"), F.array("src", "dst")).otherwise(F.array("dst", "src"))
+    is_uphill = F.col("src_partners") <= F.col("dst_partners")
+    ends = F.when(is_uphill, F.array("src", "dst")).otherwise(F.array("dst", "src"))
     lists = materialize(ranked.groupBy(ends[0].alias("first")).agg(F.collect_list(ends[1]).alias("busier")))
 
     sides = lists.withColumn("second", F.explode("busier")).join(lists.toDF("second", "busiest"), "second")
@@ -36,24 +37,22 @@ def core_numbers(links: DataFrame) -> DataFrame:
     It starts as the number of partners and falls to the h-index of the partners' numbers until none
     changes (Montresor, De Pellegrini and Miorandi, 2013). Partners are tallied by value, never listed.
     """
-    return _settle_cores(unordered_pairs(links)).select("player", F.col("core").cast("int").alias("core_number"))
+    loop = GraphLoop(unordered_pairs(links))
+    partners = both_ways(loop.links.where(~is_loop())).unionByName(loop.links.where(is_loop()))
 
-
-@iterative
-def _settle_cores(pairs: DataFrame) -> DataFrame:
-    partners = both_ways(pairs.where(~is_loop())).unionByName(pairs.where(is_loop()))
+    by_value, tally = [receiver(), "core"], [F.count_if(~is_own()).alias("partners"), F.bool_or(is_own()).alias("own")]
     at_least = F.sum("partners").over(Window.partitionBy("player").orderBy(F.desc("core")))
     core, before = F.max(F.least("core", "at_least")), F.max(F.when(F.col("own"), F.col("core")))
+    lowered = [core.alias("core"), (core < before).alias("changed")]
 
-    with sending_along(with_loops(partners)) as send:
+    with loop.sending_along(with_loops(partners)) as send:
 
         def step(state: DataFrame) -> DataFrame:
-            by_value = send(state).groupBy(receiver(), "core")
-            tally = by_value.agg(F.count_if(~is_own()).alias("partners"), F.bool_or(is_own()).alias("own"))
-            per_player = tally.withColumn("at_least", at_least).groupBy("player")
-            return per_player.agg(core.alias("core"), (core < before).alias("changed"))
+            tallied = send(state).groupBy(*by_value).agg(*tally)
+            return tallied.withColumn("at_least", at_least).groupBy("player").agg(*lowered)
 
-        return until_stable(_partner_counts(pairs).withColumnRenamed("partners", "core"), step)
+        cores = until_stable(_partner_counts(loop.links).withColumnRenamed("partners", "core"), step)
+    return loop.result(cores.select("player", F.col("core").cast("int").alias("core_number")))
 
 
 def _partner_counts(pairs: DataFrame) -> DataFrame:

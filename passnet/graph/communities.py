@@ -1,10 +1,12 @@
 """Communities of players who mostly pass among themselves, by the Louvain method (Blondel et al., 2008)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import sum_where
-from passnet.graph.iteration import Step, is_own, iterative, receiver, sending_along
+from passnet.graph.iteration import GraphLoop, Step, is_own, receiver
 from passnet.graph.links import between_leaders, final_leaders, is_loop, name_groups, undirected, with_loops
 from passnet.scratch import materialize, materialize_measured
 
@@ -14,7 +16,6 @@ _MAX_SWEEPS = 20
 _RESTING = 4
 
 
-@iterative
 def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """Each player's ``community``, named by its least player. Direction and self-passes are ignored.
 
@@ -22,65 +23,64 @@ def communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
     the players of a smaller graph, and so on while the modularity rises by ``min_gain``. Who moves when is
     decided by hashes of names, so the same links always give the same communities.
     """
-    graph, measured = materialize_measured(undirected(links.where(~is_loop())), total=F.sum("weight"))
-    levels = []
+    loop = GraphLoop(undirected(links.where(~is_loop())))
+    graph, levels = loop.links, []
     while True:
-        leaders, gain = _move_players(graph, measured["total"] or 1.0, min_gain)
+        leaders, gain = _move_players(loop, graph, min_gain)
         levels.append(leaders)
         if gain < min_gain:
-            return name_groups(final_leaders(levels), "community", "players").drop("players")
+            return loop.result(name_groups(final_leaders(levels), "community", "players").drop("players"))
         merged = between_leaders(graph, leaders).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         graph = materialize(merged)
 
 
-def _move_players(graph: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
+def _move_players(loop: GraphLoop, graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
     """The best grouping found, as each player's ``leader``, and its gain in modularity over no grouping."""
-    degrees = materialize(graph.groupBy(F.col("src").alias("player")).agg(F.sum("weight").alias("degree")))
+    degrees, summed = materialize_measured(
+        graph.groupBy(F.col("src").alias("player")).agg(F.sum("weight").alias("degree")), total=F.sum("degree")
+    )
     links = with_loops(graph, weight=0.0).join(degrees.toDF("dst", "receiver_degree"), "dst")
-    state = degrees.withColumn("community", F.col("player"))
-    seen = []
-    with sending_along(links) as send:
+    state, seen = degrees.withColumn("community", F.col("player")), []
+    progress = {"modularity": F.sum("modularity"), "gain": F.sum("gain")}
+    with loop.sending_along(links) as send:
+        sweep = _sweep(send, summed["total"] or 1.0)
         for number in range(_MAX_SWEEPS):
-            sweep = _sweep(send, state.select("player", "degree", "community"), total, number)
-            state, measured = materialize_measured(sweep, modularity=F.sum("modularity"), gain=F.sum("gain"))
+            state, measured = materialize_measured(sweep(state, number), **progress)
             seen.append((round(measured["modularity"] or 0, 9), state))
             if (measured["gain"] or 0) < min_gain:
                 break
-    modularity, best = max(seen, key=lambda sweep: sweep[0])
+    modularity, best = max(seen, key=lambda outcome: outcome[0])
     return best.select("player", F.col("before").alias("leader")), modularity - seen[0][0]
 
 
-def _sweep(send: Step, state: DataFrame, total: float, number: int) -> DataFrame:
-    """Let the players move at once.
+def _sweep(send: Step, total: float) -> Callable[[DataFrame, int], DataFrame]:
+    """A function of the state and the sweep's number that lets all players move at once.
 
-    Gives each player's ``community`` and the one ``before``, their share of the ``modularity`` before
+    It gives each player's ``community`` and the one ``before``, their share of the ``modularity`` before
     the sweep, and the ``gain`` that their best move alone would bring.
     """
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = (
-        send(state.join(volumes, "community").drop("degree"))
-        .groupBy(receiver(), "community", "volume", F.col("receiver_degree").alias("degree"))
-        .agg(
-            F.sum("weight").alias("weight"),
-            sum_where(~is_own(), F.col("weight")).alias("with_others"),
-            F.bool_or(is_own()).alias("own"),
-        )
-    )
     own, degree, volume = F.col("own"), F.col("degree"), F.col("volume")
+    option = [receiver(), "community", "volume", F.col("receiver_degree").alias("degree")]
+    ties = [
+        F.sum("weight").alias("weight"),
+        sum_where(~is_own(), F.col("weight")).alias("with_others"),
+        F.bool_or(is_own()).alias("own"),
+    ]
     appeal = F.col("with_others") - degree * F.when(own, volume - degree).otherwise(volume) / total
-    choices = options.groupBy("player").agg(
+    choice = [
         F.max("degree").alias("degree"),
         F.max(F.struct(appeal.alias("appeal"), "own", "community")).alias("best"),
         F.max(F.when(own, appeal)).alias("staying"),
         F.max(F.when(own, F.col("community"))).alias("before"),
         F.max(F.when(own, (F.col("weight") - degree * volume / total) / total)).alias("modularity"),
-    )
-    rests = F.pmod(F.xxhash64("player", F.lit(number)), _RESTING) == 0
-    return choices.select(
-        "player",
-        "degree",
-        F.when(rests, F.col("before")).otherwise(F.col("best.community")).alias("community"),
-        "before",
-        "modularity",
-        (2 * (F.col("best.appeal") - F.col("staying")) / total).alias("gain"),
-    )
+    ]
+    gain = (2 * (F.col("best.appeal") - F.col("staying")) / total).alias("gain")
+
+    def sweep(state: DataFrame, number: int) -> DataFrame:
+        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+        options = send(state.select("player", "community").join(volumes, "community")).groupBy(*option).agg(*ties)
+        community = F.expr(f"if(pmod(xxhash64(player, {number}), {_RESTING}) = 0, before, best.community) AS community")
+        choices = options.groupBy("player").agg(*choice)
+        return choices.select("player", "degree", community, "before", "modularity", gain)
+
+    return sweep

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.graph.iteration import is_own, iterative, receiver, sending_along, until_stable
+from passnet.graph.iteration import GraphLoop, is_own, receiver, until_stable
 from passnet.graph.links import (
     between_leaders,
     both_ways,
@@ -31,7 +31,17 @@ def component_leaders(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     factor each time, however long its paths are (Bögeholz, Brand and Todor, 2020). Once what remains of
     it is within ``MAX_NETWORK_BYTES``, that is finished without further shuffles.
     """
-    return _contract(unordered_pairs(links, by), by)
+    loop = GraphLoop(unordered_pairs(links, by))
+    pairs, levels = loop.links, []
+    while True:
+        lowest = F.min(F.least(_drawn("src", len(levels)), _drawn("dst", len(levels))))
+        leaders = both_ways(pairs).groupBy(*by, F.col("src").alias("player")).agg(lowest["name"].alias("leader"))
+        levels.append(materialize(leaders))
+        remaining = between_leaders(pairs, levels[-1], by).where(~is_loop())
+        pairs, left = materialize_measured(unordered_pairs(remaining, by), bytes=F.sum(packed_bytes()))
+        if (left["bytes"] or 0) <= MAX_NETWORK_BYTES.of(pairs.sparkSession):
+            last = in_tasks(pairs.withColumn("weight", F.lit(1)), by, _packed_leaders, "player STRING, leader STRING")
+            return loop.result(final_leaders([*levels, last], by))
 
 
 def player_components(facts: DataFrame) -> DataFrame:
@@ -43,7 +53,6 @@ def player_components(facts: DataFrame) -> DataFrame:
     return members.join(teams, "component").select("player", "component", "component_players", "component_teams")
 
 
-@iterative
 def circulation_groups(links: DataFrame) -> DataFrame:
     """Each player's strongly connected component: ``group_name`` and ``group_players``.
 
@@ -51,15 +60,15 @@ def circulation_groups(links: DataFrame) -> DataFrame:
     is in the group of whoever has the lowest hash both among those who reach them and among those they
     reach. Players who disagree on either of the two cannot share a group, so their links are cut.
     """
-    links = links.select("src", "dst")
-    mutual = both_ways(with_loops(links)).groupBy("src", "dst").count().where(F.col("count") > 1)
+    loop = GraphLoop(links.select("src", "dst"))
+    mutual = both_ways(with_loops(loop.links)).groupBy("src", "dst").count().where(F.col("count") > 1)
     cores = materialize(component_leaders(mutual))
-    remaining, measured = materialize_measured(between_leaders(links, cores).where(~is_loop()).distinct())
+    remaining, measured = materialize_measured(between_leaders(loop.links, cores).where(~is_loop()).distinct())
     settled = cores.limit(0)
     draw = 0
     while measured["rows"]:
         draw += 1
-        lowest = _lowest_reaching(forward_and_backward(remaining), ["forward"], draw)
+        lowest = _lowest_reaching(loop, forward_and_backward(remaining), ["forward"], draw)
         sides = F.struct(
             F.max(F.when(F.col("forward"), F.col("lowest.name"))).alias("ancestor"),
             F.max(F.when(~F.col("forward"), F.col("lowest.name"))).alias("descendant"),
@@ -70,21 +79,7 @@ def circulation_groups(links: DataFrame) -> DataFrame:
         unsettled = with_end_values(remaining, marks.where(~agree), "mark")
         alike = unsettled.where(F.col("src_mark") == F.col("dst_mark"))
         remaining, measured = materialize_measured(alike.select("src", "dst"))
-    return name_groups(final_leaders([cores, settled]), "group_name", "group_players")
-
-
-@iterative
-def _contract(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    levels = []
-    while True:
-        lowest = F.min(F.least(_drawn("src", len(levels)), _drawn("dst", len(levels))))
-        leaders = both_ways(pairs).groupBy(*by, F.col("src").alias("player")).agg(lowest["name"].alias("leader"))
-        levels.append(materialize(leaders))
-        remaining = between_leaders(pairs, levels[-1], by).where(~is_loop())
-        pairs, left = materialize_measured(unordered_pairs(remaining, by), bytes=F.sum(packed_bytes()))
-        if (left["bytes"] or 0) <= MAX_NETWORK_BYTES.of(pairs.sparkSession):
-            last = in_tasks(pairs.withColumn("weight", F.lit(1)), by, _packed_leaders, "player STRING, leader STRING")
-            return final_leaders([*levels, last], by)
+    return loop.result(name_groups(final_leaders([cores, settled]), "group_name", "group_players"))
 
 
 def _packed_leaders(graph: PackedNetworks) -> Iterator[pa.RecordBatch]:
@@ -96,15 +91,16 @@ def _drawn(player: str, draw: int) -> Column:
     return F.struct(F.xxhash64(F.lit(draw), player).alias("lot"), F.col(player).alias("name"))
 
 
-def _lowest_reaching(links: DataFrame, by: Sequence[str], draw: int) -> DataFrame:
+def _lowest_reaching(loop: GraphLoop, links: DataFrame, by: Sequence[str], draw: int) -> DataFrame:
     """For each player, the ``lowest`` drawn player with a path to them."""
-    with sending_along(with_loops(links, by), by) as send:
+    lowest, before = F.min("lowest"), F.min(F.when(is_own(), F.col("lowest")))
+    group, lowered = [*by, receiver()], [lowest.alias("lowest"), (lowest < before).alias("changed")]
+    with loop.sending_along(with_loops(links, by), by) as send:
 
         def step(state: DataFrame) -> DataFrame:
             # Whoever reaches my lowest also reaches me; this jump crosses long paths in few steps.
             beyond = state.select(*by, F.col("player").alias("name"), "lowest")
             jumped = state.select(*by, "player", "lowest.name").join(beyond, [*by, "name"]).drop("name")
-            lowest, before = F.min("lowest"), F.min(F.when(is_own(), F.col("lowest")))
-            return send(jumped).groupBy(*by, receiver()).agg(lowest.alias("lowest"), (lowest < before).alias("changed"))
+            return send(jumped).groupBy(*group).agg(*lowered)
 
         return until_stable(players_on(links, by).withColumn("lowest", _drawn("player", draw)), step, steps_per_job=1)

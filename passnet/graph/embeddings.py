@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import unit_vector
-from passnet.graph.iteration import iterative, receiver, sending_along
+from passnet.graph.iteration import GraphLoop, receiver
 from passnet.graph.links import players_on, undirected
 from passnet.scratch import materialize
 
 
-@iterative
 def player_embeddings(links: DataFrame, dimensions: int = 32, hops: int = 3) -> DataFrame:
     """An ``embedding`` of length 1 for each player. Players with the same passing surroundings point the same way.
 
     Everyone starts with a random vector drawn from their name. Each hop replaces it by the pass-weighted sum of
     the partners' vectors, and the embedding adds up the directions after each hop.
     """
-    drawn = F.array(*(F.xxhash64("player", F.lit(axis)) / float(2**63) for axis in range(dimensions)))
-    mixed = F.array(*(F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(dimensions)))
-    state = players_on(links).withColumns({"vector": drawn, "embedding": F.array_repeat(F.lit(0.0), dimensions)})
-    with sending_along(undirected(links)) as send:
+    loop, axes = GraphLoop(undirected(links)), F.sequence(F.lit(0), F.lit(dimensions - 1))
+    drawn = F.transform(axes, lambda axis: F.xxhash64("player", axis) / float(2**63))
+    mixed = F.array(*(F.expr(f"sum(weight * vector[{axis}])") for axis in range(dimensions))).alias("vector")
+    direction, added = unit_vector(F.col("vector")), F.zip_with("embedding", "vector", lambda a, b: a + b)
+    state = players_on(loop.links).withColumns({"vector": drawn, "embedding": F.array_repeat(F.lit(0.0), dimensions)})
+    with loop.sending_along(loop.links) as send:
         for _ in range(hops):
-            received = send(state.drop("embedding")).groupBy(receiver()).agg(mixed.alias("vector"))
-            turned = received.withColumn("vector", unit_vector(F.col("vector"))).join(state.drop("vector"), "player")
-            state = materialize(turned.withColumn("embedding", F.zip_with("embedding", "vector", lambda a, b: a + b)))
-    return state.select("player", unit_vector(F.col("embedding")).alias("embedding"))
+            received = send(state.drop("embedding")).groupBy(receiver()).agg(mixed).withColumn("vector", direction)
+            state = materialize(received.join(state.drop("vector"), "player").withColumn("embedding", added))
+    return loop.result(state.select("player", unit_vector(F.col("embedding")).alias("embedding")))

@@ -1,75 +1,87 @@
-"""Iterating over a graph of any size with joins."""
+"""Iterating over a graph of any size with joins.
+
+An algorithm keeps a *state*, one row per ``player``. Each iteration sends the state along the links and aggregates
+what arrives. Its column expressions are built once, outside the loop, because building them costs as much as running
+an iteration on a small graph.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import wraps
-from typing import Concatenate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passnet.operators.frames import empty_frame
 from passnet.scratch import materialize_measured
-from passnet.settings import MAX_GROUP_ROWS
+from passnet.settings import MAX_GROUP_ROWS, MAX_SEARCH_PAIRS
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Fewer links than this do not pay for the start of a task.
-_LINKS_PER_TASK = 15_000
+# Fewer rows than this do not pay for the start of a task.
+_LEAST_TASK_ROWS = 15_000
 
-# In a graph of at most this many groups' worth of links, replanning each stage costs more than any skew could.
-_SMALL_GRAPH_GROUPS = 10
+# A task gets at most this many groups' worth of rows. Below that in all, no skew is worth replanning each stage for.
+_MOST_TASK_GROUPS = 10
 
 
-def iterative[**P](
-    algorithm: Callable[Concatenate[DataFrame, P], DataFrame],
-) -> Callable[Concatenate[DataFrame, P], DataFrame]:
-    """Compute the links, an algorithm's first argument, once, and run it with settings that fit their number.
+class GraphLoop:
+    """The ``links`` of one iterative algorithm, computed once, with Spark settings that fit their number.
 
-    A loop runs dozens of short stages, so the number of partitions that suits the events is far too many
-    for their graph. The settings live in a session of their own and never affect the caller's other jobs.
+    A loop runs dozens of short stages, so the number of partitions that suits the events is wrong for their graph.
+    The settings live in a session of their own and never affect the caller's other jobs. ``per_source`` says that
+    the state has a row for each source at each player, which makes it far larger than the links.
     """
 
-    @wraps(algorithm)
-    def run(links: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+    def __init__(self, links: DataFrame, per_source: bool = False):
+        self._caller, self._per_source = links.sparkSession, per_source
         stored, measured = materialize_measured(links)
-        session = _sized_session(links.sparkSession, measured["rows"])
-        return _move_to(links.sparkSession, algorithm(_move_to(session, stored), *args, **kwargs))
-
-    return run
-
-
-@contextmanager
-def sending_along(links: DataFrame, by: Sequence[str] = (), per_source: bool = False) -> Iterator[Step]:
-    """Lay ``links`` out for repeated use, and give a function that sends a state along them.
-
-    The function joins each state row to the links that leave its ``player``; their far end is ``neighbour``.
-    The links are partitioned by player once and cached, so an iteration shuffles only the state, and the
-    links of a hub are spread over several tasks. ``per_source`` says that the state has a row for each
-    source at each player, which makes the links the smaller side of the join.
-    """
-    sender = [*by, "player"]
-    links = links.withColumnsRenamed({"src": "player", "dst": "neighbour"})
-    shards = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(links.sparkSession)).alias("_shards")
-    hubs, found = materialize_measured(links.groupBy(*sender).agg(shards).where(F.col("_shards") > 1))
-    key = [*sender, "_shard"] if found["rows"] else sender
-
-    def with_shard(rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-        if not found["rows"]:
-            return rows
-        shard = choose(F.coalesce("_shards", F.lit(1)))
-        return rows.join(hubs, sender, "left").withColumn("_shard", shard).drop("_shards")
-
-    def send(state: DataFrame) -> DataFrame:
-        state = with_shard(state, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
-        streamed, hashed = (state, laid_out) if per_source else (laid_out, state)
-        return streamed.join(hashed.hint("shuffle_hash"), key).drop("_shard")
-
-    laid_out = with_shard(links, lambda count: F.pmod(F.xxhash64("neighbour"), count)).repartition(*key).persist()
-    try:
-        yield send
-    finally:
-        laid_out.unpersist()
+        self._size = measured["rows"]
+        pairs = min(self._size**2, MAX_SEARCH_PAIRS.of(self._caller)) if per_source else 0
+        self.links = _move_to(_sized_session(self._caller, max(self._size, pairs)), stored)
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the caller's session."""
+        return _move_to(self._caller, rows)
+
+    @contextmanager
+    def sending_along(self, links: DataFrame, by: Sequence[str] = ()) -> Iterator[Step]:
+        """Lay out ``links``, which derive from the loop's own, and give a function that sends a state along them.
+
+        The function joins each state row to the links that leave its ``player``; their far end is ``neighbour``.
+        The links are partitioned by player once and cached, so an iteration shuffles only the state. The links
+        of a hub are salted into shards for several tasks, and its state row goes to each of them.
+        """
+        sender = [*by, "player"]
+        links = links.withColumnsRenamed({"src": "player", "dst": "neighbour"})
+        hubs = self._hubs(links, sender)
+        key = sender if hubs is None else [*sender, "_shard"]
+
+        def with_shard(rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+            if hubs is None:
+                return rows
+            shard = choose(F.coalesce("_shards", F.lit(1)))
+            return rows.join(hubs, sender, "left").withColumn("_shard", shard).drop("_shards")
+
+        def send(state: DataFrame) -> DataFrame:
+            state = with_shard(state, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+            streamed, hashed = (state, laid_out) if self._per_source else (laid_out, state)
+            sent = streamed.join(hashed.hint("shuffle_hash"), key)
+            return sent if hubs is None else sent.drop("_shard")
+
+        laid_out = with_shard(links, lambda count: F.pmod(F.xxhash64("neighbour"), count)).repartition(*key).persist()
+        try:
+            yield send
+        finally:
+            laid_out.unpersist()
+
+    def _hubs(self, links: DataFrame, sender: Sequence[str]) -> DataFrame | None:
+        """The senders with too many links for one task, each with its number of ``_shards``; None if there are none."""
+        limit = MAX_GROUP_ROWS.of(self._caller)
+        if self._size < limit:
+            return None
+        shards = links.groupBy(*sender).agg(F.ceil(F.count("*") / limit).alias("_shards"))
+        hubs, found = materialize_measured(shards.where(F.col("_shards") > 1))
+        return hubs if found["rows"] else None
 
 
 def receiver() -> Column:
@@ -84,22 +96,25 @@ def is_own() -> Column:
 
 def until_stable(state: DataFrame, step: Step, steps_per_job: int = 4) -> DataFrame:
     """Repeat ``step`` until no row has ``changed`` set, storing the state after every few steps."""
+    changed = F.count_if("changed")
     while True:
         for _ in range(steps_per_job):
             state = step(state)
-        state, measured = materialize_measured(state, changed=F.count_if("changed"))
+        state, measured = materialize_measured(state, changed=changed)
         if not measured["changed"]:
             return state.drop("changed")
 
 
-def _sized_session(spark: SparkSession, links: int) -> SparkSession:
+def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A session with the settings of ``spark``, but partitioned for stages of about ``rows`` rows."""
     session = spark.newSession()
     settings = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     # Every iteration is the same code; these two let all of them use one compiled class.
     settings |= {"spark.sql.codegen.useIdInClassName": False, "spark.sql.artifact.isolation.enabled": False}
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), links // _LINKS_PER_TASK + 1)
-    settings["spark.sql.shuffle.partitions"] = partitions
-    if links <= _SMALL_GRAPH_GROUPS * MAX_GROUP_ROWS.of(spark):
+    needed = rows // (_MOST_TASK_GROUPS * MAX_GROUP_ROWS.default) + 1
+    useful = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _LEAST_TASK_ROWS + 1)
+    settings["spark.sql.shuffle.partitions"] = max(needed, useful)
+    if rows <= _MOST_TASK_GROUPS * MAX_GROUP_ROWS.of(spark):
         settings["spark.sql.adaptive.enabled"] = False
     for key, value in settings.items():
         session.conf.set(key, value)

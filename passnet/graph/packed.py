@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 # Size of a packed link apart from its two names.
 _LINK_OVERHEAD_BYTES = 48
 
-# For searches from every player, a network gets one task for each so many links.
+# For searches from every player, a network is copied to one task for each so many links, up to a number of copies.
 _LINKS_PER_SLICE = 2_000
+_MOST_SLICES = 64
 
-# Pairs of source and link that a task expands at once.
-_EXPANSION_LIMIT = 2_000_000
+# Pairs of source and link that a task expands at once. More would no longer fit in the processor's cache.
+_EXPANSION_LIMIT = 400_000
 
 
 def packed_bytes() -> Column:
@@ -108,6 +109,10 @@ class PackedNetworks:
         """All links of the vertices' components, each with the index of its vertex."""
         return _ranges(*self._component_links(vertices))
 
+    def vertices_around(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All vertices of the vertices' components, each with the index of its vertex, in the order of ``cells``."""
+        return _ranges(self.component_start[vertices], self._component_stop[vertices])
+
     def rows(self, vertices: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         """Result rows: the keys of the vertices' networks, then ``columns``."""
         keys = {name: values.take(self._network[vertices]) for name, values in self._keys.items()}
@@ -132,15 +137,18 @@ def in_tasks(links: DataFrame, by: Sequence[str], kernel: Kernel, columns: str,
     """
     from_source = F.col("from_source") if "from_source" in links.columns else F.lit(True)
     link = F.struct("src", "dst", F.col("weight").cast("double").alias("weight"), from_source.alias("from_source"))
+    slices = F.least(F.ceil(F.size("_links") / _LINKS_PER_SLICE), F.lit(min(search_tasks, _MOST_SLICES) or 1))
     packed = (
         links.groupBy(*by)
         .agg(F.collect_list(link).alias("_links"))
         .where(F.size("_links") > 0)
-        .withColumn("_slices", F.least(F.ceil(F.size("_links") / _LINKS_PER_SLICE), F.lit(max(search_tasks, 1))))
+        .withColumn("_slices", slices)
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     )
     if search_tasks:
-        packed = packed.repartition(search_tasks)
+        # The slices of one network go to consecutive tasks, so that no task gets two of the costly ones.
+        task = F.pmod(F.hash("_slices", *by) + F.col("_slice"), search_tasks)
+        packed = packed.repartitionById(search_tasks, task.cast("int"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

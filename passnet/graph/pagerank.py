@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import SCORE_PLACES, best_score_first
-from passnet.graph.iteration import Step, is_own, iterative, receiver, sending_along
+from passnet.graph.iteration import GraphLoop, Step, is_own, receiver
 from passnet.graph.links import players_on, with_loops
 from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source
@@ -58,7 +58,6 @@ def top_playmakers(links: DataFrame, by: Sequence[str], count: int = 5) -> DataF
     return best.select(*by, "place", "player", "pagerank")
 
 
-@iterative
 def converged_pagerank(
     links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-4, max_iterations: int = 400
 ) -> DataFrame:
@@ -68,16 +67,17 @@ def converged_pagerank(
     Clubs exchange little score, so the last changes shrink by nearly ``damping`` each time. Between jobs the
     scores leap to the sum of that series, for as long as leaping beats plain updates.
     """
-    base, slowest = F.lit(base_score(damping)), _RETAINED * damping
+    loop, slowest = GraphLoop(links), _RETAINED * damping
     leap, last_change = slowest / (1 - slowest), float("inf")
-    scores = players_on(links).withColumn("pagerank", F.lit(1.0))
-    with sending_along(_transitions(links, ())) as send:
+    scores = players_on(loop.links).withColumn("pagerank", F.lit(1.0))
+    with loop.sending_along(_transitions(loop.links, ())) as send:
+        update = _update(send, (), F.lit(base_score(damping)), damping)
         for _ in range(max_iterations // _ITERATIONS_PER_JOB):
             for _ in range(_ITERATIONS_PER_JOB):
-                scores = _update(send, scores, (), base, damping)
+                scores = update(scores)
             scores, measured = materialize_measured(scores, change=F.max(F.abs("change")))
             if (measured["change"] or 0) <= tolerance * base_score(damping):
-                return scores.drop("change")
+                return loop.result(scores.drop("change"))
             if measured["change"] > last_change * damping**_ITERATIONS_PER_JOB:
                 leap = 0
             last_change = measured["change"]
@@ -88,7 +88,7 @@ def converged_pagerank(
 def personal_pagerank(
     links: DataFrame, by: Sequence[str] = (), count: int = 3, damping: float = DAMPING, iterations: int = ITERATIONS
 ) -> DataFrame:
-    """For each ``origin``, the ``count`` other players with the best ``score`` when only the origin has a base score."""
+    """For each ``origin``, the ``count`` other players with the best ``score`` if only the origin has a base."""
     options = {"count": count, "damping": damping, "iterations": iterations}
     scores = from_every_source(
         links,
@@ -112,40 +112,39 @@ def _transitions(links: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_loops(shares, by, share=0.0)
 
 
-def _update(send: Step, scores: DataFrame, keys: Sequence[str], base: Column, damping: float) -> DataFrame:
+def _update(send: Step, keys: Sequence[str], base: Column, damping: float) -> Step:
+    """One simultaneous update, which gives each player's new ``pagerank`` and its ``change``."""
     updated = base + damping * F.sum(F.col("pagerank") * F.col("share"))
-    before = F.max(F.when(F.col("own"), F.col("pagerank")))
-    received = send(scores).select(*keys, receiver(), is_own().alias("own"), "pagerank", "share")
-    return received.groupBy(*keys, "player").agg(updated.alias("pagerank"), (updated - before).alias("change"))
+    before = F.max(F.when(is_own(), F.col("pagerank")))
+    group, values = [*keys, receiver()], [updated.alias("pagerank"), (updated - before).alias("change")]
+    return lambda scores: send(scores).groupBy(*group).agg(*values)
 
 
-def _iterate(
-    send: Step, scores: DataFrame, keys: Sequence[str], base: Column, damping: float, iterations: int
-) -> DataFrame:
+def _iterate(update: Step, scores: DataFrame, iterations: int) -> DataFrame:
     for left in reversed(range(iterations)):
-        scores = _update(send, scores, keys, base, damping).drop("change")
+        scores = update(scores)
         if left % _ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores)
+            scores = materialize(scores.drop("change"))
     return scores
 
 
-@iterative
 def _pagerank_with_joins(links: DataFrame, by: Sequence[str], damping: float, iterations: int) -> DataFrame:
-    base = F.lit(base_score(damping))
-    with sending_along(_transitions(links, by), by) as send:
-        return _iterate(send, players_on(links, by).withColumn("pagerank", base), by, base, damping, iterations)
+    loop, base = GraphLoop(links), F.lit(base_score(damping))
+    start = players_on(loop.links, by).withColumn("pagerank", base)
+    with loop.sending_along(_transitions(loop.links, by), by) as send:
+        return loop.result(_iterate(_update(send, by, base, damping), start, iterations))
 
 
-@iterative
 def _personal_with_joins(links: DataFrame, by: Sequence[str], count: int, damping: float, iterations: int) -> DataFrame:
-    base = F.when(F.col("player") == F.col("origin"), base_score(damping)).otherwise(0.0)
-    results = []
-    with sending_along(_transitions(links, by), by, per_source=True) as send:
-        for sources in source_batches(links, by):
-            start = sources.withColumnRenamed("source", "origin").withColumn("pagerank", base)
-            scores = _iterate(send, start, [*by, "origin"], base, damping, iterations)
-            results.append(_best_per_origin(scores.withColumnRenamed("pagerank", "score"), by, count).drop("place"))
-    return union_all(results)
+    loop, results = GraphLoop(links, per_source=True), []
+    base = F.when(F.col("neighbour") == F.col("origin"), base_score(damping)).otherwise(0.0)
+    with loop.sending_along(_transitions(loop.links, by), by) as send:
+        update = _update(send, [*by, "origin"], base, damping)
+        for sources in source_batches(loop.links, by):
+            start = sources.withColumnRenamed("source", "origin").withColumn("pagerank", F.lit(base_score(damping)))
+            scores = _iterate(update, start, iterations).withColumnRenamed("pagerank", "score")
+            results.append(_best_per_origin(scores, by, count).drop("place"))
+    return loop.result(union_all(results))
 
 
 def _packed_shares(graph: PackedNetworks) -> np.ndarray:
@@ -175,13 +174,15 @@ def _packed_personal(graph: PackedNetworks, count: int, damping: float, iteratio
         base[offset + origins] = base_score(damping)
         scores = _power_iteration(base, src, dst, flow[link], iterations)
         scores[offset + origins] = 0
-
-        # Hand Spark only each origin's contenders: its best players and whoever may tie with them.
-        cell, first = np.unique(dst, return_index=True)
-        order = np.lexsort((-scores[cell], row[first]))
-        cell, owner = cell[order], row[first][order]
-        last_place = np.minimum(np.searchsorted(owner, owner) + count, np.searchsorted(owner, owner, "right")) - 1
-        contends = scores[cell] >= scores[cell[last_place]] - 2 * 10.0**-SCORE_PLACES
-        cell, owner = cell[contends], owner[contends]
-        origin, player = origins[owner], cell - offset[owner]
-        yield graph.rows(origin, origin=graph.names.take(origin), player=graph.names.take(player), score=scores[cell])
+        owner, player = graph.vertices_around(origins)
+        best = _contenders(owner, scores, count)
+        origin = origins[owner[best]]
+        names = {"origin": graph.names.take(origin), "player": graph.names.take(player[best])}
+        yield graph.rows(origin, **names, score=scores[best])
+
+
+def _contenders(owner: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Where each owner's ``count`` best positive scores are, and all that may tie with them, for Spark to rank."""
+    ranked = np.lexsort((-scores, owner))
+    last_place = np.minimum(np.searchsorted(owner, owner) + count, np.searchsorted(owner, owner, "right")) - 1
+    return np.flatnonzero((scores > 0) & (scores >= scores[ranked[last_place]] - 2 * 10.0**-SCORE_PLACES))

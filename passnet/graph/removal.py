@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.graph.iteration import Step, iterative, receiver, sending_along
+from passnet.graph.iteration import GraphLoop, Step, receiver
 from passnet.graph.links import players_on
 from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import from_every_source
@@ -72,20 +72,20 @@ def _common_ancestors(parent: np.ndarray, depth: np.ndarray, left: np.ndarray, r
     return left
 
 
-@iterative
 def _joined_routes(links: DataFrame, by: Sequence[str]) -> DataFrame:
     def tally(pairs: DataFrame, players: Column, ends: int, lost: int) -> DataFrame:
         return pairs.select(*by, players.alias("player"), F.lit(ends).alias("ends"), F.lit(lost).alias("lost"))
 
-    total = tally(players_on(links, by), F.col("player"), 0, 0)
-    with sending_along(links.select(*by, "src", "dst"), by, per_source=True) as send:
-        for sources in source_batches(links, by):
+    loop = GraphLoop(links, per_source=True)
+    total = tally(players_on(loop.links, by), F.col("player"), 0, 0)
+    with loop.sending_along(loop.links.select(*by, "src", "dst"), by) as send:
+        for sources in source_batches(loop.links, by):
             pairs = _joined_dominators(send, sources, by).where(F.col("player") != F.col("source"))
             ends = tally(pairs, F.explode(F.array("source", "player")), 1, 0)
             lost = tally(pairs, F.explode(F.array_remove("dominators", F.col("source"))), 0, 1)
             summed = union_all([total, ends, lost]).groupBy(*by, "player")
             total = materialize(summed.agg(F.sum("ends").alias("ends"), F.sum("lost").alias("lost")))
-    return total
+    return loop.result(total)
 
 
 def _joined_dominators(send: Step, sources: DataFrame, by: Sequence[str]) -> DataFrame:

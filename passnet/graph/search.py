@@ -63,7 +63,7 @@ def _next_level(graph: PackedNetworks, last: Level, paths: np.ndarray) -> Level:
 
 
 def source_batches(links: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
-    """All sources, as rows of ``source`` and ``player`` alike, in batches that reach about ``MAX_SEARCH_PAIRS`` pairs."""
+    """All sources, each as ``source`` and as ``player``, in batches that reach about ``MAX_SEARCH_PAIRS`` pairs."""
     sizes = links.groupBy(*by).agg(
         F.approx_count_distinct(F.when(F.col("from_source"), F.col("src"))).alias("sources"),
         F.approx_count_distinct("dst").alias("players"),

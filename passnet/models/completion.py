@@ -28,7 +28,7 @@ def pass_geometry(fill: bool) -> dict[str, Column]:
 
 
 def predict_completion(events: DataFrame, train_before: datetime) -> DataFrame:
-    """Learn from the passes before ``train_before``, and give each later one its ``probability`` of being ``completed``.
+    """Learn from the passes before ``train_before``, and give the later ones their ``probability`` of completion.
 
     The inputs are where the pass goes, how long and high it is, and whether the passer is under pressure.
     """

@@ -11,7 +11,7 @@ from passnet.functions import events as event
 from passnet.models.logistic import fit_probability, flag
 from passnet.operators.keys import has_null
 from passnet.operators.passes import completed_passes
-from passnet.reports.players import team_sheets
+from passnet.operators.players import team_sheets
 from passnet.schemas import FACT_KEY
 from passnet.scratch import materialize, materialize_measured
 
@@ -54,9 +54,8 @@ def _starter_pairs(events: DataFrame, lineups: DataFrame, train_before: datetime
     """The pairs to learn from or to predict: those of one team sheet, in the matches whose start is known."""
     starts = events.groupBy(event.match_id()).agg((F.min("event_time") < F.lit(train_before)).alias("earlier"))
     named = team_sheets(lineups.where("starter"), "pitch_role").where(~has_null(["team", "player"]))
-    starters = materialize(
-        named.groupBy("match_id", "team", "player").agg(F.min("pitch_role").alias("role")).join(starts.dropna(), "match_id")
-    )
+    roles = named.groupBy("match_id", "team", "player").agg(F.min("pitch_role").alias("role"))
+    starters = materialize(roles.join(starts.dropna(), "match_id"))
     passers, recipients = (
         starters.withColumnsRenamed({"player": end, "role": f"{end}_role"}) for end in ("passer", "recipient")
     )

@@ -28,7 +28,8 @@ def predict_home_wins(events: DataFrame, documents: DataFrame, season: str) -> D
     results = keyed_by_text(match_metadata(documents, "home_score", "away_score").where(~has_null(needed)), *needed)
 
     def advantage(measure: str) -> Column:
-        home, away = (F.max(F.when(F.col("team") == F.col(side), F.col(measure))) for side in ("home_team", "away_team"))
+        home = F.max(F.when(F.col("team") == F.col("home_team"), F.col(measure)))
+        away = F.max(F.when(F.col("team") == F.col("away_team"), F.col(measure)))
         return F.coalesce(home - away, F.lit(0.0)).alias(measure)
 
     home_win = (F.col("home_score") > F.col("away_score")).alias("home_win")
@@ -38,4 +39,5 @@ def predict_home_wins(events: DataFrame, documents: DataFrame, season: str) -> D
     held_out = F.col("season") == season
     features = {name: F.col(name) for name in measures}
     probability = fit_probability(matches.where(~held_out), F.col("home_win"), features, penalty=0.02)
-    return matches.where(held_out).select(F.col("match_id").cast("bigint"), "home_win", probability.alias("probability"))
+    predicted = matches.where(held_out).withColumn("probability", probability)
+    return predicted.select(F.col("match_id").cast("bigint"), "home_win", "probability")

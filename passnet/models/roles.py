@@ -57,8 +57,9 @@ def _fit_roles(teachers: DataFrame, features: list[Column]) -> Column:
     indexer = StringIndexer(inputCol="known_role", outputCol="label", stringOrderType="alphabetAsc").fit(teachers)
     examples = indexer.transform(teachers).withColumn("features", array_to_vector(F.array(*features)))
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+    fitted = zip(indexer.labels, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
     options = (
         F.struct(margin(intercept, weights, features).alias("margin"), F.lit(role).alias("role"))
-        for role, intercept, weights in zip(indexer.labels, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
+        for role, intercept, weights in fitted
     )
     return F.array_max(F.array(*options))["role"]

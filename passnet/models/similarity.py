@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions import events as event
-from passnet.functions.events import PITCH_LENGTH, PITCH_WIDTH
+from passnet.functions.events import Zones
 from passnet.functions.numbers import unit_vector
 from passnet.operators.frames import empty_frame
 from passnet.operators.ranking import top
 from passnet.scratch import materialize, materialize_measured
 
-_ZONE_SIDE = 20
-_ZONES_ALONG, _ZONES_ACROSS = PITCH_LENGTH // _ZONE_SIDE, PITCH_WIDTH // _ZONE_SIDE
+_ZONES = Zones(side=20)
 
 # The cell centres go to every task, so their number is capped. Crowded cells are cut into blocks instead.
 _MOST_CELLS = 8_192
@@ -24,24 +23,18 @@ _BLOCK_PLAYERS = 2_000
 
 
 def zone_profiles(events: DataFrame, min_passes: int = 20) -> DataFrame:
-    """For each ``player`` with enough completed passes on the pitch, a ``profile`` of counts by start and end zone."""
-
-    def zone(point: str) -> Column:
-        along = F.least(F.floor(event.x_of(point) / _ZONE_SIDE), F.lit(_ZONES_ALONG - 1))
-        return along * _ZONES_ACROSS + F.least(F.floor(event.y_of(point) / _ZONE_SIDE), F.lit(_ZONES_ACROSS - 1))
-
-    zones = _ZONES_ALONG * _ZONES_ACROSS
+    """For each ``player`` with enough completed passes on the pitch, a ``profile``: counts by start and end zone."""
     placed = event.is_on_pitch("start_xy") & event.is_on_pitch("pass.end_xy")
+    axes = F.array(_ZONES.of("start_xy"), _ZONES.count + _ZONES.of("pass.end_xy"))
     touches = events.where(event.is_completed_pass() & F.col("player.name").isNotNull() & placed).select(
-        F.col("player.name").alias("player"), F.explode(F.array(zone("start_xy"), zones + zone("pass.end_xy"))).alias("zone")
+        F.col("player.name").alias("player"), F.explode(axes).alias("axis")
     )
-    counted = touches.groupBy("player", "zone").count().groupBy("player")
+    counted = touches.groupBy("player", "axis").count().groupBy("player")
     players = counted.agg(
-        F.map_from_entries(F.collect_list(F.struct("zone", "count"))).alias("counts"), F.sum("count").alias("touches")
-    )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(2 * zones - 1)), lambda zone: F.coalesce(F.try_element_at("counts", zone), F.lit(0.0))
+        F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts"), F.sum("count").alias("touches")
     )
+    all_axes = F.sequence(F.lit(0), F.lit(2 * _ZONES.count - 1))
+    profile = F.transform(all_axes, lambda axis: F.coalesce(F.try_element_at("counts", axis), F.lit(0.0)))
     return players.where(F.col("touches") >= 2 * min_passes).select("player", profile.alias("profile"))
 
 
@@ -59,8 +52,9 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, probes: int = 12) -> D
     distinct_enough = top(players, count + 1, ["player"], ["profile"]).drop("place")
     cell_count = min(math.isqrt(seen["rows"]), _MOST_CELLS)
     seeds = players.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(cell_count).collect()
-    members = materialize(distinct_enough.withColumn("cell", _nearest_cells(dict(enumerate(row[0] for row in seeds)), 1)[0]))
-    centre = F.array(*(F.avg(F.col("profile")[axis]) for axis in range(len(seeds[0][0]))))
+    nearest_seed = _nearest_cells({cell: seed.profile for cell, seed in enumerate(seeds)}, 1)[0]
+    members = materialize(distinct_enough.withColumn("cell", nearest_seed))
+    centre = F.array(*(F.expr(f"avg(profile[{axis}])") for axis in range(len(seeds[0].profile))))
     centres = dict(members.groupBy("cell").agg(centre).collect())
     # No cell is empty, so count + 1 of them hold count other players.
     searches = materialize(players.withColumn("cell", F.explode(_nearest_cells(centres, max(probes, count + 1)))))

@@ -11,6 +11,7 @@ from passnet.concurrency import run_together
 from passnet.functions import events as event
 from passnet.functions.events import PITCH_WIDTH
 from passnet.functions.numbers import SCORE_PLACES
+from passnet.models.logistic import flag
 from passnet.scratch import materialize_measured
 from passnet.settings import MAX_GROUP_ROWS
 
@@ -28,7 +29,7 @@ def team_styles(events: DataFrame, styles: int = 4, min_passes: int = 50) -> Dat
     shares = (
         events.where(event.is_pass() & F.col("team.name").isNotNull())
         .groupBy(event.team())
-        .agg(F.count("*").alias("passes"), *((F.count_if(test) / F.count("*")).alias(name) for name, test in tests.items()))
+        .agg(F.count("*").alias("passes"), *(F.avg(flag(test)).alias(name) for name, test in tests.items()))
         .where(F.col("passes") >= min_passes)
         .drop("passes")
     )
@@ -51,10 +52,8 @@ def team_styles(events: DataFrame, styles: int = 4, min_passes: int = 50) -> Dat
 
 def _pass_tests() -> dict[str, Column]:
     """Spark orders NaN above every number; here it fails a test like any other missing value."""
-    length, start_x, end_x, end_y = (
-        F.nanvl(number, F.lit(None))
-        for number in (F.col("pass.length"), event.x_of("start_xy"), event.x_of("pass.end_xy"), event.y_of("pass.end_xy"))
-    )
+    numbers = F.col("pass.length"), event.x_of("start_xy"), event.x_of("pass.end_xy"), event.y_of("pass.end_xy")
+    length, start_x, end_x, end_y = (F.nanvl(number, F.lit(None)) for number in numbers)
     return {
         "completed_share": event.lacks_outcome(),
         "long_share": length >= _LONG_PASS,

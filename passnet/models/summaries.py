@@ -20,7 +20,7 @@ INSTRUCTION = (
 
 
 def tactical_briefs(facts: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each team in each match, its ``playmaker``, its ``bridge`` if it has one, and a ``brief`` that states the facts."""
+    """For each team in each match, its ``playmaker``, its ``bridge`` if it has one, and the facts as a ``brief``."""
     side = list(MATCH_TEAM)
     links = materialize(fact_links(facts, side))
 
@@ -51,7 +51,8 @@ def write_summaries(briefs: DataFrame, model: Callable[[str], str] | None = None
     def phrase(texts: pd.Series) -> pd.Series:
         return texts.map(lambda brief: model(f"{INSTRUCTION}\n{brief}"))
 
-    return materialize(briefs.repartition(concurrency).withColumns({"summary": phrase("brief"), "written_by": F.lit("model")}))
+    phrased = briefs.repartition(concurrency).withColumn("summary", phrase("brief"))
+    return materialize(phrased.withColumn("written_by", F.lit("model")))
 
 
 def _brief() -> Column:

@@ -24,7 +24,13 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
-    """Raise ``KeyViolation``, with the worst example, unless ``key`` is filled and unique."""
+    """Raise ``KeyViolation``, with the worst example, unless ``key`` is filled and unique.
+
+    Keys with different hashes are different, so sound rows are checked by shuffling eight bytes for each.
+    """
+    hashes = rows.select(F.when(~has_null(key), F.xxhash64(*key)).alias("hash"))
+    if not key_violations(hashes, ["hash"]).count():
+        return
     worst = key_violations(rows, key).orderBy(F.desc("row_count")).first()
     if worst is not None:
         raise KeyViolation(f"{table_name} cannot take {worst.asDict()}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.operators.frames import join_null_safe, union_all
@@ -11,11 +11,16 @@ from passnet.settings import MAX_BROADCAST_BYTES
 
 ACTIONS = ("inserted", "modified", "unchanged", "untouched")
 
+# This column is true in a written row whose key is known to be new, and null or false in all others.
+IS_NEW = "_is_new"
+
 # Memory that one broadcast key takes beyond its own bytes.
 _KEY_OVERHEAD_BYTES = 48
 
 
-def compare(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str = "full", ignore: Sequence[str] = ()) -> DataFrame:
+def compare(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str = "full", ignore: Sequence[str] = ()
+) -> DataFrame:
     """The key, the ``old`` and ``new`` rows as structs, and the ``action`` that an upsert would take.
 
     The batch's columns, less ``ignore``, are compared, and null equals null. With ``how='left'``,
@@ -60,14 +65,30 @@ def action_counts(compared: DataFrame, name: str = "rows") -> DataFrame:
     return counts.unpivot([], list(ACTIONS), "action", name)
 
 
-def overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Each key's rows from the last layer that has any. Only the later layers are aggregated."""
-    if len(layers) == 1:
-        return layers[0]
+def may_replace() -> Column:
+    """Whether a written row may take the place of an older one."""
+    return ~F.col(IS_NEW).eqNullSafe(True)
+
+
+def key_bytes(key: Sequence[str]) -> Column:
+    """The memory that a row's key takes when it is broadcast."""
+    return F.octet_length(F.concat_ws("", *key)) + _KEY_OVERHEAD_BYTES
+
+
+def overlay(layers: Sequence[DataFrame], key: Sequence[str], replacing_bytes: int) -> DataFrame:
+    """Each key's rows from the last layer that has any.
+
+    ``replacing_bytes`` is the ``key_bytes`` of all rows after the first layer that ``may_replace`` another. If there
+    are none this is a plain union, and if there are few they are broadcast. Only beyond that are the layers shuffled.
+    """
+    if not replacing_bytes:
+        return union_all(layers)
     numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-    newest = union_all(numbered[1:]).groupBy(*key).agg(F.max("_layer").alias("_newest"))
+    newest = union_all(numbered[1:]).where(may_replace()).groupBy(*key).agg(F.max("_layer").alias("_newest"))
+    if replacing_bytes <= MAX_BROADCAST_BYTES.of(newest.sparkSession):
+        newest = F.broadcast(newest)
     older = join_null_safe(union_all(numbered[:-1]), newest, key, "left")
-    current = older.where(F.col("_layer") == F.coalesce("_newest", "_layer"))
+    current = older.where(F.col("_layer") >= F.coalesce("_newest", "_layer"))
     return current.drop("_layer", "_newest").unionByName(layers[-1])
 
 
@@ -76,8 +97,7 @@ def narrow_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
     A batch with too many values to broadcast leaves ``stored`` as it is.
     """
-    size = F.sum(F.octet_length(F.col(column).cast("string")) + _KEY_OVERHEAD_BYTES)
-    values, measured = materialize_measured(batch.select(column).distinct(), bytes=size)
+    values, measured = materialize_measured(batch.select(column).distinct(), bytes=F.sum(key_bytes([column])))
     if (measured["bytes"] or 0) > MAX_BROADCAST_BYTES.of(stored.sparkSession):
         return stored
     return stored.join(F.broadcast(values), column, "left_semi")

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passnet.functions import events as event
 from passnet.operators.keys import has_null
-from passnet.operators.ranking import greatest_per_key
 from passnet.schemas import FACT_KEY
 
 
@@ -22,20 +21,28 @@ def pass_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return completed_passes(events, *by).groupBy(*by, *FACT_KEY, "team").agg(F.count("*").alias("pass_count"))
 
 
-def facts_of(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counts that fit the fact key, which has no team and no nulls.
+def judge_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the ``reason`` why a count does not fit the fact key, which has no team and no nulls; null if it fits.
 
     Where a pair of players appears under several teams in one match, the greatest count wins, then the greatest team.
+    The others get 'duplicate_key', and a count with a missing name gets 'null_key'.
     """
-    return greatest_per_key(counts.where(~has_null(FACT_KEY)), [*by, *FACT_KEY], ["pass_count", "team"])
-
-
-def unfit_counts(counts: DataFrame, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counts that did not become ``facts``, with the ``reason``: 'null_key' or 'duplicate_key'."""
-    key = [*by, *FACT_KEY]
-    contested = counts.join(facts.select(*key, F.col("team").alias("winner")), key)
-    losers = contested.where(~F.col("team").eqNullSafe(F.col("winner"))).drop("winner")
-    unkeyed = counts.where(has_null(FACT_KEY))
-    return unkeyed.withColumn("reason", F.lit("null_key")).unionByName(
-        losers.withColumn("reason", F.lit("duplicate_key"))
-    )
+    # A key has just one count per team, however many passes it has, which bounds this window.
+    rivals = Window.partitionBy(*by, *FACT_KEY).orderBy(F.desc("pass_count"), F.desc("team"))
+    reason = F.when(has_null(FACT_KEY), "null_key").when(F.row_number().over(rivals) > 1, "duplicate_key")
+    return counts.withColumn("reason", reason)
+
+
+def fitting_counts(judged: DataFrame) -> DataFrame:
+    """The judged counts that become facts."""
+    return judged.where(F.col("reason").isNull()).drop("reason")
+
+
+def unfit_counts(judged: DataFrame) -> DataFrame:
+    """The judged counts that do not become facts, with their ``reason``."""
+    return judged.where(F.col("reason").isNotNull())
+
+
+def facts_of(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One count per match, passer and recipient within each group of ``by``; see ``judge_counts``."""
+    return fitting_counts(judge_counts(counts, by))

@@ -5,7 +5,7 @@ A request is a row of ``kind``, ``match_id``, ``source_path`` (at the source) an
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions import json
@@ -16,6 +16,7 @@ from passnet.sources.feed import Feed, is_answered
 COMPETITIONS = "competitions.json"
 REQUEST_COLUMNS = ("kind", "match_id", "source_path", "object_key")
 _SEASON = ("competition_id", "season_id")
+_MATCH_KINDS = ("events", "lineups")
 
 
 def catalogue_requests(seasons: DataFrame) -> DataFrame:
@@ -33,9 +34,8 @@ def catalogue_requests(seasons: DataFrame) -> DataFrame:
 
 def match_requests(matches: DataFrame, *kinds: str) -> DataFrame:
     """One request of each kind, such as 'events' or 'lineups', per ``match_id``."""
-    path = F.format_string("%s/%d.json", "kind", "match_id")
     requests = matches.select(F.explode(F.lit(list(kinds))).alias("kind"), "match_id")
-    return requests.withColumns({"source_path": path, "object_key": path})
+    return requests.withColumns({"source_path": _match_path(), "object_key": _match_path()})
 
 
 def listed_documents(lists: DataFrame) -> DataFrame:
@@ -66,11 +66,20 @@ def choose_matches(listed: DataFrame, match_ids: Sequence[int] | None, match_lim
 
 def request_plan(seasons: DataFrame, feed: Feed, base_url: str) -> DataFrame:
     """Every request that ingesting ``seasons`` would make, repeats included. Only the match lists are fetched."""
-    per_match = match_requests(listed_match_ids(_match_lists(seasons, feed)), "events", "lineups")
+    per_match = match_requests(listed_match_ids(_match_lists(seasons, feed)), *_MATCH_KINDS)
     requests = catalogue_requests(seasons).unionByName(per_match)
     return requests.select("kind", "match_id", join_url(base_url, "source_path").alias("url"), "object_key")
 
 
+def backfill_plan(coverage: DataFrame, base_url: str) -> DataFrame:
+    """A request for each file of a listed match whose ``state`` in a coverage audit is 'missing' or 'unreadable'."""
+    listed = coverage.where("listed").select(
+        F.col("match_id").try_cast("bigint"), *(F.col(f"{kind}_state").alias(kind) for kind in _MATCH_KINDS)
+    )
+    gaps = listed.unpivot("match_id", _MATCH_KINDS, "kind", "state").where(F.col("state") != "ok")
+    return gaps.withColumns({"url": join_url(base_url, _match_path()), "object_key": _match_path()})
+
+
 def season_match_counts(seasons: DataFrame, feed: Feed) -> DataFrame:
     """How many documents, ids and different ids each season lists, and a total whose season is null."""
     documents = listed_documents(_match_lists(seasons.select(*_SEASON).distinct(), feed))
@@ -81,6 +90,10 @@ def season_match_counts(seasons: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _match_path() -> Column:
+    return F.format_string("%s/%d.json", "kind", "match_id")
+
+
 def _match_lists(seasons: DataFrame, feed: Feed) -> DataFrame:
     responses = feed.fetch(seasons.select(*_SEASON, match_list_path(*_SEASON).alias("source_path")))
     return responses.select(*_SEASON, F.when(is_answered(), F.col("body")).alias("payload"))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from passnet.concurrency import run_together
-from passnet.operators.passes import facts_of, unfit_counts
+from passnet.operators.passes import fitting_counts, judge_counts, unfit_counts
 from passnet.plans.lake import fact_table, quarantine, silver_table
 from passnet.plans.silver import read_silver
 from passnet.schemas import FACT_COLUMNS, FACT_KEY, PASS_COUNTS
@@ -36,21 +36,22 @@ def load_gold(spark: SparkSession, silver_dir: str, table_dir: str) -> MergeCoun
     if not silver.version():
         raise FileNotFoundError(f"no silver table in {silver_dir}")
     with scratch_scope(spark):
-        counts = read_silver(silver)
-        return store_facts(fact_table(spark, table_dir), counts, materialize(facts_of(counts)))
+        return store_facts(fact_table(spark, table_dir), materialize(judge_counts(read_silver(silver))))
 
 
-def store_facts(table: Table, counts: DataFrame, facts: DataFrame) -> MergeCounts:
-    """Merge ``facts`` into the table and quarantine the ``counts`` that did not become one."""
+def store_facts(table: Table, judged: DataFrame) -> MergeCounts:
+    """Merge the ``judged`` counts that fit the key into the table, and quarantine the others."""
     merged, refused = run_together(
-        table.spark, lambda: table.merge(facts), lambda: rejected_counts(table).upsert(unfit_counts(counts, facts))
+        table.spark,
+        lambda: table.merge(fitting_counts(judged)),
+        lambda: rejected_counts(table).upsert(unfit_counts(judged)),
     )
     log.info("gold: %d inserted, %d modified, %d set aside", *merged, refused)
     return merged
 
 
 def publish_facts(facts: DataFrame, serving_dir: str, name: str = "fact_passes") -> None:
-    """Make a snapshot of ``facts`` the catalog table ``name``. Queries see the earlier snapshot until this one is whole."""
+    """Make a snapshot of ``facts`` the catalog table ``name``. Queries see the earlier one until this is whole."""
     spark = facts.sparkSession
     snapshots = Table(spark, serving_dir, PASS_COUNTS, FACT_KEY)
     snapshots.replace(facts.select(*FACT_COLUMNS))

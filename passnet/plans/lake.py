@@ -68,3 +68,7 @@ class Lake:
     @property
     def graph(self) -> PlayerGraph:
         return PlayerGraph(self.spark, f"{self.folder}/graph")
+
+    @property
+    def summaries(self) -> Table:
+        return Table(self.spark, f"{self.folder}/summaries", schemas.SUMMARIES, ("match_id", "team"))

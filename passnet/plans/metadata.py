@@ -20,7 +20,11 @@ def rejected_matches(matches: Table) -> Table:
 
 
 def load_match_metadata(
-    spark: SparkSession, bronze_dir: str, table_dir: str, competition_id: int | None = None, season_id: int | None = None
+    spark: SparkSession,
+    bronze_dir: str,
+    table_dir: str,
+    competition_id: int | None = None,
+    season_id: int | None = None,
 ) -> MergeCounts:
     """Upsert the newest finished landing of every match list, or of one competition's or season's lists."""
     bronze, matches = Bronze(spark, bronze_dir), match_table(spark, table_dir)

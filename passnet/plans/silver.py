@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from passnet.functions.events import is_completed_pass
 from passnet.functions.paths import match_id_from_path
 from passnet.operators.passes import pass_counts
 from passnet.plans.lake import quarantine, silver_table
@@ -42,9 +43,9 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataF
     bronze, silver = Bronze(spark, bronze_dir), silver_table(spark, silver_dir)
     with scratch_scope(spark):
         files = newest_landings(bronze.files("events"))
-        events, readable = _json_events(bronze, files, silver)
-        if readable:
-            counts = pass_counts(events)
+        passes, readable_batches = _json_passes(bronze, files, silver)
+        if readable_batches:
+            counts = pass_counts(passes)
         else:
             log.warning("no readable JSON event in %s; trying Parquet", bronze.folder)
             files, listed = materialize_measured(_parquet_files(files))
@@ -58,15 +59,12 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataF
 
 def count_batches(bronze: Bronze, files: DataFrame, rejects_of: Table) -> DataFrame:
     """The pass counts of a listing of event files, with ``batch_id``. Each batch falls back to Parquet by itself."""
-    events, _ = _json_events(bronze, files, rejects_of)
-    counts = pass_counts(events, ["batch_id"])
-    if not _parquet_files(files).isEmpty():
-        wanted, listed = materialize_measured(
-            _parquet_files(files).join(events.select("batch_id").distinct(), "batch_id", "left_anti")
-        )
-        if listed["rows"]:
-            counts = counts.unionByName(_parquet_counts(bronze.read_parquet_events(wanted), wanted, ["batch_id"]))
-    return materialize(counts)
+    passes, readable_batches = _json_passes(bronze, files, rejects_of)
+    counts = pass_counts(passes, ["batch_id"])
+    fallback = _parquet_files(files).where(~F.col("batch_id").isin(readable_batches))
+    if not fallback.isEmpty():
+        counts = counts.unionByName(_parquet_counts(bronze.read_parquet_events(fallback), fallback, ["batch_id"]))
+    return counts
 
 
 def update_silver(silver: Table, files: DataFrame, counts: DataFrame) -> None:
@@ -79,13 +77,20 @@ def update_silver(silver: Table, files: DataFrame, counts: DataFrame) -> None:
     silver.upsert(counts.join(newer, newer.columns).unionByName(marks, allowMissingColumns=True))
 
 
-def _json_events(bronze: Bronze, files: DataFrame, rejects_of: Table) -> tuple[DataFrame, int]:
-    """Parse the JSON files once, quarantine what is bad, and return the other events and their number."""
-    scanned, found = materialize_measured(documents.scan_events(bronze.read(files)), bad=F.count("reason"))
+def _json_passes(bronze: Bronze, files: DataFrame, rejects_of: Table) -> tuple[DataFrame, list[str]]:
+    """Parse the JSON files once and quarantine what is bad.
+
+    Returns the completed passes, and the ids of the batches that have a readable event of any type.
+    """
+    is_bad, readable = F.col("reason").isNotNull(), Observation()
+    scanned = documents.scan_events(bronze.read(files)).observe(
+        readable, F.collect_set(F.when(~is_bad, F.col("batch_id"))).alias("batches")
+    )
+    kept, found = materialize_measured(scanned.where(is_bad | is_completed_pass()), bad=F.count_if(is_bad))
     if found["bad"]:
         log.warning("%d event files or elements were set aside", found["bad"])
-        rejected_events(rejects_of).upsert(documents.rejected(scanned))
-    return documents.accepted(scanned), found["rows"] - found["bad"]
+        rejected_events(rejects_of).upsert(documents.rejected(kept))
+    return documents.accepted(kept), list(readable.get["batches"])
 
 
 def _parquet_files(files: DataFrame) -> DataFrame:

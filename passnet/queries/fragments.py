@@ -35,6 +35,15 @@ FACTS_WITH_MATCH = """(
     FROM stored_facts f LEFT JOIN stored_matches m ON f.match_id = m.match_id::VARCHAR)"""
 
 
+def zone_of(point: str, side: int) -> str:
+    """The zone of a point, for squares whose ``side`` divides the pitch evenly; null off the pitch."""
+    along, across = 120 // side, 80 // side
+    return f"""
+        CASE WHEN {point}[1] BETWEEN 0 AND 120 AND {point}[2] BETWEEN 0 AND 80
+             THEN least(floor({point}[1] / {side}), {along - 1}) * {across}
+                  + least(floor({point}[2] / {side}), {across - 1}) END::INTEGER"""
+
+
 def pagerank_of(edges: str) -> str:
     """``network``, ``player`` and ``pagerank``, given a SELECT of network, passer, recipient and pass_count."""
     updates = "".join(

@@ -3,44 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passnet.concurrency import run_together
-from passnet.graph import betweenness, pagerank
+from passnet.graph import betweenness, identities, pagerank
 from passnet.graph.links import MATCH_TEAM, fact_links, match_links, project_graph
 from passnet.operators import players
 from passnet.operators.matches import keyed_by_text
 from passnet.operators.passes import facts_of, pass_counts
 from passnet.plans.graph import score_graph
 from passnet.plans.lake import PlayerGraph
-from passnet.queries.fragments import COUNTS, FACTS, FACTS_WITH_MATCH, pagerank_of
+from passnet.queries.fragments import COUNTS, EVENTS, FACTS, FACTS_WITH_MATCH, pagerank_of
+from passnet.queries.inputs import stored_graph, stored_links
 from passnet.queries.matches import TEAM
 from passnet.scratch import scratch_path
-from passnet.sources.dataset import read_table
+from passnet.sources.dataset import adopt_table, read_table, read_tables
 
 MATCH = "7001"
 
 
-def stored_graph(spark: SparkSession, data_dir: str, graph_dir: str) -> PlayerGraph:
-    """A graph in ``graph_dir`` that starts from the dataset's stored players and facts."""
-    graph = PlayerGraph(spark, graph_dir)
-    run_together(
-        spark,
-        lambda: graph.players.replace(read_table(spark, data_dir, "stored_players")),
-        lambda: graph.edges.replace(_stored_edges(spark, data_dir)),
-    )
-    return graph
-
-
-def stored_links(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
-    return fact_links(read_table(spark, data_dir, "stored_facts"), by)
-
-
 def player_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored players after the events' passers and recipients have been added."""
-    stored = read_table(spark, data_dir, "stored_players")
-    table = PlayerGraph(spark, scratch_path(spark, "graph")).players
-    table.replace(stored)
+    table = adopt_table(PlayerGraph(spark, scratch_path(spark, "graph")).players, data_dir, "stored_players")
     table.upsert(players.new_players(table.read(), _event_facts(spark, data_dir)))
-    known = stored.select("player", F.lit(False).alias("is_new"))
+    known = read_table(spark, data_dir, "stored_players").select("player", F.lit(False).alias("is_new"))
     return table.read().select("player", "team").join(known, "player", "left").fillna({"is_new": True})
 
 
@@ -65,7 +48,8 @@ GRAPH_PROJECTION_SQL = """
         WHERE passer IN (SELECT player FROM stored_players) AND recipient IN (SELECT player FROM stored_players)
         GROUP BY ALL)
     SELECT * FROM links
-    UNION ALL SELECT player, NULL, 0, 0 FROM stored_players WHERE player NOT IN (SELECT unnest([src, dst]) FROM links)"""
+    UNION ALL
+    SELECT player, NULL, 0, 0 FROM stored_players WHERE player NOT IN (SELECT unnest([src, dst]) FROM links)"""
 
 
 def team_players(spark: SparkSession, data_dir: str, team: str = TEAM) -> DataFrame:
@@ -78,7 +62,8 @@ TEAM_PLAYERS_SQL = f"SELECT player, team FROM stored_players WHERE team = '{TEAM
 
 def match_network(spark: SparkSession, data_dir: str, match_id: str = MATCH) -> DataFrame:
     """One match's passing network, cut out of the stored graph."""
-    return players.match_network(_stored_edges(spark, data_dir), read_table(spark, data_dir, "stored_players"), match_id)
+    known = read_table(spark, data_dir, "stored_players")
+    return players.match_network(_stored_edges(spark, data_dir), known, match_id)
 
 
 MATCH_NETWORK_SQL = f"""
@@ -106,7 +91,34 @@ def match_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MATCH_EDGES = f"SELECT [match_id, team] AS network, * FROM {COUNTS} WHERE team || passer || recipient IS NOT NULL"
-MATCH_PAGERANK_SQL = f"SELECT network[1] AS match_id, network[2] AS team, player, pagerank FROM {pagerank_of(_MATCH_EDGES)}"
+MATCH_PAGERANK_SQL = f"""
+    SELECT network[1] AS match_id, network[2] AS team, player, pagerank FROM {pagerank_of(_MATCH_EDGES)}"""
+
+
+def identified_player_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank by the source's player ids, which keeps namesakes apart and joins the spellings of one name."""
+    return identities.identified_pagerank(*read_tables(spark, data_dir, "match_events", "lineups"))
+
+
+_PERSON_EDGES = """
+    SELECT 1 AS network, a.person AS passer, b.person AS recipient, pass_count
+    FROM named JOIN people a USING (match_id, team) JOIN people b USING (match_id, team)
+    WHERE a.name = named.passer AND b.name = named.recipient"""
+IDENTIFIED_PAGERANK_SQL = f"""
+    WITH named AS ({_MATCH_EDGES}),
+    mentions AS (
+        SELECT match_id, team, name, player_id, count(*) AS n
+        FROM (SELECT match_id, team, passer AS name, player_id FROM {EVENTS}
+              UNION ALL SELECT match_id::VARCHAR, team_name, player_name, player_id FROM lineups)
+        WHERE player_id IS NOT NULL GROUP BY ALL),
+    ids AS (SELECT match_id, team, name, first(player_id ORDER BY n DESC, player_id) AS id FROM mentions GROUP BY ALL),
+    people AS (
+        SELECT *, coalesce('id ' || id, 'name ' || name) AS person
+        FROM (SELECT DISTINCT match_id, team, unnest([passer, recipient]) AS name FROM named)
+        LEFT JOIN ids USING (match_id, team, name)),
+    spellings AS (SELECT person, id, name, count(*) AS n FROM people GROUP BY ALL)
+    SELECT id AS player_id, first(name ORDER BY n DESC, name) AS player, pagerank
+    FROM {pagerank_of(_PERSON_EDGES)} scores JOIN spellings ON scores.player = person GROUP BY person, id, pagerank"""
 
 
 def season_playmakers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,23 +10,21 @@ from passnet.operators.matches import keyed_by_text
 from passnet.plans.ingestion import IngestionFailed, ingest
 from passnet.plans.lake import Lake
 from passnet.plans.silver import rejected_events
+from passnet.queries.inputs import FEED_URL, recorded_feed
 from passnet.reports import landings
 from passnet.schemas import FACT_COLUMNS
 from passnet.scratch import scratch_path
 from passnet.sources import documents
-from passnet.sources.dataset import read_table
-from passnet.sources.feed import RecordedFeed
+from passnet.sources.dataset import read_table, read_tables
 from passnet.streaming.arrivals import ingest_and_refresh
 
 log = logging.getLogger(__name__)
 
-FEED_NAME = "open-match-feed"
-FEED_URL = "https://feed.example/data/"
-
 _LISTED = """
     WITH texts AS (SELECT source_path, try(decode(body)) AS text FROM source_responses WHERE http_status < 400),
     lists AS (
-        SELECT source_path, if(json_valid(text), text, '[]')::JSON AS list FROM texts WHERE source_path LIKE 'matches/%'),
+        SELECT source_path, if(json_valid(text), text, '[]')::JSON AS list
+        FROM texts WHERE source_path LIKE 'matches/%'),
     elements AS (SELECT source_path, unnest(json_extract(list, '$[*]')) AS element FROM lists),
     listed AS (
         SELECT source_path, if(json_type(element, '$.match_id') LIKE '%BIGINT',
@@ -35,10 +33,6 @@ _LISTED = """
     asked AS (SELECT *, format('matches/{}/{}.json', competition_id, season_id) AS source_path FROM seasons)"""
 
 
-def recorded_feed(spark: SparkSession, data_dir: str) -> RecordedFeed:
-    return RecordedFeed(FEED_NAME, read_table(spark, data_dir, "source_responses"))
-
-
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that an ingestion of the chosen seasons would make."""
     return requests.request_plan(read_table(spark, data_dir, "seasons"), recorded_feed(spark, data_dir), FEED_URL)
@@ -71,15 +65,16 @@ SEASON_MATCH_COUNTS_SQL = f"""{_LISTED}
 
 def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the chosen seasons and report on every request, also if the run failed."""
+    seasons = read_table(spark, data_dir, "seasons")
     try:
-        return ingest(recorded_feed(spark, data_dir), read_table(spark, data_dir, "seasons"), scratch_path(spark, "bronze"))
+        return ingest(recorded_feed(spark, data_dir), seasons, scratch_path(spark, "bronze"))
     except IngestionFailed as failure:
         log.error("the ingestion failed: %s", failure)
         return failure.report
 
 
 def source_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts, with their match's date, competition and season, of a new lake that has ingested the chosen seasons."""
+    """Ingest the chosen seasons into a new lake, and give its facts with their date, competition and season."""
     lake = Lake(spark, scratch_path(spark, "lake"))
     try:
         ingest_and_refresh(recorded_feed(spark, data_dir), read_table(spark, data_dir, "seasons"), lake.folder)
@@ -101,9 +96,14 @@ def bronze_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.coverage_audit(_landed_files(spark, data_dir), read_table(spark, data_dir, "manifests"))
 
 
+def bronze_backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would fill the gaps in bronze, without fetching anything that is already there."""
+    return requests.backfill_plan(bronze_coverage_audit(spark, data_dir), FEED_URL)
+
+
 def bronze_landing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files of each finished batch are new, changed or identical."""
-    return landings.landing_changes(read_table(spark, data_dir, "bronze_files"), read_table(spark, data_dir, "manifests"))
+    return landings.landing_changes(*read_tables(spark, data_dir, "bronze_files", "manifests"))
 
 
 LANDING_CHANGES_SQL = """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passnet.operators import matches
 from passnet.queries.fragments import MANAGER_NAMES, MATCH_COLUMNS, METADATA
 from passnet.reports import quality
-from passnet.sources.dataset import read_table
+from passnet.sources.dataset import read_table, read_tables
 
 TEAM = "Varnhollow Rovers"
 OPPONENT = "Quelmarsh Athletic"
@@ -22,7 +22,7 @@ MATCH_METADATA_SQL = f"SELECT {MATCH_COLUMNS}, {MANAGER_NAMES} FROM {METADATA}"
 
 def metadata_merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored matches a load of the documents would insert, modify or leave as they are."""
-    return quality.metadata_changes(read_table(spark, data_dir, "stored_matches"), read_table(spark, data_dir, "match_docs"))
+    return quality.metadata_changes(*read_tables(spark, data_dir, "stored_matches", "match_docs"))
 
 
 METADATA_MERGE_STATS_SQL = f"""

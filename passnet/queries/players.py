@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passnet.queries.fragments import COMPLETED, EVENTS, FACTS_WITH_MATCH
-from passnet.reports import moves, players
+from passnet.queries.fragments import COMPLETED, EVENTS, FACTS_WITH_MATCH, zone_of
+from passnet.reports import moves, players, zones
 from passnet.sources.dataset import read_table, read_tables
 
 
@@ -69,7 +69,8 @@ PLAYER_TEAM_SPELLS_SQL = f"""
         SELECT DISTINCT unnest([passer, recipient]) AS player, match_id, team, match_date
         FROM {FACTS_WITH_MATCH} WHERE team || match_date IS NOT NULL),
     changes AS (
-        SELECT *, team IS DISTINCT FROM lag(team) OVER (PARTITION BY player ORDER BY match_date, match_id, team) AS moved
+        SELECT *,
+               team IS DISTINCT FROM lag(team) OVER (PARTITION BY player ORDER BY match_date, match_id, team) AS moved
         FROM appearances),
     numbered AS (
         SELECT *, sum(moved::INTEGER) OVER (PARTITION BY player ORDER BY match_date, match_id, team) AS spell
@@ -77,3 +78,26 @@ PLAYER_TEAM_SPELLS_SQL = f"""
     SELECT player, spell::INTEGER AS spell_number, team,
            min(match_date) AS first_date, max(match_date) AS last_date, count(*) AS matches
     FROM numbered GROUP BY ALL"""
+
+
+def player_threat_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each player's passes raise the chance of a shot within five actions."""
+    return zones.threat_added(read_table(spark, data_dir, "match_events"))
+
+
+_THREAT_STEPS = "".join(
+    f""", threat{step + 1} AS (
+        SELECT from_zone AS zone, avg(if(kind = 'Shot', 1, coalesce(threat, 0))) AS threat
+        FROM actions LEFT JOIN threat{step} t ON t.zone = to_zone GROUP BY from_zone)"""
+    for step in range(5)
+)
+THREAT_ADDED_SQL = f"""
+    WITH actions AS (
+        SELECT team, passer, kind, {zone_of("start_xy", 10)} AS from_zone,
+               if(kind = 'Pass' AND no_outcome, {zone_of("pass.end_xy", 10)}, NULL) AS to_zone
+        FROM {EVENTS} WHERE kind IN ('Pass', 'Shot') AND from_zone IS NOT NULL),
+    threat0 AS (SELECT 0 AS zone, 0::DOUBLE AS threat) {_THREAT_STEPS}
+    SELECT team, passer AS player, count(*) AS passes, sum(coalesce(b.threat, 0) - a.threat) AS threat_added,
+           threat_added / passes AS threat_per_pass
+    FROM actions JOIN threat5 a ON a.zone = from_zone LEFT JOIN threat5 b ON b.zone = to_zone
+    WHERE team || passer || to_zone IS NOT NULL GROUP BY team, passer"""

@@ -74,5 +74,6 @@ RECONCILIATION_SQL = """
     SELECT 'facts_without_match' AS problem, match_id AS subject, count(*) AS fact_rows
     FROM stored_facts ANTI JOIN ids USING (match_id) GROUP BY match_id
     UNION ALL SELECT 'match_without_facts', match_id, 0 FROM ids ANTI JOIN stored_facts USING (match_id)
-    UNION ALL SELECT 'unknown_player', player, count(*) FROM names ANTI JOIN stored_players USING (player) GROUP BY player
+    UNION ALL
+    SELECT 'unknown_player', player, count(*) FROM names ANTI JOIN stored_players USING (player) GROUP BY player
     UNION ALL SELECT 'player_without_facts', player, 0 FROM stored_players ANTI JOIN names USING (player)"""

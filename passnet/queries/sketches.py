@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passnet.plans.summaries import add_link_summaries
+from passnet.plans.sketches import add_link_summaries
 from passnet.queries.fragments import COMPLETED
 from passnet.reports import sketches
 from passnet.scratch import scratch_path

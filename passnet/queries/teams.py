@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passnet.queries.fragments import COUNTS, EVENTS, FACTS_WITH_MATCH, METADATA
-from passnet.reports import moves, teams
+from passnet.graph.pagerank import top_playmakers
+from passnet.queries.fragments import COMPLETED, COUNTS, EVENTS, FACTS_WITH_MATCH, METADATA, pagerank_of, zone_of
+from passnet.queries.inputs import stored_links
+from passnet.reports import moves, teams, zones
 from passnet.sources.dataset import read_table, read_tables
 
 
@@ -42,6 +44,55 @@ MATCH_NETWORK_SHAPE_SQL = f"""
     FROM totals JOIN people USING (match_id, team)"""
 
 
+def half_time_network_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each team's passing network changes between the halves of each match."""
+    return teams.half_time_shift(read_table(spark, data_dir, "match_events"))
+
+
+HALF_TIME_SHIFT_SQL = f"""
+    WITH halves AS (
+        SELECT match_id, team, passer, recipient, match_period, count(*) AS n
+        FROM {COMPLETED} WHERE team || passer || recipient IS NOT NULL GROUP BY ALL)
+    SELECT match_id, team, coalesce(sum(a.n), 0)::BIGINT AS first_half_passes,
+           coalesce(sum(b.n), 0)::BIGINT AS second_half_passes, count(a.n + b.n) AS kept_links,
+           count(a.n) - kept_links AS dropped_links, count(b.n) - kept_links AS added_links,
+           coalesce(sum(a.n * b.n), 0) / sqrt(sum(a.n * a.n) * sum(b.n * b.n)) AS similarity
+    FROM (FROM halves WHERE match_period = 1) a
+    FULL JOIN (FROM halves WHERE match_period = 2) b USING (match_id, team, passer, recipient)
+    GROUP BY match_id, team"""
+
+
+def zone_pass_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's passing network between the 24 zones of the pitch, which stays comparable when players change."""
+    return zones.zone_network(read_table(spark, data_dir, "match_events"))
+
+
+ZONE_NETWORK_SQL = f"""
+    SELECT team, from_zone, to_zone, count(*) AS attempts, count(*) FILTER (no_outcome) AS completed,
+           count(*) / sum(count(*)) OVER (PARTITION BY team, from_zone) AS share
+    FROM (SELECT *, {zone_of("start_xy", 20)} AS from_zone, {zone_of("pass.end_xy", 20)} AS to_zone FROM {EVENTS})
+    WHERE kind = 'Pass' AND team || from_zone || to_zone IS NOT NULL GROUP BY team, from_zone, to_zone"""
+
+
+def playmaker_absence_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each team passes with and without the player who has the highest PageRank in it."""
+    playmakers = top_playmakers(stored_links(spark, data_dir, "team"), ["team"], count=1)
+    return teams.playmaker_absence(read_table(spark, data_dir, "stored_facts"), playmakers)
+
+
+_TEAM_EDGES = "SELECT team AS network, * FROM stored_facts WHERE pass_count > 0 AND team IS NOT NULL"
+PLAYMAKER_ABSENCE_SQL = f"""
+    WITH playmakers AS (
+        SELECT network AS team, first(player ORDER BY round(pagerank, 9) DESC, player) AS playmaker
+        FROM {pagerank_of(_TEAM_EDGES)} GROUP BY network),
+    played AS (
+        SELECT team, playmaker, match_id, sum(pass_count) AS passes, bool_or(playmaker IN (passer, recipient)) AS there
+        FROM stored_facts JOIN playmakers USING (team) GROUP BY ALL)
+    SELECT team, playmaker, count(*) FILTER (there) AS matches_with, count(*) FILTER (NOT there) AS matches_without,
+           avg(passes) FILTER (there) AS passes_with, avg(passes) FILTER (NOT there) AS passes_without
+    FROM played GROUP BY team, playmaker"""
+
+
 def team_passing_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's passes from match to match, with a five-match moving average."""
     return teams.team_passing_form(*read_tables(spark, data_dir, "stored_facts", "stored_matches"))

@@ -11,23 +11,23 @@ from passnet.functions.paths import match_id_from_path
 from passnet.operators.frames import union_all
 from passnet.scratch import materialize_measured
 from passnet.sources.bronze import newest_landings
-from passnet.sources.documents import with_elements
 
 _LEVELS_PER_PASS = 3
 
 
 def coverage_audit(files: DataFrame, manifests: DataFrame) -> DataFrame:
     """For each match in the newest finished landings: is it listed, and are its events and lineups readable?"""
-    kind = F.regexp_extract("object_key", "^(matches|events|lineups)/", 1)
-    listed_ids = F.transform("elements", lambda document: F.nullif(json.integer_field(document, "match_id"), F.lit(0)))
-    match_ids = F.when(kind == "matches", listed_ids.cast("array<string>")).otherwise(
-        F.array(match_id_from_path("object_key"))
-    )
-    summaries = with_elements(files.where(kind != "")).select(
+    json.allow_repeated_keys(files.sparkSession)
+    kind, payload = F.regexp_extract("object_key", "^(matches|events|lineups)/", 1), F.col("payload")
+    parsed, value = files.where(kind != "").withColumn("value", json.json_value(payload)), F.col("value")
+    listed_ids = F.transform(json.document_elements(value), lambda document: json.integer_field(document, "match_id"))
+    named_id = F.array(match_id_from_path("object_key"))
+    match_ids = F.when(kind == "matches", F.array_remove(listed_ids, 0).cast("array<string>")).otherwise(named_id)
+    summaries = parsed.select(
         "batch_id",
         "object_key",
         kind.alias("kind"),
-        F.col("elements").isNotNull().alias("readable"),
+        (value.isNotNull() & json.opens_document(payload)).alias("readable"),
         match_ids.alias("match_ids"),
     )
     mentions = newest_landings(_finished(summaries, manifests)).withColumn("match_id", F.explode("match_ids"))
@@ -63,8 +63,10 @@ def event_schema_profile(files: DataFrame) -> DataFrame:
     Objects are opened to any depth, arrays are not. One pass opens a few levels, which is all that
     ordinary events have; whatever lies deeper is carried to the next pass as text.
     """
-    events = with_elements(files.where(F.col("object_key").startswith("events/")))
-    nodes = events.select("batch_id", "object_key", F.explode_outer("elements").alias("unopened")).withColumns(
+    json.allow_repeated_keys(files.sparkSession)
+    event_files = files.where(F.col("object_key").startswith("events/"))
+    elements = F.explode(json.document_elements(json.json_value(F.col("payload"))))
+    nodes = event_files.select("batch_id", "object_key", elements.alias("unopened")).withColumns(
         {"field_path": F.lit(None).cast("string"), "value_kind": F.lit(None).cast("string"), "occurrences": F.lit(1)}
     )
     passes = []
@@ -85,12 +87,13 @@ def event_schema_profile(files: DataFrame) -> DataFrame:
 
 
 def _open_objects(nodes: DataFrame) -> DataFrame:
-    """Keep every node and add one for each field of its ``unopened`` object. A null entry stands for the node itself."""
+    """Keep every node and add one for each field of its ``unopened`` object. A null entry is the node itself."""
     entries = F.array_prepend(F.map_entries(json.object_fields(F.col("unopened"))), F.lit(None))
     is_field, value = F.col("entry").isNotNull(), F.col("entry.value")
+    path = F.coalesce(F.concat("field_path", F.lit("."), "entry.key"), "entry.key", "field_path")
     return (
         nodes.withColumn("entry", F.explode_outer(entries))
-        .withColumn("field_path", F.coalesce(F.concat("field_path", F.lit("."), "entry.key"), "entry.key", "field_path"))
+        .withColumn("field_path", path)
         .withColumn("value_kind", F.when(is_field, json.value_kind(value)).otherwise(F.col("value_kind")))
         .withColumn("unopened", F.when(F.col("value_kind") == "object", value))
         .drop("entry")

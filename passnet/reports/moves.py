@@ -43,7 +43,8 @@ def passing_motifs(events: DataFrame) -> DataFrame:
 
 def _unambiguous_passes(events: DataFrame) -> DataFrame:
     """One row per attempted pass whose deliveries all agree. ``pass`` is null where it breaks a sequence."""
-    delivered = F.struct("possession", event.team(), event.passer(), event.recipient(), event.lacks_outcome().alias("ok"))
+    completed = event.lacks_outcome().alias("completed")
+    delivered = F.struct("possession", event.team(), event.passer(), event.recipient(), completed)
     agreed = (
         events.where(event.is_pass() & ~has_null(["event_index", "possession"]))
         .select(event.match_id(), "event_index", delivered.alias("delivered"))
@@ -52,7 +53,7 @@ def _unambiguous_passes(events: DataFrame) -> DataFrame:
         .where(F.col("least") == F.col("greatest"))
         .select("match_id", "event_index", "least.*")
     )
-    links_two = F.col("ok") & (F.col("passer") != F.col("recipient"))
+    links_two = F.col("completed") & (F.col("passer") != F.col("recipient"))
     linking = F.when(links_two, F.struct("team", "passer", "recipient")).alias("pass")
     return agreed.select("match_id", "possession", "event_index", linking)
 

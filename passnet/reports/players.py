@@ -1,6 +1,6 @@
 """What individual players do."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from passnet.functions import events as event
@@ -8,7 +8,7 @@ from passnet.functions.numbers import sum_where
 from passnet.operators.keys import has_null
 from passnet.operators.matches import keyed_by_text, with_match_date
 from passnet.operators.passes import completed_passes
-from passnet.operators.players import both_players
+from passnet.operators.players import both_players, team_sheets
 from passnet.operators.skew import in_group_order
 
 
@@ -23,7 +23,8 @@ def player_pass_totals(facts: DataFrame) -> DataFrame:
         F.count_if(made).alias("recipients"),
         F.count_if(~made).alias("suppliers"),
     )
-    played = facts.select(both_players(), "match_id").groupBy("player").agg(F.count_distinct("match_id").alias("matches"))
+    appearances = facts.select(both_players(), "match_id")
+    played = appearances.groupBy("player").agg(F.count_distinct("match_id").alias("matches"))
     return totals.join(played, "player").select(
         "player", "passes_made", "passes_received", "matches", "recipients", "suppliers"
     )
@@ -31,23 +32,16 @@ def player_pass_totals(facts: DataFrame) -> DataFrame:
 
 def player_overview(players: DataFrame, facts: DataFrame, matches: DataFrame) -> DataFrame:
     """The players with their ``passes_made`` and the ``last_match_date`` on which they made or received one."""
-    dated = facts.join(keyed_by_text(matches, "match_date"), "match_id", "left")
+    made = sum_where(F.col("player") == F.col("passer"), F.col("pass_count")).alias("made")
+    appearances = facts.select("*", both_players()).groupBy("match_id", "player").agg(made)
     activity = (
-        dated.select(both_players(), "passer", "pass_count", "match_date")
+        appearances.join(keyed_by_text(matches, "match_date"), "match_id", "left")
         .groupBy("player")
-        .agg(
-            sum_where(F.col("player") == F.col("passer"), F.col("pass_count")).alias("passes_made"),
-            F.max("match_date").alias("last_match_date"),
-        )
+        .agg(F.sum("made").alias("passes_made"), F.max("match_date").alias("last_match_date"))
     )
     return players.join(activity, "player", "left").fillna({"passes_made": 0})
 
 
-def team_sheets(lineups: DataFrame, *columns: Column | str) -> DataFrame:
-    """Lineups under the keys that passes have: ``match_id`` as text, ``team`` and ``player``."""
-    return keyed_by_text(lineups, F.col("team_name").alias("team"), F.col("player_name").alias("player"), *columns)
-
-
 def pass_map_positions(events: DataFrame, lineups: DataFrame) -> DataFrame:
     """Where each player passed from on average in each match, and whether they started; null if not on the sheet."""
     key = ["match_id", "team", "player"]
@@ -72,7 +66,8 @@ def player_team_spells(facts: DataFrame, matches: DataFrame) -> DataFrame:
         }
 
     appearances = facts.where(F.col("team").isNotNull()).select(both_players(), "match_id", "team").distinct()
-    careers = in_group_order(with_match_date(appearances, matches), ["player"], ["match_date", "match_id", "team"], borders)
+    dated = with_match_date(appearances, matches)
+    careers = in_group_order(dated, ["player"], ["match_date", "match_id", "team"], borders)
 
     # Each spell has one opening and one closing mark, so a player's marks 2n - 1 and 2n belong to spell n.
     marks = careers.withColumnRenamed("position", "appearance").unpivot(

@@ -90,6 +90,7 @@ def reconcile(facts: DataFrame, matches: DataFrame, players: DataFrame) -> DataF
         problem = F.when(F.col("stored").isNull(), not_stored).when(F.col("fact_rows").isNull(), not_mentioned)
         return both.select(problem.alias("problem"), "subject", "fact_rows").dropna(subset="problem").fillna(0)
 
-    by_match = mismatches(facts.select("match_id"), keyed_by_text(matches), "facts_without_match", "match_without_facts")
-    by_name = mismatches(facts.select(both_players()), players.select("player"), "unknown_player", "player_without_facts")
+    match_ids, names = facts.select("match_id"), facts.select(both_players())
+    by_match = mismatches(match_ids, keyed_by_text(matches), "facts_without_match", "match_without_facts")
+    by_name = mismatches(names, players.select("player"), "unknown_player", "player_without_facts")
     return by_match.unionByName(by_name)

@@ -59,8 +59,8 @@ def pass_length_quantiles(events: DataFrame, percents: Sequence[int] = (10, 50,
 def frequent_links(events: DataFrame, support: float = 0.0005) -> DataFrame:
     """The links that carry at least the share ``support`` of all completed passes, with their exact ``passes``.
 
-    The first pass counts into a fixed number of hashed counters. A frequent link's counter must be frequent too, and
-    at most 1 / support counters can be, so the second pass counts only the links that fall on those (Fang et al., 1998).
+    The first pass counts into a fixed number of hashed counters. A frequent link's counter must be frequent too, and at
+    most 1 / support counters can be, so the second pass counts only the links that fall on those (Fang et al., 1998).
     """
     if support < _LEAST_SUPPORT:
         raise ValueError(f"support must be at least {_LEAST_SUPPORT}; count all links instead")

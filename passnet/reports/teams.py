@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from passnet.functions import events as event
 from passnet.functions.numbers import sum_where
-from passnet.operators.keys import has_null
 from passnet.operators.matches import keyed_by_text, match_metadata, with_match_date
 from passnet.operators.passes import completed_passes
+from passnet.operators.players import both_players
 from passnet.operators.ranking import top
 from passnet.operators.skew import in_group_order
 from passnet.scratch import materialize
@@ -65,6 +65,27 @@ def match_network_shape(events: DataFrame) -> DataFrame:
     ).drop("mutual_links", "most_touches")
 
 
+def half_time_shift(events: DataFrame) -> DataFrame:
+    """How each team's network changes at half-time: the links kept, dropped and added, and the halves' cosine.
+
+    ``similarity`` is null for a team that completed no pass in one of the halves.
+    """
+    period = F.col("match_period")
+    passes = completed_passes(events, "match_period").dropna().where(period.isin(1, 2))
+    links = passes.groupBy("match_id", "team", "passer", "recipient").agg(
+        F.count_if(period == 1).alias("first"), F.count_if(period == 2).alias("second")
+    )
+    first, second = F.col("first").cast("double"), F.col("second").cast("double")
+    return links.groupBy("match_id", "team").agg(
+        F.sum("first").alias("first_half_passes"),
+        F.sum("second").alias("second_half_passes"),
+        F.count_if(first * second > 0).alias("kept_links"),
+        F.count_if(second == 0).alias("dropped_links"),
+        F.count_if(first == 0).alias("added_links"),
+        F.try_divide(F.sum(first * second), F.sqrt(F.sum(first**2) * F.sum(second**2))).alias("similarity"),
+    )
+
+
 def team_passing_form(facts: DataFrame, matches: DataFrame, span: int = 5) -> DataFrame:
     """Each team's passes from one dated match to the next, with their moving average over ``span`` matches."""
 
@@ -96,7 +117,7 @@ def network_stability(facts: DataFrame, matches: DataFrame) -> DataFrame:
     before = links.withColumnsRenamed({"match_id": "previous_match_id", "weight": "previous_weight"})
     shared = (
         links.join(steps, ["team", "match_id"])
-        .join(before.hint("shuffle_hash"), ["team", "previous_match_id", "passer", "recipient"])
+        .join(before.hint("merge"), ["team", "previous_match_id", "passer", "recipient"])
         .groupBy("team", "match_id")
         .agg(F.count("*").alias("shared_links"), F.sum(F.col("weight") * F.col("previous_weight")).alias("product"))
     )
@@ -148,7 +169,7 @@ def manager_passing(facts: DataFrame, matches: DataFrame) -> DataFrame:
         )
     )
     entries = keyed_by_text(matches, F.inline(sides)).select("match_id", "team", F.inline("managers"))
-    managed = entries.where(~has_null(["id", "team"])).groupBy("id", "team", "match_id").agg(F.min("name").alias("name"))
+    managed = entries.dropna(subset=["id", "team"]).groupBy("id", "team", "match_id").agg(F.min("name").alias("name"))
     return (
         managed.join(_team_passes(facts), ["team", "match_id"], "left")
         .groupBy(F.col("id").alias("manager_id"), "team")
@@ -162,5 +183,27 @@ def manager_passing(facts: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def playmaker_absence(facts: DataFrame, playmakers: DataFrame) -> DataFrame:
+    """Each team's matches, and its passes per match, with and without its playmaker.
+
+    ``playmakers`` has one ``player`` per ``team``. They were there if they made or received one of its passes.
+    """
+    playmakers = materialize(playmakers.select("team", "player"))
+    appearances = facts.select("team", "match_id", both_players()).distinct().join(playmakers, ["team", "player"])
+    there = F.col("player").isNotNull()
+    compared = (
+        _team_passes(facts)
+        .join(appearances, ["team", "match_id"], "left")
+        .groupBy("team")
+        .agg(
+            F.count_if(there).alias("matches_with"),
+            F.count_if(~there).alias("matches_without"),
+            F.avg(F.when(there, F.col("passes"))).alias("passes_with"),
+            F.avg(F.when(~there, F.col("passes"))).alias("passes_without"),
+        )
+    )
+    return playmakers.withColumnRenamed("player", "playmaker").join(compared, "team")
+
+
 def _team_passes(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("team").isNotNull()).groupBy("team", "match_id").agg(F.sum("pass_count").alias("passes"))

@@ -1,13 +1,13 @@
 """Declared schemas and keys. Nothing is inferred, so a field that a delivery lacks is simply null."""
 
-from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
+from pyspark.sql.types import StringType, StructType, VariantType
 
 
 def _named(field: str = "name") -> StructType:
     return StructType().add(field, StringType())
 
 
-# The parts of the source's JSON that are read. Any other field is ignored.
+# The parts of the source's JSON that are read. Any other field is ignored, and a variant may hold anything.
 RAW_EVENT = (
     StructType()
     .add("type", _named())
@@ -21,8 +21,8 @@ RAW_MATCH = (
     .add("match_date", StringType())
     .add("competition", _named("competition_name"))
     .add("season", _named("season_name"))
-    .add("home_team", _named("home_team_name").add("managers", ArrayType(VariantType())))
-    .add("away_team", _named("away_team_name").add("managers", ArrayType(VariantType())))
+    .add("home_team", _named("home_team_name").add("managers", VariantType()))
+    .add("away_team", _named("away_team_name").add("managers", VariantType()))
 )
 
 MANIFEST = (
@@ -38,6 +38,12 @@ EVENTS = """
     pass STRUCT<recipient: STRUCT<name: STRING>, outcome: STRUCT<name: STRING>, height: STRUCT<name: STRING>,
                 length: DOUBLE, end_xy: ARRAY<DOUBLE>>
 """
+# The part of an event that the jobs on a live feed read.
+LIVE_EVENTS = """
+    event_id BIGINT, source_file STRING, event_time TIMESTAMP, received_at TIMESTAMP,
+    type STRUCT<name: STRING>, team STRUCT<name: STRING>, player STRUCT<name: STRING>,
+    pass STRUCT<recipient: STRUCT<name: STRING>, outcome: STRUCT<name: STRING>>
+"""
 # other_fields keeps, as a JSON object, whatever else the source says about a manager.
 MANAGERS = "ARRAY<STRUCT<id: BIGINT, name: STRING, dob: STRING, other_fields: STRING>>"
 MATCH_DOCUMENTS = f"""
@@ -68,3 +74,5 @@ MATCH_COLUMNS = ("match_id", "match_date", "competition", "season", "home_team",
 PLAYERS = "player STRING, team STRING, pagerank DOUBLE, betweenness DOUBLE"
 EDGES = "src STRING, dst STRING, match_id STRING, weight BIGINT"
 EDGE_KEY = ("src", "dst", "match_id")
+
+SUMMARIES = "match_id STRING, team STRING, playmaker STRING, bridge STRING, summary STRING, written_by STRING"

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from passnet.sources.storage import Storage
+from passnet.sources.storage import Storage, write_parquet
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="passnet-"))
     return context.getCheckpointDir()
@@ -55,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from passnet import schemas
+from passnet.sources.tables import Table
 
 TABLE_SCHEMAS = {
     "match_events": schemas.EVENTS,
@@ -19,9 +20,20 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of the dataset, with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def adopt_table(table: Table, data_dir: str, name: str) -> Table:
+    """Start the new keyed ``table`` from one of the dataset's, which stays as it is."""
+    table.adopt(table_path(data_dir, name), TABLE_SCHEMAS[name])
+    return table

@@ -5,10 +5,6 @@ A bad element costs only itself and an unreadable file only that file: both come
 and their ``raw`` content, so that one pass serves the load (``accepted``) and the quarantine (``rejected``).
 """
 
-from collections.abc import Iterator
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,16 +17,15 @@ REJECTS = "batch_id STRING, object_key STRING, element_index INT, reason STRING,
 _ORIGIN = ("batch_id", "object_key", "element_index")
 
 
-def with_elements(files: DataFrame) -> DataFrame:
-    """Add ``elements``, which is null unless the payload is exactly one JSON array or object in UTF-8."""
-    json.allow_repeated_keys(files.sparkSession)
-    parsed = files.withColumn("elements", json.json_value(F.col("payload")))
-    return parsed.withColumn("elements", json.document_elements(F.col("elements")))
-
-
 def scan_events(files: DataFrame) -> DataFrame:
-    """The elements of event files, with ``type``, ``team``, ``player`` and ``pass`` as in a typed feed."""
-    scanned = _scan(files.where(F.col("object_key").startswith("events/")), schemas.RAW_EVENT)
+    """The elements of event files, with ``type``, ``team``, ``player`` and ``pass`` as in a typed feed.
+
+    Nearly every file is sound, and is parsed in one go with all undeclared fields skipped.
+    Only the others are taken apart element by element, which is several times slower.
+    """
+    payload, schema = F.col("payload"), schemas.RAW_EVENT
+    at_once = F.transform(json.typed_array(payload, schema), lambda record, index: _element(index, record))
+    scanned = _scan(files, "events", F.coalesce(at_once, _one_by_one(payload, schema)))
     raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
     return scanned.select(*_ORIGIN, "reason", raw, F.col("object_key").alias("source_file"), "record.*")
 
@@ -59,9 +54,9 @@ def of_season(files: DataFrame, competition_id: int | None = None, season_id: in
 
 def scan_matches(files: DataFrame) -> DataFrame:
     """The documents of match lists, shaped as in a typed feed, with the ids that their folders name."""
-    scanned = _scan(files.where(F.col("object_key").startswith("matches/")), schemas.RAW_MATCH)
+    scanned = _scan(files, "matches", _one_by_one(F.col("payload"), schemas.RAW_MATCH))
     sides = {
-        side: F.col(side).withField("managers", F.transform(f"{side}.managers", _manager))
+        side: F.col(side).withField("managers", F.transform(json.array_elements(F.col(side)["managers"]), _manager))
         for side in ("home_team", "away_team")
     }
     return scanned.select(*_ORIGIN, "reason", "raw", "record.*").withColumns(
@@ -103,43 +98,35 @@ def rejected(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("reason").isNotNull()).select(*_ORIGIN, "reason", "raw")
 
 
-def _scan(files: DataFrame, schema: StructType) -> DataFrame:
-    payload, element = F.col("payload"), F.col("element")
-    unreadable = F.col("elements").isNull()
-    # The payload is dropped before the explode, or every element would carry a copy of its file.
-    checked = with_elements(files).select(
-        "batch_id",
-        "object_key",
-        "elements",
-        F.when(unreadable, F.when(json.is_utf8(payload), "bad_json").otherwise("bad_encoding")).alias("reason"),
-        F.when(unreadable, payload).alias("raw"),
-    )
-    exploded = checked.select("*", F.posexplode_outer("elements").alias("element_index", "element"))
-    is_empty_array = F.col("element_index").isNull() & F.col("reason").isNull()
-
-    # The cast turns a misshapen field into null, which would make a failed pass look completed.
-    misshapen = reduce(
-        or_,
-        (
-            F.col(f"record.{path}").isNull() & F.try_variant_get(element, f"$.{path}", "string").isNotNull()
-            for path in _object_paths(schema)
-        ),
-    )
-    problem = F.when(F.col("record").isNull(), "not_object").when(misshapen, "bad_field")
-    as_text = F.coalesce(F.to_json(element), F.lit("null")).cast("binary")
-    return (
-        exploded.where(~is_empty_array)
-        .withColumn("record", element.try_cast(schema))
-        .withColumn("reason", F.coalesce("reason", problem))
-        .withColumn("raw", F.coalesce("raw", as_text))
-    )
+def _scan(files: DataFrame, kind: str, elements: Column) -> DataFrame:
+    """One row for each of a file's ``elements`` or, where those are null, one for the whole unreadable file."""
+    json.allow_repeated_keys(files.sparkSession)
+    payload = F.col("payload")
+    unreadable = _element(reason=F.when(json.is_utf8(payload), "bad_json").otherwise("bad_encoding"), raw=payload)
+    of_kind = files.where(F.col("object_key").startswith(f"{kind}/"))
+    return of_kind.select("batch_id", "object_key", F.inline(F.coalesce(elements, F.array(unreadable))))
+
+
+def _one_by_one(payload: Column, schema: StructType) -> Column:
+    """A file's elements, each checked against ``schema`` by itself; null if the file is unreadable."""
+
+    def checked(text: Column, index: Column) -> Column:
+        def with_reason(record: Column) -> Column:
+            reason = F.when(~text.startswith("{"), "not_object").when(record.isNull(), "bad_field")
+            return _element(index, record, reason, text.cast("binary"))
+
+        return json.with_value(json.typed_object(text, schema), with_reason)
+
+    elements = json.document_elements(json.json_value(payload))
+    texts = F.transform(elements, lambda element: F.coalesce(F.to_json(element), F.lit("null")))
+    return F.transform(texts, checked)
 
 
-def _object_paths(schema: StructType) -> Iterator[str]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield field.name
-            yield from (f"{field.name}.{path}" for path in _object_paths(field.dataType))
+def _element(
+    index: Column | None = None, record: Column | None = None, reason: Column | None = None, raw: Column | None = None
+) -> Column:
+    fields = {"element_index": index, "record": record, "reason": reason, "raw": raw}
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
 def _manager(entry: Column) -> Column:

@@ -7,15 +7,18 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import islice, zip_longest
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import parse_integer
 from passnet.operators.frames import column_of
 from passnet.operators.keys import has_null
 from passnet.schemas import FACT_COLUMNS, FACT_KEY, PASS_COUNTS
-from passnet.sources.objects import ObjectFolder, open_folder, spread_files
+from passnet.scratch import materialize_measured
+from passnet.settings import TASK_BYTES, task_count
+from passnet.sources.objects import ObjectFolder, open_folder
 from passnet.sources.storage import Versions
 
 RECORDS = f"file_name STRING, {PASS_COUNTS}, count_text STRING, status STRING"
@@ -24,6 +27,12 @@ _TEXT_COLUMNS = ("file_name", *FACT_KEY, "team", "count_text")
 _RECORDS_PER_BATCH = 20_000
 _LONGEST_FIELD = 2**31 - 1
 
+# A file is cut into pieces of this share of a task's input, so that tasks get nearly even loads.
+_PIECES_PER_TASK = 8
+
+# A stretch of a file, its number of quotes, and where a line first ends after an even and after an odd number of them.
+_STRETCHES = "path STRING, byte_count BIGINT, start BIGINT, quotes BIGINT, after_even BIGINT, after_odd BIGINT"
+
 
 def export_csv(counts: DataFrame, folder: str) -> str:
     """Write ``counts`` as the folder's current export, in place of any earlier one, and return its location."""
@@ -40,15 +49,15 @@ def export_csv(counts: DataFrame, folder: str) -> str:
 def read_edge_csv(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The records of the CSV files in ``folder``, or of its current export, with a ``status``.
 
-    The status is 'null_key', 'bad_count' or 'ok'; if ``strict``, a bad count fails the job instead. Nothing
-    is trimmed and empty fields are null. Each file's own header says where its columns are, which is why
-    Spark's CSV reader, with one column order for all files, is not used.
+    The status is 'null_key', 'bad_count' or 'ok'; if ``strict``, a bad count fails the job instead. Nothing is trimmed
+    and empty fields are null. Spark's CSV reader is not used, because it takes one column order for all files and
+    cannot split a file that has quoted line breaks. Here each file's own header counts, and large files are split.
     """
     _, export = Versions(spark, folder).current()
     files = ObjectFolder(spark, f"{folder}/{export['folder']}" if export else folder)
     listing = files.list(column_of(spark, "folder", [""])).where(~F.col("path").rlike(r"(^|/)[_.]"))
-    texts = spread_files(listing).mapInArrow(
-        partial(_read_records, files.root), ", ".join(f"{name} STRING" for name in _TEXT_COLUMNS)
+    texts = _pieces(listing, files.root).mapInArrow(
+        partial(_read_pieces, files.root), ", ".join(f"{name} STRING" for name in _TEXT_COLUMNS)
     )
     records = texts.withColumn("pass_count", parse_integer(F.col("count_text")))
     counted = F.col("pass_count").isNotNull()
@@ -59,17 +68,65 @@ def read_edge_csv(spark: SparkSession, folder: str, strict: bool = False) -> Dat
     return records.select("file_name", *FACT_COLUMNS, "count_text", status.alias("status"))
 
 
-def _read_records(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(listing: DataFrame, root: str) -> DataFrame:
+    """Runs of whole records, as ``path``, ``start`` and ``stop`` in bytes, dealt out to tasks."""
+    spark, size = listing.sparkSession, F.col("byte_count")
+    piece_bytes = max(TASK_BYTES.of(spark) // _PIECES_PER_TASK, 1)
+    listing, listed = materialize_measured(listing, bytes=F.sum(size), large=F.count_if(size > piece_bytes))
+    tasks = task_count(spark, listed["bytes"] or 0)
+    pieces = listing.where(size <= piece_bytes).select("path", F.lit(0).alias("start"), size.alias("stop"))
+    if listed["large"]:
+        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes)))
+        stretches = listing.where(size > piece_bytes).withColumn("start", starts).repartition(tasks)
+        counted = stretches.mapInArrow(partial(_find_line_ends, root, piece_bytes), _STRETCHES)
+        pieces = pieces.unionByName(_cut_between_records(counted))
+    return pieces.repartition(tasks)
+
+
+def _cut_between_records(stretches: DataFrame) -> DataFrame:
+    """A line break ends a record exactly if an even number of quotes comes before it in the file."""
+    in_file = Window.partitionBy("path").orderBy("start")
+    starts_in_quotes = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
+    cut = F.when(F.col("start") == 0, 0).when(starts_in_quotes, F.col("after_odd")).otherwise(F.col("after_even"))
+    cuts = stretches.withColumn("cut", cut).where(F.col("cut").isNotNull())
+    stop = F.coalesce(F.lead("cut").over(in_file), "byte_count")
+    return cuts.select("path", "cut", stop.alias("stop")).withColumnRenamed("cut", "start")
+
+
+def _find_line_ends(root: str, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = open_folder(root)
+    for batch in batches:
+        found = {"quotes": [], "after_even": [], "after_odd": []}
+        for stretch in batch.to_pylist():
+            with files.open_input_file(stretch["path"]) as file:
+                content = np.frombuffer(file.read_at(length, stretch["start"]), np.uint8)
+            quotes, line_ends = np.flatnonzero(content == ord('"')), np.flatnonzero(content == ord("\n")) + 1
+            is_odd = np.searchsorted(quotes, line_ends) % 2 == 1
+            found["quotes"].append(len(quotes))
+            for name, ends in (("after_even", line_ends[~is_odd]), ("after_odd", line_ends[is_odd])):
+                found[name].append(stretch["start"] + ends[0] if len(ends) else None)
+        added = [pa.array(values, pa.int64()) for values in found.values()]
+        yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, *found])
+
+
+def _read_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = open_folder(root)
     csv.field_size_limit(_LONGEST_FIELD)
     for batch in batches:
-        for path in batch["path"].to_pylist():
-            with io.TextIOWrapper(files.open_input_stream(path), encoding="utf-8-sig", newline="") as text:
-                yield from _by_header_name(path, filter(None, csv.reader(text)))
+        for path, start, stop in zip(*batch.to_pydict().values()):
+            with files.open_input_file(path) as file:
+                from_top = _records(file, 0, stop)
+                header = next(from_top, [])
+                yield from _by_header_name(path, header, _records(file, start, stop) if start else from_top)
+
+
+def _records(file: pa.NativeFile, start: int, stop: int) -> Iterator[list[str]]:
+    """Blank lines are no records, and only the top of a file can have a byte order mark."""
+    text = io.TextIOWrapper(file.get_stream(start, stop - start), "utf-8" if start else "utf-8-sig", newline="")
+    return filter(None, csv.reader(text))
 
 
-def _by_header_name(path: str, records: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
-    header = next(records, [])
+def _by_header_name(path: str, header: list[str], records: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
         fields = dict(zip(header, zip_longest(*chunk)))
         columns = [[path] * len(chunk), *(fields.get(name, [None] * len(chunk)) for name in FACT_COLUMNS)]

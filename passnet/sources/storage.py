@@ -1,4 +1,4 @@
-"""Small control files, such as manifests and version notes, on any file system that Spark can reach."""
+"""Data folders, and the small control files that announce them, on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -6,7 +6,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write a new folder. It needs no success marker, because nobody learns its name before it is complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
 
 
 class Storage:

@@ -1,33 +1,38 @@
 """Keyed Parquet tables whose loads are all or nothing.
 
-A load writes a new folder and then publishes a note that lists the table's current folders. A load that
-stops early is never seen, and nothing that readers may be using is overwritten. An upsert writes only
-the changed rows; these are folded into one folder once they make up a good part of the table.
+A load writes a new folder and then publishes a note that lists the table's current folders. A load that stops
+early is never seen, and nothing that readers may be using is overwritten. An upsert writes only its own rows, so
+a day's matches do not cost a rewrite of all earlier seasons. Folders are folded together now and then.
 """
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from passnet.operators.frames import empty_frame
 from passnet.operators.keys import require_key
-from passnet.operators.merge import changed_rows, narrow_to, overlay
+from passnet.operators.merge import IS_NEW, changed_rows, key_bytes, may_replace, narrow_to, overlay
 from passnet.settings import MAX_GROUP_ROWS
-from passnet.sources.storage import Versions
+from passnet.sources.storage import Storage, Versions, write_parquet
 
-# Changes are folded in when they exceed this share of the older rows, or fill this many folders.
+# The whole table is rewritten once its later folders hold this share of the first one's rows.
 _FOLD_SHARE = 0.5
-_FOLD_FOLDERS = 16
+
+# Until then, the later folders are folded into one whenever there are more than this many.
+_FOLD_FOLDERS = 15
 
 # A table of this many tasks' worth of rows is thinned out before it is joined to a batch.
 _NARROW_TASKS = 25
 
 
 class MergeCounts(NamedTuple):
+    """How many rows a merge added, and in how many it changed a value."""
+
     inserted: int
     modified: int
 
@@ -35,6 +40,9 @@ class MergeCounts(NamedTuple):
 class _Part(NamedTuple):
     folder: str
     rows: int
+    replacing_bytes: int = 0
+    # Only an adopted folder has these: its own names for the table's columns, where they differ.
+    adopted_names: dict[str, str] | None = None
 
 
 class _State(NamedTuple):
@@ -65,16 +73,32 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """The data folders in use. The others only serve readers of earlier versions."""
-        return [f"{self.path}/{part.folder}" for part in self._state().parts]
+        return [self._location(part) for part in self._state().parts]
 
     def read(self) -> DataFrame:
-        state = self._state()
-        return self._combine(state.schema, state.parts)
+        """The current rows. Later loads do not change the result."""
+        return self._rows(self._state())
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The rows to join ``batch`` to: all of a small table, and of a large one those of the batch's matches."""
+        return self._rows_for(self._state(), batch)
+
+    def adopt(self, folder: str, schema: str, renamed: Mapping[str, str] | None = None) -> None:
+        """Start a new table from existing Parquet data, which is checked but neither copied nor ever changed.
+
+        ``schema`` (DDL) gives the columns to take from ``folder``, and ``renamed`` their names in this table.
+        """
+        renamed = dict(renamed or {})
+        rows = _with_columns_of(self.schema, self.spark.read.schema(schema).parquet(folder).withColumnsRenamed(renamed))
+        if self.unique:
+            require_key(rows, self.key, self.path)
+        names = {ours: theirs for theirs, ours in renamed.items()}
+        self._publish(_State(1, rows.schema, [_Part(Storage(self.spark).qualify(folder), rows.count(), 0, names)]))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
         version = self.version()
-        rows = empty_frame(rows.sparkSession, self.schema).unionByName(rows, allowMissingColumns=True)
+        rows = _with_columns_of(self.schema, rows)
         part = self._write_checked(rows)
         self._publish(_State(version + 1, rows.schema, [part]))
         return part.rows
@@ -94,28 +118,30 @@ class Table:
 
         With ``revision``, a row never replaces one that has a greater value in that column.
         """
-        state = self._state()
-        stored = self._combine(state.schema, state.parts)
-        if sum(part.rows for part in state.parts) > _NARROW_TASKS * MAX_GROUP_ROWS.of(self.spark):
-            stored = narrow_to(stored, batch, "match_id" if "match_id" in self.key else self.key[0])
-        counts = Observation()
-        changes = changed_rows(stored, batch, self.key, revision).observe(
-            counts, *(F.count_if(F.col("action") == action).alias(action) for action in MergeCounts._fields)
+        state, action, counts = self._state(), F.col("action"), Observation()
+        changes = changed_rows(self._rows_for(state, batch), batch, self.key, revision).observe(
+            counts, *(F.count_if(action == name).alias(name) for name in MergeCounts._fields)
         )
-        self._upsert(state, changes.drop("action"))
+        self._upsert(state, changes.withColumn(IS_NEW, action == "inserted").drop("action"))
         return MergeCounts(**counts.get)
 
     def _upsert(self, state: _State, rows: DataFrame) -> int:
-        rows = empty_frame(rows.sparkSession, state.schema).unionByName(rows, allowMissingColumns=True)
+        rows = _with_columns_of(state.schema, rows)
         written = self._write_checked(rows)
-        if state.version and not written.rows:
-            return 0
-        parts = [*(part for part in state.parts if part.rows), written]
-        if len(parts) > _FOLD_FOLDERS or sum(part.rows for part in parts[1:]) > _FOLD_SHARE * parts[0].rows:
-            parts = [self._write(self._combine(rows.schema, parts))]
-        self._publish(_State(state.version + 1, rows.schema, parts, state.last_step))
+        if written.rows or not state.version:
+            schema = rows.drop(IS_NEW).schema
+            parts = self._fold(schema, [*(part for part in state.parts if part.rows), written])
+            self._publish(_State(state.version + 1, schema, parts, state.last_step))
         return written.rows
 
+    def _fold(self, schema: StructType, parts: list[_Part]) -> list[_Part]:
+        first, *later = parts
+        if sum(part.rows for part in later) > _FOLD_SHARE * first.rows:
+            return [self._write(self._combine(schema, parts))]
+        if len(later) > _FOLD_FOLDERS:
+            return [first, self._write(self._combine(schema, later))]
+        return parts
+
     def _state(self) -> _State:
         version, note = Versions(self.spark, self.path).current()
         if note is None:
@@ -128,19 +154,44 @@ class Table:
         note = {"parts": parts, "last_step": state.last_step, "schema": state.schema.jsonValue()}
         Versions(self.spark, self.path).publish(state.version, note)
 
+    def _rows(self, state: _State) -> DataFrame:
+        if not state.parts:
+            return empty_frame(self.spark, state.schema)
+        return self._combine(state.schema, state.parts).drop(IS_NEW)
+
+    def _rows_for(self, state: _State, batch: DataFrame) -> DataFrame:
+        if sum(part.rows for part in state.parts) <= _NARROW_TASKS * MAX_GROUP_ROWS.of(self.spark):
+            return self._rows(state)
+        return narrow_to(self._rows(state), batch, "match_id" if "match_id" in self.key else self.key[0])
+
+    def _location(self, part: _Part) -> str:
+        return f"{self.path}/{part.folder}" if part.adopted_names is None else part.folder
+
+    def _scan(self, schema: StructType, part: _Part) -> DataFrame:
+        names = part.adopted_names or {}
+        stored = StructType([StructField(names.get(field.name, field.name), field.dataType) for field in schema])
+        return self.spark.read.schema(stored).parquet(self._location(part)).toDF(*schema.names)
+
     def _combine(self, schema: StructType, parts: list[_Part]) -> DataFrame:
-        layers = [self.spark.read.schema(schema).parquet(f"{self.path}/{part.folder}") for part in parts]
-        return overlay(layers, self.key) if layers else empty_frame(self.spark, schema)
+        layers = [self._scan(StructType(list(schema)).add(IS_NEW, "boolean"), part) for part in parts]
+        return overlay(layers, self.key, sum(part.replacing_bytes for part in parts[1:]))
 
     def _write(self, rows: DataFrame) -> _Part:
-        folder = f"data-{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{folder}")
-        return _Part(folder, written.get["rows"])
+        folder, written = f"data-{uuid.uuid4().hex}", Observation()
+        replacing = F.when(may_replace(), key_bytes(self.key)) if IS_NEW in rows.columns else key_bytes(self.key)
+        measured = rows.observe(written, F.count("*").alias("rows"), F.sum(replacing).alias("bytes"))
+        write_parquet(measured, f"{self.path}/{folder}")
+        sizes = written.get
+        return _Part(folder, sizes["rows"], sizes["bytes"] or 0)
 
     def _write_checked(self, rows: DataFrame) -> _Part:
         """Older rows were checked by their own load and give way to new ones, so checking these is enough."""
         part = self._write(rows)
         if self.unique and part.rows:
-            require_key(self._combine(rows.schema, [part]), self.key, self.path)
+            require_key(self._scan(rows.schema, part), self.key, self.path)
         return part
+
+
+def _with_columns_of(schema: StructType | str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``schema`` first; those that it lacks are null."""
+    return empty_frame(rows.sparkSession, schema).unionByName(rows, allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Refreshing the lake whenever an ingestion finishes."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,9 +38,8 @@ def refresh_on_arrival(
 ) -> StreamingQuery:
     """Apply each finished batch to the lake's tables as its manifest arrives; see ``apply_batches``."""
     lake = Lake(spark, lake_dir)
-    return on_finished_batches(
-        lake.bronze, lambda batch_ids: apply_batches(lake, batch_ids, pivots, on_loaded), lake_dir, interval, per_trigger
-    )
+    apply = partial(apply_batches, lake, pivots=pivots, on_loaded=on_loaded)
+    return on_finished_batches(lake.bronze, apply, lake_dir, interval, per_trigger)
 
 
 def ingest_and_refresh(feed: Feed, seasons: DataFrame, lake_dir: str, batch_id: str | None = None) -> None:

@@ -73,11 +73,13 @@ def keep_passing_spells(
     def merge(passes: DataFrame, number: int) -> None:
         # Passes in one slot of the gap's length always share a spell, which bounds a side's rows by its playing time.
         slots = passes.groupBy(*_SIDE, event.time_slot("event_time", gap_seconds).alias("slot")).agg(
-            F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count("*").alias("passes")
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("passes"),
         )
         with scratch_scope(spark):
             arrived = materialize(slots.drop("slot"))
-            touched = spells.read().join(arrived.select(*_SIDE).distinct(), list(_SIDE), "left_semi")
+            touched = spells.read_for(arrived).join(arrived.select(*_SIDE).distinct(), list(_SIDE), "left_semi")
             spells.upsert(_join_spells(touched.unionByName(arrived), gap_seconds), step=number)
 
     passes = completed_passes(events, "event_time").where(~has_null(["team", "event_time"]))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Input counts however late it comes, so state is never evicted. It is kept on disk, and
-# only its changes are checkpointed. A session that sets these itself keeps its own choice.
+# Input counts however late it comes, so state is never evicted. It is kept on disk, only its changes are
+# checkpointed, and a join uses one store in place of four. A session that sets these itself keeps its own choice.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

@@ -57,7 +57,8 @@ def scan(files: Iterable[dict], kind: str) -> Iterator[tuple[dict, int | None, s
             yield file, None, decode(file["payload"])[0] or "bad_json", None
         for position, element in enumerate(found or []):
             sound = all(isinstance(at(element, path), dict | None) for path in objects)
-            yield file, position, (None if sound else "bad_field") if isinstance(element, dict) else "not_object", element
+            reason = (None if sound else "bad_field") if isinstance(element, dict) else "not_object"
+            yield file, position, reason, element
 
 
 def newest(files: list[dict], manifests: list[dict]) -> list[dict]:
@@ -68,7 +69,7 @@ def newest(files: list[dict], manifests: list[dict]) -> list[dict]:
 
 def count_events(events: Iterable[dict]) -> list[dict]:
     counts = Counter(
-        (match_of(event["source_file"]), at(event, "player.name"), at(event, "pass.recipient.name"), at(event, "team.name"))
+        (match_of(event["source_file"]), *(at(event, f"{part}.name") for part in ("player", "pass.recipient", "team")))
         for event in events
         if at(event, "type.name") == "Pass" and at(event, "pass.outcome") is None
     )
@@ -99,7 +100,10 @@ def facts_of(counts: list[dict]) -> list[dict]:
 
 def facts_by_batch(files: list[dict], manifests: list[dict]) -> dict[str, list[dict]]:
     return {
-        batch: [{**fact, "batch_id": batch} for fact in facts_of(count_files([f for f in files if f["batch_id"] == batch]))]
+        batch: [
+            {**fact, "batch_id": batch}
+            for fact in facts_of(count_files([file for file in files if file["batch_id"] == batch]))
+        ]
         for batch in sorted(manifest["batch_id"] for manifest in manifests)
     }
 
@@ -191,7 +195,8 @@ def schema_profile(files: list[dict]) -> list[tuple]:
 
     def visit(file: dict, path: tuple, value: dict) -> None:
         for name, child in value.items():
-            visits[file["batch_id"], ".".join((*path, name)), kinds.get(type(child), "number")].append(file["object_key"])
+            kind = kinds.get(type(child), "number")
+            visits[file["batch_id"], ".".join((*path, name)), kind].append(file["object_key"])
             if isinstance(child, dict):
                 visit(file, (*path, name), child)
 

@@ -22,6 +22,9 @@ MATCH_FILES = [
     *("bronze/events/7001.json", "late/7001.json", "7002.json.json", "events/match_id=7003.json", "events/7004.json"),
     *("events/07004.json", "events/0.json", "events/a b+c%20.json", "events/7005.json", "events/7006.json"),
 ]
+INGESTED_AT = datetime(2024, 6, 1, tzinfo=UTC)
+STORED_MATCH_IDS = (0, -1, *range(7001, 7005), *range(7007, 7013))
+STORED_NAMES = [*NAMES[2:], "alone", *(f"c{n}" for n in range(9))]
 NAN, INFINITY = float("nan"), float("inf")
 
 DAMAGED_FILES = [
@@ -63,11 +66,11 @@ class _Generator(random.Random):
             "seasons": [(1, 1, "One"), (1, 1, None), (1, 2, "Two"), (2, 1, None)],
             "source_responses": self.responses(),
             "bronze_files": self.landings(),
-            "manifests": [(batch, datetime(2024, 6, 1, tzinfo=UTC), "feed", "bronze") for batch in ("b4", "b1", "b10", "b9")],
+            "manifests": [(batch, INGESTED_AT, "feed", "bronze") for batch in ("b4", "b1", "b10", "b9")],
             "edge_csv_files": self.edge_lists(),
             "stored_facts": self.facts(),
-            "stored_matches": [self.stored_match(match_id) for match_id in (0, -1, *range(7001, 7005), *range(7007, 7013))],
-            "stored_players": [(name, self.choice(TEAMS)) for name in [*NAMES[2:], "alone", *(f"c{n}" for n in range(9))]],
+            "stored_matches": [self.stored_match(match_id) for match_id in STORED_MATCH_IDS],
+            "stored_players": [(name, self.choice(TEAMS)) for name in STORED_NAMES],
         }
 
     def rarely(self, usual, *odd):
@@ -98,6 +101,7 @@ class _Generator(random.Random):
                 "event_id": self.rarely(1000 * number + index, 1),
                 "source_file": MATCH_FILES[number],
                 "event_index": self.rarely(index, None, 3),
+                "match_period": None if index % 37 == 0 else 1 + index // 60 % 3,
                 "possession": self.rarely(index // 8, None),
                 "event_time": self.rarely(moment, None),
                 "received_at": moment + timedelta(minutes=self.choice([0, 12, 25, 9000])),
@@ -135,16 +139,20 @@ class _Generator(random.Random):
     def stored_match(self, match_id: int) -> tuple:
         labels = self.choice(["Ondrevale Cup", "Ondrevale Cup ", None]), self.choice(["2022/2023", "2022/2023", None])
         teams = self.rarely(self.sample(TEAMS[:2], 2), [None, ""], [TEAMS[0]] * 2)
-        return match_id, self.choice(DATES), *labels, *teams, self.managers(), self.managers(), self.choice(["kept", None])
+        match = match_id, self.choice(DATES), *labels, *teams
+        return *match, self.managers(), self.managers(), self.choice(["kept", None])
 
     def lineup(self) -> tuple:
         name, role = self.choice(NAMES), self.choice(["defender", "forward", None])
         player = self.rarely(NAMES.index(name), None, 70), self.rarely(name, None)
         return self.randint(7001, 7006), 1, self.choice(TEAMS), *player, 9, self.choice([True, True, False, None]), role
 
+    def pass_count(self) -> int:
+        return self.rarely(self.randint(1, 4), 0, -2)
+
     def facts(self) -> list[tuple]:
         facts = {
-            (match, self.choice(NAMES), self.choice(NAMES)): (self.choice(TEAMS), self.rarely(self.randint(1, 4), 0, -2))
+            (match, self.choice(NAMES), self.choice(NAMES)): (self.choice(TEAMS), self.pass_count())
             for match in ("7001", "7001", "7001", "7002", "07004", "x", "0", *map(str, range(7007, 7012)))
             for _ in range(14)
         }
@@ -168,13 +176,14 @@ class _Generator(random.Random):
     def landings(self) -> list[tuple]:
         files = []
         for number, batch in enumerate(("b1", "b10", "b3", "b4")):
-            files += [(f"events/{match}.json", batch, self.event_file()) for match in range(7001 + number, 7005 + number)]
+            files += [(f"events/{match + number}.json", batch, self.event_file()) for match in range(7001, 7005)]
             files += [(f"lineups/{7001 + number}.json", batch, [b"[]", b"3", b"{}", b"["][number])]
             files += [("competitions.json", batch, b"[]" + b" " * (number // 3))]
             for season in (1, 2 + number):
                 key = f"matches/competition_id=1/season_id={season}/matches.json"
                 files.append((key, batch, self.match_list(range(7000 + season, 7004 + season + number))))
-        lone = b'{"type": 1, "type": {"name": "Pass"}, "player": {"name": "\\u0041na"}, "pass": {"recipient": {"name": "c0"}}}'
+        lone = b"""{"type": 1, "type": {"name": "Pass"},
+                    "player": {"name": "\\u0041na"}, "pass": {"recipient": {"name": "c0"}}}"""
         return [
             *files,
             *((f"events/{9000 + number}.json", "b1", damaged) for number, damaged in enumerate(DAMAGED_FILES)),
@@ -213,7 +222,8 @@ class _Generator(random.Random):
             writer.writeheader()
             for count in [*counts, *map(str, self.choices(range(1, 5), k=60))]:
                 record = {"passer": self.choice(NAMES), "recipient": self.choice(NAMES), "team": self.choice(TEAMS)}
-                writer.writerow(record | {"match_id": self.choice(["7001", "7001", "10", "9", ""]), "pass_count": count})
+                match_id = self.choice(["7001", "7001", "10", "9", ""])
+                writer.writerow(record | {"match_id": match_id, "pass_count": count})
             files.append((f"passes_{number}.csv", text.getvalue()))
         ragged = "pass_count,match_id,passer,recipient\n\n1,5,new\n2,5,new,c0,more\r\n\r\n,,,\n \n#3,5,new,c1"
         return [*files, ("ragged.csv", ragged), ("header only.csv", "match_id,passer"), ("empty.csv", "")]

@@ -26,7 +26,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows given as tuples or as dicts; whatever they leave out is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from passnet.graph.betweenness import betweenness
-from passnet.plans.summaries import add_link_summaries
+from passnet.plans.sketches import add_link_summaries
 from passnet.queries import graph, sketches, structure
 from passnet.queries.fragments import COMPLETED
+from passnet.queries.inputs import stored_links
 from passnet.reports.sketches import distinct_links
 from passnet.sources.dataset import read_table
 from tests.brute_force import graphs
@@ -20,7 +21,8 @@ EXACT_LINKS = f"""
     SELECT team, event_year, count(*), count(DISTINCT (passer, recipient))
     FROM (SELECT *, year(make_timestamp(epoch_us(event_time))) AS event_year FROM {COMPLETED})
     WHERE team || passer || recipient || event_year IS NOT NULL GROUP BY CUBE (team, event_year)"""
-SORTED_LENGTHS = f"SELECT team, list(pass.length ORDER BY pass.length) FROM {COMPLETED} WHERE isfinite(pass.length) GROUP BY 1"
+SORTED_LENGTHS = f"""
+    SELECT team, list(pass.length ORDER BY pass.length) FROM {COMPLETED} WHERE isfinite(pass.length) GROUP BY team"""
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
@@ -34,7 +36,7 @@ def stored_edges(data_dir):
 
 def test_betweenness_from_pivots(spark):
     data_dir = dataset("sf0.1")
-    exact = dict(tuples(betweenness(graph.stored_links(spark, data_dir))))
+    exact = dict(tuples(betweenness(stored_links(spark, data_dir))))
     estimate = dict(tuples(graph.approx_betweenness(spark, data_dir)))
     assert estimate.keys() == exact.keys()
     assert sum(abs(estimate[name] - score) for name, score in exact.items()) <= 0.15 * sum(exact.values())

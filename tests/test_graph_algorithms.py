@@ -79,7 +79,8 @@ def test_collapsing_parallel_edges_shares_paths_evenly(spark):
 
 @pytest.mark.parametrize("algorithm", MEASURES)
 def test_many_random_networks_in_tasks(spark, algorithm):
-    assert_as_defined(spark, algorithm, {str(seed): random_edges(seed, 2 + seed % 17, 1 + seed % 41) for seed in range(150)})
+    networks = {str(seed): random_edges(seed, 2 + seed % 17, 1 + seed % 41) for seed in range(150)}
+    assert_as_defined(spark, algorithm, networks)
 
 
 @pytest.mark.parametrize("algorithm", MEASURES)
@@ -110,7 +111,8 @@ def test_path_counts_beyond_the_range_of_a_double(spark):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.text("ab ", max_size=2), st.text("ab ", max_size=2), st.integers(1, 2**40)), min_size=8))
 def test_scaling_weights_changes_no_score(spark, edges):
-    both = network_links(spark, {"plain": edges, "scaled": [(src, dst, 7 * weight) for src, dst, weight in edges[::-1]]})
+    scaled = [(src, dst, 7 * weight) for src, dst, weight in edges[::-1]]
+    both = network_links(spark, {"plain": edges, "scaled": scaled})
     scores = tuples(pagerank(both, BY))
     assert_same(*([row[1:] for row in scores if row[0] == name] for name in ("plain", "scaled")))
 
@@ -122,7 +124,8 @@ def test_pagerank_that_has_not_converged_fails(spark):
 
 def test_estimated_betweenness_is_exact_with_enough_pivots(spark):
     edges = random_edges(2, 25, 45)
-    assert dict(tuples(estimated_betweenness(links(spark, edges)))) == pytest.approx(graphs.betweenness(edges), abs=1e-4)
+    estimate = dict(tuples(estimated_betweenness(links(spark, edges))))
+    assert estimate == pytest.approx(graphs.betweenness(edges), abs=1e-4)
 
 
 def test_a_long_chain_is_one_component(spark):

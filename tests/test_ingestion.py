@@ -76,7 +76,8 @@ def test_a_stopped_batch_is_finished_without_fetching_anything_twice(spark, tmp_
 
     manifest = json.loads((tmp_path / "bronze/manifests/b1.json").read_text())
     assert datetime.fromisoformat(manifest.pop("ingested_at")).tzinfo == UTC
-    assert manifest == {"batch_id": "b1", "source": "test feed", "layer": "bronze", "total_matches": 4, "failed_matches": 2}
+    counts = {"total_matches": 4, "failed_matches": 2}
+    assert manifest == {"batch_id": "b1", "source": "test feed", "layer": "bronze", **counts}
 
     finished = WatchedFeed(feed)
     assert_same(ingest(finished, seasons, bronze, "b1"), report)

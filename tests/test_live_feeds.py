@@ -50,8 +50,10 @@ def deliver(spark, tmp_path, output):
 def test_a_redelivered_pass_counts_once(spark, deliver, output):
     nameless = passed(9, 0) | {"pass": None}
     deliver(events.keep_pass_counts, [passed(1, 0), passed(1, 0), nameless])
-    deliver(events.keep_pass_counts, [passed(1, 0, 10**7), passed(2, 1), passed(3, 2, outcome={}), nameless | {"event_id": 8}])
-    assert_same(events.live_count_table(spark, output).read(), [("1", "Ana", "Bea", "Red", 2), ("1", "Ana", None, "Red", 2)])
+    later = [passed(1, 0, 10**7), passed(2, 1), passed(3, 2, outcome={}), nameless | {"event_id": 8}]
+    deliver(events.keep_pass_counts, later)
+    expected = [("1", "Ana", "Bea", "Red", 2), ("1", "Ana", None, "Red", 2)]
+    assert_same(events.live_count_table(spark, output).read(), expected)
 
 
 def test_late_passes_still_count_in_their_window(spark, deliver, output):
@@ -60,7 +62,8 @@ def test_late_passes_still_count_in_their_window(spark, deliver, output):
     watching.processAllAvailable()
     assert watching.isActive
     watching.stop()
-    assert_same(events.window_table(spark, output).read(), [("1", "Red", at(0), 2, 1, 1), ("1", "Red", at(900), 1, 1, 0)])
+    expected = [("1", "Red", at(0), 2, 1, 1), ("1", "Red", at(900), 1, 1, 0)]
+    assert_same(events.window_table(spark, output).read(), expected)
 
 
 def test_a_late_pass_joins_two_spells_once_even_if_its_batch_is_replayed(spark, deliver, output, monkeypatch):
@@ -87,8 +90,10 @@ def test_passes_and_receipts_find_each_other_in_either_order(spark, deliver, out
 
 
 def test_the_last_document_wins_whenever_it_arrives(spark, deliver, output):
-    deliver(matches.keep_match_metadata, [("b", 0, 1, "newest"), ("a", 0, 2, "old"), ("a", 1, 0, "no id")], MATCH_DOCUMENTS)
-    deliver(matches.keep_match_metadata, [("a", 5, 1, "old"), ("a", 2, 2, None), ("a", 3, None, "no id")], MATCH_DOCUMENTS)
+    first = [("b", 0, 1, "newest"), ("a", 0, 2, "old"), ("a", 1, 0, "no id")]
+    second = [("a", 5, 1, "old"), ("a", 2, 2, None), ("a", 3, None, "no id")]
+    for documents in (first, second):
+        deliver(matches.keep_match_metadata, documents, MATCH_DOCUMENTS)
     table = match_table(spark, output)
     assert_same(table.read().select("match_id", "match_date"), [(1, "newest"), (2, None)])
     assert_same(matches.rejected_documents(table).read().select("doc_index"), [(1,), (3,)])

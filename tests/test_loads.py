@@ -104,7 +104,8 @@ def test_match_metadata_keeps_managers_whole_and_notes_alone(spark, tmp_path, la
             (1002, "2024-01-06", None, None, None, None, [], [], "checked"),
         ],
     )
-    assert_same(lake.matches.read().selectExpr("inline(home_team_managers)"), [(1, "Zoé", None, '{"country":{"id":7}}')])
+    managers = lake.matches.read().selectExpr("inline(home_team_managers)")
+    assert_same(managers, [(1, "Zoé", None, '{"country":{"id":7}}')])
     assert_same(
         rejected_matches(lake.matches).read().select("reason", "raw"),
         [("no_match_id", b'{"match_id":0}'), ("no_match_id", b'{"match_date":"2024-01-09"}')],

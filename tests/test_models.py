@@ -1,5 +1,8 @@
 """Models are accurate on held-out rows, never see their answers, and cope with odd input."""
 
+import io
+import json
+import urllib.request
 from datetime import UTC, datetime
 
 import numpy as np
@@ -12,9 +15,10 @@ from passnet.models.link_prediction import predict_links
 from passnet.models.similarity import nearest_profiles
 from passnet.models.summaries import INSTRUCTION, tactical_briefs, write_summaries
 from passnet.queries import models
-from passnet.queries.fragments import COMPLETED, EVENTS
+from passnet.queries.fragments import COMPLETED, EVENTS, zone_of
 from passnet.schemas import MATCHES, PASS_COUNTS
 from passnet.sources.dataset import read_tables
+from passnet.sources.language_model import ChatModel
 from tests.support import assert_same, dataset, frame, run_sql, tuples
 
 CUT = "TIMESTAMPTZ '2023-07-01 00:00:00+00'"
@@ -26,14 +30,16 @@ EXPECTED_ROWS = {
     models.pass_link_prediction: f"""
         WITH starters AS (
             SELECT DISTINCT match_id::VARCHAR AS match_id, team_name AS team, player_name AS name FROM lineups
-            WHERE starter AND match_id::VARCHAR IN (SELECT match_id FROM {EVENTS} GROUP BY 1 HAVING min(event_time) >= {CUT}))
+            WHERE starter
+              AND match_id::VARCHAR IN (SELECT match_id FROM {EVENTS} GROUP BY 1 HAVING min(event_time) >= {CUT}))
         SELECT match_id, team, a.name AS passer, b.name AS recipient,
                EXISTS (FROM {COMPLETED} c
                        WHERE c.match_id = a.match_id AND c.passer = a.name AND c.recipient = b.name) AS linked
         FROM starters a JOIN starters b USING (match_id, team) WHERE a.name <> b.name""",
     models.match_result_model: f"""
         SELECT match_id, home_score > away_score AS home_win
-        FROM (FROM match_docs QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY source_file DESC, doc_index DESC) = 1)
+        FROM (FROM match_docs
+              QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY source_file DESC, doc_index DESC) = 1)
         WHERE match_id <> 0 AND match_id::VARCHAR IN (SELECT match_id FROM {EVENTS}) AND home_win IS NOT NULL
           AND season.season_name = '2023/2024' AND home_team.home_team_name || away_team.away_team_name IS NOT NULL""",
     models.player_role_model: f"""
@@ -49,9 +55,8 @@ EXPECTED_ROWS = {
         FROM {PASSES} GROUP BY team HAVING count(team) >= 50""",
 }
 ZONES = f"""
-    SELECT passer, least(floor(x / 20), 5) * 4 + least(floor(y / 20), 3), least(floor(u / 20), 5) * 4 + least(floor(v / 20), 3)
-    FROM (SELECT passer, start_xy[1] AS x, start_xy[2] AS y, pass.end_xy[1] AS u, pass.end_xy[2] AS v FROM {COMPLETED})
-    WHERE x BETWEEN 0 AND 120 AND u BETWEEN 0 AND 120 AND y BETWEEN 0 AND 80 AND v BETWEEN 0 AND 80
+    SELECT passer, {zone_of("start_xy", 20)} AS from_zone, {zone_of("pass.end_xy", 20)} AS to_zone
+    FROM {COMPLETED} WHERE from_zone + to_zone IS NOT NULL
     QUALIFY count(passer) OVER (PARTITION BY passer) >= 20"""
 
 
@@ -144,3 +149,15 @@ def test_a_summary_states_the_facts_or_hands_them_to_the_model(spark):
     assert_same(write_summaries(briefs).select("summary", "written_by"), [(text, "template") for text in texts])
     shouted = write_summaries(briefs, model=str.upper).select("summary", "written_by")
     assert_same(shouted, [(f"{INSTRUCTION}\n{text}".upper(), "model") for text in texts])
+
+
+def test_a_chat_model_is_asked_and_its_answer_returned(monkeypatch):
+    # The prompt and the answer are made up for the test.
+    def answer(request, timeout):
+        question = json.loads(request.data)
+        assert (request.full_url, question["model"], timeout) == ("https://model.example/chat", "small", 120)
+        reply = {"choices": [{"message": {"content": f" {question['messages'][0]['content']} Ana did.\n"}}]}
+        return io.BytesIO(json.dumps(reply).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    assert ChatModel("https://model.example/chat", "small")("Who passed?") == "Who passed? Ana did."

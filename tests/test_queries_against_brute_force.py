@@ -3,6 +3,7 @@
 import pytest
 
 from passnet.queries import graph, ingestion, structure
+from passnet.queries.inputs import FEED_URL
 from tests.brute_force import graphs, lake
 from tests.support import assert_same, table_rows, tuples
 
@@ -76,6 +77,17 @@ def test_coverage_audit(spark, data_dir):
     assert_same(ingestion.bronze_coverage_audit(spark, data_dir), lake.coverage(files))
 
 
+def test_backfill_plan(spark, data_dir):
+    files = lake.newest(table_rows(data_dir, "bronze_files"), table_rows(data_dir, "manifests"))
+    gaps = [
+        (int(match_id), kind, state, f"{FEED_URL}{kind}/{match_id}.json", f"{kind}/{match_id}.json")
+        for match_id, listed, *states in lake.coverage(files)
+        for kind, state in zip(("events", "lineups"), states)
+        if listed and state != "ok"
+    ]
+    assert_same(ingestion.bronze_backfill_plan(spark, data_dir), gaps)
+
+
 def test_schema_profile(spark, data_dir):
     profile = lake.schema_profile(table_rows(data_dir, "bronze_files"))
     assert_same(ingestion.event_schema_profile(spark, data_dir), profile)

@@ -1,5 +1,6 @@
 """Keyed tables and the merges into them."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 from passnet.operators.keys import KeyViolation
 from passnet.operators.merge import narrow_to
 from passnet.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from passnet.sources import tables
 from passnet.sources.storage import Versions
 from passnet.sources.tables import Table
-from tests.support import assert_same, frame
+from tests.support import arrow_table, assert_same, frame
 
 ROW = "k STRING, v BIGINT"
 TEN = [(str(number), number) for number in range(10)]
@@ -51,6 +53,50 @@ def test_small_upserts_write_only_their_rows_until_they_are_folded_in(spark, tab
     assert_same(table.read(), (expected | {"new": -3, "2": -3}).items())
 
 
+def test_many_small_upserts_are_folded_without_rewriting_the_older_rows(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLD_FOLDERS", 2)
+    table.replace(frame(spark, ROW, TEN))
+    (older,) = table.current_folders()
+    for row in (("0", -1), ("new", -1), ("new", -2)):
+        table.merge(frame(spark, ROW, [row]))
+    assert len(table.current_folders()) == 2 and table.current_folders()[0] == older
+    assert_same(table.read(), (dict(TEN) | {"0": -1, "new": -2}).items())
+
+
+def test_reading_needs_no_join_for_inserts_and_no_shuffle_for_a_few_corrections(spark, table, set_limit, capsys):
+    def plan():
+        table.read().explain()
+        return capsys.readouterr().out
+
+    table.replace(frame(spark, ROW, TEN))
+    table.merge(frame(spark, ROW, [("new", 1)]))
+    assert "Join" not in plan()
+    table.merge(frame(spark, ROW, [("0", 7), ("new", 7)]))
+    assert "BroadcastHashJoin" in plan()
+    set_limit(MAX_BROADCAST_BYTES, 0)
+    assert_same(table.read(), (dict(TEN) | {"0": 7, "new": 7}).items())
+
+
+def test_an_adopted_file_is_read_in_place_and_never_changed(spark, table, tmp_path):
+    source, schema = tmp_path / "old.parquet", "name STRING, v BIGINT, note STRING"
+    pq.write_table(arrow_table(schema, [(*row, "kept") for row in TEN]), source)
+    content = source.read_bytes()
+    table.adopt(str(source), schema, renamed={"name": "k"})
+    assert table.current_folders() == [f"file:{source}"]
+    assert table.merge(frame(spark, ROW, [("0", 7)])) == (0, 1)
+    assert_same(table.read(), [(*row, "kept") for row in (dict(TEN) | {"0": 7}).items()])
+    assert source.read_bytes() == content
+    with pytest.raises(FileExistsError):
+        table.adopt(str(source), schema, renamed={"name": "k"})
+
+
+def test_a_file_with_a_repeated_key_is_not_adopted(table, tmp_path):
+    pq.write_table(arrow_table(ROW, [("a", 1), ("a", 2)]), tmp_path / "old.parquet")
+    with pytest.raises(KeyViolation):
+        table.adopt(str(tmp_path / "old.parquet"), ROW)
+    assert table.version() == 0
+
+
 @pytest.mark.parametrize("rows", [[("a", 1), ("a", 2)], [(None, 1)]])
 def test_a_bad_key_is_never_published(spark, table, rows):
     table.replace(frame(spark, ROW, TEN))
