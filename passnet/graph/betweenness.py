@@ -21,7 +21,6 @@ from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source
 from passnet.graph.search import joined_search, packed_searches, source_batches
 from passnet.operators.frames import union_all
-from passnet.operators.ranking import top
 from passnet.scratch import materialize
 
 ParallelEdges = Literal["count", "collapse"]
@@ -69,28 +68,31 @@ def link_betweenness(links: DataFrame, by: Sequence[str] = (), parallel_edges: P
 
 
 def estimated_betweenness(links: DataFrame, pivots: int = 256, parallel_edges: ParallelEdges = "count") -> DataFrame:
-    """An unbiased estimate of each player's ``betweenness``, in time linear in the number of links.
+    """An estimate of each player's ``betweenness``, from searches that start at only a few players.
 
-    Each connected component is searched forwards and backwards from ``pivots`` players, chosen by hash; a
-    component with no more players than that gets exact scores. A path counts for more the farther a player
-    is from the pivot, so that a pivot's neighbours are not overrated (Geisberger, Sanders and Schultes, 2008).
+    Each connected component is searched forwards and backwards from about ``pivots`` players, chosen by hash. One with
+    no more players than that gets exact scores, and a giant one takes the square root of its size as pivots, to keep
+    its error from growing. A path counts for more the farther a player is from the pivot, so that a pivot's
+    neighbours are not overrated (Geisberger, Sanders and Schultes, 2008).
     """
     by = ["leader", "forward"]
     links = materialize(_with_multiplicity(links, parallel_edges).select("src", "dst", "weight"))
-    parts = links.join(component_leaders(links).withColumnRenamed("player", "src"), "src")
-    networks = forward_and_backward(materialize(parts))
-    senders = materialize(networks.select(*by, "src").distinct())
-    chosen = top(senders, pivots, [F.xxhash64("src", "forward"), "src"], by)
-    marked = networks.join(chosen, [*by, "src"], "left").withColumn("from_source", F.col("place").isNotNull())
+    leaders = materialize(component_leaders(links).withColumnRenamed("player", "src"))
+    size = F.count("*")
+    chances = leaders.groupBy("leader").agg((F.greatest(F.sqrt(size), F.lit(pivots)) / size).alias("chance"))
+    lot = F.shiftrightunsigned(F.xxhash64("src", "forward"), 11) / float(2**53)
+    networks = forward_and_backward(links.join(leaders.join(chances, "leader"), "src"))
+    marked = materialize(networks.withColumn("from_source", lot < F.col("chance")).drop("chance"))
     flows = by_network_size(
-        marked.drop("place"),
+        marked,
         by,
         _PLAYER_FLOW,
         partial(_packed_player_flows, measure=_SCALED),
         partial(_joined_player_flows, measure=_SCALED),
         per_source=True,
     )
-    scales = senders.groupBy(*by).agg(F.greatest(F.count("*") / pivots, F.lit(1.0)).alias("scale"))
+    senders = marked.select(*by, "src", "from_source").distinct()
+    scales = senders.groupBy(*by).agg((size / F.greatest(F.count_if("from_source"), F.lit(1))).alias("scale"))
     estimate = F.round(F.sum(F.col("flow") * F.col("scale")), 4)
     return flows.join(scales, by).groupBy("player").agg(estimate.alias("betweenness"))
 

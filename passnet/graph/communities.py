@@ -12,7 +12,9 @@ from passnet.scratch import materialize, materialize_measured
 
 _MAX_SWEEPS = 20
 
-# One player in so many sits a sweep out, or two players could swap communities for ever.
+# Players move at once, so two could swap communities for ever. A move to a larger community is always made. One to
+# a smaller community waits during the first sweeps, and after those in one sweep out of so many.
+_GATHERING_SWEEPS = 2
 _RESTING = 4
 
 
@@ -69,17 +71,20 @@ def _sweep(send: Step, total: float) -> Callable[[DataFrame, int], DataFrame]:
     appeal = F.col("with_others") - degree * F.when(own, volume - degree).otherwise(volume) / total
     choice = [
         F.max("degree").alias("degree"),
-        F.max(F.struct(appeal.alias("appeal"), "own", "community")).alias("best"),
+        F.max(F.struct(appeal.alias("appeal"), "own", "volume", "community")).alias("best"),
         F.max(F.when(own, appeal)).alias("staying"),
         F.max(F.when(own, F.col("community"))).alias("before"),
+        F.max(F.when(own, volume)).alias("volume"),
         F.max(F.when(own, (F.col("weight") - degree * volume / total) / total)).alias("modularity"),
     ]
     gain = (2 * (F.col("best.appeal") - F.col("staying")) / total).alias("gain")
+    to_larger = F.struct("best.volume", "best.community") > F.struct("volume", F.col("before").alias("community"))
 
     def sweep(state: DataFrame, number: int) -> DataFrame:
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         options = send(state.select("player", "community").join(volumes, "community")).groupBy(*option).agg(*ties)
-        community = F.expr(f"if(pmod(xxhash64(player, {number}), {_RESTING}) = 0, before, best.community) AS community")
+        is_free = F.expr(f"{number} >= {_GATHERING_SWEEPS} AND pmod(xxhash64(player, {number}), {_RESTING}) > 0")
+        community = F.when(to_larger | is_free, F.col("best.community")).otherwise(F.col("before")).alias("community")
         choices = options.groupBy("player").agg(*choice)
         return choices.select("player", "degree", community, "before", "modularity", gain)
 

@@ -56,10 +56,14 @@ def _nearest_dominators(graph: PackedNetworks, cells: int, levels: list[Level])
     tail, head = cell[row], (cell - vertex)[row] + graph.dst[link]
     while True:
         meeting = _common_ancestors(parent, depth, tail.copy(), parent[head])
-        lifted = meeting != parent[head]
-        if not lifted.any():
+        lifted = np.flatnonzero(meeting != parent[head])
+        if not len(lifted):
             return parent
+        # Of several writes to one cell the last one stands, so the meeting nearest to the source goes last.
+        lifted = lifted[np.argsort(-depth[meeting[lifted]])]
         parent[head[lifted]] = meeting[lifted]
+        below_source = depth[parent[head]] > 0
+        tail, head = tail[below_source], head[below_source]
 
 
 def _common_ancestors(parent: np.ndarray, depth: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -13,18 +13,28 @@ from passnet.settings import MAX_NETWORK_BYTES, task_count
 
 WithJoins = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# A network above this share of the size limit is split into its components before copies of it go to several tasks.
+_SPLIT_SHARE = 0.125
+
 
 def by_network_size(
-    links: DataFrame, by: Sequence[str], columns: str, kernel: Kernel, with_joins: WithJoins, per_source: bool = False
+    links: DataFrame,
+    by: Sequence[str],
+    columns: str,
+    kernel: Kernel,
+    with_joins: WithJoins,
+    per_source: bool = False,
+    limit_share: float = 1,
 ) -> DataFrame:
-    """Apply ``kernel`` to the networks within ``MAX_NETWORK_BYTES`` and ``with_joins`` to all others.
+    """Apply ``kernel`` to the networks within ``limit_share`` of ``MAX_NETWORK_BYTES``, and ``with_joins`` to the rest.
 
     Both give ``by`` and ``columns`` (DDL), and both give the same result for the same network.
     """
-    split = split_groups(links, by, packed_bytes(), MAX_NETWORK_BYTES.of(links.sparkSession))
+    spark = links.sparkSession
+    split = split_groups(links, by, packed_bytes(), int(limit_share * MAX_NETWORK_BYTES.of(spark)))
     results = []
     if split.ordinary is not None:
-        search_tasks = task_count(links.sparkSession, split.total_size) if per_source else 0
+        search_tasks = task_count(spark, split.total_size) if per_source else 0
         results.append(in_tasks(split.ordinary, by, kernel, columns, search_tasks))
     if split.oversized is not None:
         results.append(with_joins(split.oversized, by))
@@ -36,16 +46,17 @@ def from_every_source(
 ) -> DataFrame:
     """Route a search from every player, or from those on links where ``from_source`` is true.
 
-    Such a search is quadratic and never leaves a connected component, so an oversized network is first
-    split into its components. A network's sources are shared out, and each share gives rows of its own.
+    Such a search is quadratic and never leaves a connected component, so all but small networks are first
+    split into their components. A network's sources are shared out, and each share gives rows of its own.
     """
 
-    def by_component(oversized: DataFrame, by: Sequence[str]) -> DataFrame:
-        leaders = component_leaders(oversized, by).withColumnsRenamed({"player": "src", "leader": "component"})
-        parts = oversized.join(leaders, [*by, "src"])
-        return by_network_size(parts, [*by, "component"], columns, kernel, with_joins, True).drop("component")
+    def by_component(large: DataFrame, by: Sequence[str]) -> DataFrame:
+        leaders = component_leaders(large, by).withColumnsRenamed({"player": "src", "leader": "component"})
+        parts = large.join(leaders, [*by, "src"])
+        scored = by_network_size(parts, [*by, "component"], columns, kernel, with_joins, per_source=True)
+        return scored.drop("component")
 
     if "from_source" not in links.columns:
         links = links.withColumn("from_source", F.lit(True))
     slim = links.select(*by, "src", "dst", "weight", "from_source")
-    return by_network_size(slim, by, columns, kernel, by_component, per_source=True)
+    return by_network_size(slim, by, columns, kernel, by_component, per_source=True, limit_share=_SPLIT_SHARE)

@@ -31,6 +31,14 @@ class Level(NamedTuple):
     share: np.ndarray
 
 
+class _Search(NamedTuple):
+    """For each cell: its number of shortest paths, whether it is still to be reached, and one link that reached it."""
+
+    paths: np.ndarray
+    unseen: np.ndarray
+    entrance: np.ndarray
+
+
 def packed_searches(graph: PackedNetworks) -> Iterator[tuple[int, list[Level]]]:
     """For each chunk of sources, its number of cells and its levels; level 0 holds the sources themselves.
 
@@ -38,27 +46,33 @@ def packed_searches(graph: PackedNetworks) -> Iterator[tuple[int, list[Level]]]:
     """
     for sources in graph.source_chunks():
         base, cells = graph.cells(sources)
-        paths = np.zeros(cells)
-        paths[base + sources] = 1
+        search = _Search(np.zeros(cells), np.ones(cells, bool), np.empty(cells, np.int64))
+        search.paths[base + sources], search.unseen[base + sources] = 1, False
         nothing = sources[:0]
         levels = [Level(base + sources, sources, sources, nothing, nothing, nothing, nothing)]
-        while len((level := _next_level(graph, levels[-1], paths)).cell):
+        while len((level := _next_level(graph, levels[-1], search)).cell):
             levels.append(level)
         yield cells, levels
 
 
-def _next_level(graph: PackedNetworks, last: Level, paths: np.ndarray) -> Level:
+def _next_level(graph: PackedNetworks, last: Level, search: _Search) -> Level:
+    paths, unseen, entrance = search
     row, link = graph.links_from(last.vertex)
     head = (last.cell - last.vertex)[row] + graph.dst[link]
-    unseen = np.flatnonzero(paths[head] == 0)
-    row, link, head = row[unseen], link[unseen], head[unseen]
+    onward = np.flatnonzero(unseen[head])
+    row, link, head = row[onward], link[onward], head[onward]
     tail = last.cell[row]
     arriving = paths[tail] * graph.weight[link]
     np.add.at(paths, head, arriving)
-    cell, first = np.unique(head, return_index=True)
-    level = Level(cell, graph.dst[link[first]], last.source[row[first]], link, tail, head, arriving / paths[head])
-    crowded = np.isin(level.source, level.source[paths[cell] > _MOST_PATHS])
-    paths[cell[crowded]] = np.maximum(paths[cell[crowded]] / _MOST_PATHS, np.finfo(float).tiny)
+
+    entrance[head] = link
+    once = np.flatnonzero(entrance[head] == link)
+    cell = head[once]
+    unseen[cell] = False
+    level = Level(cell, graph.dst[link[once]], last.source[row[once]], link, tail, head, arriving / paths[head])
+    if paths[cell].max(initial=0) > _MOST_PATHS:
+        crowded = cell[np.isin(level.source, level.source[paths[cell] > _MOST_PATHS])]
+        paths[crowded] = np.maximum(paths[crowded] / _MOST_PATHS, np.finfo(float).tiny)
     return level
 
 

@@ -1,76 +1,142 @@
-"""Which starters will complete a pass to each other."""
+"""Which starters will complete a pass to each other.
+
+The odds of a link start from those of the two roles, and are multiplied by how much more often than average the
+passer found teammates and the recipient was found. The pair's own record then pulls that chance its way. All of
+these are smoothed shares of linked pairs. Their denominators follow from the sizes of the team sheets, so the model
+learns from every earlier match without ever listing the pairs that were not linked.
+"""
 
-from collections.abc import Sequence
 from datetime import datetime
-from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.functions import events as event
-from passnet.models.logistic import fit_probability, flag
-from passnet.operators.keys import has_null
+from passnet.functions.numbers import sum_where
 from passnet.operators.passes import completed_passes
 from passnet.operators.players import team_sheets
 from passnet.schemas import FACT_KEY
 from passnet.scratch import materialize, materialize_measured
+from passnet.settings import MAX_GROUP_ROWS
 
-# The roles that a team sheet gives its starters.
+# The roles that a team sheet gives its starters. Any other one counts as a fifth.
 ROLES = ("goalkeeper", "defender", "midfielder", "forward")
 
-# Whose earlier share of linked pairs is an input, and how many average pairs steady that share.
-_HISTORIES = {
-    "pair_rate": (("passer", "recipient"), 4),
-    "passer_rate": (("passer",), 20),
-    "recipient_rate": (("recipient",), 20),
-}
+# How many pairs of average behaviour are added to a record, so that a short one does not count for too much.
+_RECORD_STEADINESS = 20
+_PAIR_STEADINESS = 8
+
+_SHEET = ["match_id", "team"]
+_PAIR = ["team", "passer", "recipient"]
+_ROLE_PAIR = ["passer_role", "recipient_role"]
+
+
+class _Model(NamedTuple):
+    """What the earlier matches teach: the share of linked pairs, and the records of roles, players and pairs."""
+
+    average: float
+    roles: DataFrame
+    players: DataFrame
+    pairs: DataFrame
 
 
 def predict_links(events: DataFrame, lineups: DataFrame, train_before: datetime) -> DataFrame:
     """For each ordered pair of a team's starters, the ``probability`` that they are ``linked`` by a completed pass.
 
-    Matches that began before ``train_before`` teach the model, and the others are predicted. The inputs are
-    the two roles and how often the pair, the passer and the recipient were linked in the earlier matches.
+    Matches that began before ``train_before`` teach the model, and the others are predicted.
     """
-    earlier, linked = F.col("earlier"), F.col("linked")
-    pairs, seen = materialize_measured(
-        _starter_pairs(events, lineups, train_before), rate=F.avg(F.when(earlier, flag(linked)))
+    starters = _starters(events, lineups, train_before)
+    played = completed_passes(events).where(F.col("passer") != F.col("recipient")).select(*FACT_KEY)
+    played = materialize(played.distinct())
+    model = _learn(starters.where("earlier"), played)
+
+    later = starters.where(~F.col("earlier")).join(model.players, ["team", "player"], "left")
+    pairs = (
+        _pairs_on_sheets(later)
+        # There are only five roles, so this side has 25 rows at most.
+        .join(F.broadcast(model.roles), _ROLE_PAIR, "left")
+        .join(model.pairs, _PAIR, "left")
+        .join(played.withColumn("linked", F.lit(True)), list(FACT_KEY), "left")
+        .fillna(0)
+        .fillna(False)
     )
-    described = pairs
-    for name, (key, steadiness) in _HISTORIES.items():
-        rates = _earlier_rates(pairs, key, seen["rate"] or 0.0, steadiness).withColumnRenamed("rate", name)
-        described = described.join(rates, ["match_id", *key])
-    described = materialize(described)
-
-    features = {name: F.col(name) for name in _HISTORIES} | {
-        f"{giver}_to_{taker}": flag((F.col("passer_role") == giver) & (F.col("recipient_role") == taker))
-        for giver, taker in product(ROLES, ROLES)
-    }
-    probability = fit_probability(described.where(earlier), linked, features, penalty=0.01).alias("probability")
-    return described.where(~earlier).select("match_id", "team", "passer", "recipient", "linked", probability)
-
-
-def _starter_pairs(events: DataFrame, lineups: DataFrame, train_before: datetime) -> DataFrame:
-    """The pairs to learn from or to predict: those of one team sheet, in the matches whose start is known."""
+    return pairs.select(*_SHEET, "passer", "recipient", "linked", _probability(model.average).alias("probability"))
+
+
+def _starters(events: DataFrame, lineups: DataFrame, train_before: datetime) -> DataFrame:
+    """The starters of the matches whose start is known, with their ``role`` and the ``size`` of their team sheet."""
     starts = events.groupBy(event.match_id()).agg((F.min("event_time") < F.lit(train_before)).alias("earlier"))
-    named = team_sheets(lineups.where("starter"), "pitch_role").where(~has_null(["team", "player"]))
-    roles = named.groupBy("match_id", "team", "player").agg(F.min("pitch_role").alias("role"))
-    starters = materialize(roles.join(starts.dropna(), "match_id"))
-    passers, recipients = (
-        starters.withColumnsRenamed({"player": end, "role": f"{end}_role"}) for end in ("passer", "recipient")
+    role = F.coalesce(F.array_position(F.lit(list(ROLES)), F.col("pitch_role")), F.lit(0)).alias("role")
+    named = team_sheets(lineups.where("starter"), role).dropna()
+    starters = named.groupBy(*_SHEET, "player").agg(F.max("role").alias("role"))
+    sheets = starters.groupBy(*_SHEET).agg(F.count("role").alias("size")).join(starts.dropna(), "match_id")
+    return materialize(starters.join(sheets, _SHEET))
+
+
+def _learn(starters: DataFrame, played: DataFrame) -> _Model:
+    links = played.join(_as_end(starters, "passer"), ["match_id", "passer"]).join(
+        _as_end(starters, "recipient"), [*_SHEET, "recipient"]
+    )
+    links = materialize(links.groupBy(*_PAIR, *_ROLE_PAIR).agg(F.count("*").alias("links")))
+    roles, totals = materialize_measured(
+        _role_records(starters, links), links=F.sum("role_links"), chances=F.sum("role_chances")
     )
-    pairs = passers.join(recipients, ["match_id", "team", "earlier"]).where(F.col("passer") != F.col("recipient"))
-    played = completed_passes(events).select(*FACT_KEY).distinct().withColumn("linked", F.lit(True))
-    return pairs.join(played, list(FACT_KEY), "left").fillna({"linked": False})
+    average = ((totals["links"] or 0) + 1) / ((totals["chances"] or 0) + 2)
+    pairs = links.groupBy(*_PAIR).agg(F.sum("links").alias("pair_links"))
+    return _Model(average, roles, _player_records(starters, links), pairs)
+
+
+def _role_records(starters: DataFrame, links: DataFrame) -> DataFrame:
+    """For two roles, how many pairs of starters had them (``role_chances``) and how many of those were linked."""
+    counts = starters.groupBy(*_SHEET, "role").count()
+    is_same_role = (F.col("passer_role") == F.col("recipient_role")).cast("int")
+    chances = F.sum(F.col("passer_count") * (F.col("recipient_count") - is_same_role)).alias("role_chances")
+    possible = _as_end(counts, "passer").join(_as_end(counts, "recipient"), _SHEET).groupBy(*_ROLE_PAIR).agg(chances)
+    return possible.join(links.groupBy(*_ROLE_PAIR).agg(F.sum("links").alias("role_links")), _ROLE_PAIR, "left")
+
+
+def _player_records(starters: DataFrame, links: DataFrame) -> DataFrame:
+    """Each player's ``starts`` among the team's ``matches``, their ``chances`` of a link, and links in either role."""
+    starts = starters.groupBy("team", "player").agg(
+        F.count("*").alias("starts"), F.sum(F.col("size") - 1).alias("chances")
+    )
+    matches = starters.groupBy("team").agg(F.count_distinct("match_id").alias("matches"))
+    ends = links.unpivot(["team", "links"], ["passer", "recipient"], "end", "player")
+    linked = ends.groupBy("team", "player").agg(
+        sum_where(F.col("end") == "passer", F.col("links")).alias("made"),
+        sum_where(F.col("end") == "recipient", F.col("links")).alias("received"),
+    )
+    return starts.join(linked, ["team", "player"], "left").join(matches, "team")
+
+
+def _pairs_on_sheets(starters: DataFrame) -> DataFrame:
+    """The pairs to predict. An overlong sheet's passers are salted, so that its pairs come from several tasks."""
+    shards = F.ceil(F.col("size") ** 2 / MAX_GROUP_ROWS.of(starters.sparkSession))
+    passers = _as_end(starters.withColumn("shard", F.pmod(F.xxhash64("player"), shards)), "passer")
+    recipients = _as_end(starters.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))), "recipient")
+    return passers.join(recipients, [*_SHEET, "shard"]).where(F.col("passer") != F.col("recipient"))
+
+
+def _as_end(starters: DataFrame, end: str) -> DataFrame:
+    """Call the player ``end``, and put that word before the names of the columns that describe them."""
+    renamed = {name: f"{end}_{name}" for name in starters.columns if name not in (*_SHEET, "shard")}
+    return starters.withColumnsRenamed(renamed | {"player": end})
+
 
+def _probability(average: float) -> Column:
+    def relative_odds(links: str, chances: str) -> Column:
+        share = (F.col(links) + average * _RECORD_STEADINESS) / (F.col(chances) + _RECORD_STEADINESS)
+        return share / (1 - share) * ((1 - average) / average)
 
-def _earlier_rates(pairs: DataFrame, key: Sequence[str], average: float, steadiness: int) -> DataFrame:
-    """Per key and match, the share of linked pairs in the earlier matches other than that one."""
-    earlier = F.col("earlier")
-    per_match = pairs.groupBy("match_id", *key).agg(
-        F.count_if(earlier).alias("pairs"), F.count_if(earlier & F.col("linked")).alias("links")
+    odds = (
+        average
+        / (1 - average)
+        * relative_odds("role_links", "role_chances")
+        * relative_odds("passer_made", "passer_chances")
+        * relative_odds("recipient_received", "recipient_chances")
     )
-    overall = per_match.groupBy(*key).agg(F.sum("pairs").alias("all_pairs"), F.sum("links").alias("all_links"))
-    links = F.col("all_links") - F.col("links") + average * steadiness
-    rate = links / (F.col("all_pairs") - F.col("pairs") + steadiness)
-    return per_match.join(overall, list(key)).select("match_id", *key, rate.alias("rate"))
+    # How often the two started together, had the manager picked each of them without regard to the other.
+    expected = F.try_divide(F.col("passer_starts") * F.col("recipient_starts"), "passer_matches")
+    together = F.greatest(expected, "pair_links")
+    return (F.col("pair_links") + odds / (1 + odds) * _PAIR_STEADINESS) / (together + _PAIR_STEADINESS)

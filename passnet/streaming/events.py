@@ -1,4 +1,10 @@
-"""Tables kept current from a live feed of events. Rows count however late they come, so there is no watermark."""
+"""Tables kept current from a live feed of events.
+
+By default rows count however late they come, so Spark keeps its state for ever. Where a feed promises a bound,
+``max_lateness``, such as '8 days', lets Spark forget older events. A row that breaks the promise may then be lost.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +23,9 @@ _WINDOWS = "match_id STRING, team STRING, window_start TIMESTAMP, attempts BIGIN
 _SPELLS = "match_id STRING, team STRING, first_time TIMESTAMP, last_time TIMESTAMP, passes BIGINT"
 _RECEIPTS = "match_id STRING, pass_event_id BIGINT, receipt_event_id BIGINT, recipient STRING"
 
+# Passes and receipts meet in slots of this many times the longest delay between them.
+_SLOT_DELAYS = 6
+
 
 def live_count_table(spark: SparkSession, table_dir: str) -> Table:
     return Table(spark, table_dir, PASS_COUNTS, (*FACT_KEY, "team"), unique=False)
@@ -34,29 +43,39 @@ def read_receipts(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(_RECEIPTS).parquet(table_dir)
 
 
-def keep_pass_counts(events: DataFrame, table_dir: str, interval: str | None = None) -> StreamingQuery:
+def keep_pass_counts(
+    events: DataFrame, table_dir: str, interval: str | None = None, max_lateness: str | None = None
+) -> StreamingQuery:
     """Count completed passes per match, passer, recipient and team. An event that is delivered again counts once."""
-    passes = completed_passes(events, "event_id").dropDuplicates()
-    counts = passes.groupBy(*FACT_KEY, "team").agg(F.count("*").alias("pass_count"))
+    group = [*FACT_KEY, "team"]
+    passes = completed_passes(_with_watermark(events, max_lateness), "event_id", "event_time")
+    counts = _first_of(passes, [*group, "event_id"], max_lateness).groupBy(*group).agg(F.count("*").alias("pass_count"))
     return _keep_totals(counts, live_count_table(events.sparkSession, table_dir), interval)
 
 
 def keep_team_windows(
-    events: DataFrame, table_dir: str, interval: str | None = None, minutes: int = 15, grace_minutes: int = 10
+    events: DataFrame,
+    table_dir: str,
+    interval: str | None = None,
+    max_lateness: str | None = None,
+    minutes: int = 15,
+    grace_minutes: int = 10,
 ) -> StreamingQuery:
     """Count each team's passes per window of event time, and those that came over ``grace_minutes`` after its end."""
-    start = event.time_slot("event_time", 60 * minutes) * (60 * minutes)
-    is_late = F.col("received_at") > F.timestamp_seconds(start + 60 * (minutes + grace_minutes))
+    end = (event.time_slot("event_time", 60 * minutes) + 1) * (60 * minutes)
+    is_late = F.col("received_at") > F.timestamp_seconds(end + 60 * grace_minutes)
     windows = (
-        events.where(event.is_pass() & F.col("event_time").isNotNull())
-        .groupBy(event.match_id(), event.team(), F.timestamp_seconds(start).alias("window_start"))
+        _with_watermark(events, max_lateness)
+        .where(event.is_pass())
+        .groupBy(event.match_id(), event.team(), F.window("event_time", f"{minutes} minutes"))
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(event.lacks_outcome()).alias("completed"),
             F.count_if(is_late).alias("late"),
         )
     )
-    return _keep_totals(windows, window_table(events.sparkSession, table_dir), interval)
+    totals = windows.withColumn("window_start", F.col("window.start")).drop("window")
+    return _keep_totals(totals, window_table(events.sparkSession, table_dir), interval)
 
 
 def keep_passing_spells(
@@ -87,33 +106,52 @@ def keep_passing_spells(
 
 
 def keep_pass_receipts(
-    events: DataFrame, table_dir: str, interval: str | None = None, within_seconds: int = 5
+    events: DataFrame,
+    table_dir: str,
+    interval: str | None = None,
+    max_lateness: str | None = None,
+    within_seconds: int = 5,
 ) -> StreamingQuery:
     """Pair each completed pass with its recipient's ball receipts in the next ``within_seconds``, each pair once.
 
     The join is on a time slot as well as on match and player, so a pass only ever meets the receipts around it.
+    A receipt at the start of a slot is offered to the slot before as well.
     """
-    slot = event.time_slot("event_time", within_seconds)
+    slot_seconds = _SLOT_DELAYS * within_seconds
+    slot = event.time_slot("event_time", slot_seconds)
+    earliest_slot = F.floor((F.unix_seconds("event_time") - within_seconds) / slot_seconds)
 
     def side(kind: str, wanted: Column, player: str, slots: Column) -> DataFrame:
-        rows = events.where(wanted & ~has_null([player, "event_time"])).select(
+        rows = _with_watermark(events.where(wanted & ~has_null([player, "event_time"])), max_lateness).select(
             event.match_id(),
             F.col(player).alias("recipient"),
             slots.alias("slot"),
             F.col("event_id").alias(f"{kind}_event_id"),
-            F.unix_micros("event_time").alias(f"{kind}_micros"),
+            F.col("event_time").alias(f"{kind}_time"),
         )
         return rows.dropDuplicates()
 
     passes = side("pass", event.is_completed_pass(), "pass.recipient.name", slot)
-    receipts = side("receipt", F.col("type.name") == "Ball Receipt", "player.name", F.explode(F.array(slot - 1, slot)))
-    in_time = (F.col("receipt_micros") - F.col("pass_micros")).between(0, within_seconds * 1_000_000)
-    pairs = passes.join(receipts, ["match_id", "recipient", "slot"]).where(in_time)
-    distinct = pairs.select("match_id", "pass_event_id", "receipt_event_id", "recipient").dropDuplicates()
+    is_receipt = F.col("type.name") == "Ball Receipt"
+    receipts = side("receipt", is_receipt, "player.name", F.explode(F.sequence(earliest_slot, slot)))
+    in_time = F.expr(f"receipt_time >= pass_time AND receipt_time <= pass_time + INTERVAL {within_seconds} SECONDS")
+    pairs = passes.join(receipts, ["match_id", "recipient", "slot"]).where(in_time).drop("receipt_time")
+    distinct = _first_of(pairs, ["match_id", "pass_event_id", "receipt_event_id", "recipient"], max_lateness)
     writer = distinct.writeStream.format("parquet").option("path", table_dir)
     return run_stream(events.sparkSession, writer, table_dir, interval)
 
 
+def _with_watermark(events: DataFrame, max_lateness: str | None) -> DataFrame:
+    return events.withWatermark("event_time", max_lateness) if max_lateness else events
+
+
+def _first_of(rows: DataFrame, columns: Sequence[str], max_lateness: str | None) -> DataFrame:
+    """Each combination of ``columns`` once, in the batch in which it first arrives."""
+    if max_lateness:
+        return rows.dropDuplicatesWithinWatermark(list(columns)).select(*columns)
+    return rows.select(*columns).dropDuplicates()
+
+
 def _keep_totals(totals: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
     """Upsert the totals that each batch changes. They are whole values, so a replayed batch does no harm."""
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))

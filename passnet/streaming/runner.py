@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Input counts however late it comes, so state is never evicted. It is kept on disk, only its changes are
+# Input may count however late it comes, so state can grow large. It is kept on disk, only its changes are
 # checkpointed, and a join uses one store in place of four. A session that sets these itself keeps its own choice.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -89,6 +89,21 @@ def test_passes_and_receipts_find_each_other_in_either_order(spark, deliver, out
     assert_same(events.read_receipts(spark, output), [("1", 1, 10, "Bea"), ("1", 1, 11, "Bea"), ("1", 2, 20, "Bea")])
 
 
+@pytest.mark.parametrize(
+    ("job", "read"),
+    [
+        (events.keep_pass_counts, lambda *where: events.live_count_table(*where).read().where("pass_count = 1")),
+        (events.keep_team_windows, lambda *where: events.window_table(*where).read().where("attempts = 2")),
+        (events.keep_pass_receipts, events.read_receipts),
+    ],
+)
+def test_a_bound_on_lateness_frees_old_state_and_keeps_its_results(spark, deliver, output, job, read):
+    next_day = [row | {"source_file": "live/2.json"} for row in (passed(2, 86_400), received(20, 86_401))]
+    query = deliver(job, [passed(1, 28), received(10, 31), *next_day] * 2, max_lateness="1 hour")
+    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) > 0
+    assert_same(read(spark, output).select("match_id"), [("1",), ("2",)])
+
+
 def test_the_last_document_wins_whenever_it_arrives(spark, deliver, output):
     first = [("b", 0, 1, "newest"), ("a", 0, 2, "old"), ("a", 1, 0, "no id")]
     second = [("a", 5, 1, "old"), ("a", 2, 2, None), ("a", 3, None, "no id")]

@@ -17,6 +17,7 @@ from passnet.models.summaries import INSTRUCTION, tactical_briefs, write_summari
 from passnet.queries import models
 from passnet.queries.fragments import COMPLETED, EVENTS, zone_of
 from passnet.schemas import MATCHES, PASS_COUNTS
+from passnet.settings import MAX_GROUP_ROWS
 from passnet.sources.dataset import read_tables
 from passnet.sources.language_model import ChatModel
 from tests.support import assert_same, dataset, frame, run_sql, tuples
@@ -101,6 +102,12 @@ def test_later_outcomes_do_not_reach_the_predictions(spark, odd_dir):
     assert_same(*(predict_links(rows, lineups, cut).drop("linked") for rows in (events, altered)))
 
 
+def test_salting_long_team_sheets_changes_no_prediction(spark, odd_dir, set_limit):
+    plain = tuples(models.pass_link_prediction(spark, odd_dir))
+    set_limit(MAX_GROUP_ROWS, 5)
+    assert_same(models.pass_link_prediction(spark, odd_dir), plain)
+
+
 def test_styles_explain_half_the_variance_and_repeat(spark):
     rows = tuples(models.team_style_clusters(spark, dataset("sf0.1")))
     shares, styles = np.array([row[1:5] for row in rows]), np.array([row[5] for row in rows])
