@@ -14,6 +14,7 @@ PITCH_WIDTH = 80
 
 
 def match_id() -> Column:
+    """Events do not name their match; the file that they came in does."""
     return match_id_from_path("source_file").alias("match_id")
 
 
@@ -30,6 +31,7 @@ def recipient() -> Column:
 
 
 def is_pass() -> Column:
+    """The type must match exactly. Other spellings show up in the event quality report."""
     return F.col("type.name") == "Pass"
 
 

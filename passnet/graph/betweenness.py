@@ -21,6 +21,7 @@ from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source
 from passnet.graph.search import joined_search, packed_searches, source_batches
 from passnet.operators.frames import union_all
+from passnet.operators.skew import join_summary
 from passnet.scratch import materialize
 
 ParallelEdges = Literal["count", "collapse"]
@@ -81,7 +82,7 @@ def estimated_betweenness(links: DataFrame, pivots: int = 256, parallel_edges: P
     size = F.count("*")
     chances = leaders.groupBy("leader").agg((F.greatest(F.sqrt(size), F.lit(pivots)) / size).alias("chance"))
     lot = F.shiftrightunsigned(F.xxhash64("src", "forward"), 11) / float(2**53)
-    networks = forward_and_backward(links.join(leaders.join(chances, "leader"), "src"))
+    networks = forward_and_backward(links.join(join_summary(leaders, chances, ["leader"]), "src"))
     marked = materialize(networks.withColumn("from_source", lot < F.col("chance")).drop("chance"))
     flows = by_network_size(
         marked,
@@ -94,7 +95,7 @@ def estimated_betweenness(links: DataFrame, pivots: int = 256, parallel_edges: P
     senders = marked.select(*by, "src", "from_source").distinct()
     scales = senders.groupBy(*by).agg((size / F.greatest(F.count_if("from_source"), F.lit(1))).alias("scale"))
     estimate = F.round(F.sum(F.col("flow") * F.col("scale")), 4)
-    return flows.join(scales, by).groupBy("player").agg(estimate.alias("betweenness"))
+    return join_summary(flows, scales, by).groupBy("player").agg(estimate.alias("betweenness"))
 
 
 def _with_multiplicity(links: DataFrame, parallel_edges: ParallelEdges) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from passnet.functions.numbers import sum_where
 from passnet.graph.iteration import GraphLoop, Step, is_own, receiver
 from passnet.graph.links import between_leaders, final_leaders, is_loop, name_groups, undirected, with_loops
+from passnet.operators.skew import join_summary
 from passnet.scratch import materialize, materialize_measured
 
 _MAX_SWEEPS = 20
@@ -82,7 +83,8 @@ def _sweep(send: Step, total: float) -> Callable[[DataFrame, int], DataFrame]:
 
     def sweep(state: DataFrame, number: int) -> DataFrame:
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        options = send(state.select("player", "community").join(volumes, "community")).groupBy(*option).agg(*ties)
+        members = join_summary(state.select("player", "community"), volumes, ["community"])
+        options = send(members).groupBy(*option).agg(*ties)
         is_free = F.expr(f"{number} >= {_GATHERING_SWEEPS} AND pmod(xxhash64(player, {number}), {_RESTING}) > 0")
         community = F.when(to_larger | is_free, F.col("best.community")).otherwise(F.col("before")).alias("community")
         choices = options.groupBy("player").agg(*choice)

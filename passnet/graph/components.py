@@ -20,6 +20,7 @@ from passnet.graph.links import (
     with_loops,
 )
 from passnet.graph.packed import PackedNetworks, in_tasks, packed_bytes
+from passnet.operators.skew import join_summary
 from passnet.scratch import materialize, materialize_measured
 from passnet.settings import MAX_NETWORK_BYTES
 
@@ -50,7 +51,7 @@ def player_components(facts: DataFrame) -> DataFrame:
     members = materialize(name_groups(component_leaders(edges), "component", "component_players"))
     played_for = edges.select(F.col("src").alias("player"), "team").distinct().join(members, "player")
     teams = played_for.groupBy("component").agg(F.count_distinct("team").alias("component_teams"))
-    return members.join(teams, "component").select("player", "component", "component_players", "component_teams")
+    return join_summary(members, teams, ["component"]).select(*members.columns, "component_teams")
 
 
 def circulation_groups(links: DataFrame) -> DataFrame:

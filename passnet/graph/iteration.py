@@ -114,8 +114,8 @@ def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
     needed = rows // (_MOST_TASK_GROUPS * MAX_GROUP_ROWS.default) + 1
     useful = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _LEAST_TASK_ROWS + 1)
     settings["spark.sql.shuffle.partitions"] = max(needed, useful)
-    if rows <= _MOST_TASK_GROUPS * MAX_GROUP_ROWS.of(spark):
-        settings["spark.sql.adaptive.enabled"] = False
+    settings["spark.sql.adaptive.enabled"] = rows > _MOST_TASK_GROUPS * MAX_GROUP_ROWS.of(spark)
+    settings["spark.sql.adaptive.forceOptimizeSkewedJoin"] = True
     for key, value in settings.items():
         session.conf.set(key, value)
     return session

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from passnet.operators.keys import has_null
 from passnet.operators.passes import pass_counts
 from passnet.operators.players import between_players, edges_of
+from passnet.operators.skew import join_summary
 from passnet.scratch import materialize
 
 MATCH_TEAM = ("match_id", "team")
@@ -25,6 +26,7 @@ def links_of(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def fact_links(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The links of a table of facts: one network, or one for each group of ``by``."""
     return links_of(edges_of(facts, *(name for name in by if name != "match_id")), by)
 
 
@@ -43,6 +45,7 @@ def project_graph(players: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def is_loop() -> Column:
+    """Whether a link stands for passes of a player to themselves."""
     return F.col("src") == F.col("dst")
 
 
@@ -52,6 +55,7 @@ def players_on(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def reverse(links: DataFrame) -> DataFrame:
+    """Every link turned around."""
     return links.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
@@ -113,4 +117,4 @@ def name_groups(leaders: DataFrame, name: str, size: str) -> DataFrame:
     """Call each leader's group by its least player, in the column ``name``, and count it in ``size``."""
     leaders = materialize(leaders)
     groups = leaders.groupBy("leader").agg(F.min("player").alias(name), F.count("*").alias(size))
-    return leaders.join(groups, "leader").drop("leader")
+    return join_summary(leaders, groups, ["leader"]).drop("leader")

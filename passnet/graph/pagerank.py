@@ -20,6 +20,7 @@ from passnet.graph.routing import by_network_size, from_every_source
 from passnet.graph.search import source_batches
 from passnet.operators.frames import union_all
 from passnet.operators.ranking import top
+from passnet.operators.skew import join_summary
 from passnet.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
@@ -108,7 +109,8 @@ def _best_per_origin(scores: DataFrame, by: Sequence[str], count: int) -> DataFr
 def _transitions(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each link's ``share`` of its sender's weight. The loops keep those who receive nothing in the state."""
     sent = links.groupBy(*by, "src").agg(F.sum("weight").alias("sent"))
-    shares = links.join(sent, [*by, "src"]).select(*by, "src", "dst", (F.col("weight") / F.col("sent")).alias("share"))
+    share = (F.col("weight") / F.col("sent")).alias("share")
+    shares = join_summary(links, sent, [*by, "src"]).select(*by, "src", "dst", share)
     return with_loops(shares, by, share=0.0)
 
 

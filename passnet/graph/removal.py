@@ -17,6 +17,7 @@ from passnet.graph.packed import PackedNetworks
 from passnet.graph.routing import from_every_source
 from passnet.graph.search import Level, joined_search, packed_searches, source_batches
 from passnet.operators.frames import union_all
+from passnet.operators.skew import join_summary
 from passnet.scratch import materialize, materialize_measured
 
 
@@ -29,7 +30,7 @@ def removal_impact(links: DataFrame, by: Sequence[str]) -> DataFrame:
     players = materialize(shares.groupBy(*by, "player").agg(F.sum("ends").alias("ends"), F.sum("lost").alias("lost")))
     # Every connected pair has two ends.
     networks = players.groupBy(*by).agg(F.shiftright(F.sum("ends"), 1).alias("pairs"))
-    return players.join(networks, list(by)).select(
+    return join_summary(players, networks, by).select(
         *by, "player", (F.col("pairs") - F.col("ends")).alias("connected_pairs"), F.col("lost").alias("lost_pairs")
     )
 

@@ -16,6 +16,7 @@ from passnet.functions import events as event
 from passnet.functions.numbers import sum_where
 from passnet.operators.passes import completed_passes
 from passnet.operators.players import team_sheets
+from passnet.operators.skew import join_summary
 from passnet.schemas import FACT_KEY
 from passnet.scratch import materialize, materialize_measured
 from passnet.settings import MAX_GROUP_ROWS
@@ -71,7 +72,7 @@ def _starters(events: DataFrame, lineups: DataFrame, train_before: datetime) ->
     named = team_sheets(lineups.where("starter"), role).dropna()
     starters = named.groupBy(*_SHEET, "player").agg(F.max("role").alias("role"))
     sheets = starters.groupBy(*_SHEET).agg(F.count("role").alias("size")).join(starts.dropna(), "match_id")
-    return materialize(starters.join(sheets, _SHEET))
+    return materialize(join_summary(starters, sheets, _SHEET))
 
 
 def _learn(starters: DataFrame, played: DataFrame) -> _Model:
@@ -107,7 +108,7 @@ def _player_records(starters: DataFrame, links: DataFrame) -> DataFrame:
         sum_where(F.col("end") == "passer", F.col("links")).alias("made"),
         sum_where(F.col("end") == "recipient", F.col("links")).alias("received"),
     )
-    return starts.join(linked, ["team", "player"], "left").join(matches, "team")
+    return join_summary(starts.join(linked, ["team", "player"], "left"), matches, ["team"])
 
 
 def _pairs_on_sheets(starters: DataFrame) -> DataFrame:

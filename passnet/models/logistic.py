@@ -22,6 +22,7 @@ def flag(condition: Column) -> Column:
 
 
 def margin(intercept: float, weights: Iterable[float], features: Iterable[Column]) -> Column:
+    """A fitted linear model as a column expression."""
     return sum((float(weight) * feature for weight, feature in zip(weights, features)), F.lit(float(intercept)))
 
 

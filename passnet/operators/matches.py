@@ -69,6 +69,7 @@ def matches_between(matches: DataFrame, team: str, opponent: str, either_venue:
 
 
 def competition_matches(matches: DataFrame, competition: str) -> DataFrame:
+    """The matches of one competition, over all seasons."""
     return matches.where(F.col("competition") == competition).select(*MATCH_COLUMNS)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.operators.frames import join_null_safe, union_all
+from passnet.operators.skew import splittable
 from passnet.scratch import materialize_measured
 from passnet.settings import MAX_BROADCAST_BYTES
 
@@ -85,8 +86,8 @@ def overlay(layers: Sequence[DataFrame], key: Sequence[str], replacing_bytes: in
         return union_all(layers)
     numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
     newest = union_all(numbered[1:]).where(may_replace()).groupBy(*key).agg(F.max("_layer").alias("_newest"))
-    if replacing_bytes <= MAX_BROADCAST_BYTES.of(newest.sparkSession):
-        newest = F.broadcast(newest)
+    is_small = replacing_bytes <= MAX_BROADCAST_BYTES.of(newest.sparkSession)
+    newest = F.broadcast(newest) if is_small else splittable(newest)
     older = join_null_safe(union_all(numbered[:-1]), newest, key, "left")
     current = older.where(F.col("_layer") >= F.coalesce("_newest", "_layer"))
     return current.drop("_layer", "_newest").unionByName(layers[-1])

@@ -76,6 +76,7 @@ def match_network(edges: DataFrame, players: DataFrame, match_id: str) -> DataFr
 
 
 def team_players(players: DataFrame, team: str) -> DataFrame:
+    """The players who were first seen with ``team``, whoever they have played for since."""
     return players.where(F.col("team") == team).select("player", "team")
 
 

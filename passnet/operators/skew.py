@@ -1,4 +1,4 @@
-"""Finding hot groups, and ordered windows that never give one to a single task."""
+"""Finding hot groups, and joins and ordered windows that never give one to a single task."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -36,6 +36,21 @@ def split_groups(rows: DataFrame, keys: Sequence[str], row_size: Column, limit:
     return GroupSplit(join_null_safe(rows, hot, keys, "left_anti"), join_null_safe(rows, hot, keys, "left_semi"), total)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate with one row per key, even if one key holds a great part of the rows."""
+    return rows.join(splittable(summary), list(keys), how)
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """An aggregate in a form that lets a join with it spread a hot key over several tasks.
+
+    Adaptive execution cannot split a skewed join if one side comes straight out of an aggregation. Once stored, the
+    aggregate is broadcast if its true size allows, and otherwise the other side's oversized partitions are split.
+    """
+    is_adaptive = summary.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return materialize(summary) if is_adaptive else summary
+
+
 def in_group_order(
     rows: DataFrame,
     keys: Sequence[str],

@@ -27,6 +27,7 @@ _TEAM_SUMMARY = """
 
 
 def rejected_counts(facts: Table) -> Table:
+    """The quarantine of the counts that did not fit the fact key."""
     return quarantine(facts, "counts", f"{PASS_COUNTS}, batch_id STRING, reason STRING", ("batch_id", "match_id"))
 
 

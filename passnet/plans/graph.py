@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def rejected_records(graph: PlayerGraph) -> Table:
+    """The quarantine of the CSV records that did not become edges."""
     return quarantine(graph.edges, "records", RECORDS, ("file_name",))
 
 

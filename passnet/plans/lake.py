@@ -14,14 +14,17 @@ _BATCH = "batch_id STRING"
 
 
 def silver_table(spark: SparkSession, folder: str) -> Table:
+    """The pass counts. A match's rows are replaced together."""
     return Table(spark, folder, f"{schemas.PASS_COUNTS}, {_BATCH}", ("match_id",), unique=False)
 
 
 def fact_table(spark: SparkSession, folder: str) -> Table:
+    """The gold facts: one count per match, passer and recipient."""
     return Table(spark, folder, f"{schemas.PASS_COUNTS}, {_BATCH}", schemas.FACT_KEY)
 
 
 def match_table(spark: SparkSession, folder: str) -> Table:
+    """The match metadata. Columns that users add to it survive every load."""
     return Table(spark, folder, f"{schemas.MATCHES}, {REVISION}", ("match_id",))
 
 
@@ -32,6 +35,8 @@ def quarantine(table: Table, name: str, schema: str, origin: tuple[str, ...]) ->
 
 @dataclass(frozen=True)
 class PlayerGraph:
+    """The tables of the players, with their scores, and of the edges between them."""
+
     spark: SparkSession
     folder: str
 
@@ -46,6 +51,8 @@ class PlayerGraph:
 
 @dataclass(frozen=True)
 class Lake:
+    """Everything that the jobs keep under ``folder``. A table comes into being with its first load."""
+
     spark: SparkSession
     folder: str
 

@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def rejected_matches(matches: Table) -> Table:
+    """The quarantine of unreadable match lists, and of their documents that are misshapen or have no id."""
     return quarantine(matches, "lists", documents.REJECTS, ("batch_id", "object_key"))
 
 

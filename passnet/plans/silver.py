@@ -32,6 +32,7 @@ def read_silver(silver: Table) -> DataFrame:
 
 
 def rejected_events(silver: Table) -> Table:
+    """The quarantine of unreadable event files and misshapen events, with their raw content."""
     return quarantine(silver, "events", documents.REJECTS, _FILE)
 
 
@@ -69,9 +70,10 @@ def count_batches(bronze: Bronze, files: DataFrame, rejects_of: Table) -> DataFr
 
 def update_silver(silver: Table, files: DataFrame, counts: DataFrame) -> None:
     """Give each match of ``files`` the ``counts`` of its newest landing, unless silver holds a newer one still."""
-    landed = files.groupBy(match_id_from_path(match_id_from_path("object_key", ".parquet")).alias("match_id"))
-    held = silver.read().groupBy("match_id").agg(F.max("batch_id").alias("held"))
-    compared = landed.agg(F.max("batch_id").alias("batch_id")).join(held, "match_id", "left")
+    match_id = match_id_from_path(match_id_from_path("object_key", ".parquet")).alias("match_id")
+    landed = files.groupBy(match_id).agg(F.max("batch_id").alias("batch_id"))
+    held = silver.read_for(landed).groupBy("match_id").agg(F.max("batch_id").alias("held"))
+    compared = landed.join(held, "match_id", "left")
     newer = materialize(compared.where(F.col("held").isNull() | (F.col("batch_id") > F.col("held"))).drop("held"))
     marks = newer.withColumn("pass_count", F.lit(0))
     silver.upsert(counts.join(newer, newer.columns).unionByName(marks, allowMissingColumns=True))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from passnet.functions import events as event
 from passnet.operators.keys import has_null
 from passnet.operators.players import both_players
-from passnet.operators.skew import in_group_order
+from passnet.operators.skew import in_group_order, join_summary
+from passnet.scratch import materialize
 
 _MOVE = ["match_id", "possession", "team"]
 
@@ -74,12 +75,12 @@ def buildup_involvement(events: DataFrame) -> DataFrame:
         is_shot.alias("shot"),
     ).where(~has_null(_MOVE) & (F.col("passed") | F.col("shot")))
     moves = actions.groupBy(*_MOVE).agg((F.bool_or("passed") & F.bool_or("shot")).alias("brings_shot"))
-    shot_moves = moves.where("brings_shot")
+    shot_moves = materialize(moves.where("brings_shot"))
     taking_part = actions.where("passed").select(*_MOVE, both_players()).where(F.col("player").isNotNull()).distinct()
     players = (
         taking_part.join(shot_moves, _MOVE, "left")
         .groupBy("team", "player")
         .agg(F.count("*").alias("moves"), F.count("brings_shot").alias("shot_moves"))
     )
-    with_totals = players.join(shot_moves.groupBy("team").count(), "team", "left")
+    with_totals = join_summary(players, shot_moves.groupBy("team").count(), ["team"], "left")
     return with_totals.withColumn("shot_move_share", F.col("shot_moves") / F.col("count")).drop("count")

@@ -9,6 +9,7 @@ from passnet.operators.matches import keyed_by_text, match_metadata
 from passnet.operators.merge import action_counts, compare
 from passnet.operators.passes import completed_passes, pass_counts
 from passnet.operators.players import both_players
+from passnet.operators.skew import join_summary
 from passnet.schemas import FACT_COLUMNS, FACT_KEY
 from passnet.scratch import materialize
 
@@ -69,14 +70,14 @@ def name_conflicts(events: DataFrame, lineups: DataFrame) -> DataFrame:
     counted = pairs
     for column, name in (("player", "ids_of_name"), ("player_id", "names_of_id")):
         shared = pairs.groupBy(column).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-        counted = counted.join(shared, column, "left").fillna({name: 1})
+        counted = join_summary(counted, shared, [column], "left").fillna({name: 1})
     conflicts = counted.where(F.greatest("ids_of_name", "names_of_id") > 1)
     return conflicts.select("player_id", "player", "ids_of_name", "names_of_id", "event_rows")
 
 
 def stale_facts(facts: DataFrame, events: DataFrame) -> DataFrame:
     """The facts of redelivered matches that no completed pass supports any more. Upserts never delete them."""
-    redelivered = facts.join(events.select(event.match_id()).distinct(), "match_id", "left_semi")
+    redelivered = join_summary(facts, events.select(event.match_id()).distinct(), ["match_id"], "left_semi")
     supported = completed_passes(events).select(*FACT_KEY).distinct()
     return redelivered.join(supported, list(FACT_KEY), "left_anti").select(*FACT_COLUMNS)
 

@@ -25,6 +25,9 @@ from passnet.sources.storage import Storage
 _BATCH_AND_KEY = r"(?s)\A(?:batch_id=([^/]*)/)?(.*)\z"
 _EVENT_FILE = r"/((?:batch_id=[^/]*/)?events/[^/]*)\z"
 
+# Parquet files, checksums and success markers. Whatever else has landed is taken for JSON, and reported if it is not.
+_NOT_JSON = r"(\.parquet|\.crc|/_SUCCESS)\z"
+
 
 def newest_landings(files: DataFrame) -> DataFrame:
     """Each object key at the greatest batch that landed it."""
@@ -48,6 +51,8 @@ def _with_path(files: DataFrame) -> DataFrame:
 
 
 class Bronze:
+    """Lands, lists and reads the files under ``folder``, and keeps its manifests."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._objects = ObjectFolder(spark, folder)
@@ -66,7 +71,7 @@ class Bronze:
 
     def read(self, files: DataFrame) -> DataFrame:
         """``batch_id``, ``object_key`` and ``payload`` of the JSON files in a listing."""
-        wanted = files.where(F.col("object_key").endswith(".json")).select("batch_id", "object_key", "byte_count")
+        wanted = files.where(~F.col("object_key").rlike(_NOT_JSON)).select("batch_id", "object_key", "byte_count")
         return self._objects.read(_with_path(wanted)).select("batch_id", "object_key", "payload")
 
     def read_parquet_events(self, files: DataFrame) -> DataFrame:
@@ -77,9 +82,11 @@ class Bronze:
         return reader.parquet(*folders).withColumns(_batch_and_key(path))
 
     def is_started(self, batch_id: str) -> bool:
+        """Whether a run has landed any file of the batch."""
         return Storage(self.spark).exists(f"{self.folder}/batch_id={batch_id}")
 
     def is_finished(self, batch_id: str) -> bool:
+        """Whether the batch has its manifest."""
         return Storage(self.spark).exists(f"{self._manifests}/{batch_id}.json")
 
     def finish(self, manifest: dict[str, Any]) -> None:
@@ -87,6 +94,7 @@ class Bronze:
         Storage(self.spark).create_json(f"{self._manifests}/{manifest['batch_id']}.json", manifest)
 
     def manifests(self) -> DataFrame:
+        """One row per finished batch."""
         if not Storage(self.spark).exists(self._manifests):
             return empty_frame(self.spark, schemas.MANIFEST)
         return self._read_manifests(self.spark.read)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from passnet.functions import events as event
 from passnet.operators.keys import has_null
 from passnet.operators.passes import completed_passes
+from passnet.operators.skew import join_summary
 from passnet.schemas import FACT_KEY, PASS_COUNTS
 from passnet.scratch import materialize, scratch_scope
 from passnet.sources.tables import Table
@@ -28,18 +29,22 @@ _SLOT_DELAYS = 6
 
 
 def live_count_table(spark: SparkSession, table_dir: str) -> Table:
+    """The table that ``keep_pass_counts`` keeps."""
     return Table(spark, table_dir, PASS_COUNTS, (*FACT_KEY, "team"), unique=False)
 
 
 def window_table(spark: SparkSession, table_dir: str) -> Table:
+    """The table that ``keep_team_windows`` keeps."""
     return Table(spark, table_dir, _WINDOWS, (*_SIDE, "window_start"), unique=False)
 
 
 def spell_table(spark: SparkSession, table_dir: str) -> Table:
+    """The table that ``keep_passing_spells`` keeps."""
     return Table(spark, table_dir, _SPELLS, _SIDE, unique=False)
 
 
 def read_receipts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The pairs that ``keep_pass_receipts`` has written."""
     return spark.read.schema(_RECEIPTS).parquet(table_dir)
 
 
@@ -98,7 +103,7 @@ def keep_passing_spells(
         )
         with scratch_scope(spark):
             arrived = materialize(slots.drop("slot"))
-            touched = spells.read_for(arrived).join(arrived.select(*_SIDE).distinct(), list(_SIDE), "left_semi")
+            touched = join_summary(spells.read_for(arrived), arrived.select(*_SIDE).distinct(), _SIDE, "left_semi")
             spells.upsert(_join_spells(touched.unionByName(arrived), gap_seconds), step=number)
 
     passes = completed_passes(events, "event_time").where(~has_null(["team", "event_time"]))

@@ -19,6 +19,7 @@ from passnet.streaming.arrivals import BATCHES_PER_TRIGGER, on_finished_batches
 
 
 def leaderboard_table(spark: SparkSession, history_dir: str) -> Table:
+    """The table that ``keep_leaderboard_history`` keeps."""
     schema = "batch_id STRING, place INT, player STRING, pagerank DOUBLE"
     return Table(spark, f"{history_dir}/leaderboards", schema, ("batch_id",), unique=False)
 

@@ -13,6 +13,7 @@ from passnet.streaming.runner import run_stream
 
 
 def rejected_documents(matches: Table) -> Table:
+    """The quarantine of streamed documents without a usable match id."""
     return quarantine(matches, "documents", MATCH_DOCUMENTS, ("source_file", "doc_index"))
 
 

@@ -10,8 +10,14 @@ from tests.support import dataset
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory) -> SparkSession:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     # No result may depend on the session's time zone.
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")

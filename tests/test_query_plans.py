@@ -2,6 +2,9 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
 
 from passnet.queries import facts, graph, ingestion, matches, teams
 from passnet.reports import landings
@@ -64,3 +67,10 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
         inside = stored_file()
         assert inside.exists() and inside.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert outside.exists() and not inside.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
