@@ -21,7 +21,7 @@ def pass_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return completed_passes(events, *by).groupBy(*by, *FACT_KEY, "team").agg(F.count("*").alias("pass_count"))
 
 
-def judge_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def screen_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``reason`` why a count does not fit the fact key, which has no team and no nulls; null if it fits.
 
     Where a pair of players appears under several teams in one match, the greatest count wins, then the greatest team.
@@ -33,16 +33,16 @@ def judge_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("reason", reason)
 
 
-def fitting_counts(judged: DataFrame) -> DataFrame:
-    """The judged counts that become facts."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+def fitting_counts(screened: DataFrame) -> DataFrame:
+    """The screened counts that become facts."""
+    return screened.where(F.col("reason").isNull()).drop("reason")
 
 
-def unfit_counts(judged: DataFrame) -> DataFrame:
-    """The judged counts that do not become facts, with their ``reason``."""
-    return judged.where(F.col("reason").isNotNull())
+def unfit_counts(screened: DataFrame) -> DataFrame:
+    """The screened counts that do not become facts, with their ``reason``."""
+    return screened.where(F.col("reason").isNotNull())
 
 
 def facts_of(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One count per match, passer and recipient within each group of ``by``; see ``judge_counts``."""
-    return fitting_counts(judge_counts(counts, by))
+    """One count per match, passer and recipient within each group of ``by``; see ``screen_counts``."""
+    return fitting_counts(screen_counts(counts, by))

@@ -1,8 +1,9 @@
 """Finding hot groups, and joins and ordered windows that never give one to a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -51,6 +52,19 @@ def splittable(summary: DataFrame) -> DataFrame:
     return materialize(summary) if is_adaptive else summary
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a flat row that lie close together, without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` shuffles every copy, so a row that is delivered over and over would swamp one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def in_group_order(
     rows: DataFrame,
     keys: Sequence[str],

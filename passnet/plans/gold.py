@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from passnet.concurrency import run_together
-from passnet.operators.passes import fitting_counts, judge_counts, unfit_counts
+from passnet.operators.passes import fitting_counts, screen_counts, unfit_counts
 from passnet.plans.lake import fact_table, quarantine, silver_table
 from passnet.plans.silver import read_silver
 from passnet.schemas import FACT_COLUMNS, FACT_KEY, PASS_COUNTS
@@ -37,15 +37,15 @@ def load_gold(spark: SparkSession, silver_dir: str, table_dir: str) -> MergeCoun
     if not silver.version():
         raise FileNotFoundError(f"no silver table in {silver_dir}")
     with scratch_scope(spark):
-        return store_facts(fact_table(spark, table_dir), materialize(judge_counts(read_silver(silver))))
+        return store_facts(fact_table(spark, table_dir), materialize(screen_counts(read_silver(silver))))
 
 
-def store_facts(table: Table, judged: DataFrame) -> MergeCounts:
-    """Merge the ``judged`` counts that fit the key into the table, and quarantine the others."""
+def store_facts(table: Table, screened: DataFrame) -> MergeCounts:
+    """Merge the ``screened`` counts that fit the key into the table, and quarantine the others."""
     merged, refused = run_together(
         table.spark,
-        lambda: table.merge(fitting_counts(judged)),
-        lambda: rejected_counts(table).upsert(unfit_counts(judged)),
+        lambda: table.merge(fitting_counts(screened)),
+        lambda: rejected_counts(table).upsert(unfit_counts(screened)),
     )
     log.info("gold: %d inserted, %d modified, %d set aside", *merged, refused)
     return merged

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from passnet.concurrency import run_together
 from passnet.operators.frames import column_of, empty_frame
-from passnet.operators.passes import fitting_counts, judge_counts, unfit_counts
+from passnet.operators.passes import fitting_counts, screen_counts, unfit_counts
 from passnet.operators.ranking import greatest_per_key
 from passnet.plans.gold import rejected_counts, store_facts
 from passnet.plans.graph import merge_facts, score_graph
@@ -59,9 +59,9 @@ def full_refresh(spark: SparkSession, lake_dir: str, pivots: int | None = None)
     lake = Lake(spark, lake_dir)
 
     def load_passes() -> None:
-        judged = materialize(judge_counts(build_silver(spark, lake.bronze.folder, lake.silver.path)))
-        facts = fitting_counts(judged)
-        run_together(spark, lambda: store_facts(lake.facts, judged), lambda: _load_graph(lake, facts, pivots))
+        screened = materialize(screen_counts(build_silver(spark, lake.bronze.folder, lake.silver.path)))
+        facts = fitting_counts(screened)
+        run_together(spark, lambda: store_facts(lake.facts, screened), lambda: _load_graph(lake, facts, pivots))
 
     with exclusive(spark, lake_dir), scratch_scope(spark):
         run_together(spark, load_passes, lambda: load_match_metadata(spark, lake.bronze.folder, lake.matches.path))
@@ -108,15 +108,15 @@ def batch_ledger(lake: Lake) -> DataFrame:
 
 def _load_passes(lake: Lake, batches: DataFrame, pivots: int | None, on_loaded: Progress) -> None:
     files = materialize(lake.bronze.files("events", batches))
-    judged = materialize(judge_counts(count_batches(lake.bronze, files, lake.silver), ["batch_id"]))
+    screened = materialize(screen_counts(count_batches(lake.bronze, files, lake.silver), ["batch_id"]))
 
     def load_silver() -> None:
-        update_silver(lake.silver, files, judged.drop("reason"))
-        rejected_counts(lake.facts).upsert(unfit_counts(judged))
+        update_silver(lake.silver, files, screened.drop("reason"))
+        rejected_counts(lake.facts).upsert(unfit_counts(screened))
         on_loaded("silver")
 
     def load_gold_then_graph() -> None:
-        facts = materialize(greatest_per_key(fitting_counts(judged), FACT_KEY, ["batch_id"]))
+        facts = materialize(greatest_per_key(fitting_counts(screened), FACT_KEY, ["batch_id"]))
         lake.facts.merge(facts, revision="batch_id")
         on_loaded("gold")
         _load_graph(lake, facts, pivots, revision="batch_id")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from passnet.functions import events as event
 from passnet.operators.keys import has_null
 from passnet.operators.passes import completed_passes
-from passnet.operators.skew import join_summary
+from passnet.operators.skew import join_summary, thin_copies
 from passnet.schemas import FACT_KEY, PASS_COUNTS
 from passnet.scratch import materialize, scratch_scope
 from passnet.sources.tables import Table
@@ -24,6 +24,8 @@ _WINDOWS = "match_id STRING, team STRING, window_start TIMESTAMP, attempts BIGIN
 _SPELLS = "match_id STRING, team STRING, first_time TIMESTAMP, last_time TIMESTAMP, passes BIGINT"
 _RECEIPTS = "match_id STRING, pass_event_id BIGINT, receipt_event_id BIGINT, recipient STRING"
 
+_DAY_SECONDS = 86_400
+
 # Passes and receipts meet in slots of this many times the longest delay between them.
 _SLOT_DELAYS = 6
 
@@ -53,7 +55,7 @@ def keep_pass_counts(
 ) -> StreamingQuery:
     """Count completed passes per match, passer, recipient and team. An event that is delivered again counts once."""
     group = [*FACT_KEY, "team"]
-    passes = completed_passes(_with_watermark(events, max_lateness), "event_id", "event_time")
+    passes = _with_watermark(thin_copies(completed_passes(events, "event_id", "event_time")), max_lateness)
     counts = _first_of(passes, [*group, "event_id"], max_lateness).groupBy(*group).agg(F.count("*").alias("pass_count"))
     return _keep_totals(counts, live_count_table(events.sparkSession, table_dir), interval)
 
@@ -95,7 +97,7 @@ def keep_passing_spells(
     spells = spell_table(spark, table_dir)
 
     def merge(passes: DataFrame, number: int) -> None:
-        # Passes in one slot of the gap's length always share a spell, which bounds a side's rows by its playing time.
+        # Passes in one slot of the gap's length always share a spell, which bounds a side's rows per day.
         slots = passes.groupBy(*_SIDE, event.time_slot("event_time", gap_seconds).alias("slot")).agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
@@ -127,14 +129,11 @@ def keep_pass_receipts(
     earliest_slot = F.floor((F.unix_seconds("event_time") - within_seconds) / slot_seconds)
 
     def side(kind: str, wanted: Column, player: str, slots: Column) -> DataFrame:
-        rows = _with_watermark(events.where(wanted & ~has_null([player, "event_time"])), max_lateness).select(
-            event.match_id(),
-            F.col(player).alias("recipient"),
-            slots.alias("slot"),
-            F.col("event_id").alias(f"{kind}_event_id"),
-            F.col("event_time").alias(f"{kind}_time"),
+        rows = events.where(wanted & ~has_null([player, "event_time"])).select(
+            event.match_id(), F.col(player).alias("recipient"), slots.alias("slot"), "event_id", "event_time"
         )
-        return rows.dropDuplicates()
+        distinct = _with_watermark(thin_copies(rows), max_lateness).dropDuplicates()
+        return distinct.withColumnsRenamed({"event_id": f"{kind}_event_id", "event_time": f"{kind}_time"})
 
     passes = side("pass", event.is_completed_pass(), "pass.recipient.name", slot)
     is_receipt = F.col("type.name") == "Ball Receipt"
@@ -164,11 +163,24 @@ def _keep_totals(totals: DataFrame, table: Table, interval: str | None) -> Strea
 
 
 def _join_spells(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    in_time = Window.partitionBy(*_SIDE).orderBy("first_time", "last_time")
+    """Join pieces of spells day by day, and then those around midnight, so that no task sorts a whole hot side."""
+    first_day, last_day = (event.time_slot(end, _DAY_SECONDS) for end in ("first_time", "last_time"))
+    by_day = pieces.withColumn("day", F.explode(F.sequence(first_day, last_day)))
+    counted_once = by_day.withColumn("passes", F.when(F.col("day") == first_day, F.col("passes")).otherwise(0))
+    daily = _join_within_days(counted_once, gap_seconds)
+
+    midnight = F.col("day") * _DAY_SECONDS
+    clearance = F.least(F.unix_seconds("first_time") - midnight, midnight + _DAY_SECONDS - F.unix_seconds("last_time"))
+    regrouped = daily.withColumn("day", F.when(clearance > gap_seconds, F.col("day")))
+    return _join_within_days(regrouped, gap_seconds).drop("day")
+
+
+def _join_within_days(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    in_time = Window.partitionBy(*_SIDE, "day").orderBy("first_time", "last_time")
     ended = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_micros("first_time") - F.unix_micros(ended) > gap_seconds * 1_000_000
     numbered = pieces.withColumn("opens", opens).withColumn("spell", F.count_if("opens").over(in_time))
-    joined = numbered.groupBy(*_SIDE, "spell").agg(
+    joined = numbered.groupBy(*_SIDE, "day", "spell").agg(
         F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("passes").alias("passes")
     )
     return joined.drop("spell")

@@ -65,7 +65,7 @@ def test_a_file_is_rejected_wherever_it_is_cut_off(spark):
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(VALUES, max_size=3), min_size=15, max_size=30))
-def test_any_nesting_of_the_declared_fields_is_judged_rightly(spark, files):
+def test_any_nesting_of_the_declared_fields_is_read_rightly(spark, files):
     assert_scanned_as_parsed(spark, [json.dumps(events).encode() for events in files])
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from passnet.operators.skew import in_group_order, join_summary
+from passnet.operators.skew import in_group_order, join_summary, thin_copies
 from passnet.settings import MAX_GROUP_ROWS
 
 ROWS = 60_000
@@ -44,3 +44,9 @@ def test_an_ordered_window_splits_the_hot_key(rows):
     ordered = in_group_order(rows, ["key"], ["id"], lambda window: {"before": F.lag("id").over(window)})
     assert busiest_task_share(ordered) < 0.5
     assert ordered.where("key = 0 AND position = id / 2 + 1 AND before = id - 2").count() == ROWS / 2 - 1
+
+
+def test_copies_are_thinned_out_before_a_shuffle_and_no_row_is_lost(rows):
+    thinned = thin_copies(rows.selectExpr("nullif(key, 0) AS key"))
+    assert thinned.where("key IS NULL").count() == 8
+    assert thinned.where("key IS NOT NULL").count() == ROWS / 2

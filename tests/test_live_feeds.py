@@ -82,6 +82,14 @@ def test_a_late_pass_joins_two_spells_once_even_if_its_batch_is_replayed(spark,
     assert_same(events.spell_table(spark, output).read(), expected)
 
 
+def test_spells_run_on_through_midnight(spark, deliver, output):
+    midnight = 9 * 3600
+    for seconds in ((-35, -15, 0, 15, 30, 45, 75, 200), (-25, 40, 60)):
+        deliver(events.keep_passing_spells, [passed(1, midnight + second) for second in seconds])
+    expected = [(at(midnight - 35), at(midnight + 75), 10), (at(midnight + 200), at(midnight + 200), 1)]
+    assert_same(events.spell_table(spark, output).read().drop("match_id", "team"), expected)
+
+
 def test_passes_and_receipts_find_each_other_in_either_order(spark, deliver, output):
     deliver(events.keep_pass_receipts, [passed(1, 4), received(20, 100), received(10, 4)])
     later = [passed(2, 99), passed(1, 4), received(10, 5), received(11, 9), received(12, 9.001), received(13, 5, "Cy")]
