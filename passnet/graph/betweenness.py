@@ -18,7 +18,7 @@ from passnet.graph.components import component_leaders
 from passnet.graph.iteration import GraphLoop, Step
 from passnet.graph.links import forward_and_backward, is_loop, players_on, reverse
 from passnet.graph.packed import PackedNetworks
-from passnet.graph.routing import by_network_size, from_every_source
+from passnet.graph.routing import by_network_size, from_every_source, on_numbers
 from passnet.graph.search import joined_search, packed_searches, source_batches
 from passnet.operators.frames import union_all
 from passnet.operators.skew import join_summary
@@ -51,7 +51,7 @@ def betweenness(links: DataFrame, by: Sequence[str] = (), parallel_edges: Parall
         by,
         _PLAYER_FLOW,
         partial(_packed_player_flows, measure=_PLAYER),
-        partial(_joined_player_flows, measure=_PLAYER),
+        on_numbers(partial(_joined_player_flows, measure=_PLAYER), "player"),
     )
     return flows.groupBy(*by, "player").agg(F.sum("flow").alias("betweenness"))
 
@@ -63,7 +63,7 @@ def link_betweenness(links: DataFrame, by: Sequence[str] = (), parallel_edges: P
         by,
         "src STRING, dst STRING, flow DOUBLE",
         _packed_link_flows,
-        partial(_joined_flows, measure=_LINK),
+        on_numbers(partial(_joined_flows, measure=_LINK), "src", "dst"),
     )
     return flows.groupBy(*by, "src", "dst").agg(F.sum("flow").alias("betweenness"))
 
@@ -89,7 +89,7 @@ def estimated_betweenness(links: DataFrame, pivots: int = 256, parallel_edges: P
         by,
         _PLAYER_FLOW,
         partial(_packed_player_flows, measure=_SCALED),
-        partial(_joined_player_flows, measure=_SCALED),
+        on_numbers(partial(_joined_player_flows, measure=_SCALED), "player"),
         per_source=True,
     )
     senders = marked.select(*by, "src", "from_source").distinct()

@@ -34,9 +34,10 @@ class GraphLoop:
 
     def __init__(self, links: DataFrame, per_source: bool = False):
         self._caller, self._per_source = links.sparkSession, per_source
-        stored, measured = materialize_measured(links)
+        senders = F.approx_count_distinct("src") if per_source else F.lit(0)
+        stored, measured = materialize_measured(links, senders=senders)
         self._size = measured["rows"]
-        pairs = min(self._size**2, MAX_SEARCH_PAIRS.of(self._caller)) if per_source else 0
+        pairs = min(measured["senders"] ** 2, MAX_SEARCH_PAIRS.of(self._caller))
         self.links = _move_to(_sized_session(self._caller, max(self._size, pairs)), stored)
 
     def result(self, rows: DataFrame) -> DataFrame:

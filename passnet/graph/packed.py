@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # Size of a packed link apart from its two names.
 _LINK_OVERHEAD_BYTES = 48
 
-# For searches from every player, a network is copied to one task for each so many links, up to a number of copies.
-_LINKS_PER_SLICE = 2_000
-_MOST_SLICES = 64
+# For searches from every player, a network of more links than this is copied to several tasks. Copies cost
+# time too, so their number grows with the square root of its size.
+_UNSLICED_LINKS = 500
 
 # Pairs of source and link that a task expands at once. More would no longer fit in the processor's cache.
 _EXPANSION_LIMIT = 400_000
@@ -137,7 +137,7 @@ def in_tasks(links: DataFrame, by: Sequence[str], kernel: Kernel, columns: str,
     """
     from_source = F.col("from_source") if "from_source" in links.columns else F.lit(True)
     link = F.struct("src", "dst", F.col("weight").cast("double").alias("weight"), from_source.alias("from_source"))
-    slices = F.least(F.ceil(F.size("_links") / _LINKS_PER_SLICE), F.lit(min(search_tasks, _MOST_SLICES) or 1))
+    slices = F.least(F.ceil(F.sqrt(F.size("_links") / _UNSLICED_LINKS)), F.lit(max(search_tasks, 1)))
     packed = (
         links.groupBy(*by)
         .agg(F.collect_list(link).alias("_links"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from passnet.graph.iteration import GraphLoop, Step, receiver
 from passnet.graph.links import players_on
 from passnet.graph.packed import PackedNetworks
-from passnet.graph.routing import from_every_source
+from passnet.graph.routing import from_every_source, on_numbers
 from passnet.graph.search import Level, joined_search, packed_searches, source_batches
 from passnet.operators.frames import union_all
 from passnet.operators.skew import join_summary
@@ -26,7 +26,8 @@ def removal_impact(links: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``by`` must name at least one column.
     """
-    shares = from_every_source(links, by, "player STRING, ends BIGINT, lost BIGINT", _packed_routes, _joined_routes)
+    columns = "player STRING, ends BIGINT, lost BIGINT"
+    shares = from_every_source(links, by, columns, _packed_routes, on_numbers(_joined_routes, "player"))
     players = materialize(shares.groupBy(*by, "player").agg(F.sum("ends").alias("ends"), F.sum("lost").alias("lost")))
     # Every connected pair has two ends.
     networks = players.groupBy(*by).agg(F.shiftright(F.sum("ends"), 1).alias("pairs"))
@@ -97,7 +98,7 @@ def _joined_dominators(send: Step, sources: DataFrame, by: Sequence[str]) -> Dat
     """Start from the players on one shortest path, and strike out those that some incoming link gets around."""
     pair = [*by, "source", "player"]
     passed = F.array_append("dominators", F.col("player"))
-    start = sources.withColumn("dominators", F.array().cast("array<string>"))
+    start = sources.withColumn("dominators", F.array().cast("array<bigint>"))
     state = union_all(joined_search(send, start, by, F.min(passed).alias("dominators")))
     while True:
         offers = send(state).select(*by, "source", receiver(), passed.alias("passed")).join(state.hint("merge"), pair)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passnet.graph.components import component_leaders
+from passnet.graph.links import players_on, with_end_values
 from passnet.graph.packed import Kernel, in_tasks, packed_bytes
 from passnet.operators.frames import union_all
 from passnet.operators.skew import split_groups
+from passnet.scratch import materialize
 from passnet.settings import MAX_NETWORK_BYTES, task_count
 
 WithJoins = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -60,3 +62,28 @@ def from_every_source(
         links = links.withColumn("from_source", F.lit(True))
     slim = links.select(*by, "src", "dst", "weight", "from_source")
     return by_network_size(slim, by, columns, kernel, by_component, per_source=True, limit_share=_SPLIT_SHARE)
+
+
+def on_numbers(search: WithJoins, *player_columns: str) -> WithJoins:
+    """Run ``search`` with numbers in place of players and networks, and name the ``player_columns`` of its result.
+
+    A search with joins shuffles billions of pairs of players, and numbers are far cheaper to move and compare.
+    """
+
+    def run(links: DataFrame, by: Sequence[str]) -> DataFrame:
+        numbers = materialize(players_on(links, by).withColumn("number", F.monotonically_increasing_id()))
+        # No two networks share a player's number, so it does no harm if their hashes collide.
+        numbered = with_end_values(links, numbers, "number", by).select(
+            F.xxhash64(F.lit(0), *by).alias("_network"),
+            F.col("src_number").alias("src"),
+            F.col("dst_number").alias("dst"),
+            "weight",
+            "from_source",
+        )
+        result = search(numbered, ["_network"]).drop("_network")
+        for column in player_columns:
+            unnamed = result.drop(*by).withColumnRenamed(column, "number")
+            result = unnamed.join(numbers.withColumnRenamed("player", column), "number").drop("number")
+        return result
+
+    return run

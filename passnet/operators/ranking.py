@@ -16,6 +16,7 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 def top(rows: DataFrame, count: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows in ``order``, overall or for each group of ``by``, with their ``place`` from 1."""
     if not by:
+        # The window below then has no partitions, but sees only these few rows.
         rows = rows.orderBy(*order).limit(count)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # The iterations of a graph algorithm are the same code; these let them share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
