@@ -162,7 +162,11 @@ class Table:
     def _rows_for(self, state: _State, batch: DataFrame) -> DataFrame:
         if sum(part.rows for part in state.parts) <= _NARROW_TASKS * MAX_GROUP_ROWS.of(self.spark):
             return self._rows(state)
-        return narrow_to(self._rows(state), batch, "match_id" if "match_id" in self.key else self.key[0])
+        return narrow_to(self._rows(state), batch, self._lookup_column())
+
+    def _lookup_column(self) -> str:
+        """Batches and lookups pick rows by this column. Files are sorted by it, so that Parquet can skip the rest."""
+        return "match_id" if "match_id" in self.key else self.key[0]
 
     def _location(self, part: _Part) -> str:
         return f"{self.path}/{part.folder}" if part.adopted_names is None else part.folder
@@ -179,7 +183,8 @@ class Table:
     def _write(self, rows: DataFrame) -> _Part:
         folder, written = f"data-{uuid.uuid4().hex}", Observation()
         replacing = F.when(may_replace(), key_bytes(self.key)) if IS_NEW in rows.columns else key_bytes(self.key)
-        measured = rows.observe(written, F.count("*").alias("rows"), F.sum(replacing).alias("bytes"))
+        ordered = rows.sortWithinPartitions(self._lookup_column())
+        measured = ordered.observe(written, F.count("*").alias("rows"), F.sum(replacing).alias("bytes"))
         write_parquet(measured, f"{self.path}/{folder}")
         sizes = written.get
         return _Part(folder, sizes["rows"], sizes["bytes"] or 0)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from passnet.queries import graph, ingestion, structure
+from passnet.queries import graph, ingestion, models, structure
 from passnet.queries.inputs import FEED_URL
 from tests.brute_force import graphs, lake
 from tests.support import assert_same, table_rows, tuples
@@ -54,6 +54,18 @@ def test_converged_pagerank(spark, data_dir):
     assert dict(tuples(graph.pagerank_converged(spark, data_dir))) == pytest.approx(limit, rel=1e-4)
 
 
+def test_summaries_name_each_sides_playmaker_and_bridge(spark, data_dir):
+    def leader(scores):
+        ((_, name, score),) = graphs.best(scores, 1)
+        return name if score else None
+
+    networks = graphs.networks(stored(data_dir), "match_id", "team")
+    expected = [
+        (*side, leader(graphs.pagerank(edges)), leader(graphs.betweenness(edges))) for side, edges in networks.items()
+    ]
+    assert_same(models.tactical_summary(spark, data_dir).drop("summary", "written_by"), expected)
+
+
 def test_ingestion_report(spark, data_dir):
     report, _, _ = lake.ingest(table_rows(data_dir, "seasons"), table_rows(data_dir, "source_responses"))
     assert_same(ingestion.bronze_ingestion(spark, data_dir), report)
