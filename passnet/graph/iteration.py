@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passnet.operators.frames import empty_frame
-from passnet.scratch import materialize_measured
+from passnet.scratch import Succession, materialize_measured
+from passnet.session import derive_session
 from passnet.settings import MAX_GROUP_ROWS, MAX_SEARCH_PAIRS
 
 Step = Callable[[DataFrame], DataFrame]
@@ -97,29 +98,25 @@ def is_own() -> Column:
 
 def until_stable(state: DataFrame, step: Step, steps_per_job: int = 4) -> DataFrame:
     """Repeat ``step`` until no row has ``changed`` set, storing the state after every few steps."""
-    changed = F.count_if("changed")
+    changed, states = F.count_if("changed"), Succession()
     while True:
         for _ in range(steps_per_job):
             state = step(state)
-        state, measured = materialize_measured(state, changed=changed)
+        state, measured = states.advance(state, changed=changed)
         if not measured["changed"]:
             return state.drop("changed")
 
 
 def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
     """A session with the settings of ``spark``, but partitioned for stages of about ``rows`` rows."""
-    session = spark.newSession()
-    settings = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     # Every iteration is the same code; these two let all of them use one compiled class.
-    settings |= {"spark.sql.codegen.useIdInClassName": False, "spark.sql.artifact.isolation.enabled": False}
+    settings = {"spark.sql.codegen.useIdInClassName": False, "spark.sql.artifact.isolation.enabled": False}
     needed = rows // (_MOST_TASK_GROUPS * MAX_GROUP_ROWS.default) + 1
     useful = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _LEAST_TASK_ROWS + 1)
     settings["spark.sql.shuffle.partitions"] = max(needed, useful)
     settings["spark.sql.adaptive.enabled"] = rows > _MOST_TASK_GROUPS * MAX_GROUP_ROWS.of(spark)
     settings["spark.sql.adaptive.forceOptimizeSkewedJoin"] = True
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
+    return derive_session(spark, settings)
 
 
 def _move_to(session: SparkSession, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they survive the loss of any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,18 +11,21 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from passnet.sources.storage import Storage, write_parquet
+from passnet.sources.storage import OwnFolder, write_parquet
+
+# A running session cannot be given ``spark.checkpoint.dir``, so one derived from it gets its folder under this key.
+INHERITED_FOLDER = "spark.passnet.inheritedCheckpointDir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. Only a session that runs in one process may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    configured = spark.conf.get(INHERITED_FOLDER, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if folder := configured or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="passnet-"))
     return context.getCheckpointDir()
@@ -29,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing uses yet."""
-    return f"{_scope.get() or shared_folder(spark)}/passnet-{label}-{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/passnet-{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -38,12 +42,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     This is for jobs that leave their results in tables. DataFrames made in the block must not outlive it.
     """
-    with Storage(spark).temporary_folder(shared_folder(spark)) as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    folder = OwnFolder(spark, shared_folder(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,14 +57,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the scan has true size statistics and prunes columns, so the
     optimizer's estimates do not compound over the iterations of a loop.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_measured(frame: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and, in the same pass, compute aggregates over it; ``rows`` is always among them."""
+    observed, observation = _observed(frame, measures)
+    return materialize(observed), observation.get
+
+
+class Succession:
+    """The states of a loop as scratch tables, of which only the newest is kept."""
+
+    def __init__(self):
+        self._newest: OwnFolder | None = None
+
+    def advance(self, state: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measured``, and then remove the table of the state before, which nothing may read again."""
+        folder = OwnFolder(state.sparkSession, _current_folder(state.sparkSession))
+        observed, observation = _observed(state, measures)
+        stored = _written(observed, f"{folder.path}/state")
+        superseded, self._newest = self._newest, folder
+        if superseded:
+            superseded.remove()
+        return stored, observation.get
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or shared_folder(spark)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _observed(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = (measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items())
-    return materialize(frame.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation

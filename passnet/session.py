@@ -1,9 +1,13 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from passnet.scratch import INHERITED_FOLDER, shared_folder
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,3 +30,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("passnet").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derive_session(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A new session like ``spark``, with the same scratch folder, in which ``settings`` apply."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            # A builder records even the settings that a running application can no longer change.
+            if not error.getCondition().startswith("CANNOT_MODIFY"):
+                raise
+    for key, value in {INHERITED_FOLDER: shared_folder(spark), **settings}.items():
+        session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def applied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Let ``settings`` hold for the jobs that the block runs, and put the session's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

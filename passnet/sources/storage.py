@@ -2,8 +2,6 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,31 +20,32 @@ class Storage:
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str) -> tuple[Any, Any]:
+    def locate(self, path: str) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
     def qualify(self, path: str) -> str:
         """The absolute form of ``path``, with the scheme that Spark would assume."""
-        filesystem, location = self._locate(path)
+        filesystem, location = self.locate(path)
         return filesystem.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
-        filesystem, location = self._locate(path)
+        filesystem, location = self.locate(path)
         return filesystem.exists(location)
 
     def make_folder(self, path: str) -> None:
-        filesystem, location = self._locate(path)
+        filesystem, location = self.locate(path)
         filesystem.mkdirs(location)
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest file name in ``folder`` that matches the glob ``pattern``."""
-        filesystem, location = self._locate(f"{folder}/{pattern}")
+        filesystem, location = self.locate(f"{folder}/{pattern}")
         in_order = filesystem.globStatus(location)
         return in_order[len(in_order) - 1].getPath().getName() if in_order else None
 
     def read_json(self, path: str) -> dict[str, Any]:
-        filesystem, location = self._locate(path)
+        filesystem, location = self.locate(path)
         stream = filesystem.open(location)
         try:
             return json.loads(stream.readAllBytes())
@@ -55,7 +54,7 @@ class Storage:
 
     def create_json(self, path: str, content: dict[str, Any]) -> None:
         """Make a one-line JSON file appear whole, or raise ``FileExistsError`` if the path is taken."""
-        filesystem, location = self._locate(path)
+        filesystem, location = self.locate(path)
         if filesystem.exists(location):
             raise FileExistsError(path)
         hidden = self._path(location.getParent(), f".{uuid.uuid4().hex}.tmp")
@@ -67,16 +66,17 @@ class Storage:
         if filesystem.exists(location) or not filesystem.rename(hidden, location):
             raise FileExistsError(path)
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """Make a folder with a new, random name under ``parent``, and remove that folder after the block."""
-        folder = f"{parent}/passnet-job-{uuid.uuid4().hex}"
-        filesystem, location = self._locate(folder)
-        filesystem.mkdirs(location)
-        try:
-            yield folder
-        finally:
-            filesystem.delete(location, True)
+
+class OwnFolder:
+    """A folder with a new, random name under ``parent``. Only what this class has made can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/passnet-job-{uuid.uuid4().hex}"
+        self._filesystem, self._location = Storage(spark).locate(self.path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
 
 
 class Versions:

@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -46,3 +47,12 @@ def set_limit(spark) -> Iterator[Callable[[Limit, int], None]]:
     yield lower
     for key in keys:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def scratch_folder(spark, tmp_path) -> Iterator[Path]:
+    """Give the running session another scratch folder for one test, the way a notebook would."""
+    before = spark.conf.get("spark.checkpoint.dir")
+    SparkSession.builder.config("spark.checkpoint.dir", str(tmp_path / "scratch")).getOrCreate()
+    yield tmp_path / "scratch"
+    SparkSession.builder.config("spark.checkpoint.dir", before).getOrCreate()
