@@ -1,5 +1,7 @@
 """NumPy and Arrow idioms shared by the code that runs inside tasks."""
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -31,10 +33,10 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> tuple[np.ndarray, n
     return owners, np.arange(len(owners)) + np.repeat(starts - offsets_of(lengths)[:-1], lengths)
 
 
-def run_offsets(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and then where the last one ends."""
-    is_edge = np.ones(len(values) + 1, bool)
-    is_edge[1:-1] = values[1:] != values[:-1]
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of rows that are equal in all ``columns`` starts, and then where the last one ends."""
+    is_edge = np.ones(len(columns[0]) + 1, bool)
+    is_edge[1:-1] = reduce(np.logical_or, (values[1:] != values[:-1] for values in columns))
     return np.flatnonzero(is_edge)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from passnet.llm.arrays import look_up, merge_intervals, ranges, run_offsets
 from passnet.llm.staging import store_measured
 from passnet.llm.tasks import add_columns, share, text_of
-from passnet.llm.words import ALPHANUMERIC_OR_NON_ASCII, WORD_SPANS, Words, cut_word_spans
+from passnet.llm.words import ALPHANUMERIC_OR_NON_ASCII, PUNCTUATION_TO_SPACE, WORD_SPANS, Words, cut_word_spans
 from passnet.scratch import Succession
 from passnet.settings import Limit
 
@@ -28,7 +28,6 @@ WINDOW_WORDS = 10
 # Benchmark text behind one broadcast set. A larger benchmark is cut into several, and each takes a pass.
 BENCHMARK_SHARD_BYTES = Limit("spark.passnet.llm.benchmarkShardBytes", 16 << 20)
 
-_SEPARATORS_TO_SPACE = bytes(byte if kept else ord(" ") for byte, kept in enumerate(ALPHANUMERIC_OR_NON_ASCII))
 _ITEM_OVERHEAD_BYTES = 32
 _OVERLAP_COLUMNS = f"n_words BIGINT, n_hit BIGINT, hit_spans {WORD_SPANS}, item_ids ARRAY<STRING>"
 
@@ -141,4 +140,4 @@ def _normalised_words(texts: pa.Array) -> Words:
 
 
 def _split(passage: bytes) -> list[bytes]:
-    return passage.translate(_SEPARATORS_TO_SPACE).split()
+    return passage.translate(PUNCTUATION_TO_SPACE).split()

@@ -7,10 +7,17 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), `
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passnet.llm import bpe
+from passnet.llm import bpe, pii
 from passnet.llm.decontamination import benchmark_overlap
+from passnet.llm.jaccard import near_duplicate_groups
+from passnet.llm.language import identify_languages, train_languages
+from passnet.llm.licenses import scan_licenses
+from passnet.llm.neighbours import build_index, nearest_neighbours
+from passnet.llm.pii_patterns import KINDS
+from passnet.llm.substrings import remove_repeated_spans
 from passnet.llm.tasks import text_of
 from passnet.llm.token_counts import count_tokens
+from passnet.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from passnet.llm.vocabulary import vocabulary_path
 from passnet.operators.frames import spread
 from passnet.sources.dataset import table_path
@@ -18,6 +25,7 @@ from passnet.sources.dataset import table_path
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+QUERY_EVERY, NEIGHBOURS = 20, 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +40,61 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the least id in its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses with its repeated passages, and a digest of those that it keeps."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    cut = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the patterns find."""
+
+    def listed(spans: Column) -> Column:
+        parts = ("kind", "start", "end")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[part] for part in parts))), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, certain = _texts(spark, data_dir), F.filter("pii_spans", lambda span: span["by_pattern"])
+    return pii.find_personal_data(docs, pii.train_tagger(pii.label_examples(docs))).select(
+        "doc_id",
+        *map(counted, KINDS),
+        _sha256(listed(certain)).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of them are held out, so that the scores can be judged."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, of=5)
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best matching licence, if it has one, and all those that it names."""
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id", "license", "license_dice", F.array_join("licenses.license", ",").alias("licenses")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other embeddings of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("vec_id", F.col("vec_id").cast("long"))
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a passage of the benchmark, and of which items."""
     return benchmark_overlap(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
@@ -54,6 +117,19 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents are held out from training."""
+    held_out = _in_fold(1, of=3)
+    model = train_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    return identify_languages(_texts(spark, data_dir), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "family_pred"
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -21,6 +21,7 @@ def _alphabet(pattern: bytes) -> bytes:
 
 NON_SPACE = _alphabet(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC_OR_NON_ASCII = _alphabet(rb"[0-9A-Za-z\x80-\xFF]")
+PUNCTUATION_TO_SPACE = bytes(byte if kept else ord(" ") for byte, kept in enumerate(ALPHANUMERIC_OR_NON_ASCII))
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
