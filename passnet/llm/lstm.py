@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-HIDDEN = 16
-EMBEDDED = 8
+HIDDEN = 12
+EMBEDDED = 7
 
 _WRITE, _SHOW, _PROPOSAL = (slice(part * HIDDEN, (part + 1) * HIDDEN) for part in range(3))
 

@@ -19,7 +19,7 @@ from passnet.llm.staging import store, store_measured
 from passnet.settings import Limit
 
 DEGREE = 32
-SETTLED_SHARE = 0.1
+SETTLED_SHARE = 0.2
 BEAM = 256
 
 # The size of a segment's vectors and links together.

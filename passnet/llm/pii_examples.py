@@ -34,7 +34,10 @@ _LOOK_ALIKES = (
     *("at {w}.{t}", "{w}{p}", "{p}", "{r}", "{r}", "{w}{w}{w}{w}{w}{w}{w}"),
 )
 _PERSONAL_SHARE = 0.45
-_ADJACENT_SHARE = 0.2
+
+# So many values stand right before another of the same form, as in a list.
+_LISTED_SHARE = 0.2
+
 _INSERTIONS = 6
 _CHARACTERS_PER_INSERTION = 40
 
@@ -42,14 +45,14 @@ _CHARACTERS_PER_INSERTION = 40
 def labelled_text(text: str) -> tuple[str, list[Span]]:
     """``text`` with a few values written between its words, and its spans. Look-alikes have no kind."""
     generator, spans = random.Random(text), list(pattern_spans(text))
-    gap = 0
-    for _ in range(min(_INSERTIONS, len(text) // _CHARACTERS_PER_INSERTION + 1)):
-        if generator.random() >= _ADJACENT_SHARE:
+    for insertion in range(min(_INSERTIONS, len(text) // _CHARACTERS_PER_INSERTION + 1)):
+        if not insertion or generator.random() >= _LISTED_SHARE:
             gap = text.rfind(" ", 0, generator.randint(0, len(text))) + 1
+            kind = generator.choice(list(_PERSONAL_FORMS)) if generator.random() < _PERSONAL_SHARE else None
+            form = generator.choice(_PERSONAL_FORMS[kind] if kind else _LOOK_ALIKES)
         if any(span.start < gap < span.end for span in spans):
             continue
-        kind = generator.choice(list(_PERSONAL_FORMS)) if generator.random() < _PERSONAL_SHARE else None
-        value = _filled(generator.choice(_PERSONAL_FORMS[kind] if kind else _LOOK_ALIKES), generator)
+        value = _filled(form, generator)
         before = generator.choice(["", "", "", "", "\n", *generator.sample('("<:=', 1)])
         after = generator.choice([" ", " ", " ", "\n", ". ", ", ", generator.choice(')">!?;#$%&*') * generator.randint(1, 3)])
         start, shift = gap + len(before), len(before + value + after)

@@ -16,14 +16,14 @@ from passnet.llm.arrays import merge_intervals, offsets_of, ranges, run_offsets
 from passnet.llm.lstm import Network
 
 TRAINING_WINDOW = 64
-TRAINING_STEPS = 400
+TRAINING_STEPS = 500
 
 STRIDE, OVERLAP = 336, 48
 
 # Characters on either side of a possible span that are decoded with it.
 _CONTEXT = 32
 
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 512
 _TRAINING_BATCH = 48
 _LEARNING_RATE = 0.03
 _MOMENTUM, _VARIANCE_MOMENTUM = 0.9, 0.99

@@ -1,8 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-After Wang and Manning (2012). A feature is 1 if the text has the n-gram anywhere, so an insult is not diluted by a long
-text around it. Spark counts the n-grams of the examples by class. Only those whose counts differ by more than chance
-would explain become features, and only the examples' lists of those reach the process that fits the weights.
+After Wang and Manning (2012). A feature tells whether the text has an n-gram never, once or more often, so an insult is
+not diluted by a long text around it. Spark counts the n-grams of the examples by class. Only those whose counts differ
+by more than chance would explain become features, and only the examples' lists of those reach the process that fits.
 """
 
 import math
@@ -23,19 +23,22 @@ from passnet.llm.tasks import add_columns, chunks, text_of
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 2_000
+MAX_FEATURES = 4_000
 
 _ORDERS = range(3, 9)
 
 # So many that a long, clean text does not gather the weights of other n-grams.
 _HASH_BITS = 48
 
-# By chance, about one n-gram in 100,000 has a greater G statistic. With very few examples, the best are taken anyway.
-_SIGNIFICANT = 20.0
+# A feature is this many times as common in one class, and has a G statistic that chance exceeds once in a thousand.
+# With very few examples, the best are taken anyway.
+_LEAST_RATIO = 2.0
+_SIGNIFICANT = 10.83
 _LEAST_FEATURES = 100
 
+_MOST_OCCURRENCES = 2
 _SMOOTHING = 1.0
-_L1_PENALTY, _L2_PENALTY = 1.0, 10.0
+_PENALTY = 1.0
 _STEPS = 300
 
 
@@ -78,7 +81,7 @@ def train_toxicity(
     present = _with_features(examples, features).orderBy("label", "present").toArrow()
     scaled = SparseRows.from_lists(present["present"], ratios[pc.list_flatten(present["present"]).to_numpy()])
     weights, bias = fit_logistic(scaled, len(features), present["label"].to_numpy())
-    return ToxicityModel(features[weights != 0], (weights * ratios)[weights != 0], bias)
+    return ToxicityModel(features, weights * ratios, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -103,18 +106,16 @@ def log_count_ratios(in_toxic: np.ndarray, in_clean: np.ndarray, toxic: int, cle
 
 
 def fit_logistic(examples: SparseRows, width: int, labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias under an elastic-net penalty, by accelerated proximal gradient descent."""
+    """Weights and bias under an L2 penalty, by Nesterov's accelerated gradient descent."""
     magnitudes = examples._replace(values=np.abs(examples.values))
     row_sums = magnitudes.times(np.ones(width)) + 1
     # The Hessian's row sums bound it from above, which gives every weight a step that is safe.
-    steps = 1 / (np.append(magnitudes.transposed_times(row_sums, width), row_sums.sum()) / 4 + _L2_PENALTY)
-    is_penalised = np.arange(width + 1) < width
+    steps = 1 / (np.append(magnitudes.transposed_times(row_sums, width), row_sums.sum()) / 4 + _PENALTY)
     current = ahead = np.append(np.zeros(width), math.log(labels.mean() / (1 - labels.mean())))
     for step in range(_STEPS):
         errors = sigmoid(examples.times(ahead) + ahead[-1]) - labels
-        slopes = np.append(examples.transposed_times(errors, width), errors.sum()) + _L2_PENALTY * is_penalised * ahead
-        moved = ahead - steps * slopes
-        previous, current = current, np.sign(moved) * np.maximum(np.abs(moved) - _L1_PENALTY * is_penalised * steps, 0)
+        slopes = np.append(examples.transposed_times(errors, width) + _PENALTY * ahead[:-1], errors.sum())
+        previous, current = current, ahead - steps * slopes
         ahead = current + step / (step + 3) * (current - previous)
     return current[:-1], float(current[-1])
 
@@ -125,7 +126,9 @@ def _telling_ngrams(examples: DataFrame, toxic: int, clean: int, limit: int) ->
     counts = partial_counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     with_it, without_it = (F.col("toxic"), F.col("clean")), (toxic - F.col("toxic"), clean - F.col("clean"))
     g_statistic = 2 * (_entropy(F.lit(toxic), F.lit(clean)) - _entropy(*with_it) - _entropy(*without_it))
-    best = counts.withColumn("g", g_statistic).orderBy(F.desc("g"), "feature").limit(limit).toArrow()
+    rates = F.col("toxic") / toxic, F.col("clean") / clean
+    lopsided = counts.where(F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates))
+    best = lopsided.withColumn("g", g_statistic).orderBy(F.desc("g"), "feature").limit(limit).toArrow()
     return best[: max(np.count_nonzero(best["g"].to_numpy() >= _SIGNIFICANT), _LEAST_FEATURES)].sort_by("feature")
 
 
@@ -159,6 +162,8 @@ def _with_features(examples: DataFrame, features: np.ndarray) -> DataFrame:
 
 
 def _presence(texts: pa.Array, features: np.ndarray) -> SparseRows:
+    """An entry of 1 for each occurrence of a feature that counts."""
     ngrams = count_ngrams(texts, _ORDERS, _HASH_BITS, sieve_for(features))
     found, columns = look_up(pd.Index(features), ngrams.columns)
-    return SparseRows(len(texts), ngrams.rows[found], columns, np.ones(len(found)))
+    times = np.minimum(ngrams.values[found], _MOST_OCCURRENCES)
+    return SparseRows(len(texts), np.repeat(ngrams.rows[found], times), np.repeat(columns, times), np.ones(times.sum()))
