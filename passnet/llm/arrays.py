@@ -58,9 +58,9 @@ def look_up(keys: pd.Index, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def content(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and the offsets of the values in them."""
-    values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    width = np.int64 if values.type in (pa.large_string(), pa.large_binary()) else np.int32
+    offsets = np.frombuffer(offsets, width, values.offset + len(values) + 1)[values.offset :].astype(np.int64)
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 

@@ -9,19 +9,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from passnet.llm.arrays import content, offsets_of, pack, unpack
-from passnet.llm.tasks import Memo, add_columns, share, text_of
+from passnet.llm.pretokens import PreTokenizer
+from passnet.llm.tasks import add_columns, share, text_of
 from passnet.llm.transducer import Transducer
 from passnet.llm.utf8 import Utf8Machine
-from passnet.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from passnet.llm.vocabulary import read_ranks
 
 _ID = np.dtype("<u4")
-_REMEMBERED_PIECES = 400_000
 
 # Ids that are turned into bytes at a time when a whole text is decoded.
 _DECODE_STEP = 4096
@@ -30,18 +30,23 @@ _DECODE_STEP = 4096
 class Codec:
     """The tokenizer of a ``.tiktoken`` rank file. It knows no special tokens: their strings are ordinary text."""
 
-    def __init__(self, ranks_path: str, pattern: str = SPLIT_PATTERN):
-        self._ranks = read_ranks(ranks_path)
-        self._splitter = regex.compile(pattern)
-        self._transducer = Transducer(self._ranks)
-        self._pieces = Memo(self._encode_piece, _REMEMBERED_PIECES)
-        spellings = {rank: token for token, rank in self._ranks.items()}
+    def __init__(self, ranks_path: str):
+        ranks = read_ranks(ranks_path)
+        self._splitter, self._transducer = PreTokenizer(), Transducer(ranks)
+        spellings = {rank: token for token, rank in ranks.items()}
         self._unknown = max(spellings) + 1
-        self._tokens = pa.array([spellings.get(rank, "�") for rank in range(self._unknown + 1)], pa.large_binary())
-
-    def encode(self, text: str) -> np.ndarray:
-        tokens = "".join(map(self._pieces.__getitem__, self._splitter.findall(text)))
-        return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), _ID)
+        self._vocabulary = pa.array([spellings.get(rank) for rank in range(self._unknown + 1)], pa.binary())
+        self._tokens = self._vocabulary.fill_null("�".encode()).cast(pa.large_binary())
+        self._packed_ids = pack(np.arange(self._unknown, dtype=_ID), np.arange(self._unknown + 1))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets of the texts in them."""
+        pieces = self._splitter.split(texts)
+        # A pre-token that is in the vocabulary is that token, whether or not merges lead to it.
+        whole = self._packed_ids.take(pc.index_in(pieces.distinct, self._vocabulary))
+        encoded = pc.coalesce(whole, pack(*self._transducer.run(pieces.distinct)))
+        ids, piece_offsets = unpack(encoded.take(pieces.sequence), _ID)
+        return ids, piece_offsets[pieces.offsets]
 
     def decode(self, ids: np.ndarray) -> str:
         return "".join(self.stream(ids[start : start + _DECODE_STEP] for start in range(0, len(ids), _DECODE_STEP)))
@@ -54,18 +59,13 @@ class Codec:
             yield machine.feed(content(self._tokens.take(known))[0])
         yield machine.close()
 
-    def _encode_piece(self, piece: str) -> str:
-        """A pre-token that is in the vocabulary is that token, whether or not merges lead to it."""
-        data = piece.encode()
-        return chr(self._ranks[data]) if data in self._ranks else self._transducer.run(data)
-
 
 def encode(docs: DataFrame, codec: Codec, text_col: str = "text", packed: bool = False) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``. A null or empty text has no tokens."""
     shared = share(docs.sparkSession, codec)
 
     def encoded(texts: pa.Array) -> tuple:
-        return _write_ids([shared.value.encode(text) for text in texts.to_pylist()], packed)
+        return _write_ids(*shared.value.encode(texts), packed)
 
     return add_columns(docs, [text_of(text_col)], _id_columns(packed), encoded)
 
@@ -89,7 +89,7 @@ def round_trip(docs: DataFrame, codec: Codec, text_col: str = "text", packed: bo
     shared = share(docs.sparkSession, codec)
 
     def both_ways(texts: pa.Array) -> tuple:
-        counts, ids = _write_ids([shared.value.encode(text) for text in texts.to_pylist()], packed)
+        counts, ids = _write_ids(*shared.value.encode(texts), packed)
         return counts, ids, [shared.value.decode(row) for row in _read_ids(ids, packed)]
 
     return add_columns(docs, [text_of(text_col)], f"{_id_columns(packed)}, decoded_text STRING", both_ways)
@@ -99,8 +99,7 @@ def _id_columns(packed: bool) -> str:
     return f"n_tokens BIGINT, token_ids {'BINARY' if packed else 'ARRAY<INT>'}"
 
 
-def _write_ids(rows: list[np.ndarray], packed: bool) -> tuple[np.ndarray, pa.Array]:
-    ids, offsets = np.concatenate(rows), offsets_of([len(row) for row in rows])
+def _write_ids(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> tuple[np.ndarray, pa.Array]:
     return np.diff(offsets), pack(ids, offsets) if packed else pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 

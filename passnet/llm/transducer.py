@@ -6,47 +6,103 @@ goes on with any token that may follow it. A state of the deterministic one is t
 The bytes read since the last certain token decide that set, so they serve as the state's name. A transition emits the
 tokens with which all open guesses begin. How many bytes that can take depends on the vocabulary, not on the text.
 
-Tokens are held as strings with one character for each id, which are compact and quick to join and compare.
+Known transitions are compiled into a table, through which all pre-tokens of a chunk advance together. While a state is
+worked out, tokens are strings with one character for each id, which are compact and quick to join and compare.
 """
 
+from array import array
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+
+from passnet.llm.arrays import content, offsets_of, ranges
 from passnet.llm.tasks import Memo
 from passnet.llm.vocabulary import SINGLE_BYTES, Pair, apply_merges
 
-START = b""
-
 # Transitions that a worker remembers, which take about 400 bytes each. Forgotten ones are determinised again.
-MAX_TRANSITIONS = 400_000
+MAX_TRANSITIONS = 500_000
+
+# The symbols are the bytes and the end of a pre-token. A state's row has a slot for each group of 16 symbols, which
+# points to a row with a slot for each of those. Most states see one or two groups. Row 0 and transition 0 mean unknown.
+_END = 256
+_ROW = array("i", [0] * (_END // 16 + 1))
 
 
 class Transducer:
     """The transducer of a vocabulary in which a merge has the rank, and the id, of the token that it gives."""
 
     def __init__(self, ranks: dict[bytes, int], max_transitions: int = MAX_TRANSITIONS):
-        self._ranks = ranks
+        self._ranks, self._max_transitions = ranks, max_transitions
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._openings = {token[:length] for token in ranks for length in range(len(token))}
-        self._transitions = Memo(self._determinise, max_transitions)
         self._endings = Memo(self._ending, max_transitions)
         self._allowed = Memo(self._encodes_itself, max_transitions)
-
-    def read(self, state: bytes, data: bytes) -> tuple[str, bytes]:
-        """Take one transition for each byte: the tokens that have become certain, and the state reached."""
-        transitions, emitted = self._transitions, []
-        for byte in data:
-            tokens, state = transitions[state + SINGLE_BYTES[byte]]
-            emitted.append(tokens)
-        return "".join(emitted), state
-
-    def finish(self, state: bytes) -> str:
-        """The tokens that are still owed if the input ends in ``state``."""
-        return self._endings[state]
-
-    def run(self, piece: bytes) -> str:
-        """All tokens of one pre-token, in a single pass over its bytes."""
-        tokens, state = self.read(START, piece)
-        return tokens + self.finish(state)
+        self._forget()
+
+    @property
+    def lookahead(self) -> int:
+        """The most bytes that any known state holds back."""
+        return max(map(len, self._rows), default=0)
+
+    def run(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pre-tokens end to end, and the offsets of the pre-tokens in them. Each byte is read once."""
+        if len(self._targets) > self._max_transitions:
+            self._forget()
+        data, offsets = content(pieces)
+        symbols = np.insert(np.frombuffer(data, np.uint8).astype(np.int32), offsets[1:], _END)
+        offsets, taken = offsets + np.arange(len(offsets)), np.empty(len(symbols), np.int64)
+        positions, states = offsets[:-1], np.full(len(pieces), self._state(b""))
+        while len(positions) > 1:
+            read = symbols[positions]
+            taken[positions] = self._follow_all(states, read)
+            positions = positions[read != _END]
+            positions, states = positions + 1, np.asarray(self._targets)[taken[positions]]
+        # What is left of the longest pre-token, which may be a whole text, has nothing to advance with.
+        for first, state in zip(positions.tolist(), states.tolist()):
+            for position in range(first, offsets[np.searchsorted(offsets, first, "right")]):
+                transition = taken[position] = self._follow(state, symbols.item(position))
+                state = self._targets[transition]
+        starts, stops = (np.asarray(self._output_offsets)[taken + side] for side in (0, 1))
+        return np.asarray(self._outputs)[ranges(starts, stops - starts)[1]], offsets_of(stops - starts)[offsets]
+
+    def _follow_all(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        groups = np.asarray(self._table)[states + (symbols >> 4)]
+        transitions = np.asarray(self._table)[groups + (symbols & 15)]
+        unknown = np.flatnonzero(transitions == 0)
+        transitions[unknown] = list(map(self._follow, states[unknown].tolist(), symbols[unknown].tolist()))
+        return transitions
+
+    def _follow(self, state: int, symbol: int) -> int:
+        """The number of a transition, which is compiled if this is its first use."""
+        table, group = self._table, state + (symbol >> 4)
+        if not table[group]:
+            table[group] = self._new_row()
+        slot = table[group] + (symbol & 15)
+        if not table[slot]:
+            held = self._names[state]
+            tokens, rest = (self._endings[held], b"") if symbol == _END else self._determinise(held + SINGLE_BYTES[symbol])
+            table[slot] = len(self._targets)
+            self._targets.append(self._state(rest))
+            self._outputs.extend(map(ord, tokens))
+            self._output_offsets.append(len(self._outputs))
+        return table[slot]
+
+    def _state(self, name: bytes) -> int:
+        if name not in self._rows:
+            self._rows[name] = self._new_row()
+            self._names[self._rows[name]] = name
+        return self._rows[name]
+
+    def _new_row(self) -> int:
+        self._table.extend(_ROW)
+        return len(self._table) - len(_ROW)
+
+    def _forget(self) -> None:
+        self._rows: dict[bytes, int] = {}
+        self._names: dict[int, bytes] = {}
+        self._table, self._targets = array("i", _ROW), array("i", [0])
+        self._outputs, self._output_offsets = array("I"), array("i", [0, 0])
 
     def _determinise(self, pending: bytes) -> tuple[str, bytes]:
         """A guess is open if a longer token may begin where its tokens end."""

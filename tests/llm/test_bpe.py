@@ -4,15 +4,18 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Regex, pre_tokenizers
 
 from passnet.llm import bpe, queries
-from passnet.llm.transducer import START, Transducer
+from passnet.llm.pretokens import SPLIT_PATTERN, PreTokenizer
+from passnet.llm.transducer import Transducer
 from passnet.llm.utf8 import Utf8Machine
-from passnet.llm.vocabulary import SINGLE_BYTES, SPLIT_PATTERN, read_ranks, vocabulary_path
+from passnet.llm.vocabulary import SINGLE_BYTES, read_ranks, vocabulary_path
 from tests.llm.corpora import documents, given_texts, with_odd_rows
 from tests.support import assert_same, dataset, frame
 
@@ -56,11 +59,22 @@ def test_ids_that_spell_no_text_are_replaced(spark, codec, library):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.sampled_from(" \n\t'sStdl0.é東-") | st.characters(exclude_categories=["Cs", "Cn"])))
-def test_any_text_is_encoded_like_the_library(codec, library, text):
-    ids = codec.encode(text)
-    assert ids.tolist() == library.encode_ordinary(text)
-    assert "".join(codec.stream([one] for one in ids)) == text
+@given(st.lists(st.text(" \n\t\xa0\u3000''sStdlrev0.é東-") | st.text(), min_size=1, max_size=4))
+def test_any_texts_are_encoded_like_the_library(codec, library, texts):
+    ids, offsets = codec.encode(pa.array(texts))
+    for text, own in zip(texts, np.split(ids, offsets[1:-1]), strict=True):
+        assert own.tolist() == library.encode_ordinary(text)
+        assert "".join(codec.stream([one] for one in own)) == text
+
+
+def test_pre_tokens_are_the_matches_of_the_pattern():
+    generator, searcher = random.Random(0), pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
+    parts = [*" \n\x1c\x85\u3000'''stmdlreS1½.", " ", "re", "ve", "ll"]
+    texts = ["".join(generator.choices(parts, k=generator.randint(0, 9))) for _ in range(5000)]
+    texts.append("".join(chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000))
+    distinct, sequence, offsets = PreTokenizer().split(pa.array(texts))
+    for text, own in zip(texts, np.split(sequence, offsets[1:-1]), strict=True):
+        assert distinct.take(own).to_pylist() == [piece.encode() for piece, _ in searcher.pre_tokenize_str(text)]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -70,18 +84,18 @@ def test_the_transducer_follows_any_ranks_with_little_memory(seed):
     ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, *tokens])}
     library = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     transducer = Transducer(ranks, max_transitions=50)
-    for _ in range(30):
-        text = "".join(generator.choices("ab", k=generator.randint(6, 60)))
-        assert list(map(ord, transducer.run(text.encode()))) == library.encode_ordinary(text)
+    for _ in range(3):
+        texts = ["".join(generator.choices("ab", k=generator.randint(6, 60))) for _ in range(10)]
+        assert transducer.run(pa.array(texts))[0].tolist() == sum(map(library.encode_ordinary, texts), [])
 
 
 @pytest.mark.parametrize("unit", ["a", " ", ".", "ha", "understanding", "東京"])
 def test_lookahead_does_not_grow_with_the_input(unit):
-    transducer, state, lookaheads = Transducer(read_ranks(RANKS_PATH)), START, []
-    for byte in unit.encode() * 2000:
-        _, state = transducer.read(state, bytes([byte]))
-        lookaheads.append(len(state))
-    assert max(lookaheads) == max(lookaheads[:300]) < 100
+    transducer = Transducer(read_ranks(RANKS_PATH))
+    transducer.run(pa.array([unit * 200]))
+    early = transducer.lookahead
+    transducer.run(pa.array([unit * 20_000]))
+    assert transducer.lookahead == early < 100
 
 
 @settings(max_examples=1000)
