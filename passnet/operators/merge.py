@@ -1,6 +1,8 @@
 """Keyed merges. None of them deletes a key or adds to a stored value, so merging twice equals merging once."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ IS_NEW = "_is_new"
 # Memory that one broadcast key takes beyond its own bytes.
 _KEY_OVERHEAD_BYTES = 48
 
+_PUSHED_RANGES = 32
+
 
 def compare(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str = "full", ignore: Sequence[str] = ()
@@ -94,11 +98,15 @@ def overlay(layers: Sequence[DataFrame], key: Sequence[str], replacing_bytes: in
 
 
 def narrow_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Drop stored rows whose ``column`` the batch does not mention, if that needs no shuffle of ``stored``.
+    """Drop stored rows whose ``column`` the batch does not mention, as far as that needs no shuffle of ``stored``.
 
-    A batch with too many values to broadcast leaves ``stored`` as it is.
+    A few ranges that cover the batch's values reach the scan, which skips the files outside
+    them. If the values themselves are few enough to broadcast, they pick the rows exactly.
     """
     values, measured = materialize_measured(batch.select(column).distinct(), bytes=F.sum(key_bytes([column])))
+    pieces = values.repartitionByRange(_PUSHED_RANGES, column).withColumn("_piece", F.spark_partition_id())
+    bounds = pieces.groupBy("_piece").agg(F.min(column), F.max(column)).collect()
+    in_range = stored.where(reduce(or_, (F.col(column).between(low, high) for _, low, high in bounds), F.lit(False)))
     if (measured["bytes"] or 0) > MAX_BROADCAST_BYTES.of(stored.sparkSession):
-        return stored
-    return stored.join(F.broadcast(values), column, "left_semi")
+        return in_range
+    return in_range.join(F.broadcast(values), column, "left_semi").select(*stored.columns)

@@ -6,9 +6,10 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-from passnet.sources.storage import Versions
+from passnet.sources.storage import Versions, guarded
 
 log = logging.getLogger(__name__)
 
@@ -17,33 +18,49 @@ class LakeBusy(RuntimeError):
     """Another run kept the lake for as long as this one was willing to wait."""
 
 
+class LeaseLost(RuntimeError):
+    """This run could not renew its lease in time, so another one may be at work."""
+
+
 @contextmanager
 def exclusive(
     spark: SparkSession, folder: str, lease_seconds: float = 120, wait_seconds: float = 3600
 ) -> Iterator[None]:
     """Be the only run, in any process, that works in ``folder`` during the block.
 
-    The holder keeps renewing a short lease, so the turn of a run that was killed lapses by itself.
+    The holder keeps renewing a short lease, so the turn of a run that was killed lapses by itself. Once
+    the lease is lost, every attempt to publish a table or acknowledge a batch raises ``LeaseLost``.
     """
     leases = Versions(spark, f"{folder}/lease")
     number = _acquire(leases, lease_seconds, wait_seconds)
     if number is None:
         raise LakeBusy(folder)
-    finished = threading.Event()
+    finished, held_until = threading.Event(), leases.current()[1]["expires"]
 
-    def hold(number: int) -> None:
+    def renew(expires: float) -> None:
+        nonlocal number, held_until
         try:
-            while not finished.wait(lease_seconds / 3):
-                number += 1
-                leases.publish(number, {"expires": time.time() + lease_seconds})
-            leases.publish(number + 1, {"expires": 0})
+            leases.publish(number + 1, {"expires": expires})
+            number, held_until = number + 1, expires
         except FileExistsError:
-            log.error("the lease on %s lapsed and another run took it", folder)
+            held_until = 0
+        except Py4JError:
+            log.exception("the lease on %s could not be renewed this time", folder)
+
+    def hold() -> None:
+        while held_until and not finished.wait(lease_seconds / 3):
+            renew(time.time() + lease_seconds)
+        renew(0)
+
+    def require_lease() -> None:
+        if time.time() >= held_until:
+            raise LeaseLost(folder)
 
-    holder = threading.Thread(target=hold, args=(number,), daemon=True)
+    holder = threading.Thread(target=hold, daemon=True)
     holder.start()
     try:
-        yield
+        with guarded(require_lease):
+            yield
     finally:
         finished.set()
         holder.join()

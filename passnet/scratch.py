@@ -73,7 +73,7 @@ class Succession:
         self._newest: OwnFolder | None = None
 
     def advance(self, state: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like ``materialize_measured``, and then remove the table of the state before, which nothing may read again."""
+        """Like ``materialize_measured``; then remove the state before, which nothing may read again."""
         folder = OwnFolder(state.sparkSession, _current_folder(state.sparkSession))
         observed, observation = _observed(state, measures)
         stored = _written(observed, f"{folder.path}/state")

@@ -2,14 +2,29 @@
 
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_guard: ContextVar[Callable[[], None]] = ContextVar("guard", default=lambda: None)
+
+
+@contextmanager
+def guarded(check: Callable[[], None]) -> Iterator[None]:
+    """Let ``check`` raise before the block creates any control file, and so before it publishes anything."""
+    token = _guard.set(check)
+    try:
+        yield
+    finally:
+        _guard.reset(token)
+
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write a new folder. It needs no success marker, because nobody learns its name before it is complete."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    """Fill a new folder. It needs no success marker, because nobody learns its name before it is complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder, mode="append")
 
 
 class Storage:
@@ -63,6 +78,7 @@ class Storage:
             stream.write(json.dumps(content).encode() + b"\n")
         finally:
             stream.close()
+        _guard.get()()
         if filesystem.exists(location) or not filesystem.rename(hidden, location):
             raise FileExistsError(path)
 
@@ -70,8 +86,8 @@ class Storage:
 class OwnFolder:
     """A folder with a new, random name under ``parent``. Only what this class has made can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/passnet-job-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "passnet-job"):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._filesystem, self._location = Storage(spark).locate(self.path)
         self._filesystem.mkdirs(self._location)
 

@@ -3,22 +3,23 @@
 A load writes a new folder and then publishes a note that lists the table's current folders. A load that stops
 early is never seen, and nothing that readers may be using is overwritten. An upsert writes only its own rows, so
 a day's matches do not cost a rewrite of all earlier seasons. Folders are folded together now and then.
+In a large folder each file holds a range of matches, so that a merge or a lookup reads only the files that concern it.
 """
 
-import uuid
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from passnet.operators.frames import empty_frame
+from passnet.operators.frames import empty_frame, join_null_safe
 from passnet.operators.keys import require_key
 from passnet.operators.merge import IS_NEW, changed_rows, key_bytes, may_replace, narrow_to, overlay
 from passnet.settings import MAX_GROUP_ROWS
-from passnet.sources.storage import Storage, Versions, write_parquet
+from passnet.sources.storage import OwnFolder, Storage, Versions, write_parquet
 
 # The whole table is rewritten once its later folders hold this share of the first one's rows.
 _FOLD_SHARE = 0.5
@@ -26,8 +27,8 @@ _FOLD_SHARE = 0.5
 # Until then, the later folders are folded into one whenever there are more than this many.
 _FOLD_FOLDERS = 15
 
-# A table of this many tasks' worth of rows is thinned out before it is joined to a batch.
-_NARROW_TASKS = 25
+# Beyond this many tasks' worth of rows, a folder is laid out by ranges and a table is narrowed before a join.
+_LARGE_TASKS = 5
 
 
 class MergeCounts(NamedTuple):
@@ -97,11 +98,13 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        version = self.version()
-        rows = _with_columns_of(self.schema, rows)
-        part = self._write_checked(rows)
-        self._publish(_State(version + 1, rows.schema, [part]))
-        return part.rows
+        return self._upsert(_State(self.version(), StructType.fromDDL(self.schema), []), rows, even_if_empty=True)
+
+    def insert_missing(self, rows: DataFrame) -> int:
+        """Add the rows whose key is not stored yet, null being equal to null, and return their number."""
+        state = self._state()
+        missing = join_null_safe(rows, self._rows_for(state, rows).select(*self.key), self.key, "left_anti")
+        return self._upsert(state, missing.withColumn(IS_NEW, F.lit(True)))
 
     def upsert(self, rows: DataFrame, step: int | None = None) -> int:
         """Insert ``rows`` in place of the stored rows with the same keys and return their number.
@@ -125,22 +128,39 @@ class Table:
         self._upsert(state, changes.withColumn(IS_NEW, action == "inserted").drop("action"))
         return MergeCounts(**counts.get)
 
-    def _upsert(self, state: _State, rows: DataFrame) -> int:
-        rows = _with_columns_of(state.schema, rows)
-        written = self._write_checked(rows)
-        if written.rows or not state.version:
+    def _upsert(self, state: _State, rows: DataFrame, even_if_empty: bool = False) -> int:
+        rows, folder = _with_columns_of(state.schema, rows), self._new_folder()
+        written = self._write(rows, folder)
+        if self.unique and written.rows:
+            # Older rows were checked by their own load and give way to new ones, so checking these is enough.
+            require_key(self._scan(rows.schema, written), self.key, self.path)
+        parts = []
+        if written.rows or even_if_empty or not state.version:
             schema = rows.drop(IS_NEW).schema
             parts = self._fold(schema, [*(part for part in state.parts if part.rows), written])
             self._publish(_State(state.version + 1, schema, parts, state.last_step))
+        if written not in parts:
+            folder.remove()
         return written.rows
 
     def _fold(self, schema: StructType, parts: list[_Part]) -> list[_Part]:
         first, *later = parts
         if sum(part.rows for part in later) > _FOLD_SHARE * first.rows:
-            return [self._write(self._combine(schema, parts))]
+            return [self._rewrite(schema, parts)]
         if len(later) > _FOLD_FOLDERS:
-            return [first, self._write(self._combine(schema, later))]
-        return parts
+            return [first, self._rewrite(schema, later)]
+        return [*parts[:-1], self._rewrite(schema, parts[-1:])] if self._is_large(parts[-1:]) else parts
+
+    def _rewrite(self, schema: StructType, parts: list[_Part]) -> _Part:
+        rows = self._combine(schema, parts)
+        if self._is_large(parts):
+            # The hash lets a hot match span several ranges.
+            plain = (field.name for field in schema if isinstance(field.dataType, NumericType | StringType))
+            rows = rows.repartitionByRange(self._lookup_column(), F.xxhash64(*self.key, *plain))
+        return self._write(rows, self._new_folder())
+
+    def _is_large(self, parts: list[_Part]) -> bool:
+        return sum(part.rows for part in parts) > _LARGE_TASKS * MAX_GROUP_ROWS.of(self.spark)
 
     def _state(self) -> _State:
         version, note = Versions(self.spark, self.path).current()
@@ -160,9 +180,8 @@ class Table:
         return self._combine(state.schema, state.parts).drop(IS_NEW)
 
     def _rows_for(self, state: _State, batch: DataFrame) -> DataFrame:
-        if sum(part.rows for part in state.parts) <= _NARROW_TASKS * MAX_GROUP_ROWS.of(self.spark):
-            return self._rows(state)
-        return narrow_to(self._rows(state), batch, self._lookup_column())
+        rows = self._rows(state)
+        return narrow_to(rows, batch, self._lookup_column()) if self._is_large(state.parts) else rows
 
     def _lookup_column(self) -> str:
         """Batches and lookups pick rows by this column. Files are sorted by it, so that Parquet can skip the rest."""
@@ -180,21 +199,17 @@ class Table:
         layers = [self._scan(StructType(list(schema)).add(IS_NEW, "boolean"), part) for part in parts]
         return overlay(layers, self.key, sum(part.replacing_bytes for part in parts[1:]))
 
-    def _write(self, rows: DataFrame) -> _Part:
-        folder, written = f"data-{uuid.uuid4().hex}", Observation()
+    def _new_folder(self) -> OwnFolder:
+        return OwnFolder(self.spark, self.path, "data")
+
+    def _write(self, rows: DataFrame, folder: OwnFolder) -> _Part:
+        written = Observation()
         replacing = F.when(may_replace(), key_bytes(self.key)) if IS_NEW in rows.columns else key_bytes(self.key)
         ordered = rows.sortWithinPartitions(self._lookup_column())
         measured = ordered.observe(written, F.count("*").alias("rows"), F.sum(replacing).alias("bytes"))
-        write_parquet(measured, f"{self.path}/{folder}")
+        write_parquet(measured, folder.path)
         sizes = written.get
-        return _Part(folder, sizes["rows"], sizes["bytes"] or 0)
-
-    def _write_checked(self, rows: DataFrame) -> _Part:
-        """Older rows were checked by their own load and give way to new ones, so checking these is enough."""
-        part = self._write(rows)
-        if self.unique and part.rows:
-            require_key(self._scan(rows.schema, part), self.key, self.path)
-        return part
+        return _Part(posixpath.basename(folder.path), sizes["rows"], sizes["bytes"] or 0)
 
 
 def _with_columns_of(schema: StructType | str, rows: DataFrame) -> DataFrame:

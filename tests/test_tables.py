@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from passnet.operators.keys import KeyViolation
 from passnet.operators.merge import narrow_to
+from passnet.session import applied_settings
 from passnet.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from passnet.sources import tables
 from passnet.sources.storage import Versions
@@ -139,4 +140,22 @@ def test_too_many_keys_are_not_broadcast(spark, set_limit):
     stored = frame(spark, ROW, TEN)
     set_limit(MAX_BROADCAST_BYTES, 120)
     assert narrow_to(stored, stored.where("v < 2"), "k").count() == 2
-    assert narrow_to(stored, stored.where("v < 5"), "k") is stored
+    narrowed = narrow_to(stored, stored.where("v < 5"), "k")
+    assert "Join" not in narrowed._jdf.queryExecution().toString()
+    assert_same(narrowed, TEN[:5])
+
+
+def test_a_merge_into_a_large_table_reads_only_the_files_of_its_matches(spark, tmp_path, set_limit):
+    set_limit(MAX_GROUP_ROWS, 100)
+    facts = Table(spark, str(tmp_path), "match_id STRING, n BIGINT, v BIGINT", ("match_id", "n"))
+    with applied_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        facts.replace(spark.range(8000).selectExpr("string(id % 400) AS match_id", "id AS n", "0L AS v"))
+    batch = frame(spark, facts.schema, [("7", 7, 1)])
+    assert facts.merge(batch) == (0, 1)
+
+    narrowed = facts.read_for(batch)
+    assert len(narrowed.collect()) == 20
+    assert "GreaterThanOrEqual(match_id,7)" in narrowed._jdf.queryExecution().executedPlan().toString()
+    spans = [pq.read_metadata(file).row_group(0).column(0).statistics for file in tmp_path.glob("data-*/*.parquet")]
+    assert sum(span.num_values for span in spans) == 8001
+    assert sum(span.num_values for span in spans if span.min <= "7" <= span.max) < 3000
