@@ -10,16 +10,23 @@ from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.functions.numbers import is_finite
 from passnet.graph.components import component_leaders
-from passnet.graph.iteration import GraphLoop, Step
+from passnet.graph.iteration import GraphLoop, Step, until_stable
 from passnet.graph.links import forward_and_backward, is_loop, players_on, reverse
-from passnet.graph.packed import PackedNetworks
+from passnet.graph.packed import LinkSize, PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source, on_numbers
-from passnet.graph.search import joined_search, packed_searches, source_batches
+from passnet.graph.search import (
+    FRONTIER,
+    frontier_links,
+    gather,
+    own_value,
+    packed_searches,
+    path_counts,
+    source_batches,
+)
 from passnet.operators.frames import union_all
 from passnet.operators.skew import join_summary
 from passnet.scratch import materialize
@@ -28,20 +35,22 @@ ParallelEdges = Literal["count", "collapse"]
 
 
 class _Measure(NamedTuple):
-    """What a path is worth by its length, and how much of that a link earns by its distance from the source."""
+    """Of a path of n hops, a link that starts d hops from the source earns (d / n) ** power, from ``nearest`` on."""
 
-    credit: Callable[[int], float]
-    earned: Callable[[int], float]
+    power: int
+    nearest: int
 
 
-_PLAYER = _Measure(credit=lambda length: 1.0, earned=lambda distance: float(distance > 0))
-_LINK = _Measure(credit=lambda length: 1.0, earned=lambda distance: 1.0)
-_SCALED = _Measure(credit=lambda length: 1.0 / length, earned=float)
+_PLAYER = _Measure(power=0, nearest=1)
+_LINK = _Measure(power=0, nearest=0)
+_SCALED = _Measure(power=1, nearest=1)
 
 _PLAYER_FLOW = "player STRING, flow DOUBLE"
 
 
-def betweenness(links: DataFrame, by: Sequence[str] = (), parallel_edges: ParallelEdges = "count") -> DataFrame:
+def betweenness(
+    links: DataFrame, by: Sequence[str] = (), parallel_edges: ParallelEdges = "count", stored: LinkSize | None = None
+) -> DataFrame:
     """Each player's exact ``betweenness``.
 
     With 'count', a pair that is linked in three matches gives three paths; with 'collapse', one.
@@ -52,6 +61,7 @@ def betweenness(links: DataFrame, by: Sequence[str] = (), parallel_edges: Parall
         _PLAYER_FLOW,
         partial(_packed_player_flows, measure=_PLAYER),
         on_numbers(partial(_joined_player_flows, measure=_PLAYER), "player"),
+        stored,
     )
     return flows.groupBy(*by, "player").agg(F.sum("flow").alias("betweenness"))
 
@@ -63,7 +73,7 @@ def link_betweenness(links: DataFrame, by: Sequence[str] = (), parallel_edges: P
         by,
         "src STRING, dst STRING, flow DOUBLE",
         _packed_link_flows,
-        on_numbers(partial(_joined_flows, measure=_LINK), "src", "dst"),
+        on_numbers(_joined_link_flows, "src", "dst"),
     )
     return flows.groupBy(*by, "src", "dst").agg(F.sum("flow").alias("betweenness"))
 
@@ -107,11 +117,11 @@ def _packed_flows(graph: PackedNetworks, measure: _Measure) -> np.ndarray:
     flows = np.zeros(len(graph.src))
     for cells, levels in packed_searches(graph):
         dependency = np.zeros(cells)
-        for length in range(len(levels) - 1, 0, -1):
+        for length in range(len(levels) - 1, measure.nearest, -1):
             level = levels[length]
-            flow = level.share * (measure.credit(length) + dependency[level.head])
+            flow = level.share * (length**-measure.power + dependency[level.head])
             np.add.at(dependency, level.tail, flow)
-            np.add.at(flows, level.link, flow * measure.earned(length - 1))
+            np.add.at(flows, level.link, flow * (length - 1) ** measure.power)
     return flows
 
 
@@ -125,36 +135,55 @@ def _packed_link_flows(graph: PackedNetworks) -> Iterator[pa.RecordBatch]:
 
 
 def _joined_player_flows(links: DataFrame, by: Sequence[str], measure: _Measure) -> DataFrame:
-    flows = _joined_flows(links, by, measure).select(*by, F.col("src").alias("player"), "flow")
-    return flows.unionByName(players_on(links, by).withColumn("flow", F.lit(0.0)))
+    def earned(pairs: DataFrame, _: Step) -> DataFrame:
+        flow = (F.col("dependency") * F.col("hops") ** measure.power).alias("flow")
+        return pairs.where(F.col("hops") >= measure.nearest).select("player", flow)
 
+    return _joined_flows(links, by, measure, earned).unionByName(players_on(links).withColumn("flow", F.lit(0.0)))
 
-def _joined_flows(links: DataFrame, by: Sequence[str], measure: _Measure) -> DataFrame:
-    count = F.sum(F.col("paths") * F.col("weight"))
-    paths = F.when(is_finite(count), count).otherwise(F.raise_error("too many shortest paths to count"))
-    loop = GraphLoop(links, per_source=True)
-    slim = loop.links.select(*by, "src", "dst", "weight")
-    total = slim.withColumnRenamed("weight", "flow").limit(0)
-    with loop.sending_along(slim, by) as send, loop.sending_along(reverse(slim), by) as send_back:
+
+def _joined_link_flows(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    def earned(pairs: DataFrame, send: Step) -> DataFrame:
+        before = (F.col("hops") - 1).alias("hops")
+        heads = pairs.select("source", F.col("player").alias("neighbour"), before, _log_offer(_LINK).alias("offer"))
+        on_paths = send(pairs.withColumn("changed", F.lit(True))).join(heads, ["source", "neighbour", "hops"])
+        flow = F.exp(F.col("log_paths") + F.col("log_weight") + F.col("offer"))
+        return on_paths.select("player", "neighbour", flow).toDF("src", "dst", "flow")
+
+    return _joined_flows(links, by, _LINK, earned)
+
+
+def _joined_flows(
+    links: DataFrame, by: Sequence[str], measure: _Measure, earned: Callable[[DataFrame, Step], DataFrame]
+) -> DataFrame:
+    """Search from each batch of sources and back, and sum the ``flow`` that is ``earned`` before storing any of it."""
+    loop, sums = GraphLoop(links, per_source=True), []
+    with (
+        loop.sending_along(frontier_links(loop.links), FRONTIER, kept_by="source") as send,
+        loop.sending_along(frontier_links(reverse(loop.links)), FRONTIER, kept_by="source") as send_back,
+    ):
         for sources in source_batches(loop.links, by):
-            levels = joined_search(send, sources.withColumn("paths", F.lit(1.0)), by, paths.alias("paths"))
-            flows = union_all([total, *_flows_back(send_back, levels, by, measure)])
-            total = materialize(flows.groupBy(*by, "src", "dst").agg(F.sum("flow").alias("flow")))
-    return loop.result(total)
-
-
-def _flows_back(send_back: Step, levels: list[DataFrame], by: Sequence[str], measure: _Measure) -> Iterator[DataFrame]:
-    """Walk a search from its last level to its first, and give what the links of each level earn."""
-    pair = [*by, "source", "player"]
-    heads = levels[-1].withColumn("dependency", F.lit(0.0))
-    for length in range(len(levels) - 1, 0, -1):
-        per_path = (measure.credit(length) + F.col("dependency")) / F.col("paths")
-        offered = send_back(heads.select(*pair, per_path.alias("per_path")))
-        at_tails = offered.withColumns({"dst": F.col("player"), "player": F.col("neighbour")})
-        flow = (F.col("paths") * F.col("weight") * F.col("per_path")).alias("flow")
-        tails = levels[length - 1].hint("merge")
-        flows = materialize(at_tails.join(tails, pair).select(*pair, "dst", flow))
-        earned = F.col("flow") * measure.earned(length - 1)
-        yield flows.select(*by, F.col("player").alias("src"), "dst", earned.alias("flow"))
-        dependencies = flows.groupBy(*pair).agg(F.sum("flow").alias("dependency"))
-        heads = tails.join(dependencies, pair, "left").fillna({"dependency": 0.0})
+            flows = union_all([earned(_dependencies(send_back, path_counts(send, sources), measure), send), *sums])
+            sums = [materialize(flows.groupBy(*flows.drop("flow").columns).agg(F.sum("flow").alias("flow")))]
+    return loop.result(sums[0])
+
+
+def _dependencies(send_back: Step, pairs: DataFrame, measure: _Measure) -> DataFrame:
+    """Walk a search from its last level to its first. A pair's ``turn`` counts down to the step in which it sends."""
+    turn = F.col("turn")
+    own = {name: own_value(name) for name in ("hops", "log_paths", "dependency", "turn")}
+    received = F.coalesce(F.when(turn == 1, F.exp(F.col("log_paths") + F.col("arrived"))), "dependency")
+    updated = {"dependency": received, "turn": turn - 1, "changed": (turn == 1) & (F.col("hops") > measure.nearest)}
+
+    def step(state: DataFrame) -> DataFrame:
+        sent = send_back(state.withColumn("offer", F.when(F.col("changed"), _log_offer(measure))))
+        return gather(sent, F.col("offer") + F.col("log_weight"), own).withColumns(updated).drop("arrived")
+
+    first_turn = (pairs.agg(F.max("hops")).first()[0] or 1) - F.col("hops")
+    start = pairs.withColumns({"dependency": F.lit(0.0), "turn": first_turn, "changed": first_turn == 0})
+    return until_stable(start, step)
+
+
+def _log_offer(measure: _Measure) -> Column:
+    """What a pair hands back for each shortest path to it."""
+    return F.log(F.col("hops") ** -measure.power + F.col("dependency")) - F.col("log_paths")

@@ -1,6 +1,7 @@
 """Communities of players who mostly pass among themselves, by the Louvain method (Blondel et al., 2008)."""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,6 @@ from passnet.graph.links import between_leaders, final_leaders, is_loop, name_gr
 from passnet.operators.skew import join_summary
 from passnet.scratch import materialize, materialize_measured
 
-_MAX_SWEEPS = 20
-
 # Players move at once, so two could swap communities for ever. A move to a larger community is always made. One to
 # a smaller community waits during the first sweeps, and after those in one sweep out of so many.
 _GATHERING_SWEEPS = 2
@@ -47,12 +46,13 @@ def _move_players(loop: GraphLoop, graph: DataFrame, min_gain: float) -> tuple[D
     progress = {"modularity": F.sum("modularity"), "gain": F.sum("gain")}
     with loop.sending_along(links) as send:
         sweep = _sweep(send, summed["total"] or 1.0)
-        for number in range(_MAX_SWEEPS):
+        for number in count():
             state, measured = materialize_measured(sweep(state, number), **progress)
-            seen.append((round(measured["modularity"] or 0, 9), state))
-            if (measured["gain"] or 0) < min_gain:
+            seen.append((round(measured["modularity"] or 0, 9), number, state))
+            modularity, peak, best = max(seen, key=lambda outcome: outcome[0])
+            # Moves that undo each other promise a gain for ever, so a level also ends once the modularity stops rising.
+            if (measured["gain"] or 0) < min_gain or number - peak >= _RESTING:
                 break
-    modularity, best = max(seen, key=lambda outcome: outcome[0])
     return best.select("player", F.col("before").alias("leader")), modularity - seen[0][0]
 
 

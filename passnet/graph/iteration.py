@@ -11,10 +11,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passnet.graph.packed import LinkSize
 from passnet.operators.frames import empty_frame
+from passnet.operators.merge import key_bytes
 from passnet.scratch import Succession, materialize_measured
 from passnet.session import derive_session
-from passnet.settings import MAX_GROUP_ROWS, MAX_SEARCH_PAIRS
+from passnet.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_SEARCH_PAIRS
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -33,28 +35,40 @@ class GraphLoop:
     the state has a row for each source at each player, which makes it far larger than the links.
     """
 
-    def __init__(self, links: DataFrame, per_source: bool = False):
+    def __init__(self, links: DataFrame, per_source: bool = False, stored: LinkSize | None = None):
         self._caller, self._per_source = links.sparkSession, per_source
-        senders = F.approx_count_distinct("src") if per_source else F.lit(0)
-        stored, measured = materialize_measured(links, senders=senders)
+        if stored and not per_source:
+            measured = {"rows": stored.rows, "senders": 0}
+        else:
+            senders = F.approx_count_distinct("src") if per_source else F.lit(0)
+            links, measured = materialize_measured(links, senders=senders)
         self._size = measured["rows"]
         pairs = min(measured["senders"] ** 2, MAX_SEARCH_PAIRS.of(self._caller))
-        self.links = _move_to(_sized_session(self._caller, max(self._size, pairs)), stored)
+        self.links = _move_to(_sized_session(self._caller, max(self._size, pairs)), links)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the caller's session."""
         return _move_to(self._caller, rows)
 
     @contextmanager
-    def sending_along(self, links: DataFrame, by: Sequence[str] = ()) -> Iterator[Step]:
+    def sending_along(self, links: DataFrame, by: Sequence[str] = (), kept_by: str | None = None) -> Iterator[Step]:
         """Lay out ``links``, which derive from the loop's own, and give a function that sends a state along them.
 
         The function joins each state row to the links that leave its ``player``; their far end is ``neighbour``.
         The links are partitioned by player once and cached, so an iteration shuffles only the state. The links
         of a hub are salted into shards for several tasks, and its state row goes to each of them.
+
+        A state that is far larger than the links is better ``kept_by`` one of its columns. If the links are within
+        ``MAX_BROADCAST_BYTES``, they then come to the state, and an iteration needs no shuffle at all.
         """
         sender = [*by, "player"]
         links = links.withColumnsRenamed({"src": "player", "dst": "neighbour"})
+        if kept_by:
+            links, measured = materialize_measured(links, bytes=F.sum(key_bytes(links.columns)))
+            if (measured["bytes"] or 0) <= MAX_BROADCAST_BYTES.of(self._caller):
+                # Spark drops a repartitioning of rows that are partitioned like that already.
+                yield lambda state: state.repartition(kept_by).join(F.broadcast(links), sender)
+                return
         hubs = self._hubs(links, sender)
         key = sender if hubs is None else [*sender, "_shard"]
 

@@ -5,6 +5,7 @@ step. Here Spark shuffles each one to a task, which lays the networks that it ge
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passnet.scratch import materialize_measured
+
 # Size of a packed link apart from its two names.
 _LINK_OVERHEAD_BYTES = 48
 
@@ -23,6 +26,19 @@ _UNSLICED_LINKS = 500
 _EXPANSION_LIMIT = 400_000
 
 
+class LinkSize(NamedTuple):
+    """The size of links that are stored already, so that an algorithm need not write or measure them again."""
+
+    rows: int
+    bytes: int
+
+
+def store_links(links: DataFrame) -> tuple[DataFrame, LinkSize]:
+    """Compute links once for several algorithms."""
+    stored, measured = materialize_measured(links, bytes=F.sum(packed_bytes()))
+    return stored, LinkSize(measured["rows"], measured["bytes"] or 0)
+
+
 def packed_bytes() -> Column:
     """What a link adds to the size of its packed network."""
     return F.octet_length("src") + F.octet_length("dst") + _LINK_OVERHEAD_BYTES
@@ -86,6 +102,14 @@ class PackedNetworks:
         own_slice, slices = (batch[name].to_numpy()[of_wanted] for name in ("_slice", "_slices"))
         self._sources = wanted[(np.arange(len(wanted)) - np.searchsorted(of_wanted, of_wanted)) % slices == own_slice]
 
+    @classmethod
+    def searched_from(cls, links: pa.StructArray, sources: pa.Array) -> "PackedNetworks":
+        """One network, in which this task takes the players named in ``sources``."""
+        whole = {"_links": pa.ListArray.from_arrays([0, len(links)], links), "_slice": [0], "_slices": [1]}
+        graph = cls(pa.record_batch(whole))
+        graph._sources = np.flatnonzero(pc.is_in(graph.names, sources))
+        return graph
+
     def source_chunks(self) -> list[np.ndarray]:
         """This task's share of the sources, in chunks whose searches fit in memory together."""
         first, stop = self._component_links(self._sources)
@@ -135,12 +159,10 @@ def in_tasks(links: DataFrame, by: Sequence[str], kernel: Kernel, columns: str,
     A kernel that searches from every source is spread over ``search_tasks`` tasks: a larger
     network is copied to several of them, and each takes a slice of its sources.
     """
-    from_source = F.col("from_source") if "from_source" in links.columns else F.lit(True)
-    link = F.struct("src", "dst", F.col("weight").cast("double").alias("weight"), from_source.alias("from_source"))
     slices = F.least(F.ceil(F.sqrt(F.size("_links") / _UNSLICED_LINKS)), F.lit(max(search_tasks, 1)))
     packed = (
         links.groupBy(*by)
-        .agg(F.collect_list(link).alias("_links"))
+        .agg(F.collect_list(_packed_link(links)).alias("_links"))
         .where(F.size("_links") > 0)
         .withColumn("_slices", slices)
         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
@@ -156,3 +178,23 @@ def in_tasks(links: DataFrame, by: Sequence[str], kernel: Kernel, columns: str,
 
     keys = (f"`{name}` {links.schema[name].dataType.simpleString()}" for name in by)
     return packed.mapInArrow(run, ", ".join([*keys, columns]))
+
+
+def against_broadcast(links: DataFrame, kernel: Kernel, columns: str, tasks: int) -> DataFrame:
+    """Search one stored network, whose size has been checked, from every source.
+
+    The state of such a search is far larger than the links. So Spark deals the sources out to
+    ``tasks`` tasks, each source's state stays in its task, and the links are broadcast to it.
+    """
+    network = links.sparkSession.sparkContext.broadcast(links.select(_packed_link(links)).toArrow()[0].combine_chunks())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from kernel(PackedNetworks.searched_from(network.value, batch["src"]))
+
+    return links.where("from_source").select("src").repartition(tasks, "src").distinct().mapInArrow(run, columns)
+
+
+def _packed_link(links: DataFrame) -> Column:
+    from_source = F.col("from_source") if "from_source" in links.columns else F.lit(True)
+    return F.struct("src", "dst", F.col("weight").cast("double").alias("weight"), from_source.alias("from_source"))

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from passnet.functions.numbers import SCORE_PLACES, best_score_first
 from passnet.graph.iteration import GraphLoop, Step, is_own, receiver
 from passnet.graph.links import players_on, with_loops
-from passnet.graph.packed import PackedNetworks
+from passnet.graph.packed import LinkSize, PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source
 from passnet.graph.search import source_batches
 from passnet.operators.frames import union_all
 from passnet.operators.ranking import top
 from passnet.operators.skew import join_summary
-from passnet.scratch import materialize, materialize_measured
+from passnet.scratch import Succession, materialize_measured
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -42,20 +42,24 @@ def base_score(damping: float = DAMPING) -> float:
 
 
 def pagerank(
-    links: DataFrame, by: Sequence[str] = (), damping: float = DAMPING, iterations: int = ITERATIONS
+    links: DataFrame,
+    by: Sequence[str] = (),
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+    stored: LinkSize | None = None,
 ) -> DataFrame:
     """Each player's ``pagerank`` after exactly ``iterations`` simultaneous updates from the base score."""
     with_joins = partial(_pagerank_with_joins, damping=damping, iterations=iterations)
     slim = links.select(*by, "src", "dst", "weight")
     if not by:
-        return with_joins(slim, by)
+        return with_joins(slim, by, stored=stored)
     kernel = partial(_packed_pagerank, damping=damping, iterations=iterations)
-    return by_network_size(slim, by, "player STRING, pagerank DOUBLE", kernel, with_joins)
+    return by_network_size(slim, by, "player STRING, pagerank DOUBLE", kernel, with_joins, stored=stored)
 
 
-def top_playmakers(links: DataFrame, by: Sequence[str], count: int = 5) -> DataFrame:
+def top_playmakers(links: DataFrame, by: Sequence[str], count: int = 5, stored: LinkSize | None = None) -> DataFrame:
     """Each network's ``count`` best players by PageRank, with their ``place``."""
-    best = top(pagerank(links, by), count, [best_score_first("pagerank"), "player"], by)
+    best = top(pagerank(links, by, stored=stored), count, [best_score_first("pagerank"), "player"], by)
     return best.select(*by, "place", "player", "pagerank")
 
 
@@ -123,15 +127,18 @@ def _update(send: Step, keys: Sequence[str], base: Column, damping: float) -> St
 
 
 def _iterate(update: Step, scores: DataFrame, iterations: int) -> DataFrame:
+    states = Succession()
     for left in reversed(range(iterations)):
         scores = update(scores)
         if left % _ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores.drop("change"))
+            scores, _ = states.advance(scores.drop("change"))
     return scores
 
 
-def _pagerank_with_joins(links: DataFrame, by: Sequence[str], damping: float, iterations: int) -> DataFrame:
-    loop, base = GraphLoop(links), F.lit(base_score(damping))
+def _pagerank_with_joins(
+    links: DataFrame, by: Sequence[str], damping: float, iterations: int, stored: LinkSize | None = None
+) -> DataFrame:
+    loop, base = GraphLoop(links, stored=stored), F.lit(base_score(damping))
     start = players_on(loop.links, by).withColumn("pagerank", base)
     with loop.sending_along(_transitions(loop.links, by), by) as send:
         return loop.result(_iterate(_update(send, by, base, damping), start, iterations))

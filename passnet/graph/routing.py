@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from passnet.graph.components import component_leaders
 from passnet.graph.links import players_on, with_end_values
-from passnet.graph.packed import Kernel, in_tasks, packed_bytes
+from passnet.graph.packed import Kernel, LinkSize, against_broadcast, in_tasks, packed_bytes
 from passnet.operators.frames import union_all
 from passnet.operators.skew import split_groups
 from passnet.scratch import materialize
@@ -27,24 +27,33 @@ def by_network_size(
     with_joins: WithJoins,
     per_source: bool = False,
     limit_share: float = 1,
+    stored: LinkSize | None = None,
 ) -> DataFrame:
     """Apply ``kernel`` to the networks within ``limit_share`` of ``MAX_NETWORK_BYTES``, and ``with_joins`` to the rest.
 
     Both give ``by`` and ``columns`` (DDL), and both give the same result for the same network.
     """
-    spark = links.sparkSession
-    split = split_groups(links, by, packed_bytes(), int(limit_share * MAX_NETWORK_BYTES.of(spark)))
-    results = []
+    spark, results = links.sparkSession, []
+    limit = int(limit_share * MAX_NETWORK_BYTES.of(spark))
+    split = split_groups(links, by, packed_bytes(), limit, stored and stored.bytes)
     if split.ordinary is not None:
         search_tasks = task_count(spark, split.total_size) if per_source else 0
-        results.append(in_tasks(split.ordinary, by, kernel, columns, search_tasks))
+        if per_source and not by:
+            results.append(against_broadcast(split.ordinary, kernel, columns, search_tasks))
+        else:
+            results.append(in_tasks(split.ordinary, by, kernel, columns, search_tasks))
     if split.oversized is not None:
         results.append(with_joins(split.oversized, by))
     return union_all(results)
 
 
 def from_every_source(
-    links: DataFrame, by: Sequence[str], columns: str, kernel: Kernel, with_joins: WithJoins
+    links: DataFrame,
+    by: Sequence[str],
+    columns: str,
+    kernel: Kernel,
+    with_joins: WithJoins,
+    stored: LinkSize | None = None,
 ) -> DataFrame:
     """Route a search from every player, or from those on links where ``from_source`` is true.
 
@@ -61,7 +70,9 @@ def from_every_source(
     if "from_source" not in links.columns:
         links = links.withColumn("from_source", F.lit(True))
     slim = links.select(*by, "src", "dst", "weight", "from_source")
-    return by_network_size(slim, by, columns, kernel, by_component, per_source=True, limit_share=_SPLIT_SHARE)
+    return by_network_size(
+        slim, by, columns, kernel, by_component, per_source=True, limit_share=_SPLIT_SHARE, stored=stored
+    )
 
 
 def on_numbers(search: WithJoins, *player_columns: str) -> WithJoins:

@@ -1,20 +1,27 @@
-"""Breadth-first search from many sources at once, over packed networks and with joins."""
+"""Breadth-first search from many sources at once, over packed networks and with joins.
 
-from collections.abc import Iterator, Sequence
+Numbers of shortest paths multiply along a path and soon exceed any double, so both ways keep their logarithms.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.graph.iteration import Step, receiver
+from passnet.graph.iteration import Step, is_own, receiver, until_stable
+from passnet.graph.links import is_loop, players_on
 from passnet.graph.packed import PackedNetworks
 from passnet.operators.frames import union_all
 from passnet.scratch import materialize, materialize_measured
 from passnet.settings import MAX_SEARCH_PAIRS
 
-# Path counts multiply along a path. Only their ratios matter, so beyond this they are scaled down.
-_MOST_PATHS = 1e200
+# Logarithms within a band of this width can be summed as plain doubles.
+_BAND = 500.0
+
+# Links and states of a search with joins meet on the player and on whether the player is on the frontier.
+FRONTIER = ["changed"]
 
 
 class Level(NamedTuple):
@@ -32,9 +39,10 @@ class Level(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """For each cell: its number of shortest paths, whether it is still to be reached, and one link that reached it."""
+    """For each cell: its paths, room to sum those that arrive, whether it is yet to be reached, and a link to it."""
 
-    paths: np.ndarray
+    log_paths: np.ndarray
+    sums: np.ndarray
     unseen: np.ndarray
     entrance: np.ndarray
 
@@ -44,36 +52,36 @@ def packed_searches(graph: PackedNetworks) -> Iterator[tuple[int, list[Level]]]:
 
     A link's weight is the number of parallel edges that it stands for.
     """
+    log_weight = np.log(graph.weight)
     for sources in graph.source_chunks():
         base, cells = graph.cells(sources)
-        search = _Search(np.zeros(cells), np.ones(cells, bool), np.empty(cells, np.int64))
-        search.paths[base + sources], search.unseen[base + sources] = 1, False
+        search = _Search(np.zeros(cells), np.zeros(cells), np.ones(cells, bool), np.empty(cells, np.int64))
+        search.unseen[base + sources] = False
         nothing = sources[:0]
         levels = [Level(base + sources, sources, sources, nothing, nothing, nothing, nothing)]
-        while len((level := _next_level(graph, levels[-1], search)).cell):
+        while len((level := _next_level(graph, log_weight, levels[-1], search)).cell):
             levels.append(level)
         yield cells, levels
 
 
-def _next_level(graph: PackedNetworks, last: Level, search: _Search) -> Level:
-    paths, unseen, entrance = search
+def _next_level(graph: PackedNetworks, log_weight: np.ndarray, last: Level, search: _Search) -> Level:
+    log_paths, sums, unseen, entrance = search
     row, link = graph.links_from(last.vertex)
     head = (last.cell - last.vertex)[row] + graph.dst[link]
     onward = np.flatnonzero(unseen[head])
     row, link, head = row[onward], link[onward], head[onward]
     tail = last.cell[row]
-    arriving = paths[tail] * graph.weight[link]
-    np.add.at(paths, head, arriving)
+    arriving = log_paths[tail] + log_weight[link]
+    np.maximum.at(log_paths, head, arriving)
+    relative = np.exp(arriving - log_paths[head])
+    np.add.at(sums, head, relative)
 
     entrance[head] = link
     once = np.flatnonzero(entrance[head] == link)
     cell = head[once]
     unseen[cell] = False
-    level = Level(cell, graph.dst[link[once]], last.source[row[once]], link, tail, head, arriving / paths[head])
-    if paths[cell].max(initial=0) > _MOST_PATHS:
-        crowded = cell[np.isin(level.source, level.source[paths[cell] > _MOST_PATHS])]
-        paths[crowded] = np.maximum(paths[crowded] / _MOST_PATHS, np.finfo(float).tiny)
-    return level
+    log_paths[cell] += np.log(sums[cell])
+    return Level(cell, graph.dst[link[once]], last.source[row[once]], link, tail, head, relative / sums[head])
 
 
 def source_batches(links: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
@@ -89,6 +97,53 @@ def source_batches(links: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
         yield sources.where(F.pmod(F.xxhash64("source"), batches) == batch).withColumn("player", F.col("source"))
 
 
+def frontier_links(links: DataFrame) -> DataFrame:
+    """Numbered links as a state meets them: all for a player on the frontier, and for any other just a loop to stay."""
+    onward = links.where(~is_loop()).select("src", "dst", F.log("weight").alias("log_weight"))
+    loops = players_on(links).select("player", "player", F.lit(0.0), F.explode(F.lit([True, False])))
+    return onward.withColumn("changed", F.lit(True)).union(loops)
+
+
+def hop_counts(send: Step, sources: DataFrame) -> DataFrame:
+    """The ``hops`` of each pair of a ``source`` and a ``player`` whom it reaches, along ``frontier_links``.
+
+    All pairs reached so far are one state, which carries itself from level to level. While the links are broadcast,
+    it stays partitioned by source, and several levels run in one stage.
+    """
+    reached = _hops().alias("hops"), (~F.bool_or(is_own())).alias("changed")
+    return until_stable(_start(sources), lambda state: send(state).groupBy("source", receiver()).agg(*reached))
+
+
+def path_counts(send: Step, sources: DataFrame) -> DataFrame:
+    """Like ``hop_counts``, with the logarithm of each pair's number of shortest paths as ``log_paths``."""
+    arriving, own = F.col("log_paths") + F.col("log_weight"), {"hops": _hops(), "known": own_value("log_paths")}
+    counted = F.coalesce("known", "arrived").alias("log_paths"), F.isnull("known").alias("changed")
+
+    def step(state: DataFrame) -> DataFrame:
+        return gather(send(state), arriving, own).select("source", "player", "hops", *counted)
+
+    return until_stable(_start(sources).withColumn("log_paths", F.lit(0.0)), step)
+
+
+def own_value(column: str) -> Column:
+    """Of the rows sent to a pair, the value in its own."""
+    return F.min(F.when(is_own(), F.col(column)))
+
+
+def gather(sent: DataFrame, logarithm: Column, least: Mapping[str, Column]) -> DataFrame:
+    """For each pair, the logarithm of the sum that ``arrived`` over links, if any did, and the minima in ``least``.
+
+    Values are summed by band. Only the two highest bands can matter, and of those one is even and one odd.
+    """
+    band = F.when(~is_own(), F.floor(logarithm / _BAND))
+    in_band = (F.log(F.sum(F.exp(logarithm - band * _BAND))) + band * _BAND).alias("in_band")
+    minima = (minimum.alias(name) for name, minimum in least.items())
+    bands = sent.groupBy("source", receiver(), band.alias("band")).agg(in_band, *minima)
+    even, odd = (F.max(F.when(F.pmod("band", 2) == parity, F.col("in_band"))) for parity in (0, 1))
+    arrived = F.greatest(even, odd) + F.coalesce(F.log1p(F.exp(-F.abs(even - odd))), F.lit(0.0))
+    return bands.groupBy("source", "player").agg(arrived.alias("arrived"), *(F.min(name).alias(name) for name in least))
+
+
 def joined_search(send: Step, start: DataFrame, by: Sequence[str], *carried: Column) -> list[DataFrame]:
     """The pairs of ``source`` and ``player`` at each distance, from ``start`` at 0.
 
@@ -106,3 +161,11 @@ def joined_search(send: Step, start: DataFrame, by: Sequence[str], *carried: Col
         if not measured["rows"]:
             return levels
         levels.append(level)
+
+
+def _start(sources: DataFrame) -> DataFrame:
+    return sources.select("source", "player", F.lit(0).alias("hops"), F.lit(True).alias("changed"))
+
+
+def _hops() -> Column:
+    return F.min(F.col("hops") + (~is_own()).cast("int"))

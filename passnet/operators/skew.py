@@ -20,10 +20,16 @@ class GroupSplit(NamedTuple):
     total_size: int
 
 
-def split_groups(rows: DataFrame, keys: Sequence[str], row_size: Column, limit: int) -> GroupSplit:
-    """Compute ``rows`` once and set apart the groups whose ``row_size`` sums to more than ``limit``."""
-    rows, measured = materialize_measured(rows, size=F.sum(row_size))
-    total = measured["size"] or 0
+def split_groups(
+    rows: DataFrame, keys: Sequence[str], row_size: Column, limit: int, total: int | None = None
+) -> GroupSplit:
+    """Set apart the groups whose ``row_size`` sums to more than ``limit``.
+
+    ``rows`` are computed once and stored, unless they are stored already and their ``total`` size is given.
+    """
+    if total is None:
+        rows, measured = materialize_measured(rows, size=F.sum(row_size))
+        total = measured["size"] or 0
     if total <= limit:
         return GroupSplit(rows, None, total)
     if not keys:

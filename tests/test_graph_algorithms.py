@@ -16,7 +16,7 @@ from passnet.graph.distances import closeness
 from passnet.graph.links import links_of, name_groups
 from passnet.graph.pagerank import NotConverged, converged_pagerank, pagerank, personal_pagerank
 from passnet.graph.removal import removal_impact
-from passnet.settings import MAX_GROUP_ROWS, MAX_NETWORK_BYTES, MAX_SEARCH_PAIRS
+from passnet.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_NETWORK_BYTES, MAX_SEARCH_PAIRS
 from tests.brute_force import graphs
 from tests.support import assert_same, frame, tuples
 
@@ -93,6 +93,7 @@ def test_an_oversized_network_gets_the_same_scores_from_joins(spark, set_limit,
 def test_sources_are_searched_in_batches_and_hubs_in_shards(spark, set_limit):
     for limit, value in ((MAX_NETWORK_BYTES, 100), (MAX_SEARCH_PAIRS, 30), (MAX_GROUP_ROWS, 2)):
         set_limit(limit, value)
+    set_limit(MAX_BROADCAST_BYTES, 0)
     assert_as_defined(spark, betweenness, {"star": parse("HA1 HB1 HC1 HD1 HE1 AH1 BH1 BH1 CH1 AB1")})
 
 
@@ -108,6 +109,21 @@ def test_path_counts_beyond_the_range_of_a_double(spark):
     assert_same(betweenness(links(spark, edges)), [(name, float(n * (499 - n))) for n, name in enumerate(names)])
 
 
+@pytest.mark.parametrize("network_bytes", [100, MAX_NETWORK_BYTES.default])
+def test_huge_and_few_path_counts_side_by_side_in_tasks_and_with_joins(spark, set_limit, network_bytes):
+    set_limit(MAX_NETWORK_BYTES, network_bytes)
+    routes = {"SABT": 1e200, "SCDT": 2e200, "SEFG": 1.0}
+    edges = [(src, dst, count) for route, count in routes.items() for src, dst in pairwise(route)]
+    scores = betweenness(frame(spark, "src STRING, dst STRING, edge_count DOUBLE", edges))
+    expected = {"AB": 1 + 1 / 9, "CD": 1 + 8 / 9, "EF": 2.0, "STG": 0.0}
+    assert_same(scores, [(player, score) for players, score in expected.items() for player in players])
+
+
+def test_no_task_gathers_a_whole_graph_for_its_searches(spark):
+    for algorithm in (betweenness, closeness):
+        assert "SinglePartition" not in algorithm(links(spark, parse("AB1 BC1")))._jdf.queryExecution().toString()
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.text("ab ", max_size=2), st.text("ab ", max_size=2), st.integers(1, 2**40)), min_size=8))
 def test_scaling_weights_changes_no_score(spark, edges):
