@@ -1,19 +1,20 @@
 """Tables kept current from a live feed of events.
 
-By default rows count however late they come, so Spark keeps its state for ever. Where a feed promises a bound,
-``max_lateness``, such as '8 days', lets Spark forget older events. A row that breaks the promise may then be lost.
+Rows count however late they come. A job that must remember single events for that keeps them in a table, of which a
+batch reads only its own matches, and so holds no state in Spark that would grow with the feed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from passnet.functions import events as event
 from passnet.operators.keys import has_null
 from passnet.operators.passes import completed_passes
-from passnet.operators.skew import join_summary, thin_copies
+from passnet.operators.skew import join_summary
 from passnet.schemas import FACT_KEY, PASS_COUNTS
 from passnet.scratch import materialize, scratch_scope
 from passnet.sources.tables import Table
@@ -23,6 +24,8 @@ _SIDE = ("match_id", "team")
 _WINDOWS = "match_id STRING, team STRING, window_start TIMESTAMP, attempts BIGINT, completed BIGINT, late BIGINT"
 _SPELLS = "match_id STRING, team STRING, first_time TIMESTAMP, last_time TIMESTAMP, passes BIGINT"
 _RECEIPTS = "match_id STRING, pass_event_id BIGINT, receipt_event_id BIGINT, recipient STRING"
+_SEEN_PASSES = "match_id STRING, passer STRING, recipient STRING, team STRING, event_id BIGINT"
+_SEEN_TOUCHES = "match_id STRING, recipient STRING, slot BIGINT, is_pass BOOLEAN, event_id BIGINT, event_time TIMESTAMP"
 
 _DAY_SECONDS = 86_400
 
@@ -47,17 +50,25 @@ def spell_table(spark: SparkSession, table_dir: str) -> Table:
 
 def read_receipts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The pairs that ``keep_pass_receipts`` has written."""
-    return spark.read.schema(_RECEIPTS).parquet(table_dir)
+    return _set_table(spark, table_dir, _RECEIPTS).read()
 
 
-def keep_pass_counts(
-    events: DataFrame, table_dir: str, interval: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
-    """Count completed passes per match, passer, recipient and team. An event that is delivered again counts once."""
-    group = [*FACT_KEY, "team"]
-    passes = _with_watermark(thin_copies(completed_passes(events, "event_id", "event_time")), max_lateness)
-    counts = _first_of(passes, [*group, "event_id"], max_lateness).groupBy(*group).agg(F.count("*").alias("pass_count"))
-    return _keep_totals(counts, live_count_table(events.sparkSession, table_dir), interval)
+def keep_pass_counts(events: DataFrame, table_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Count completed passes per match, passer, recipient and team. An event that is delivered again counts once.
+
+    A batch recounts the matches that it touches from their distinct passes, so a replayed one does no harm.
+    """
+    spark = events.sparkSession
+    seen, counts = _set_table(spark, f"{table_dir}/seen", _SEEN_PASSES), live_count_table(spark, table_dir)
+
+    def count(passes: DataFrame, _: int) -> None:
+        with scratch_scope(spark):
+            arrived = materialize(passes.distinct())
+            seen.insert_missing(arrived)
+            groups = _touched(seen, arrived, ["match_id"]).groupBy(*counts.key)
+            counts.upsert(groups.agg(F.count("*").alias("pass_count")))
+
+    return run_stream(spark, completed_passes(events, "event_id").writeStream.foreachBatch(count), table_dir, interval)
 
 
 def keep_team_windows(
@@ -68,11 +79,15 @@ def keep_team_windows(
     minutes: int = 15,
     grace_minutes: int = 10,
 ) -> StreamingQuery:
-    """Count each team's passes per window of event time, and those that came over ``grace_minutes`` after its end."""
+    """Count each team's passes per window of event time, and those that came over ``grace_minutes`` after its end.
+
+    Spark keeps three counters for each window. Where a feed promises a bound, ``max_lateness``, such
+    as '8 days', lets it forget older windows. A row that breaks the promise may then be lost.
+    """
     end = (event.time_slot("event_time", 60 * minutes) + 1) * (60 * minutes)
     is_late = F.col("received_at") > F.timestamp_seconds(end + 60 * grace_minutes)
     windows = (
-        _with_watermark(events, max_lateness)
+        (events.withWatermark("event_time", max_lateness) if max_lateness else events)
         .where(event.is_pass())
         .groupBy(event.match_id(), event.team(), F.window("event_time", f"{minutes} minutes"))
         .agg(
@@ -105,55 +120,57 @@ def keep_passing_spells(
         )
         with scratch_scope(spark):
             arrived = materialize(slots.drop("slot"))
-            touched = join_summary(spells.read_for(arrived), arrived.select(*_SIDE).distinct(), _SIDE, "left_semi")
-            spells.upsert(_join_spells(touched.unionByName(arrived), gap_seconds), step=number)
+            spells.upsert(_join_spells(_touched(spells, arrived, _SIDE).unionByName(arrived), gap_seconds), step=number)
 
     passes = completed_passes(events, "event_time").where(~has_null(["team", "event_time"]))
     return run_stream(spark, passes.select(*_SIDE, "event_time").writeStream.foreachBatch(merge), table_dir, interval)
 
 
 def keep_pass_receipts(
-    events: DataFrame,
-    table_dir: str,
-    interval: str | None = None,
-    max_lateness: str | None = None,
-    within_seconds: int = 5,
+    events: DataFrame, table_dir: str, interval: str | None = None, within_seconds: int = 5
 ) -> StreamingQuery:
     """Pair each completed pass with its recipient's ball receipts in the next ``within_seconds``, each pair once.
 
     The join is on a time slot as well as on match and player, so a pass only ever meets the receipts around it.
     A receipt at the start of a slot is offered to the slot before as well.
     """
-    slot_seconds = _SLOT_DELAYS * within_seconds
-    slot = event.time_slot("event_time", slot_seconds)
-    earliest_slot = F.floor((F.unix_seconds("event_time") - within_seconds) / slot_seconds)
-
-    def side(kind: str, wanted: Column, player: str, slots: Column) -> DataFrame:
-        rows = events.where(wanted & ~has_null([player, "event_time"])).select(
-            event.match_id(), F.col(player).alias("recipient"), slots.alias("slot"), "event_id", "event_time"
-        )
-        distinct = _with_watermark(thin_copies(rows), max_lateness).dropDuplicates()
-        return distinct.withColumnsRenamed({"event_id": f"{kind}_event_id", "event_time": f"{kind}_time"})
+    spark, meeting = events.sparkSession, ["match_id", "recipient", "slot"]
+    seen, pairs = _set_table(spark, f"{table_dir}/seen", _SEEN_TOUCHES), _set_table(spark, table_dir, _RECEIPTS)
+    in_time = F.expr(f"receipt_time >= pass_time AND receipt_time <= pass_time + INTERVAL {within_seconds} SECONDS")
 
-    passes = side("pass", event.is_completed_pass(), "pass.recipient.name", slot)
+    def pair(touches: DataFrame, _: int) -> None:
+        with scratch_scope(spark):
+            arrived = materialize(touches.distinct())
+            seen.insert_missing(arrived)
+            around = _touched(seen, arrived, ["match_id"])
+            passes, receipts = (
+                around.where(F.col("is_pass") == (kind == "pass")).withColumnsRenamed(
+                    {"event_id": f"{kind}_event_id", "event_time": f"{kind}_time"}
+                )
+                for kind in ("pass", "receipt")
+            )
+            pairs.insert_missing(passes.join(receipts, meeting).where(in_time).select(*pairs.key).distinct())
+
+    slot_seconds, is_pass = _SLOT_DELAYS * within_seconds, event.is_completed_pass()
+    earliest = F.unix_seconds("event_time") - F.when(is_pass, 0).otherwise(within_seconds)
+    slots = F.sequence(F.floor(earliest / slot_seconds), event.time_slot("event_time", slot_seconds))
     is_receipt = F.col("type.name") == "Ball Receipt"
-    receipts = side("receipt", is_receipt, "player.name", F.explode(F.sequence(earliest_slot, slot)))
-    in_time = F.expr(f"receipt_time >= pass_time AND receipt_time <= pass_time + INTERVAL {within_seconds} SECONDS")
-    pairs = passes.join(receipts, ["match_id", "recipient", "slot"]).where(in_time).drop("receipt_time")
-    distinct = _first_of(pairs, ["match_id", "pass_event_id", "receipt_event_id", "recipient"], max_lateness)
-    writer = distinct.writeStream.format("parquet").option("path", table_dir)
-    return run_stream(events.sparkSession, writer, table_dir, interval)
+    recipient = F.when(is_pass, F.col("pass.recipient.name")).when(is_receipt, F.col("player.name"))
+    named = {"recipient": recipient, "slot": F.explode(slots), "is_pass": is_pass}
+    touches = events.where(recipient.isNotNull() & F.col("event_time").isNotNull()).select(
+        event.match_id(), *(value.alias(name) for name, value in named.items()), "event_id", "event_time"
+    )
+    return run_stream(spark, touches.writeStream.foreachBatch(pair), table_dir, interval)
 
 
-def _with_watermark(events: DataFrame, max_lateness: str | None) -> DataFrame:
-    return events.withWatermark("event_time", max_lateness) if max_lateness else events
+def _set_table(spark: SparkSession, folder: str, schema: str) -> Table:
+    """A table in which the whole row is the key."""
+    return Table(spark, folder, schema, tuple(StructType.fromDDL(schema).names), unique=False)
 
 
-def _first_of(rows: DataFrame, columns: Sequence[str], max_lateness: str | None) -> DataFrame:
-    """Each combination of ``columns`` once, in the batch in which it first arrives."""
-    if max_lateness:
-        return rows.dropDuplicatesWithinWatermark(list(columns)).select(*columns)
-    return rows.select(*columns).dropDuplicates()
+def _touched(table: Table, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that agree in ``keys`` with any that has ``arrived``."""
+    return join_summary(table.read_for(arrived), arrived.select(*keys).distinct(), keys, "left_semi")
 
 
 def _keep_totals(totals: DataFrame, table: Table, interval: str | None) -> StreamingQuery:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from passnet.graph.packed import store_links
 from passnet.graph.pagerank import top_playmakers
 from passnet.operators.frames import column_of
 from passnet.operators.passes import facts_of
@@ -17,6 +18,9 @@ from passnet.sources.bronze import Bronze
 from passnet.sources.tables import Table
 from passnet.streaming.arrivals import BATCHES_PER_TRIGGER, on_finished_batches
 
+_FACTS = f"{PASS_COUNTS}, batch_id STRING"
+_WEIGHTS = "batch_id STRING, src STRING, dst STRING, weight DOUBLE"
+
 
 def leaderboard_table(spark: SparkSession, history_dir: str) -> Table:
     """The table that ``keep_leaderboard_history`` keeps."""
@@ -34,41 +38,62 @@ def keep_leaderboard_history(
 ) -> StreamingQuery:
     """Record, for each finished batch, the top players of the graph that it and all lesser batches make.
 
-    A leaderboard is written once, unless a lesser batch finishes later and so changes what it should have been.
+    The links' weights after the newest batch are stored, so a trigger reads those, its own facts, and the earlier facts
+    of the matches that land again. A leaderboard is written once, unless a lesser batch finishes later and so changes
+    what it should have been. Only then are all facts read.
     """
-    bronze = Bronze(spark, bronze_dir)
-    batch_facts = Table(spark, f"{history_dir}/facts", f"{PASS_COUNTS}, batch_id STRING", ("batch_id",), unique=False)
-    recorded = Acknowledgements(spark, history_dir)
+    bronze, recorded = Bronze(spark, bronze_dir), Acknowledgements(spark, history_dir)
+    facts = Table(spark, f"{history_dir}/facts", _FACTS, ("match_id", "batch_id"), unique=False)
+    weights = Table(spark, f"{history_dir}/weights", _WEIGHTS, ("src", "dst"), unique=False)
 
     def record(arrived: list[str]) -> None:
-        finished = sorted({row.batch_id for row in bronze.manifests().select("batch_id").collect()})
-        done = {batch_id for batch_id in finished if batch_id in recorded}
-        newest = max([*arrived, *done], default="")
-        new = [batch_id for batch_id in finished if batch_id <= newest and batch_id not in done]
-        if not new:
+        finished, done, batch_id = bronze.manifests().select("batch_id"), recorded.read(), F.col("batch_id")
+        due = finished.where(batch_id <= max([*arrived, _newest(done) or ""]))
+        if not (new := _in_order(due.join(done, "batch_id", "left_anti"))):
             return
         with scratch_scope(spark):
             files = materialize(bronze.files("events", column_of(spark, "batch_id", new)))
-            batch_facts.upsert(facts_of(count_batches(bronze, files, batch_facts), ["batch_id"]))
-            links = links_as_of(batch_facts.read(), [batch_id for batch_id in finished if new[0] <= batch_id <= newest])
-            leaderboard_table(spark, history_dir).upsert(top_playmakers(links, ["batch_id"], size))
-        for batch_id in new:
-            recorded.add(batch_id)
+            added = materialize(facts_of(count_batches(bronze, files, facts), ["batch_id"]))
+            facts.upsert(added)
+            if (reached := _newest(weights.read())) is not None and reached < new[0]:
+                changes = weights.read().unionByName(_changes(facts.read_for(added)).where(batch_id > reached))
+            else:
+                changes = _changes(facts.read())
+            batch_ids = _in_order(due.where(batch_id >= new[0]))
+            links, stored = store_links(links_as_of(changes, batch_ids))
+            leaderboard_table(spark, history_dir).upsert(top_playmakers(links, ["batch_id"], size, stored))
+            weights.replace(links.where(batch_id == batch_ids[-1]))
+        for one in new:
+            recorded.add(one)
 
     return on_finished_batches(bronze, record, history_dir, interval, per_trigger)
 
 
-def links_as_of(batch_facts: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
-    """For each of ``batch_ids``, the links that result from upserting the facts of the batches up to it.
+def links_as_of(changes: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
+    """For each of the ascending ``batch_ids``, the links that the ``changes`` of weight up to it add up to.
 
-    Each fact is turned into the change that it makes, and the changes are summed per link
-    before they are repeated for the later batches, so the facts themselves are read only once.
+    Changes of lesser batches count from the first. Each weight is repeated only for the batches in which it holds.
     """
+    ids, in_time = F.lit(list(batch_ids)), Window.partitionBy("src", "dst").orderBy("since")
+    since = F.greatest(F.array_position(ids, F.col("batch_id")).cast("int"), F.lit(1)).alias("since")
+    in_scope = changes.where(F.col("batch_id") <= batch_ids[-1])
+    steps = in_scope.groupBy("src", "dst", since).agg(F.sum("weight").alias("by"))
+    until = F.lead("since", default=len(batch_ids) + 1).over(in_time) - 1
+    spans = steps.withColumns({"weight": F.sum("by").over(in_time), "numbers": F.sequence("since", until)})
+    held = spans.withColumn("number", F.explode("numbers"))
+    return held.select(F.element_at(ids, F.col("number")).alias("batch_id"), "src", "dst", "weight")
+
+
+def _changes(facts: DataFrame) -> DataFrame:
+    """What each fact adds to the weight of its link, given that it replaces the same fact of an earlier batch."""
     replaced = F.lag("pass_count", default=0).over(Window.partitionBy(*FACT_KEY).orderBy("batch_id"))
-    changes = (
-        batch_facts.withColumn("change", F.col("pass_count") - replaced)
-        .groupBy(F.col("batch_id").alias("since"), F.col("passer").alias("src"), F.col("recipient").alias("dst"))
-        .agg(F.sum("change").alias("change"))
-    )
-    in_force = changes.withColumn("batch_id", F.explode(F.lit(list(batch_ids)))).where("since <= batch_id")
-    return in_force.groupBy("batch_id", "src", "dst").agg(F.sum("change").cast("double").alias("weight"))
+    change = (F.col("pass_count") - replaced).cast("double")
+    return facts.select("batch_id", "passer", "recipient", change).toDF("batch_id", "src", "dst", "weight")
+
+
+def _newest(rows: DataFrame) -> str | None:
+    return rows.agg(F.max("batch_id")).first()[0]
+
+
+def _in_order(batches: DataFrame) -> list[str]:
+    return sorted({row.batch_id for row in batches.collect()})

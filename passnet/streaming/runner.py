@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Input may count however late it comes, so state can grow large. It is kept on disk, only its changes are
-# checkpointed, and a join uses one store in place of four. A session that sets these itself keeps its own choice.
+from passnet.session import applied_settings
+
+# Input may count however late it comes, so state can grow large. It is kept on disk, and only
+# its changes are checkpointed. A session that sets these itself keeps its own choice.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -24,14 +25,9 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint in ``output_dir``. Without ``interval``, wait until it has drained."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with applied_settings(spark, unset):
         query = writer.option("checkpointLocation", f"{output_dir}/_progress").trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     if not interval:
         query.awaitTermination()
     return query

@@ -97,18 +97,26 @@ def test_passes_and_receipts_find_each_other_in_either_order(spark, deliver, out
     assert_same(events.read_receipts(spark, output), [("1", 1, 10, "Bea"), ("1", 1, 11, "Bea"), ("1", 2, 20, "Bea")])
 
 
+def two_days():
+    next_day = [row | {"source_file": "live/2.json"} for row in (passed(2, 86_400), received(20, 86_401))]
+    return [passed(1, 28), received(10, 31), *next_day] * 2
+
+
+def test_a_bound_on_lateness_frees_old_windows_and_keeps_their_results(spark, deliver, output):
+    query = deliver(events.keep_team_windows, two_days(), max_lateness="1 hour")
+    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) > 0
+    assert_same(events.window_table(spark, output).read().where("attempts = 2").select("match_id"), [("1",), ("2",)])
+
+
 @pytest.mark.parametrize(
     ("job", "read"),
     [
         (events.keep_pass_counts, lambda *where: events.live_count_table(*where).read().where("pass_count = 1")),
-        (events.keep_team_windows, lambda *where: events.window_table(*where).read().where("attempts = 2")),
         (events.keep_pass_receipts, events.read_receipts),
     ],
 )
-def test_a_bound_on_lateness_frees_old_state_and_keeps_its_results(spark, deliver, output, job, read):
-    next_day = [row | {"source_file": "live/2.json"} for row in (passed(2, 86_400), received(20, 86_401))]
-    query = deliver(job, [passed(1, 28), received(10, 31), *next_day] * 2, max_lateness="1 hour")
-    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) > 0
+def test_jobs_on_single_events_hold_no_state_in_spark(spark, deliver, output, job, read):
+    assert not any(batch.stateOperators for batch in deliver(job, two_days()).recentProgress)
     assert_same(read(spark, output).select("match_id"), [("1",), ("2",)])
 
 

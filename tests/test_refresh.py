@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from passnet.cli import main
+from passnet.concurrency import run_together
 from passnet.operators.players import leaderboard
 from passnet.plans.lake import Lake
-from passnet.plans.lease import LakeBusy, exclusive
-from passnet.plans.refresh import batch_ledger, full_refresh
+from passnet.plans.lease import LakeBusy, LeaseLost, exclusive
+from passnet.plans.refresh import Acknowledgements, batch_ledger, full_refresh
 from passnet.plans.silver import NoEventData, read_silver
 from passnet.sources.storage import Versions
 from passnet.streaming.arrivals import refresh_on_arrival
@@ -88,6 +89,16 @@ def test_leaderboards_are_written_once_unless_a_lesser_batch_comes_late(spark, t
     assert leaders() == {"b1": "Bea", "b2": "Cy", "b3": "Cy"}
 
 
+def test_a_later_trigger_goes_on_from_the_stored_weights(spark, tmp_path, lake):
+    history = str(tmp_path / "history")
+    first = {"events/1.json": [a_pass("Ana", "Bea")] * 5, "events/2.json": [a_pass("Ana", "Cy")] * 3}
+    for batch_id, files in (("b1", first), ("b2", {"events/1.json": [a_pass("Ana", "Bea")]})):
+        land(tmp_path, batch_id, files)
+        keep_leaderboard_history(spark, lake.bronze.folder, history, size=1)
+    expected = [("b1", 1, "Bea", 0.15 + 0.1275 * 5 / 8), ("b2", 1, "Cy", 0.15 + 0.1275 * 3 / 4)]
+    assert_same(leaderboard_table(spark, history).read(), expected)
+
+
 def test_one_run_at_a_time_holds_a_lake(spark, lake):
     with exclusive(spark, lake.folder, lease_seconds=1.5):
         with pytest.raises(LakeBusy), exclusive(spark, lake.folder, lease_seconds=1.5, wait_seconds=2):
@@ -100,3 +111,15 @@ def test_the_turn_of_a_killed_run_lapses(spark, lake):
     Versions(spark, f"{lake.folder}/lease").publish(1, {"expires": time.time() + 0.3})
     with exclusive(spark, lake.folder, lease_seconds=3, wait_seconds=10):
         pass
+
+
+def test_a_run_that_has_lost_its_lease_publishes_and_acknowledges_nothing(spark, lake):
+    acknowledged = Acknowledgements(spark, lake.folder)
+    with exclusive(spark, lake.folder, lease_seconds=3):
+        Versions(spark, f"{lake.folder}/lease").publish(2, {"expires": time.time() + 60})
+        time.sleep(2)
+        with pytest.raises(LeaseLost):
+            acknowledged.add("b1")
+        with pytest.raises(LeaseLost):
+            run_together(spark, lambda: lake.matches.replace(spark.range(1).toDF("match_id")))
+    assert "b1" not in acknowledged and lake.matches.version() == 0
