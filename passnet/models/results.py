@@ -15,6 +15,7 @@ def predict_home_wins(events: DataFrame, documents: DataFrame, season: str) -> D
     """Learn from the other seasons, and give each match of ``season`` its ``probability`` of a ``home_win``.
 
     The inputs are the differences between the sides in how much, how safely and how far forward they pass.
+    Other events only show that a match was recorded: a side without passes has the volume 0, with or without them.
     """
     is_pass, shape = event.is_pass(), pass_geometry(fill=False)
     measures = {
@@ -30,6 +31,8 @@ def predict_home_wins(events: DataFrame, documents: DataFrame, season: str) -> D
     def advantage(measure: str) -> Column:
         home = F.max(F.when(F.col("team") == F.col("home_team"), F.col(measure)))
         away = F.max(F.when(F.col("team") == F.col("away_team"), F.col(measure)))
+        if measure == "volume":
+            home, away = F.zeroifnull(home), F.zeroifnull(away)
         return F.coalesce(home - away, F.lit(0.0)).alias(measure)
 
     home_win = (F.col("home_score") > F.col("away_score")).alias("home_win")

@@ -6,7 +6,7 @@ from passnet.reports.sketches import LINK_SUMMARIES, LINK_SUMMARY_KEY, link_summ
 from passnet.sources.tables import Table
 
 
-def add_link_summaries(events: DataFrame, table_dir: str, delivery: int = 0) -> DataFrame:
+def add_link_summaries(events: DataFrame, table_dir: str, delivery: int) -> DataFrame:
     """Merge a delivery of events into the stored summaries per team and year, and return those.
 
     Deliveries are numbered upwards, and one whose number has been reached already is ignored.

@@ -11,8 +11,8 @@ from passnet.sources.dataset import read_table
 
 def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different passing links there are per team, per year and overall."""
-    summaries = add_link_summaries(read_table(spark, data_dir, "match_events"), scratch_path(spark, "summaries"))
-    return sketches.distinct_links(summaries)
+    events = read_table(spark, data_dir, "match_events")
+    return sketches.distinct_links(add_link_summaries(events, scratch_path(spark, "summaries"), delivery=0))
 
 
 def approx_pass_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

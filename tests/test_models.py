@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from passnet.models.completion import predict_completion
 from passnet.models.link_prediction import predict_links
+from passnet.models.results import predict_home_wins
 from passnet.models.similarity import nearest_profiles
 from passnet.models.summaries import INSTRUCTION, tactical_briefs, write_summaries
 from passnet.queries import models
@@ -168,3 +169,14 @@ def test_a_chat_model_is_asked_and_its_answer_returned(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     assert ChatModel("https://model.example/chat", "small")("Who passed?") == "Who passed? Ana did."
+
+
+def test_events_other_than_passes_change_no_predicted_result(spark):
+    events, documents = read_tables(spark, dataset("sf0.001"), "match_events", "match_docs")
+    is_pass, silenced = F.col("type.name").eqNullSafe("Pass"), F.coalesce("team_id", F.lit(0)) % 3 == 0
+    kept = events.where(~(is_pass & silenced))
+    with_others, passes_only = (
+        dict(predict_home_wins(rows, documents, "2023/2024").drop("home_win").collect())
+        for rows in (kept, kept.withColumn("team", F.when(is_pass, F.col("team"))))
+    )
+    assert passes_only and passes_only == pytest.approx(with_others, abs=1e-6)
