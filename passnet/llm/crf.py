@@ -53,7 +53,7 @@ def may_be_in_span(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray
 
 
 def best_paths(emissions: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Viterbi decoding of many stretches at once, each between two outside tags. ``emissions`` has a row per position."""
+    """Viterbi decoding of many stretches at once, each between two outside tags, from a row of scores per position."""
     longest_first = np.argsort(-np.diff(offsets), kind="stable")
     starts, lengths = offsets[:-1][longest_first], np.diff(offsets)[longest_first]
     still_running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))

@@ -94,7 +94,8 @@ class NgramSet:
             owners, firsts = words.windows(length)
             found, entries = look_up(self._fingerprints, words.fingerprints(firsts, length))
             passages = words.passages(firsts[found], firsts[found] + length)
-            items = {passage: self._items_with(passage, entry) for passage, entry in dict(zip(passages, entries)).items()}
+            distinct = dict(zip(passages, entries))
+            items = {passage: self._items_with(passage, entry) for passage, entry in distinct.items()}
             for owner, first, passage in zip(owners[found].tolist(), firsts[found].tolist(), passages):
                 if items[passage]:
                     yield owner, first, first + length, items[passage]

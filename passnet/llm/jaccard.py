@@ -187,7 +187,8 @@ class _PrefixJoin:
 def _tiled(postings: DataFrame, own: str, every: str) -> DataFrame:
     """Send each posting to one line of its token's grid, and there to every tile."""
     line = F.pmod(F.xxhash64("text_id"), F.col(own)).alias(own)
-    return postings.select("token", "group", "entry", line, F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every))
+    tiles = F.explode(F.sequence(F.lit(0), F.col(every) - 1)).alias(every)
+    return postings.select("token", "group", "entry", line, tiles)
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
 
 def fit_svm(positives: Sequence[Vector], negatives: Sequence[Vector]) -> np.ndarray:
-    """A linear machine with hinge loss, by dual coordinate descent (Hsieh et al., 2008). Both classes weigh the same."""
+    """Minimise the hinge loss by dual coordinate descent (Hsieh et al., 2008). Both classes weigh the same."""
     count = len(positives) + len(negatives)
     classes = ((positives, 1.0), (negatives, -1.0))
     examples = [(*vector, side, _COST * count / (2 * len(own))) for own, side in classes for vector in own]

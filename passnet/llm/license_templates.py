@@ -10,7 +10,12 @@ class Template(NamedTuple):
 
 
 # How one-line notices refer to a licence.
-_PHRASES = ("Licensed under {}", "Released under {}", "This work is licensed under {}", "Distributed under the terms of {}")
+_PHRASES = (
+    "Licensed under {}",
+    "Released under {}",
+    "This work is licensed under {}",
+    "Distributed under the terms of {}",
+)
 
 # What such notices call each licence.
 _NAMES = {
@@ -116,7 +121,8 @@ def common_templates() -> list[Template]:
         texts[identifier] = _GNU_HEADER.format(name=name, version=version)
     for conditions in _CREATIVE_COMMONS:
         spelled = "-".join(_CONDITIONS[condition] for condition in conditions.split("-"))
-        names[f"CC-{conditions}-4.0"] = [f"CC {conditions} 4.0", f"a Creative Commons {spelled} 4.0 International License"]
+        in_full = f"a Creative Commons {spelled} 4.0 International License"
+        names[f"CC-{conditions}-4.0"] = [f"CC {conditions} 4.0", in_full]
 
     whole = [Template(*entry) for entry in texts.items()]
     paragraphs = [Template(identifier, part) for identifier, text in whole for part in text.split("\n\n")]

@@ -27,11 +27,13 @@ _SEPARATORS = r"(?! [\p{L}\p{N}])[^\p{L}\p{N}\n]+"
 
 _BIGRAM = r"([^ ]++ [^ ]++)"
 
+_LICENSES = "ARRAY<STRUCT<license: STRING, dice: DOUBLE>>"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """Add ``licenses``, each with its best ``dice`` coefficient, and the first of them as ``license``, ``license_dice``.
+    """Add ``licenses``, each with its best ``dice`` coefficient, and the best as ``license`` and ``license_dice``.
 
     Case, punctuation, copyright statements and the spelling 'licence' do not matter. A passage counts for its best
     template only. Better means a greater coefficient, then more shared bigrams, then the lesser identifier. A text
@@ -75,7 +77,8 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> lis
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes; scan for them in several passes")
     given = _constant([template._asdict() for template in templates], "ARRAY<STRUCT<license: STRING, text: STRING>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(given))
-    return [row.asDict() for row in rows.select("license", _bigrams(_normalised(rows["text"])).alias("bigrams")).collect()]
+    prepared = rows.select("license", _bigrams(_normalised(F.col("text"))).alias("bigrams"))
+    return [row.asDict() for row in prepared.collect()]
 
 
 def _normalised(text: Column) -> Column:
@@ -96,7 +99,7 @@ def _bigrams(passage: Column) -> Column:
 
 def _first_of_each_license(matches: Column) -> Column:
     firsts = F.filter(matches, lambda match, place: F.array_position(matches["license"], match["license"]) > place)
-    return F.transform(firsts, lambda one: F.struct(one["license"].alias("license"), (-one["minus_dice"]).alias("dice")))
+    return F.transform(firsts, lambda match: F.struct(match["license"], -match["minus_dice"])).cast(_LICENSES)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -32,7 +32,7 @@ class Network(NamedTuple):
         return cls(*(values.astype(np.float32) for values in weights))
 
     def read(self, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """What each step gets as input, given a column of symbols for each window. ``trace`` gathers what training needs."""
+        """The input of each step, given a column of symbols for each window. ``trace`` gathers what training needs."""
         length, width = windows.shape
         embedded = self.embedding.take(windows, axis=1).swapaxes(0, 1)
         inputs = np.empty((length + 1, 2, HIDDEN + EMBEDDED + 1, width), np.float32)
@@ -77,7 +77,7 @@ class Network(NamedTuple):
         at_embedded = at_inputs[:-1, 0, HIDDEN:-1] + at_inputs[:-1, 1, HIDDEN:-1][::-1]
         symbols = self.embedding.shape[1]
         return Network(
-            np.array([np.bincount(windows.ravel(), feature.ravel(), symbols) for feature in at_embedded.swapaxes(0, 1)]),
+            np.array([np.bincount(windows.ravel(), row.ravel(), symbols) for row in at_embedded.swapaxes(0, 1)]),
             (at_gates @ inputs[:-1].mT).sum(axis=0),
             (at_outputs @ inputs[1:, :, :HIDDEN].mT).sum(axis=0),
             at_emissions.sum(axis=(0, 2))[:, None],

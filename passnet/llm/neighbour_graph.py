@@ -69,7 +69,8 @@ def _neighbours_of_neighbours(graph: DataFrame, degree: int, iteration: int) ->
     links = links.repartition("segment", "via")
     follower = F.struct(F.hash("node", "via", F.lit(iteration)), "node", "is_fresh")
     sample = F.slice(F.sort_array(F.collect_list(follower)), 1, degree).alias("followers")
-    around = links.groupBy("segment", "via").agg(sample).join(graph.withColumnRenamed("node", "via"), ["segment", "via"])
+    followed = links.groupBy("segment", "via").agg(sample)
+    around = followed.join(graph.withColumnRenamed("node", "via"), ["segment", "via"])
     fresh_followers = F.filter("followers", lambda one: one["is_fresh"])["node"]
     circles = around.select(
         "segment",

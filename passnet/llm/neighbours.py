@@ -34,7 +34,7 @@ _ROUNDING = 1e-5
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Stored tables: the ``members`` by id, their distinct vectors as ``nodes``, and a row for each of the ``segments``."""
+    """Stored tables: the ``members`` by id, their distinct vectors as ``nodes``, and the packed ``segments``."""
 
     members: DataFrame
     nodes: DataFrame
@@ -106,7 +106,7 @@ class SegmentGraph:
         self.matrix, self._offsets, self._targets = matrix, offsets, targets
 
     def search(self, query: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Follow the links of the best nodes seen until the ``beam`` best are exhausted; gives those and their scores."""
+        """The ``beam`` best nodes seen and their scores, once the links of all of them have been followed."""
         is_seen, is_expanded = np.zeros((2, len(self.matrix)), bool)
         nodes, scores = np.zeros(0, np.int32), np.zeros(0, np.float32)
         # Nodes are numbered in random order, so the first few are a fair sample to start from.

@@ -64,7 +64,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text")
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> DataFrame:
-    """Add ``pii_spans`` and ``redacted_text``, which has a mark such as ``[EMAIL]`` for each; overlapping ones share it."""
+    """Add ``pii_spans`` and ``redacted_text``, with a mark such as ``[EMAIL]`` for each. Overlapping ones share it."""
     shared = share(docs.sparkSession, tagger)
 
     def redacted(column: pa.Array) -> tuple:

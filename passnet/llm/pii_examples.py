@@ -54,7 +54,8 @@ def labelled_text(text: str) -> tuple[str, list[Span]]:
             continue
         value = _filled(form, generator)
         before = generator.choice(["", "", "", "", "\n", *generator.sample('("<:=', 1)])
-        after = generator.choice([" ", " ", " ", "\n", ". ", ", ", generator.choice(')">!?;#$%&*') * generator.randint(1, 3)])
+        closing = generator.choice(')">!?;#$%&*') * generator.randint(1, 3)
+        after = generator.choice([" ", " ", " ", "\n", ". ", ", ", closing])
         start, shift = gap + len(before), len(before + value + after)
         spans = [span if span.start < gap else Span(span.kind, span.start + shift, span.end + shift) for span in spans]
         text, spans = text[:gap] + before + value + after + text[gap:], [*spans, Span(kind, start, start + len(value))]

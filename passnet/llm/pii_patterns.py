@@ -24,7 +24,7 @@ _LONGEST_ADDRESS = 254
 
 _CHECKS: dict[str, Callable[[str], bool]] = {
     "email": lambda found: True,
-    "ip": lambda found: [int(part.lstrip("0")[:4] or 0) <= 255 for part in regex.findall("[0-9]+", found)] == [True] * 4,
+    "ip": lambda found: list(map(_is_octet, regex.findall("[0-9]+", found))) == [True] * 4,
     "card": lambda found: 13 <= len(_digits(found)) <= 19 and passes_luhn(found),
     "phone": lambda found: 9 <= len(_digits(found)) <= 15,
 }
@@ -54,5 +54,9 @@ def passes_luhn(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def _is_octet(digits: str) -> bool:
+    return int(digits.lstrip("0")[:4] or 0) <= 255
+
+
 def _digits(text: str) -> list[int]:
     return [int(character) for character in text if "0" <= character <= "9"]

@@ -29,7 +29,7 @@ class PreTokens(NamedTuple):
 
 
 class PreTokenizer:
-    """Finds the matches of ``SPLIT_PATTERN`` where the class of character changes, ten times as fast as a search."""
+    """Finds the matches of ``SPLIT_PATTERN`` where the class of character changes, which is quicker than a search."""
 
     def __init__(self):
         codes = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)

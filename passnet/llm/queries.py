@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best matching licence, if it has one, and all those that it names."""
-    return scan_licenses(_texts(spark, data_dir)).select(
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id", "license", "license_dice", F.array_join("licenses.license", ",").alias("licenses")
     )
 

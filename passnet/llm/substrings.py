@@ -119,7 +119,8 @@ def _stream(stretches: Iterable[Mapping], automata: Mapping[int, SuffixAutomaton
         for row in stretches
         for first, stop in zip(*automata[row["shard"]].repeated_spans(row["passage"].split(), min_words))
     ]
-    return pa.RecordBatch.from_pylist(spans, pa.schema({"digest": pa.binary(), "first": pa.int32(), "stop": pa.int32()}))
+    schema = pa.schema({"digest": pa.binary(), "first": pa.int32(), "stop": pa.int32()})
+    return pa.RecordBatch.from_pylist(spans, schema)
 
 
 def _window_fingerprints(min_words: int, block: pa.RecordBatch) -> np.ndarray:

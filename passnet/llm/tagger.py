@@ -117,7 +117,7 @@ def training_windows(text: str, spans: Sequence[Span], kinds: Sequence[str]) ->
 
 
 def fit_tagger(windows: Sequence[bytes], kinds: Sequence[str], steps: int = TRAINING_STEPS) -> Tagger:
-    """Train on ``training_windows`` with Adam. The same windows give the same tagger, and none give one that tags nothing."""
+    """Train on ``training_windows`` with Adam, the same way every time. Without any, the tagger tags nothing."""
     generator, tags = np.random.default_rng(0), crf.tag_count(len(kinds))
     network, transitions = Network.untrained(_NON_ASCII + 1, tags, generator), np.zeros((tags, tags), np.float32)
     network.bias[crf.OUTSIDE] = 2 if windows else np.inf

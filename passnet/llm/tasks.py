@@ -76,7 +76,7 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
 
 
 class Memo(dict):
-    """The results of ``compute`` by argument, worked out on first use and forgotten when there are ``limit`` of them."""
+    """The results of ``compute`` by argument, worked out on first use and forgotten once there are ``limit``."""
 
     def __init__(self, compute: Callable[[Any], Any], limit: int):
         self._compute, self._limit = compute, limit

@@ -67,7 +67,8 @@ def train_toxicity(
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("int").alias("label"))
     drawn = bounded_sample(known.where(F.col("label").isin(0, 1)), max_examples)
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    examples, measured = store_measured(texts.join(F.broadcast(drawn), "id").drop("id").distinct(), toxic=F.sum("label"))
+    labelled = texts.join(F.broadcast(drawn), "id").drop("id").distinct()
+    examples, measured = store_measured(labelled, toxic=F.sum("label"))
     if measured["rows"] > max_examples:
         examples, measured = store_measured(bounded_sample(examples, max_examples), toxic=F.sum("label"))
     toxic = measured["toxic"] or 0
@@ -93,7 +94,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return add_columns(docs, [text_of(text_col)], "toxicity DOUBLE", scored)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """The rows of ``docs``, unchanged, whose toxicity is below ``threshold``."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     return score_toxicity(rows, model).where(F.col("toxicity") < threshold).select("row.*")

@@ -81,7 +81,10 @@ class Transducer:
         slot = table[group] + (symbol & 15)
         if not table[slot]:
             held = self._names[state]
-            tokens, rest = (self._endings[held], b"") if symbol == _END else self._determinise(held + SINGLE_BYTES[symbol])
+            if symbol == _END:
+                tokens, rest = self._endings[held], b""
+            else:
+                tokens, rest = self._determinise(held + SINGLE_BYTES[symbol])
             table[slot] = len(self._targets)
             self._targets.append(self._state(rest))
             self._outputs.extend(map(ord, tokens))

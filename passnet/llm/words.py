@@ -67,7 +67,7 @@ class Words:
         return firsts.to_numpy() + base, stops.to_numpy() + base
 
     def write_spans(self, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-        """For ordered, disjoint spans: the number of words that they cover in each text, and a ``WORD_SPANS`` column."""
+        """For ordered, disjoint spans: how many words they cover in each text, and a ``WORD_SPANS`` column."""
         owners = self.owners(firsts)
         base = self.offsets[owners]
         covered = np.bincount(owners, stops - firsts, len(self.counts)).astype(np.int64)

@@ -23,10 +23,10 @@ ODD_TEXTS = [
 ]
 
 
-def prose(seed: int, length: int, vocabulary: int = 5000) -> list[str]:
+def prose(seed: int, length: int) -> list[str]:
     """Words drawn at random, so that different seeds share no long sequence."""
     generator = random.Random(seed)
-    return [f"w{generator.randrange(vocabulary)}" for _ in range(length)]
+    return [f"w{generator.randrange(5000)}" for _ in range(length)]
 
 
 def edited(words: list[str], seed: int, edits: int) -> list[str]:

@@ -55,7 +55,8 @@ def test_held_out_toxicity_is_predicted(spark):
 
 def test_an_insult_at_the_end_of_a_long_text_counts_and_odd_rows_stay(spark):
     texts = [" ".join(prose(seed, 30)) + " you Blockhead!" * (seed % 5 == 0) for seed in range(200)]
-    labels = [*((seed, int(seed % 5 == 0)) for seed in range(200)), (0, 1), (None, 1), (1, None), (2, 7), (999, 1), (200, 0)]
+    odd_labels = [(0, 1), (None, 1), (1, None), (2, 7), (999, 1), (200, 0)]
+    labels = [*((seed, int(seed % 5 == 0)) for seed in range(200)), *odd_labels]
     model = train_toxicity(documents(spark, with_odd_rows(texts)), frame(spark, LABELS, labels), max_examples=150)
     rows = with_odd_rows(["a calm text", "you there"])
     toxic = (99, " ".join(prose(1000, 50_000)) + " BLOCKHEAD")
@@ -65,7 +66,8 @@ def test_an_insult_at_the_end_of_a_long_text_counts_and_odd_rows_stay(spark):
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
 def test_without_both_classes_every_text_scores_the_same(spark, labels, is_toxic):
     docs = documents(spark, [(1, "one text"), (2, None)])
-    [score] = {row.toxicity for row in score_toxicity(docs, train_toxicity(docs, frame(spark, LABELS, labels))).collect()}
+    model = train_toxicity(docs, frame(spark, LABELS, labels))
+    [score] = {row.toxicity for row in score_toxicity(docs, model).collect()}
     assert 0 < score < 1 and (score >= 0.5) == is_toxic
 
 

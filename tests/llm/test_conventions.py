@@ -17,7 +17,7 @@ from passnet.llm.vocabulary import vocabulary_path
 from tests.llm.corpora import DOCUMENTS
 from tests.support import assert_same, frame
 
-WORKING_NAMES = ["_added", "_digest", "_Spans", "_found", "digest", "block", "copies", "row", "id", "label", "lot", "a.b"]
+WORKING_NAMES = "_added _digest _Spans _found digest block copies row id label lot a.b".split()
 
 
 def labels(docs: DataFrame) -> DataFrame:

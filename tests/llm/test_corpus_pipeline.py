@@ -29,8 +29,9 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, folder):
-    result = corpus_pipeline.run(spark, folder)
+def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, str(tmp_path / "tokens")], spark)
+    result = spark.read.parquet(str(tmp_path / "tokens"))
     # The original of the third copy is toxic, so it is gone before copies are looked for.
     expected = rows_of(CLEAN | {303: COPIES[303], 402: "write to [EMAIL] today"})
     assert_same(result.drop("n_tokens", "token_ids"), [(*row, True) for row in expected])

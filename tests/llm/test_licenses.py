@@ -22,7 +22,8 @@ def bigrams(text: str) -> set:
 def best_licenses(text: str | None, templates: list[tuple[str, set]], threshold: float = 0.8) -> dict[str, float]:
     matches = []
     for own in map(bigrams, [text, *re.split(r"\n\W*\n", text), *text.split("\n")] if text else []):
-        scored = ((-2 * len(own & known) / (len(own) + len(known)), -len(own & known), name) for name, known in templates)
+        sizes = ((len(own & known), len(own) + len(known), name) for name, known in templates)
+        scored = ((-2 * shared / both, -shared, name) for shared, both, name in sizes)
         matches.append(min(scored))
     found = {}
     for minus_dice, _, name in sorted(matches):

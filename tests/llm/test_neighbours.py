@@ -22,7 +22,7 @@ def exact_neighbours(rows: list[tuple], asked: list[int], k: int) -> list[tuple]
 
 def recall(found: list[tuple], exact: list[tuple]) -> float:
     scores = {(query_id, vec_id): score for query_id, _, vec_id, score in found}
-    return np.mean([scores.get((query_id, vec_id)) == pytest.approx(score, 1e-12) for query_id, _, vec_id, score in exact])
+    return np.mean([scores.get((query, vec_id)) == pytest.approx(score, 1e-12) for query, _, vec_id, score in exact])
 
 
 def test_the_query_finds_the_true_neighbours(spark):
@@ -46,7 +46,8 @@ def test_a_narrow_search_of_several_segments_copes_with_copies_and_uneven_length
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lesser_id(spark):
-    usable = [(5, [1.0, 0.0]), (3, [1.0, 1.0]), (4, [1.0, 1.0]), (2, [1.0, -1.0]), (1, [-(2.0**120), 0.0]), (6, [0.5, 0.0])]
+    tied = [(5, [1.0, 0.0]), (3, [1.0, 1.0]), (4, [1.0, 1.0]), (2, [1.0, -1.0])]
+    usable = [*tied, (1, [-(2.0**120), 0.0]), (6, [0.5, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [*usable[:-1], (6, [0.5]), usable[0], (None, [9.0, 9.0]), *enumerate(unusable, 10)]
     vectors = frame(spark, VECTORS, rows).selectExpr("*", "1 AS segment", "2 AS vector", "3 AS score")

@@ -17,6 +17,8 @@ from passnet.llm.tagger import OVERLAP, STRIDE, Tagger, loss_gradients
 from tests.llm.corpora import documents, given_texts, with_odd_rows
 from tests.support import assert_same, dataset, frame
 
+FRAGMENTS = [*"a@._+- (1é", "256", "007", "1.2.", "b.c", "4111111111111111", "555 0100"]
+
 
 def plain_spans(text: str) -> list[tuple]:
     def digits(found: str) -> list[int]:
@@ -32,7 +34,8 @@ def plain_spans(text: str) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and luhn(found)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
-    return [(kind, *one.span()) for kind, (rule, check) in rules.items() for one in re.finditer(rule, text) if check(one[0])]
+    matches = ((kind, match, check) for kind, (rule, check) in rules.items() for match in re.finditer(rule, text))
+    return [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
 
 
 def path_score(emissions: np.ndarray, transitions: np.ndarray, path: tuple) -> float:
@@ -54,7 +57,7 @@ def test_the_query_reports_the_spans_of_the_patterns(spark):
 
 
 @settings(max_examples=2000)
-@given(st.lists(st.sampled_from([*"a@._+- (1é", "256", "007", "1.2.", "b.c", "4111111111111111", "555 0100"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_the_patterns_equal_their_plain_form(text):
     assert list(pattern_spans(text)) == plain_spans(text)
 
@@ -91,7 +94,8 @@ def test_redaction_masks_what_either_finds_and_nothing_else(spark, tagger):
 
 
 def test_other_kinds_are_learnt_from_given_spans_and_bad_ones_are_ignored(spark):
-    rows = [(f"{'so ' * (n % 9)}badge Q{n}Z is {n}", [("badge", 3 * (n % 9) + 6, 3 * (n % 9) + 11)]) for n in range(100, 400)]
+    texts = [f"{'so ' * (n % 9)}badge Q{n}Z is {n}" for n in range(100, 400)]
+    rows = [(text, [("badge", text.index("Q"), text.index("Z") + 1)]) for text in texts]
     bad = [(None, None), ("short", [None, ("badge", 3, 99), ("badge", None, 2), ("other", 0, 2)])]
     examples = frame(spark, f"text STRING, spans {pii.LABELLED_SPANS}", [*rows, *bad])
     assert pii.train_tagger(examples, ["badge"], steps=60).spans(["badge Q987Z is 987"]) == [[("badge", 6, 11)]]
@@ -110,11 +114,12 @@ def test_viterbi_finds_the_best_path_of_each_stretch():
 
 def test_gradients_equal_finite_differences():
     generator, gold = np.random.default_rng(0), (0, 1, 2, 0)
-    network, transitions, symbols = Network.untrained(4, 3, generator), generator.normal(size=(3, 3)), np.c_[[2, 0, 3, 2]]
+    network, transitions = Network.untrained(4, 3, generator), generator.normal(size=(3, 3))
+    symbols = np.c_[[2, 0, 3, 2]]
 
     def loss() -> float:
         emissions, moves = network.emissions(network.read(symbols)).astype(float), crf.constrained(transitions)
-        total = np.logaddexp.reduce([path_score(emissions[..., 0], moves, path) for path in product(range(3), repeat=4)])
+        total = np.logaddexp.reduce([path_score(emissions[..., 0], moves, one) for one in product(range(3), repeat=4)])
         return total - path_score(emissions[..., 0], moves, gold) - np.log(crf.softmax(emissions)[range(4), gold]).sum()
 
     for values, slope in zip([*network, transitions], loss_gradients(network, transitions, symbols, np.c_[list(gold)])):

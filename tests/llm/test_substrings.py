@@ -36,7 +36,7 @@ def repetitive_texts() -> list[str]:
     hosts = [[*prose(seed, 20), *passage[seed % 9 :], *prose(-seed, 20)] for seed in range(10, 70)]
     variants = [edited(base, seed, 3) for seed in range(100, 120)]
     borderline = [[*prose(3, 35), "a", *prose(4, 34)], ["b", *prose(4, 34), "c", *prose(3, 35)]]
-    with_itself = [[*prose(5, 40), "d", *prose(5, 40)], ["e"] * 35, ["f"] * 36, prose(6, 400, vocabulary=1) + prose(7, 9)]
+    with_itself = [[*prose(5, 40), "d", *prose(5, 40)], ["e"] * 35, ["f"] * 36, ["g"] * 400 + prose(7, 9)]
     texts = [" ".join(words) for words in (prose(8, 50), *hosts, *variants, *borderline, *with_itself)]
     return [*texts, "\n\t".join(passage), " ".join(passage).upper()]
 
