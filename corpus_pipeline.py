@@ -5,6 +5,8 @@ the benchmark. All but the last return the columns that they were given. Null an
 no tokens; of repeated rows, one stays; an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from passnet.llm.staging import store_measured
 from passnet.llm.toxicity import drop_toxic, train_toxicity
 from passnet.llm.vocabulary import vocabulary_path
 from passnet.operators.frames import spread
-from passnet.scratch import Succession
+from passnet.scratch import Succession, scratch_scope
+from passnet.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +51,8 @@ def with_personal_data_masked(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``, and as ``is_lossless`` whether those decode to the text."""
     encoded = bpe.round_trip(spread(docs), bpe.Codec(vocabulary_path(ENCODING_RANKS)))
-    return encoded.withColumn("is_lossless", F.col("decoded_text") == F.coalesce("text", F.lit(""))).drop("decoded_text")
+    is_lossless = F.col("decoded_text") == F.coalesce("text", F.lit(""))
+    return encoded.withColumn("is_lossless", is_lossless).drop("decoded_text")
 
 
 STAGES = [
@@ -61,8 +65,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each reads its predecessor's rows from Parquet in the shared folder."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet in the shared folder."""
     docs, results = read_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
         docs, _ = store_measured(stage(spark, docs, sf_dir), results)
     return docs
+
+
+def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result as Parquet")
+    args, spark = parser.parse_args(arguments), spark or build_session()
+    with scratch_scope(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
