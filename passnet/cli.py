@@ -5,11 +5,11 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from passnet.models.summaries import tactical_briefs, write_summaries
 from passnet.operators.players import leaderboard
-from passnet.plans import gold, graph, ingestion, metadata, refresh, silver
+from passnet.plans import appearances, edge_import, gold, graph, ingestion, lookups, metadata, refresh, silver
 from passnet.plans.lake import Lake
 from passnet.queries.catalogue import all_queries
 from passnet.schemas import LIVE_EVENTS, MATCH_DOCUMENTS
@@ -24,6 +24,8 @@ from passnet.streaming.leaderboards import keep_leaderboard_history
 from passnet.streaming.matches import keep_match_metadata
 from passnet.streaming.runner import read_feed
 
+_SHOWN_ROWS = 100
+
 # The tables that can follow a live feed, each with its job and the feed's schema.
 _LIVE_TABLES = {
     "counts": (events.keep_pass_counts, LIVE_EVENTS),
@@ -68,6 +70,22 @@ def _graph(spark: SparkSession, args: argparse.Namespace) -> None:
     graph.load_and_rank(spark, csv_dir, lake.graph.folder, args.size, args.pivots).show(args.size, truncate=False)
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load another system's edge lists into gold and the graph, and report what became of each file."""
+    _deliver(edge_import.import_edge_lists(spark, args.csv, dict(args.column), args.lake), args.output)
+
+
+def _appearances(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert each player's team-sheet entry and passing in each match from the landed lineups."""
+    lake = Lake(spark, args.lake)
+    appearances.load_appearances(spark, lake.bronze.folder, lake.appearances.path)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a question about matches, squads or networks from the stored tables."""
+    _deliver(lookups.look_up(Lake(spark, args.lake), args.name, *args.parameters), args.output)
+
+
 def _leaders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the leading playmakers from the stored scores."""
     leaderboard(Lake(spark, args.lake).graph.players.read(), args.size).show(args.size, truncate=False)
@@ -120,11 +138,14 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a dataset folder, and show or store its result."""
     with scratch_scope(spark):
-        result = all_queries()[args.name](spark, args.dataset)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=60)
+        _deliver(all_queries()[args.name](spark, args.dataset), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=60)
 
 
 def _season(text: str) -> tuple[int, int]:
@@ -151,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     pivots = shared("--pivots", type=int, help="estimate betweenness from so many players per component")
     every = shared("--every", metavar="INTERVAL", help="keep watching at this interval, such as '10 minutes'")
     table = shared("--table", default="fact_passes", help="the table's name")
+    output = shared("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
 
     option = command(_ingest, lake).add_argument
     option("--url", required=True, help="the address under which competitions.json lies")
@@ -170,6 +192,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--season-id", type=int, help="only this season's lists")
     command(_gold, lake)
     command(_graph, lake, size, pivots).add_argument("--csv", help="a folder of edge lists; by default silver's copy")
+    option = command(_import, lake, output).add_argument
+    option("csv", help="a folder of edge lists")
+    option("--column", nargs=2, action="append", default=[], metavar=("OURS", "THEIRS"), help="the files' name for it")
+    command(_appearances, lake)
     command(_leaders, lake, size)
     command(_history, lake, size, every)
     command(_publish, lake, table)
@@ -181,12 +207,15 @@ def _parser() -> argparse.ArgumentParser:
     option("feed", help="the folder in which files arrive")
     option("output", help="the table's folder")
 
-    query, queries = command(_query), all_queries()
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in queries.items())
-    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    query.add_argument("dataset", help="a folder with one Parquet table per kind of input")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    def menu(job: argparse.ArgumentParser, choices: dict[str, Callable]) -> argparse.ArgumentParser:
+        job.formatter_class = argparse.RawDescriptionHelpFormatter
+        job.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in choices.items())
+        job.add_argument("name", choices=choices, metavar="name", help="one of those below")
+        return job
+
+    menu(command(_lookup, lake, output), lookups.LOOKUPS).add_argument("parameters", nargs="+", help="as it asks")
+    option = menu(command(_query, output), all_queries()).add_argument
+    option("dataset", help="a folder with one Parquet table per kind of input")
     return parser
 
 

@@ -1,11 +1,14 @@
-"""Strict JSON decoding, into a declared schema or into Spark's variant type, and questions about decoded values."""
+"""Strict JSON decoding, whatever a document's size, and questions about values of Spark's variant type."""
 
 import uuid
 from collections.abc import Callable
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 # Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed as the first
 # element of an array, and is whole only if this mark, which no input can know, comes out in the second.
@@ -13,12 +16,24 @@ _MARK = f"mark_{uuid.uuid4().hex}"
 
 # A value that does not fit its declared type fills the field named by the mark, instead of silently becoming null.
 _REPORT_MISFITS = {"columnNameOfCorruptRecord": _MARK}
-_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# All of standard JSON and nothing else. By default, the parser refuses long numbers and deep nesting.
+_STANDARD_SYNTAX = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
+_IS_STRUCTURE = bytes(byte in b'"[]{},' for byte in range(256))
+_DEPTH_CHANGE = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win. Such JSON is valid, but Spark's variants refuse it by default."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let the last of an object's repeated keys win. Such JSON is valid, but Spark's variants refuse it by default.
+
+    Spark reads this setting only when a result is computed, so it has to stay. A session that has set it keeps its own.
+    """
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -45,29 +60,52 @@ def typed_array(payload: Column, schema: StructType) -> Column:
 
 
 def typed_object(text: Column, schema: StructType) -> Column:
-    """Valid JSON text as a struct of ``schema``; null unless it is an object whose declared fields all fit."""
-    parsed = F.from_json(text, _with_mark(schema), _REPORT_MISFITS)
-    return with_value(parsed, lambda record: F.when(record[_MARK].isNull(), record.dropFields(_MARK)))
+    """Valid JSON text as a struct of ``schema``; null unless it is an object whose declared fields all fit.
+
+    A misfit may be overruled by a later key of the same name, so such a text is tried again without its repeats.
+    """
+
+    def if_fitting(candidate: Column) -> Column:
+        parsed = F.from_json(candidate, _with_mark(schema), _REPORT_MISFITS | _STANDARD_SYNTAX)
+        return with_value(parsed, lambda record: F.when(record[_MARK].isNull(), record.dropFields(_MARK)))
+
+    return F.coalesce(if_fitting(text), if_fitting(F.to_json(F.try_parse_json(text))))
+
+
+def is_json(payload: Column) -> Column:
+    """Whether the bytes are exactly one JSON value in UTF-8. The parser skips over it and builds nothing.
+
+    Several values could pass as the content of an array, and several members as that of an object, but not as both.
+    """
 
+    def reaches_mark(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"":{before}'), _text(payload), F.lit(f'{after},"{_MARK}":""}}'))
+        return F.from_json(wrapped, _with_mark(StructType()), _STANDARD_SYNTAX)[_MARK].isNotNull()
 
-def json_value(payload: Column) -> Column:
-    """The bytes as a variant, or null unless they are exactly one JSON value in UTF-8."""
+    return reaches_mark("", "") & reaches_mark("[", "]")
 
-    def if_whole(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _MARK
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return with_value(F.try_parse_json(F.concat(F.lit("["), _text(payload), F.lit(f',"{_MARK}"]'))), if_whole)
+def is_document(payload: Column, openers: str = "[{") -> Column:
+    """Whether the bytes are exactly one JSON array or object, or only the one of those that ``openers`` names."""
+    return payload.cast("string").rlike(rf"\A\s*[\Q{openers}\E]") & is_json(payload)
 
 
-def opens_document(payload: Column) -> Column:
-    """Whether the bytes begin like a JSON array or object. This is far cheaper than asking their variant."""
-    return payload.cast("string").rlike(r"\A\s*[\[{]")
+def document_elements(payload: Column, openers: str = "[{") -> Column:
+    """The text of each element of a document, byte for byte; a lone object counts as one. Null if it is no document.
 
+    Spark's parsers cannot tell where an element began and ended, so a document that they have checked is cut in Python.
+    """
 
-def document_elements(value: Column) -> Column:
-    """The elements of a JSON array, a lone object counting as one; null for any other value."""
-    return with_value(value, lambda json: F.when(is_object(json), F.array(json)).otherwise(array_elements(json)))
+    @F.arrow_udf(ArrayType(StringType()))
+    def elements(documents: pa.Array) -> pa.Array:
+        return pa.array((document and _cut(document) for document in documents.to_pylist()), pa.list_(pa.string()))
+
+    return elements(F.when(is_document(payload, openers), payload))
+
+
+def as_variant(text: Column) -> Column:
+    """Valid JSON text as a variant with the same kinds of values. Overlong runs of digits are shortened."""
+    return F.coalesce(F.try_parse_json(text), F.parse_json(F.regexp_replace(text, r"([0-9]{300})[0-9]+", "$1")))
 
 
 def is_object(value: Column) -> Column:
@@ -94,6 +132,17 @@ def integer_field(value: Column, name: str) -> Column:
     return integer_value(F.try_variant_get(value, f"$.{name}", "variant"))
 
 
+def integer_member(text: Column, name: str) -> Column:
+    """Like ``integer_field`` for valid JSON text, of which nothing else is decoded."""
+    member = typed_object(text, StructType().add(name, VariantType()))[name]
+    return F.when(text.startswith("{"), with_value(member, integer_value))
+
+
+def string_value(value: Column) -> Column:
+    """A JSON string. Any other value gives null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def value_kind(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
     scalar_kinds = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
@@ -104,6 +153,20 @@ def value_kind(value: Column) -> Column:
     )
 
 
+def _cut(document: bytes) -> list[bytes]:
+    """In a valid array, elements end at the commas that lie outside all strings and inside only its own brackets."""
+    text = document.strip()
+    if text.startswith(b"{"):
+        return [text]
+    unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+    places = np.flatnonzero(np.frombuffer(unescaped.translate(_IS_STRUCTURE), bool))
+    marks = np.frombuffer(text, np.uint8)[places]
+    is_outside = ~np.logical_xor.accumulate(marks == ord('"'))
+    depths = np.cumsum(_DEPTH_CHANGE[marks] * is_outside, dtype=np.int32)
+    cuts = [0, *places[is_outside & (depths == 1) & (marks == ord(","))].tolist(), len(text) - 1]
+    return [element for before, after in pairwise(cuts) if (element := text[before + 1 : after].strip())]
+
+
 def _text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 

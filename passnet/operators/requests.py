@@ -43,11 +43,9 @@ def listed_documents(lists: DataFrame) -> DataFrame:
 
     A list that is empty, or is not a JSON array, keeps one row in which both are null.
     """
-    json.allow_repeated_keys(lists.sparkSession)
-    documents = F.posexplode_outer(json.array_elements(json.json_value(F.col("payload"))))
-    match_id = json.integer_field(F.col("document"), "match_id")
-    exploded = lists.select("*", documents.alias("position", "document"))
-    return exploded.withColumn("match_id", match_id).drop("payload", "document")
+    documents = json.document_elements(F.col("payload"), openers="[")
+    match_ids = F.transform(documents, lambda document: json.integer_member(document, "match_id"))
+    return lists.select("*", F.posexplode_outer(match_ids).alias("position", "match_id")).drop("payload")
 
 
 def listed_match_ids(lists: DataFrame) -> DataFrame:

@@ -1,20 +1,22 @@
 """Loading and scoring the stored player graph."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passnet.concurrency import run_together
 from passnet.graph.betweenness import betweenness, estimated_betweenness
 from passnet.graph.links import links_of
+from passnet.graph.packed import store_links
 from passnet.graph.pagerank import base_score, pagerank
 from passnet.operators import players as rows
 from passnet.operators.merge import compare
 from passnet.plans.lake import PlayerGraph, quarantine
 from passnet.schemas import EDGE_KEY
 from passnet.scratch import materialize, materialize_measured, scratch_scope
-from passnet.sources.edge_csv import RECORDS, read_edge_csv
+from passnet.sources.edge_csv import RECORDS, EdgeLists
 from passnet.sources.storage import Storage
 from passnet.sources.tables import MergeCounts, Table
 
@@ -26,17 +28,24 @@ def rejected_records(graph: PlayerGraph) -> Table:
     return quarantine(graph.edges, "records", RECORDS, ("file_name",))
 
 
-def load_graph(spark: SparkSession, csv_dir: str, graph_dir: str, strict: bool = False) -> MergeCounts | None:
+def load_graph(
+    spark: SparkSession,
+    csv_dir: str,
+    graph_dir: str,
+    strict: bool = False,
+    header_names: Mapping[str, str] | None = None,
+) -> MergeCounts | None:
     """Add the unknown players of CSV edge lists to the graph, and upsert one edge per pair and match.
 
-    A missing ``csv_dir`` is reported, changes nothing and gives None.
+    A missing ``csv_dir`` is reported, changes nothing and gives None. For the options, see ``EdgeLists``.
     """
     if not Storage(spark).exists(csv_dir):
         log.error("no edge lists at %s; the graph is unchanged", csv_dir)
         return None
     graph = PlayerGraph(spark, graph_dir)
     with scratch_scope(spark):
-        records = _accepted_records(graph, read_edge_csv(spark, csv_dir, strict))
+        lists = EdgeLists(spark, csv_dir, header_names)
+        records = screen_records(graph, lists, lists.records(strict)).where(is_accepted())
         graph.players.upsert(rows.new_players(graph.players.read(), records))
         merged = graph.edges.merge(rows.edges_of_records(records))
     log.info("edges: %d inserted, %d modified", *merged)
@@ -49,8 +58,9 @@ def upsert_known_edges(spark: SparkSession, csv_dir: str, graph_dir: str) -> Dat
     Records that name anyone else go to the quarantine as 'unknown_player'.
     """
     graph = PlayerGraph(spark, graph_dir)
-    records = rows.mark_unknown_players(read_edge_csv(spark, csv_dir), graph.players.read())
-    before, batch = graph.edges.read(), rows.edges_of_records(_accepted_records(graph, records))
+    lists = EdgeLists(spark, csv_dir)
+    records = screen_records(graph, lists, rows.mark_unknown_players(lists.records(), graph.players.read()))
+    before, batch = graph.edges.read(), rows.edges_of_records(records.where(is_accepted()))
     graph.edges.merge(batch)
     weight = F.coalesce("new.weight", "old.weight").alias("weight")
     return compare(before, batch, EDGE_KEY).select(*EDGE_KEY, weight, "action")
@@ -67,11 +77,11 @@ def score_players(players: DataFrame, edges: DataFrame, pivots: int | None = Non
 
     Exact betweenness is quadratic in the size of a connected component; ``pivots`` asks for the estimate instead.
     """
-    links = materialize(rows.between_players(links_of(edges), players))
+    links, size = store_links(rows.between_players(links_of(edges), players))
     ranks, bridges = run_together(
         players.sparkSession,
-        lambda: pagerank(links),
-        lambda: materialize(estimated_betweenness(links, pivots) if pivots else betweenness(links)),
+        lambda: pagerank(links, stored=size),
+        lambda: materialize(estimated_betweenness(links, pivots) if pivots else betweenness(links, stored=size)),
     )
     scored = players.drop("pagerank", "betweenness").join(ranks, "player", "left").join(bridges, "player", "left")
     return scored.fillna({"pagerank": base_score(), "betweenness": 0.0})
@@ -94,11 +104,19 @@ def load_and_rank(
     return rows.leaderboard(PlayerGraph(spark, graph_dir).players.read(), size)
 
 
-def _accepted_records(graph: PlayerGraph, records: DataFrame) -> DataFrame:
-    """Compute ``records`` once, quarantine those whose status is not 'ok', and return the others."""
-    is_ok = F.col("status") == "ok"
-    records, found = materialize_measured(records, bad=F.count_if(~is_ok))
+def is_accepted() -> Column:
+    return F.col("status") == "ok"
+
+
+def screen_records(graph: PlayerGraph, lists: EdgeLists, records: DataFrame) -> DataFrame:
+    """Compute ``records`` once. Those not accepted replace all that the quarantine has of the files in ``lists``."""
+    records, found = materialize_measured(records, bad=F.count_if(~is_accepted()))
+    rejects, refused = rejected_records(graph), records.where(~is_accepted())
     if found["bad"]:
         log.warning("%d of %d CSV records were set aside", found["bad"], found["rows"])
-        rejected_records(graph).upsert(records.where(~is_ok))
-    return records.where(is_ok)
+        rejects.upsert(refused)
+    if rejects.version() > bool(found["bad"]):
+        sound_files = lists.files().join(refused.select("file_name").distinct(), "file_name", "left_anti")
+        if not rejects.read().join(sound_files, "file_name", "left_semi").isEmpty():
+            rejects.replace(rejects.read().join(sound_files, "file_name", "left_anti"))
+    return records

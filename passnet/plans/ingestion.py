@@ -47,7 +47,8 @@ def ingest(
     A match that fails is reported and the others go on, but a failed catalogue or an empty list of matches raises
     ``IngestionFailed``. The manifest is written last. Running a stopped ``batch_id`` again fetches only what
     is missing, and running a finished one changes nothing. Later batches must have greater ids; the default is
-    the current time. ``match_ids`` and ``match_limit`` narrow the run to some of the listed matches.
+    the current time. ``match_ids`` and ``match_limit`` narrow the run to some of the listed matches, and its
+    manifest then says ``narrowed``.
     """
     spark = seasons.sparkSession
     batch_id = batch_id or datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ")
@@ -92,6 +93,7 @@ def ingest(
             "layer": "bronze",
             "total_matches": listed["rows"],
             "failed_matches": failed,
+            **({} if match_ids is None and match_limit is None else {"narrowed": True}),
         }
     )
     return report.read()

@@ -28,6 +28,11 @@ def match_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, f"{schemas.MATCHES}, {REVISION}", ("match_id",))
 
 
+def appearance_table(spark: SparkSession, folder: str) -> Table:
+    """Each player's team-sheet entry and passing in each match."""
+    return Table(spark, folder, schemas.APPEARANCES, schemas.APPEARANCE_KEY)
+
+
 def quarantine(table: Table, name: str, schema: str, origin: tuple[str, ...]) -> Table:
     """Where the loads of ``table`` put what they refuse. Loading an ``origin`` again replaces its entries."""
     return Table(table.spark, f"{table.path}/quarantine/{name}", schema, origin, unique=False)
@@ -72,6 +77,10 @@ class Lake:
     def matches(self) -> Table:
         return match_table(self.spark, f"{self.folder}/matches")
 
+    @property
+    def appearances(self) -> Table:
+        return appearance_table(self.spark, f"{self.folder}/appearances")
+
     @property
     def graph(self) -> PlayerGraph:
         return PlayerGraph(self.spark, f"{self.folder}/graph")

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passnet.functions.events import is_completed_pass
+from passnet.functions import events as event
 from passnet.functions.paths import match_id_from_path
 from passnet.operators.passes import pass_counts
 from passnet.plans.lake import quarantine, silver_table
@@ -44,9 +44,9 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataF
     bronze, silver = Bronze(spark, bronze_dir), silver_table(spark, silver_dir)
     with scratch_scope(spark):
         files = newest_landings(bronze.files("events"))
-        passes, readable_batches = _json_passes(bronze, files, silver)
-        if readable_batches:
-            counts = pass_counts(passes)
+        tallies, any_readable = _json_tallies(bronze, files, silver)
+        if any_readable:
+            counts = _summed(tallies, by=())
         else:
             log.warning("no readable JSON event in %s; trying Parquet", bronze.folder)
             files, listed = materialize_measured(_parquet_files(files))
@@ -60,9 +60,9 @@ def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataF
 
 def count_batches(bronze: Bronze, files: DataFrame, rejects_of: Table) -> DataFrame:
     """The pass counts of a listing of event files, with ``batch_id``. Each batch falls back to Parquet by itself."""
-    passes, readable_batches = _json_passes(bronze, files, rejects_of)
-    counts = pass_counts(passes, ["batch_id"])
-    fallback = _parquet_files(files).where(~F.col("batch_id").isin(readable_batches))
+    tallies, _ = _json_tallies(bronze, files, rejects_of)
+    counts = _summed(tallies, ["batch_id"])
+    fallback = _parquet_files(files).join(tallies.select("batch_id").distinct(), "batch_id", "left_anti")
     if not fallback.isEmpty():
         counts = counts.unionByName(_parquet_counts(bronze.read_parquet_events(fallback), fallback, ["batch_id"]))
     return counts
@@ -79,20 +79,28 @@ def update_silver(silver: Table, files: DataFrame, counts: DataFrame) -> None:
     silver.upsert(counts.join(newer, newer.columns).unionByName(marks, allowMissingColumns=True))
 
 
-def _json_passes(bronze: Bronze, files: DataFrame, rejects_of: Table) -> tuple[DataFrame, list[str]]:
-    """Parse the JSON files once and quarantine what is bad.
+def _json_tallies(bronze: Bronze, files: DataFrame, rejects_of: Table) -> tuple[DataFrame, bool]:
+    """Parse the JSON files once, counting as they are read, and quarantine what is bad.
 
-    Returns the completed passes, and the ids of the batches that have a readable event of any type.
+    Returns each file's pass counts, with a count of 0 for all its other readable events, and whether there are any.
     """
-    is_bad, readable = F.col("reason").isNotNull(), Observation()
-    scanned = documents.scan_events(bronze.read(files)).observe(
-        readable, F.collect_set(F.when(~is_bad, F.col("batch_id"))).alias("batches")
-    )
-    kept, found = materialize_measured(scanned.where(is_bad | is_completed_pass()), bad=F.count_if(is_bad))
+    is_bad = F.col("reason").isNotNull()
+    link = F.when(~is_bad & event.is_completed_pass(), F.struct(event.passer(), event.recipient(), event.team()))
+    reject = F.when(is_bad, F.struct("element_index", "reason", "raw"))
+    groups = documents.scan_events(bronze.read(files)).groupBy(*_FILE, link.alias("link"), reject.alias("reject"))
+    counted = groups.agg(F.count(link).alias("pass_count")).select(*_FILE, "link.*", "reject.*", "pass_count")
+    tallies, found = materialize_measured(counted, bad=F.count_if(is_bad))
     if found["bad"]:
         log.warning("%d event files or elements were set aside", found["bad"])
-        rejected_events(rejects_of).upsert(documents.rejected(kept))
-    return documents.accepted(kept), list(readable.get["batches"])
+        rejected_events(rejects_of).upsert(documents.rejected(tallies))
+    sound = documents.accepted(tallies).withColumn("match_id", match_id_from_path("object_key"))
+    return sound, found["rows"] > found["bad"]
+
+
+def _summed(per_file: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Several files may name the same match."""
+    counted = per_file.where(F.col("pass_count") > 0)
+    return counted.groupBy(*by, *FACT_KEY, "team").agg(F.sum("pass_count").alias("pass_count"))
 
 
 def _parquet_files(files: DataFrame) -> DataFrame:
@@ -102,5 +110,4 @@ def _parquet_files(files: DataFrame) -> DataFrame:
 def _parquet_counts(events: DataFrame, files: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count per file first, so that only counts are joined to the list of wanted files."""
     named = events.withColumn("source_file", match_id_from_path("object_key", ".parquet"))
-    wanted = pass_counts(named, _FILE).join(files.select(*_FILE), list(_FILE))
-    return wanted.groupBy(*by, *FACT_KEY, "team").agg(F.sum("pass_count").alias("pass_count"))
+    return _summed(pass_counts(named, _FILE).join(files.select(*_FILE), list(_FILE)), by)

@@ -17,17 +17,16 @@ _LEVELS_PER_PASS = 3
 
 def coverage_audit(files: DataFrame, manifests: DataFrame) -> DataFrame:
     """For each match in the newest finished landings: is it listed, and are its events and lineups readable?"""
-    json.allow_repeated_keys(files.sparkSession)
     kind, payload = F.regexp_extract("object_key", "^(matches|events|lineups)/", 1), F.col("payload")
-    parsed, value = files.where(kind != "").withColumn("value", json.json_value(payload)), F.col("value")
-    listed_ids = F.transform(json.document_elements(value), lambda document: json.integer_field(document, "match_id"))
+    documents = json.document_elements(F.when(kind == "matches", payload))
+    listed_ids = F.transform(documents, lambda document: json.integer_member(document, "match_id"))
     named_id = F.array(match_id_from_path("object_key"))
     match_ids = F.when(kind == "matches", F.array_remove(listed_ids, 0).cast("array<string>")).otherwise(named_id)
-    summaries = parsed.select(
+    summaries = files.where(kind != "").select(
         "batch_id",
         "object_key",
         kind.alias("kind"),
-        (value.isNotNull() & json.opens_document(payload)).alias("readable"),
+        json.is_document(payload).alias("readable"),
         match_ids.alias("match_ids"),
     )
     mentions = newest_landings(_finished(summaries, manifests)).withColumn("match_id", F.explode("match_ids"))
@@ -65,8 +64,8 @@ def event_schema_profile(files: DataFrame) -> DataFrame:
     """
     json.allow_repeated_keys(files.sparkSession)
     event_files = files.where(F.col("object_key").startswith("events/"))
-    elements = F.explode(json.document_elements(json.json_value(F.col("payload"))))
-    nodes = event_files.select("batch_id", "object_key", elements.alias("unopened")).withColumns(
+    elements = event_files.withColumn("text", F.explode(json.document_elements(F.col("payload"))))
+    nodes = elements.select("batch_id", "object_key", json.as_variant(F.col("text")).alias("unopened")).withColumns(
         {"field_path": F.lit(None).cast("string"), "value_kind": F.lit(None).cast("string"), "occurrences": F.lit(1)}
     )
     passes = []

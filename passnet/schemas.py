@@ -7,14 +7,15 @@ def _named(field: str = "name") -> StructType:
     return StructType().add(field, StringType())
 
 
+def _event(person: StructType) -> StructType:
+    passed = StructType().add("recipient", person).add("outcome", _named())
+    return StructType().add("type", _named()).add("team", _named()).add("player", person).add("pass", passed)
+
+
 # The parts of the source's JSON that are read. Any other field is ignored, and a variant may hold anything.
-RAW_EVENT = (
-    StructType()
-    .add("type", _named())
-    .add("team", _named())
-    .add("player", _named())
-    .add("pass", StructType().add("recipient", _named()).add("outcome", _named()))
-)
+RAW_EVENT = _event(_named())
+RAW_EVENT_WITH_IDS = _event(StructType().add("id", VariantType()))
+RAW_TEAM_SHEET = StructType().add("team_name", VariantType()).add("lineup", VariantType())
 RAW_MATCH = (
     StructType()
     .add("match_id", VariantType())
@@ -76,3 +77,9 @@ EDGES = "src STRING, dst STRING, match_id STRING, weight BIGINT"
 EDGE_KEY = ("src", "dst", "match_id")
 
 SUMMARIES = "match_id STRING, team STRING, playmaker STRING, bridge STRING, summary STRING, written_by STRING"
+
+APPEARANCES = """
+    match_id STRING, player_id BIGINT, team STRING, player STRING, jersey_number INT, pitch_role STRING,
+    passes_made BIGINT, passes_received BIGINT
+"""
+APPEARANCE_KEY = ("match_id", "player_id")

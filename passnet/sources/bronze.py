@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passnet import schemas
-from passnet.functions.paths import decode_uri
 from passnet.operators.frames import empty_frame
 from passnet.operators.ranking import greatest_per_key
 from passnet.sources.objects import ObjectFolder
 from passnet.sources.storage import Storage
 
 _BATCH_AND_KEY = r"(?s)\A(?:batch_id=([^/]*)/)?(.*)\z"
-_EVENT_FILE = r"/((?:batch_id=[^/]*/)?events/[^/]*)\z"
 
 # Parquet files, checksums and success markers. Whatever else has landed is taken for JSON, and reported if it is not.
 _NOT_JSON = r"(\.parquet|\.crc|/_SUCCESS)\z"
@@ -34,6 +32,11 @@ def newest_landings(files: DataFrame) -> DataFrame:
     return greatest_per_key(files, ["object_key"], ["batch_id"])
 
 
+def json_files(files: DataFrame) -> DataFrame:
+    """The files of a listing that are read as JSON."""
+    return files.where(~F.col("object_key").rlike(_NOT_JSON))
+
+
 def _batch_and_key(path: Column) -> dict[str, Column]:
     """``batch_id`` and ``object_key`` of a path relative to the bronze folder."""
     return {
@@ -71,15 +74,15 @@ class Bronze:
 
     def read(self, files: DataFrame) -> DataFrame:
         """``batch_id``, ``object_key`` and ``payload`` of the JSON files in a listing."""
-        wanted = files.where(~F.col("object_key").rlike(_NOT_JSON)).select("batch_id", "object_key", "byte_count")
+        wanted = json_files(files).select("batch_id", "object_key", "byte_count")
         return self._objects.read(_with_path(wanted)).select("batch_id", "object_key", "payload")
 
     def read_parquet_events(self, files: DataFrame) -> DataFrame:
         """The rows of every ``events/*.parquet`` in the batches of a listing, with ``batch_id`` and ``object_key``."""
-        folders = [f"{self.folder}/{row[0]}" for row in files.select(_in_batch(F.lit("events"))).distinct().collect()]
-        reader = self.spark.read.schema(schemas.RAW_EVENT).options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-        path = F.regexp_extract(decode_uri("_metadata.file_path"), _EVENT_FILE, 1)
-        return reader.parquet(*folders).withColumns(_batch_and_key(path))
+        folders = [row[0] for row in files.select(_in_batch(F.lit("events"))).distinct().collect()]
+        reader = self.spark.read.format("parquet").schema(schemas.RAW_EVENT).option("pathGlobFilter", "*.parquet")
+        rows = self._objects.scan(reader, _with_path(files), folders)
+        return rows.withColumns(_batch_and_key(F.col("path"))).drop("path")
 
     def is_started(self, batch_id: str) -> bool:
         """Whether a run has landed any file of the batch."""

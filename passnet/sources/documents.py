@@ -2,7 +2,7 @@
 
 Each scan takes files as rows of ``batch_id``, ``object_key`` and ``payload`` and gives one row per element.
 A bad element costs only itself and an unreadable file only that file: both come out with a ``reason``
-and their ``raw`` content, so that one pass serves the load (``accepted``) and the quarantine (``rejected``).
+and their ``raw`` bytes, so that one pass serves the load (``accepted``) and the quarantine (``rejected``).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +17,17 @@ REJECTS = "batch_id STRING, object_key STRING, element_index INT, reason STRING,
 _ORIGIN = ("batch_id", "object_key", "element_index")
 
 
-def scan_events(files: DataFrame) -> DataFrame:
+def scan_events(files: DataFrame, schema: StructType = schemas.RAW_EVENT) -> DataFrame:
     """The elements of event files, with ``type``, ``team``, ``player`` and ``pass`` as in a typed feed.
 
     Nearly every file is sound, and is parsed in one go with all undeclared fields skipped.
     Only the others are taken apart element by element, which is several times slower.
     """
-    payload, schema = F.col("payload"), schemas.RAW_EVENT
-    at_once = F.transform(json.typed_array(payload, schema), lambda record, index: _element(index, record))
-    scanned = _scan(files, "events", F.coalesce(at_once, _one_by_one(payload, schema)))
+    payload, sound = F.col("payload"), F.col("sound")
+    parsed = files.withColumn("sound", json.typed_array(payload, schema))
+    at_once = F.transform(sound, lambda record, index: _element(index, record))
+    rest = parsed.withColumn("payload", F.when(sound.isNull(), payload))
+    scanned = _scan(rest, "events", F.coalesce(at_once, _one_by_one(payload, schema)))
     raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
     return scanned.select(*_ORIGIN, "reason", raw, F.col("object_key").alias("source_file"), "record.*")
 
@@ -84,6 +86,29 @@ def flatten_matches(matches: DataFrame) -> DataFrame:
     )
 
 
+def scan_lineups(files: DataFrame) -> DataFrame:
+    """The entries of the team sheets in lineup files, by ``entry_index``. A value of another type than its own is null.
+
+    A sheet without a ``lineup`` array has the reason 'no_lineup', and an entry without an integer id 'no_player_id'.
+    """
+    sheets = _scan(files, "lineups", _one_by_one(F.col("payload"), schemas.RAW_TEAM_SHEET))
+    lineup, entry = json.array_elements(F.when(F.isnull("reason"), F.col("record.lineup"))), F.col("entry")
+    filled = sheets.where(~F.array_size(lineup).eqNullSafe(0))
+    player_id, is_entry = json.integer_field(entry, "player_id"), F.isnotnull("entry_index")
+    name, role = (F.try_variant_get(entry, f"$.{field}", "variant") for field in ("player_name", "position"))
+    return filled.select("*", F.posexplode_outer(lineup).alias("entry_index", "entry")).select(
+        *_ORIGIN,
+        "entry_index",
+        F.coalesce("reason", F.when(~is_entry, "no_lineup").when(player_id.isNull(), "no_player_id")).alias("reason"),
+        F.when(is_entry, F.to_json(entry).cast("binary")).otherwise(F.col("raw")).alias("raw"),
+        player_id.alias("player_id"),
+        json.string_value(F.col("record.team_name")).alias("team"),
+        json.string_value(name).alias("player"),
+        json.integer_field(entry, "jersey_number").try_cast("int").alias("jersey_number"),
+        json.string_value(role).alias("pitch_role"),
+    )
+
+
 def accepted(scanned: DataFrame, strict: bool = False) -> DataFrame:
     """The sound elements of a scan. If ``strict``, the first bad file or element fails the job instead."""
     sound = F.col("reason").isNull()
@@ -93,9 +118,9 @@ def accepted(scanned: DataFrame, strict: bool = False) -> DataFrame:
     return scanned.where(sound).drop("reason", "raw")
 
 
-def rejected(scanned: DataFrame) -> DataFrame:
+def rejected(scanned: DataFrame, *keep: str) -> DataFrame:
     """What a scan set aside. ``element_index`` is null where that is a whole file."""
-    return scanned.where(F.col("reason").isNotNull()).select(*_ORIGIN, "reason", "raw")
+    return scanned.where(F.col("reason").isNotNull()).select(*_ORIGIN, "reason", "raw", *keep)
 
 
 def _scan(files: DataFrame, kind: str, elements: Column) -> DataFrame:
@@ -117,9 +142,7 @@ def _one_by_one(payload: Column, schema: StructType) -> Column:
 
         return json.with_value(json.typed_object(text, schema), with_reason)
 
-    elements = json.document_elements(json.json_value(payload))
-    texts = F.transform(elements, lambda element: F.coalesce(F.to_json(element), F.lit("null")))
-    return F.transform(texts, checked)
+    return F.transform(json.document_elements(payload), checked)
 
 
 def _element(

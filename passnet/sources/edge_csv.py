@@ -3,35 +3,30 @@
 import csv
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import islice, zip_longest
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import parse_integer
-from passnet.operators.frames import column_of
+from passnet.operators.frames import column_of, empty_frame
 from passnet.operators.keys import has_null
+from passnet.operators.merge import key_bytes
 from passnet.schemas import FACT_COLUMNS, FACT_KEY, PASS_COUNTS
 from passnet.scratch import materialize_measured
-from passnet.settings import TASK_BYTES, task_count
+from passnet.settings import MAX_BROADCAST_BYTES
 from passnet.sources.objects import ObjectFolder, open_folder
 from passnet.sources.storage import Versions
 
 RECORDS = f"file_name STRING, {PASS_COUNTS}, count_text STRING, status STRING"
 
-_TEXT_COLUMNS = ("file_name", *FACT_KEY, "team", "count_text")
-_RECORDS_PER_BATCH = 20_000
-_LONGEST_FIELD = 2**31 - 1
+# Markers, checksums, uploads in progress, and the control folders of Spark's writers and of this library's.
+_NOT_DATA = r"(\A|/)_SUCCESS\z|\.(crc|_COPYING_)\z|(\A|/)_(incoming|temporary|versions)/"
 
-# A file is cut into pieces of this share of a task's input, so that tasks get nearly even loads.
-_PIECES_PER_TASK = 8
-
-# A stretch of a file, its number of quotes, and where a line first ends after an even and after an odd number of them.
-_STRETCHES = "path STRING, byte_count BIGINT, start BIGINT, quotes BIGINT, after_even BIGINT, after_odd BIGINT"
+# With a line separator of its own choice, Spark would also rewrite the line breaks inside quotes.
+_RFC_4180 = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
 
 
 def export_csv(counts: DataFrame, folder: str) -> str:
@@ -46,90 +41,96 @@ def export_csv(counts: DataFrame, folder: str) -> str:
     return f"{folder}/{export}"
 
 
-def read_edge_csv(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """The records of the CSV files in ``folder``, or of its current export, with a ``status``.
-
-    The status is 'null_key', 'bad_count' or 'ok'; if ``strict``, a bad count fails the job instead. Nothing is trimmed
-    and empty fields are null. Spark's CSV reader is not used, because it takes one column order for all files and
-    cannot split a file that has quoted line breaks. Here each file's own header counts, and large files are split.
-    """
-    _, export = Versions(spark, folder).current()
-    files = ObjectFolder(spark, f"{folder}/{export['folder']}" if export else folder)
-    listing = files.list(column_of(spark, "folder", [""])).where(~F.col("path").rlike(r"(^|/)[_.]"))
-    texts = _pieces(listing, files.root).mapInArrow(
-        partial(_read_pieces, files.root), ", ".join(f"{name} STRING" for name in _TEXT_COLUMNS)
-    )
-    records = texts.withColumn("pass_count", parse_integer(F.col("count_text")))
-    counted = F.col("pass_count").isNotNull()
-    if strict:
-        problem = F.format_string("bad pass count %s in %s", "count_text", "file_name")
-        records = records.where(F.assert_true(counted, problem).isNull())
-    status = F.when(has_null(FACT_KEY), "null_key").when(counted, "ok").otherwise("bad_count")
-    return records.select("file_name", *FACT_COLUMNS, "count_text", status.alias("status"))
-
-
-def _pieces(listing: DataFrame, root: str) -> DataFrame:
-    """Runs of whole records, as ``path``, ``start`` and ``stop`` in bytes, dealt out to tasks."""
-    spark, size = listing.sparkSession, F.col("byte_count")
-    piece_bytes = max(TASK_BYTES.of(spark) // _PIECES_PER_TASK, 1)
-    listing, listed = materialize_measured(listing, bytes=F.sum(size), large=F.count_if(size > piece_bytes))
-    tasks = task_count(spark, listed["bytes"] or 0)
-    pieces = listing.where(size <= piece_bytes).select("path", F.lit(0).alias("start"), size.alias("stop"))
-    if listed["large"]:
-        starts = F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece_bytes)))
-        stretches = listing.where(size > piece_bytes).withColumn("start", starts).repartition(tasks)
-        counted = stretches.mapInArrow(partial(_find_line_ends, root, piece_bytes), _STRETCHES)
-        pieces = pieces.unionByName(_cut_between_records(counted))
-    return pieces.repartition(tasks)
-
-
-def _cut_between_records(stretches: DataFrame) -> DataFrame:
-    """A line break ends a record exactly if an even number of quotes comes before it in the file."""
-    in_file = Window.partitionBy("path").orderBy("start")
-    starts_in_quotes = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
-    cut = F.when(F.col("start") == 0, 0).when(starts_in_quotes, F.col("after_odd")).otherwise(F.col("after_even"))
-    cuts = stretches.withColumn("cut", cut).where(F.col("cut").isNotNull())
-    stop = F.coalesce(F.lead("cut").over(in_file), "byte_count")
-    return cuts.select("path", "cut", stop.alias("stop")).withColumnRenamed("cut", "start")
-
-
-def _find_line_ends(root: str, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = open_folder(root)
-    for batch in batches:
-        found = {"quotes": [], "after_even": [], "after_odd": []}
-        for stretch in batch.to_pylist():
-            with files.open_input_file(stretch["path"]) as file:
-                content = np.frombuffer(file.read_at(length, stretch["start"]), np.uint8)
-            quotes, line_ends = np.flatnonzero(content == ord('"')), np.flatnonzero(content == ord("\n")) + 1
-            is_odd = np.searchsorted(quotes, line_ends) % 2 == 1
-            found["quotes"].append(len(quotes))
-            for name, ends in (("after_even", line_ends[~is_odd]), ("after_odd", line_ends[is_odd])):
-                found[name].append(stretch["start"] + ends[0] if len(ends) else None)
-        added = [pa.array(values, pa.int64()) for values in found.values()]
-        yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, *found])
-
-
-def _read_pieces(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = open_folder(root)
-    csv.field_size_limit(_LONGEST_FIELD)
-    for batch in batches:
-        for path, start, stop in zip(*batch.to_pydict().values()):
-            with files.open_input_file(path) as file:
-                from_top = _records(file, 0, stop)
-                header = next(from_top, [])
-                yield from _by_header_name(path, header, _records(file, start, stop) if start else from_top)
+def read_edge_csv(
+    spark: SparkSession, folder: str, strict: bool = False, header_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The records of the CSV files in ``folder``; see ``EdgeLists``."""
+    return EdgeLists(spark, folder, header_names).records(strict)
 
 
-def _records(file: pa.NativeFile, start: int, stop: int) -> Iterator[list[str]]:
-    """Blank lines are no records, and only the top of a file can have a byte order mark."""
-    text = io.TextIOWrapper(file.get_stream(start, stop - start), "utf-8" if start else "utf-8-sig", newline="")
-    return filter(None, csv.reader(text))
+class EdgeLists:
+    """The CSV files in ``folder``, or those of its current export. Each file's own header says where its columns are.
 
+    ``header_names`` gives the files' names for the columns that they do not call as this library does.
+    """
 
-def _by_header_name(path: str, header: list[str], records: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        fields = dict(zip(header, zip_longest(*chunk)))
-        columns = [[path] * len(chunk), *(fields.get(name, [None] * len(chunk)) for name in FACT_COLUMNS)]
-        yield pa.record_batch(
-            [pa.array([field or None for field in column], pa.string()) for column in columns], names=_TEXT_COLUMNS
+    def __init__(self, spark: SparkSession, folder: str, header_names: Mapping[str, str] | None = None):
+        names = {column: column for column in FACT_COLUMNS} | dict(header_names or {})
+        if len(names) > len(FACT_COLUMNS):
+            raise ValueError(f"only {', '.join(FACT_COLUMNS)} can have other names")
+        _, export = Versions(spark, folder).current()
+        self._spark, self._folder = spark, ObjectFolder(spark, f"{folder}/{export['folder']}" if export else folder)
+        listing = self._folder.list(column_of(spark, "folder", [""])).where(~F.col("path").rlike(_NOT_DATA))
+        headed = listing.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+            partial(_with_headers, self._folder.root), f"{listing.schema.toDDL()}, header ARRAY<STRING>, line INT"
         )
+        wanted, header = F.lit(list(names.values())), F.col("header")
+        from_end = (F.nullifzero(F.array_position(F.reverse(header), name)) for name in names.values())
+        layouts = headed.select(
+            *listing.columns,
+            F.array(*(F.size(header) - place.cast("int") for place in from_end)).alias("places"),
+            F.array_except(wanted, header).alias("missing"),
+            F.when(F.col("line") > 1, header).alias("late_header"),
+            F.size(header).alias("width"),
+        )
+        size = F.sum(key_bytes(["path", "late_header"]))
+        self._layouts, self._measured = materialize_measured(layouts, width=F.max("width"), bytes=size)
+
+    def files(self) -> DataFrame:
+        """Each ``file_name``, with the names that are ``missing`` from its header."""
+        return self._layouts.select(F.col("path").alias("file_name"), "missing")
+
+    def records(self, strict: bool = False, complete_files_only: bool = False) -> DataFrame:
+        """Every record with a ``status``: 'null_key', 'bad_count' or 'ok'. If ``strict``, a bad count fails the job.
+
+        Nothing is trimmed, and fields that are empty or missing are null. Spark's CSV reader takes all files in one
+        scan, by position. A quoted field may hold line breaks, so one file is one task's work.
+        """
+        if not self._measured["width"]:
+            return empty_frame(self._spark, RECORDS)
+        layouts = self._layouts.where(F.size("missing") == 0) if complete_files_only else self._layouts
+        # As long as one declared column is not asked for, the reader takes records of any length without complaint.
+        *positions, _ = declared = [f"field{number}" for number in range(self._measured["width"] + 2)]
+        reader = self._spark.read.format("csv").schema(", ".join(f"{name} STRING" for name in declared))
+        scanned = self._folder.scan(reader.options(**_RFC_4180), layouts)
+        rows = scanned.select("path", F.array(positions).alias("fields"))
+        is_small = self._measured["bytes"] <= MAX_BROADCAST_BYTES.of(self._spark)
+        placed = rows.join(F.broadcast(layouts) if is_small else layouts, "path").where(_is_record())
+        texts = (_field(F.col("places")[number]) for number in range(len(FACT_COLUMNS)))
+        records = placed.select("path", *texts).toDF("file_name", *FACT_KEY, "team", "count_text")
+        records = records.withColumn("pass_count", parse_integer(F.col("count_text")))
+        counted = F.col("pass_count").isNotNull()
+        if strict:
+            problem = F.format_string("bad pass count %s in %s", "count_text", "file_name")
+            records = records.where(F.assert_true(counted, problem).isNull())
+        status = F.when(has_null(FACT_KEY), "null_key").when(counted, "ok").otherwise("bad_count")
+        return records.select("file_name", *FACT_COLUMNS, "count_text", status.alias("status"))
+
+
+def _field(place: Column) -> Column:
+    """A record's field, without the carriage return that a CRLF line end leaves on the last one."""
+    text, later = F.get("fields", place), F.slice("fields", place + 2, F.size("fields"))
+    ends_line = text.endswith("\r") & (F.array_join(later, "") == "")
+    return F.when(ends_line, F.nullif(F.left(text, F.length(text) - 1), F.lit(""))).otherwise(text)
+
+
+def _is_record() -> Column:
+    """To the reader, a blank CRLF line is a row, and the first of them in a file takes the place of the header."""
+    line = F.array_join("fields", ",")
+    is_blank = F.get("fields", 0).eqNullSafe("\r") & (line == "\r")
+    is_header = F.isnotnull("late_header") & (F.rtrim(line, F.lit("\r")) == F.array_join("late_header", ","))
+    return ~is_blank & ~is_header
+
+
+def _with_headers(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the names in each file's ``header`` and the ``line`` on which it ends. Nothing after that is parsed."""
+    files = open_folder(root)
+    for batch in batches:
+        headers, lines = [], []
+        for path in batch["path"].to_pylist():
+            with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="") as text:
+                top = csv.reader(text)
+                headers.append(next(filter(None, top), []))
+                lines.append(top.line_num)
+        with_names = batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
+        yield with_names.append_column("line", pa.array(lines, pa.int32()))

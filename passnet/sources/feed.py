@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passnet.functions.json import allow_repeated_keys, json_value
+from passnet.functions.json import is_json
 from passnet.functions.paths import join_url
 
 Response = tuple[int | None, bytes | None]
@@ -86,11 +86,10 @@ def is_answered() -> Column:
 
 def with_status(responses: DataFrame) -> DataFrame:
     """Add ``status``: 'unreachable', 'http_error', 'invalid' or, for one whole JSON value in UTF-8, 'landed'."""
-    allow_repeated_keys(responses.sparkSession)
     return responses.withColumn(
         "status",
         F.when(F.col("http_status").isNull(), "unreachable")
         .when(~is_answered(), "http_error")
-        .when(json_value(F.col("body")).isNull(), "invalid")
+        .when(~is_json(F.col("body")), "invalid")
         .otherwise("landed"),
     )

@@ -7,18 +7,22 @@ before any content is read, so superseded files are never opened and no content
 
 import hashlib
 import posixpath
+import re
+import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passnet.scratch import materialize, materialize_measured
+from passnet.functions.paths import decode_uri
+from passnet.scratch import materialize, materialize_measured, scratch_path
 from passnet.settings import task_count
 from passnet.sources.storage import Storage
 
@@ -28,6 +32,12 @@ _BUFFER_BYTES = 16 << 20
 # File systems on which a file is visible while it is being written. Object stores show it only when whole.
 _WRITES_IN_PLACE = ("local", "hdfs")
 
+# Spark's readers pass over these paths without a word.
+_HIDDEN_FROM_SPARK = r"(\A|/)[_.]"
+
+_SCHEME = r"\A[^:/]*:/*"
+_LISTED_AT_ONCE = 10_000
+
 
 def open_folder(uri: str) -> fs.SubTreeFileSystem:
     """The Arrow file system rooted at a qualified Hadoop path."""
@@ -53,6 +63,21 @@ class ObjectFolder:
         schema = StructType(listing.schema.fields[:]).add("payload", "binary")
         return spread_files(listing).mapInArrow(partial(_read_files, self.root), schema.toNullable())
 
+    def scan(self, reader: DataFrameReader, listing: DataFrame, folders: Sequence[str] = ("",)) -> DataFrame:
+        """The rows that one of Spark's readers finds under ``folders``, each with the ``path`` of its file.
+
+        Files in ``listing`` whose names Spark would skip are read from scratch copies under other names.
+        """
+        is_hidden = F.col("path").rlike(_HIDDEN_FROM_SPARK)
+        rows, hidden = self._rows(reader, folders).where(~is_hidden), listing.where(is_hidden)
+        if hidden.isEmpty():
+            return rows
+        copies = ObjectFolder(listing.sparkSession, scratch_path(listing.sparkSession, "copies"))
+        renamed = spread_files(hidden).select("path", F.regexp_replace("path", r"(\A|/)", "$1x").alias("copy"))
+        materialize(renamed.mapInArrow(partial(_copy_files, self.root, copies.root), renamed.schema))
+        copied = copies._rows(reader, [""]).withColumn("path", F.regexp_replace("path", r"(\A|/)x", "$1"))
+        return rows.unionByName(copied)
+
     def write(self, objects: DataFrame) -> DataFrame:
         """Write each non-null ``payload`` to its ``path`` now, so that no reader sees half a file.
 
@@ -62,6 +87,11 @@ class ObjectFolder:
         schema = StructType(objects.drop("payload").schema.fields[:]).add("byte_count", "long").add("sha256", "string")
         return materialize(objects.mapInArrow(partial(_write_files, self.root), schema.toNullable()))
 
+    def _rows(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
+        rows = reader.option("recursiveFileLookup", True).load([f"{self.root}/{folder}" for folder in folders])
+        location = F.regexp_replace(decode_uri("_metadata.file_path"), _SCHEME, "")
+        return rows.withColumn("path", F.substr(location, F.lit(len(re.sub(_SCHEME, "", self.root).rstrip("/")) + 2)))
+
 
 def spread_files(listing: DataFrame) -> DataFrame:
     """Fix a listing and deal it out to as many tasks as the size of its files calls for."""
@@ -75,8 +105,18 @@ def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
-            found = [{"path": entry.path, "byte_count": entry.size} for entry in entries if entry.is_file]
-            yield from pa.Table.from_pylist(found).to_batches(max_chunksize=10_000)
+            for found in batched((entry for entry in entries if entry.is_file), _LISTED_AT_ONCE):
+                yield pa.record_batch({"path": [one.path for one in found], "byte_count": [one.size for one in found]})
+
+
+def _copy_files(root: str, target_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, targets = open_folder(root), open_folder(target_root)
+    for batch in batches:
+        for path, copy in zip(*batch.to_pydict().values()):
+            targets.base_fs.create_dir(posixpath.dirname(targets.base_path + copy))
+            with files.open_input_stream(path, None) as source, targets.open_output_stream(copy, None) as target:
+                shutil.copyfileobj(source, target)
+        yield batch
 
 
 def _read_file(files: fs.FileSystem, path: str) -> bytes:

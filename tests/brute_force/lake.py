@@ -150,7 +150,7 @@ def merge_matches(stored: list[dict], files: list[dict]) -> dict[int, tuple]:
 def csv_records(files: list[dict]) -> list[dict]:
     records = []
     for file in files:
-        for fields in csv.DictReader(io.StringIO(file["csv_text"], newline="")):
+        for fields in csv.DictReader(io.StringIO(file["csv_text"].lstrip("\r\n"), newline="")):
             record = {"file_name": file["file_name"]} | {name: fields.get(name) or None for name in FACT}
             is_integer = re.fullmatch(r" *[+-]?[0-9]+ *", record["pass_count"] or "")
             fits = is_integer and -(2**63) <= int(record["pass_count"]) < 2**63

@@ -24,6 +24,18 @@ def test_the_loads_can_be_run_one_by_one(spark, tmp_path, capsys):
     assert lake.matches.read().count() == 2
     assert_same(lake.summaries.read().select("match_id", "team"), [("1001", "Blue"), ("1001", "Red"), ("1002", "Red")])
 
+    for question, columns, answer in (
+        (["by_id", "1002", "5"], ["match_id"], [(1002,)]),
+        (["between", "Blue", "Red"], ["match_id"], [(1001,)]),
+        (["competition", "Cup"], ["match_id"], [(1001,)]),
+        (["latest", "1"], ["place", "match_id"], [(1, 1002)]),
+        (["team_players", "Nobody"], ["player"], []),
+        (["network", "Red", "Blue"], ["player", "recipient"], [fact[1:3] for fact in FACTS if fact[0] == "1001"]),
+        (["match_network", "1002"], ["src", "dst"], [fact[1:3] for fact in FACTS if fact[0] == "1002"]),
+    ):
+        main(["lookup", lake.folder, *question, "--output", str(tmp_path / "answers" / question[0])], spark)
+        assert_same(spark.read.parquet(str(tmp_path / "answers" / question[0])).select(*columns), answer)
+
     main(["publish", lake.folder, "--table", "facts_by_command"], spark)
     assert_same(spark.table("facts_by_command"), FACTS)
     main(["export", lake.folder, "--jdbc-url", database.url], spark)

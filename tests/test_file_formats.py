@@ -1,15 +1,19 @@
-"""The quick and the split ways of reading files agree with a plain parser. All damage is made up for the tests."""
+"""All ways of reading files agree with a plain parser. All damage is made up for the tests."""
 
 import json
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from passnet.settings import TASK_BYTES
+from passnet.functions.json import is_json
+from passnet.settings import MAX_BROADCAST_BYTES, TASK_BYTES
 from passnet.sources import documents
 from passnet.sources.dataset import TABLE_SCHEMAS
 from passnet.sources.edge_csv import read_edge_csv
+from passnet.sources.feed import with_status
 from tests.brute_force import lake
 from tests.odd_dataset import DAMAGED_FILES, ODD_ELEMENTS
 from tests.support import assert_same, frame, table_rows
@@ -69,10 +73,46 @@ def test_any_nesting_of_the_declared_fields_is_read_rightly(spark, files):
     assert_scanned_as_parsed(spark, [json.dumps(events).encode() for events in files])
 
 
-@pytest.mark.parametrize("task_bytes", [56, 4_000])
-def test_csv_files_may_be_cut_anywhere_even_inside_quotes(spark, tmp_path, odd_dir, set_limit, task_bytes):
-    files = table_rows(odd_dir, "edge_csv_files")
-    write_files(tmp_path, {file["file_name"]: file["csv_text"].encode() for file in files})
-    set_limit(TASK_BYTES, task_bytes)
+def test_rejected_elements_keep_their_very_bytes(spark):
+    bad = [b'{"z": 1.50, "type" : 7,\n "z": "\\u00e9\\\\", "a": "],\\"{"}', b"9" * 50, '"é"'.encode(), b"[ 1e3, {} ]"]
+    payload = b" [ " + b" ,\n".join([json.dumps(SOUND[0]).encode(), *bad]) + b"\n]\n"
+    scanned = documents.scan_events(frame(spark, TABLE_SCHEMAS["bronze_files"], [("events/1.json", "b1", payload)]))
+    assert_same(documents.rejected(scanned).select("element_index", "raw"), enumerate(bad, 1))
+
+
+@pytest.mark.parametrize("last", [b"{}", b"7"])
+def test_long_numbers_and_deep_nesting_in_other_fields_do_not_matter(spark, last):
+    event = b'{"type": {"name": "Pass"}, "n": %b, "deep": %b}' % (b"9" * 1200, b"[" * 3000 + b"]" * 3000)
+    files = frame(spark, TABLE_SCHEMAS["bronze_files"], [("events/1.json", "b1", b"[%b, %b]" % (event, last))])
+    assert_same(documents.scan_events(files).where("element_index = 0").select("reason", "type.name"), [(None, "Pass")])
+
+
+def test_a_file_beyond_the_size_of_a_variant_is_valid_and_is_scanned(spark):
+    event = json.dumps({"type": {"name": "Pass"}, "padding": "x" * 100_000})
+    payload = F.concat(F.lit("["), F.repeat(F.lit(f"{event},"), F.col("id").cast("int")), F.lit("7]")).cast("binary")
+    answer = spark.range(1400, 1401, numPartitions=1).select(F.lit(200).alias("http_status"), payload.alias("body"))
+    assert_same(with_status(answer).select("status"), [("landed",)])
+    files = answer.selectExpr("'b1' AS batch_id", "'events/1.json' AS object_key", "body AS payload")
+    assert_same(documents.scan_events(files).groupBy("reason").count(), [(None, 1400), ("not_object", 1)])
+
+
+def test_only_one_whole_value_is_json(spark):
+    fragments = [b'1,"x":2', b'1],"x":[2', b"1,2", b"1}", b" 1 ", b"null", b'"]"', None]
+    payloads = [*DAMAGED_FILES, *DECEPTIVE_FILES, *fragments]
+    checked = frame(spark, "body BINARY", [(payload,) for payload in payloads]).withColumn("ok", is_json(F.col("body")))
+    assert_same(checked, [(payload, lake.decode(payload)[0] is None) for payload in payloads])
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_csv_records_depend_on_neither_limits_nor_file_names(spark, tmp_path, odd_dir, set_limit, limit):
+    lines = ["", "team,pass_count,match_id,passer,recipient", *['R,1,7,O"Neil,Al', 'R,2,7,"a\r\nb","c\nd"', ""] * 9]
+    names = {"_late.csv": "\n", ".dot/a b+%20.csv": "\r\n", "_a=b.csv": "\r\n", "é [1].csv": "\n"}
+    odd_names = [{"file_name": name, "csv_text": line_end.join(lines)} for name, line_end in names.items()]
+    files = [*table_rows(odd_dir, "edge_csv_files"), *odd_names]
+    markers = {"_SUCCESS": b"a\nb", "_temporary/0/part.csv": b"a\nb"}
+    write_files(tmp_path, markers | {file["file_name"]: file["csv_text"].encode() for file in files})
+    set_limit(TASK_BYTES, limit + 56)
+    set_limit(MAX_BROADCAST_BYTES, limit)
     records = read_edge_csv(spark, str(tmp_path)).drop("count_text")
     assert_same(records, [tuple(record.values()) for record in lake.csv_records(files)])
+    assert not re.search("Python|Arrow", records._jdf.queryExecution().optimizedPlan().toString())

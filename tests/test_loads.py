@@ -1,6 +1,7 @@
 """The single loads: silver, match metadata, gold and the graph."""
 
 import csv
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from passnet.operators.matches import matches_between, with_manager_names
+from passnet.plans.appearances import load_appearances, rejected_lineups
+from passnet.plans.edge_import import import_edge_lists
 from passnet.plans.gold import load_gold, publish_facts, rejected_counts
 from passnet.plans.graph import load_and_rank, load_graph, rejected_records, score_graph, upsert_known_edges
 from passnet.plans.lake import Lake
@@ -46,7 +49,7 @@ def test_silver_counts_each_file_at_its_newest_finished_landing(spark, tmp_path,
         ("events/6.json", 0, "bad_field"),
         ("events/6.json", 1, "not_object"),
     ]
-    assert b'"outcome":"Out"' in rejects[1][-1] and rejects[2][-1] == b"7"
+    assert [row[-1] for row in rejects] == [b"", json.dumps(a_pass("Ana", "Bea", outcome="Out")).encode(), b"7"]
 
 
 def test_silver_reads_a_bronze_folder_without_batches(tmp_path, lake):
@@ -65,6 +68,14 @@ def test_silver_uses_parquet_only_without_readable_json(tmp_path, lake):
     assert_same(silver_of(lake), [("1", "Ana", "Cy", "Red", 1)])
 
 
+def test_parquet_files_count_whatever_their_names(tmp_path, lake):
+    land(tmp_path, "b1", {"events/_SUCCESS": b""})
+    for name in ("7", "_8", ".9"):
+        events = arrow_table(RAW_EVENT.toDDL(), [a_pass("Ana", "Bea")])
+        pq.write_table(events, tmp_path / f"bronze/batch_id=b1/events/{name}.parquet")
+    assert_same(silver_of(lake), [(name, "Ana", "Bea", "Red", 1) for name in ("7", "_8", ".9")])
+
+
 def test_scans_agree_with_a_plain_json_parser(spark, odd_dir):
     files = read_table(spark, odd_dir, "bronze_files")
     for kind, scan, field in (
@@ -108,7 +119,7 @@ def test_match_metadata_keeps_managers_whole_and_notes_alone(spark, tmp_path, la
     assert_same(managers, [(1, "Zoé", None, '{"country":{"id":7}}')])
     assert_same(
         rejected_matches(lake.matches).read().select("reason", "raw"),
-        [("no_match_id", b'{"match_id":0}'), ("no_match_id", b'{"match_date":"2024-01-09"}')],
+        [("no_match_id", b'{"match_id": 0}'), ("no_match_id", b'{"match_date": "2024-01-09"}')],
     )
 
 
@@ -176,6 +187,51 @@ def test_edges_between_known_players_create_no_player(spark, tmp_path, lake):
     assert lake.graph.players.version() == 1
 
 
+def test_a_corrected_edge_list_leaves_the_quarantine(spark, tmp_path, lake):
+    write_files(tmp_path, {f"first/{name}.csv": HEADER + b"1,Ana,Bea,,x\n" for name in "abc"})
+    write_files(tmp_path, {"second/a.csv": HEADER + b"1,Ana,Bea,,2\n", "second/b.csv": HEADER})
+    for folder in ("first", "second"):
+        load_graph(spark, str(tmp_path / folder), lake.graph.folder)
+    assert_same(rejected_records(lake.graph).read().select("file_name"), [("c.csv",)])
+
+
+def test_foreign_edge_lists_are_imported_by_their_own_column_names(spark, tmp_path, lake):
+    header, names = b"n,match_id,von,recipient,team\n", {"passer": "von", "pass_count": "n"}
+    first, second = b"9,1,Ana,Bea,Red\n1,1,Bea,Cy,\nx,1,Cy,Di,Red\n", b"2,1,Ana,Bea,Blue\n2,1,Ana,Bea,\n"
+    write_files(tmp_path / "csv", {"a.csv": header + first, "b.csv": header + second, "c.csv": HEADER + first})
+    report = [("a.csv", "loaded", 3, 1, 1, 1, []), ("b.csv", "loaded", 2, 0, 1, 2, [])]
+    for _ in range(2):
+        imported = import_edge_lists(spark, str(tmp_path / "csv"), names, lake.folder)
+        assert_same(imported, [*report, ("c.csv", "refused", 0, 0, 0, 0, ["von", "n"])])
+    assert_same(lake.facts.read().drop("batch_id"), [("1", "Ana", "Bea", "Blue", 2), ("1", "Bea", "Cy", None, 1)])
+    assert_same(lake.graph.edges.read().drop("batch_id"), [("Ana", "Bea", "1", 2), ("Bea", "Cy", "1", 1)])
+    assert_same(lake.graph.players.read().select("player", "team"), [("Ana", "Blue"), ("Bea", "Blue"), ("Cy", None)])
+    assert_same(rejected_records(lake.graph).read().select("file_name", "status"), [("a.csv", "bad_count")])
+
+
+def test_appearances_take_the_last_entry_and_count_passes_by_id(spark, tmp_path, lake):
+    # The misshapen sheets and entries are made up for the test.
+    ana = {"player_id": 1, "player_name": "Ana", "jersey_number": 9, "position": "forward"}
+    mistyped = {"player_id": 2, "player_name": 7, "position": {}}
+    entries = [ana | {"jersey_number": 8}, ana, {"player_id": "2"}, 5, mistyped]
+    sheets = [{"team_name": "Red", "lineup": entries}, {"lineup": []}, {"lineup": "none"}]
+    passed = {"type": {"name": "Pass"}, "player": {"id": 1}, "pass": {"recipient": {"id": 2}}}
+    events = [passed | change for change in ({}, {}, {"player": {"id": "1"}}, {"pass": {"outcome": {}}}, {"team": 3})]
+    lineups = {"lineups/1.json": sheets, "lineups/2.json": {"lineup": [ana]}, "lineups/3.json": [{"lineup": [ana]}]}
+    land(tmp_path, "b1", lineups | {"events/1.json": events, "events/2.json": [], "events/3.json": b"["})
+    assert_same(
+        load_appearances(spark, lake.bronze.folder, lake.appearances.path),
+        [
+            ("1", 1, "Red", "Ana", 9, "forward", 2, 0),
+            ("1", 2, "Red", None, None, None, 0, 3),
+            ("2", 1, None, "Ana", 9, "forward", 0, 0),
+            ("3", 1, None, "Ana", 9, "forward", None, None),
+        ],
+    )
+    skipped = rejected_lineups(lake.appearances).read().select("element_index", "entry_index", "reason")
+    assert_same(skipped, [(0, 2, "no_player_id"), (0, 3, "no_player_id"), (2, None, "no_lineup")])
+
+
 def test_scoring_replaces_scores_and_keeps_everything_else(spark, lake):
     lake.graph.players.replace(frame(spark, "player STRING, pagerank DOUBLE, shirt INT", [("Ana", 9.0, 7)]))
     assert_same(score_graph(spark, lake.graph.folder), [("Ana", None, 0.15, 0.0, 7)])
