@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -23,14 +23,15 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.select(*key, violation.alias("violation"), "row_count").where(F.col("violation").isNotNull())
 
 
-def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> None:
-    """Raise ``KeyViolation``, with the worst example, unless ``key`` is filled and unique.
+def require_key(rows: DataFrame, key: Sequence[str], table_name: str) -> int:
+    """Count the rows, and raise ``KeyViolation``, with the worst example, unless ``key`` is filled and unique.
 
     Keys with different hashes are different, so sound rows are checked by shuffling eight bytes for each.
     """
-    hashes = rows.select(F.when(~has_null(key), F.xxhash64(*key)).alias("hash"))
-    if not key_violations(hashes, ["hash"]).count():
-        return
-    worst = key_violations(rows, key).orderBy(F.desc("row_count")).first()
-    if worst is not None:
+    hashes, total = rows.groupBy(F.when(~has_null(key), F.xxhash64(*key)).alias("hash")).count(), Observation()
+    suspects = hashes.observe(total, F.sum("count").alias("rows")).where(F.isnull("hash") | (F.col("count") > 1))
+    if suspects.first() is None:
+        return total.get["rows"] or 0
+    if (worst := key_violations(rows, key).orderBy(F.desc("row_count")).first()) is not None:
         raise KeyViolation(f"{table_name} cannot take {worst.asDict()}")
+    return rows.count()

@@ -91,10 +91,9 @@ class Table:
         """
         renamed = dict(renamed or {})
         rows = _with_columns_of(self.schema, self.spark.read.schema(schema).parquet(folder).withColumnsRenamed(renamed))
-        if self.unique:
-            require_key(rows, self.key, self.path)
+        count = require_key(rows, self.key, self.path) if self.unique else rows.count()
         names = {ours: theirs for theirs, ours in renamed.items()}
-        self._publish(_State(1, rows.schema, [_Part(Storage(self.spark).qualify(folder), rows.count(), 0, names)]))
+        self._publish(_State(1, rows.schema, [_Part(Storage(self.spark).qualify(folder), count, 0, names)]))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
