@@ -17,8 +17,7 @@ from passnet.scratch import materialize, materialize_measured
 
 _ZONES = Zones(side=20)
 
-# The cell centres go to every task, so their number is capped. Crowded cells are cut into blocks instead.
-_MOST_CELLS = 8_192
+# Crowded cells are cut into blocks of this many players. No task compares more pairs at once than two blocks make.
 _BLOCK_PLAYERS = 2_000
 
 
@@ -43,6 +42,7 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, probes: int = 12) -> D
 
     Players are divided into about sqrt(n) cells, and each is compared with the members of the ``probes``
     nearest cells. More probes miss fewer neighbours; as many as there are cells miss none.
+    The centres of the cells go to every task: 40 MB for ten billion players.
     """
     players, seen = materialize_measured(profiles.withColumn("profile", unit_vector(F.col("profile"))))
     if not seen["rows"]:
@@ -50,7 +50,7 @@ def nearest_profiles(profiles: DataFrame, count: int = 5, probes: int = 12) -> D
 
     # Of many identical profiles, count + 1 are enough to answer any search.
     distinct_enough = top(players, count + 1, ["player"], ["profile"]).drop("place")
-    cell_count = min(math.isqrt(seen["rows"]), _MOST_CELLS)
+    cell_count = math.isqrt(seen["rows"])
     seeds = players.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(cell_count).collect()
     nearest_seed = _nearest_cells({cell: seed.profile for cell, seed in enumerate(seeds)}, 1)[0]
     members = materialize(distinct_enough.withColumn("cell", nearest_seed))
@@ -76,12 +76,13 @@ def _nearest_cells(centres: dict[int, list[float]], count: int) -> Column:
     cells = np.array(sorted(centres), np.int32)
     directions = np.array([centres[cell] for cell in cells]).T
     directions /= np.linalg.norm(directions, axis=0)
+    at_once = _BLOCK_PLAYERS**2 // len(cells) + 1
 
     @F.pandas_udf("array<int>")
     def nearest(profiles: pd.Series) -> pd.Series:
         found = []
-        for start in range(0, len(profiles), _BLOCK_PLAYERS):
-            similarity = np.stack(profiles[start : start + _BLOCK_PLAYERS]) @ directions
+        for start in range(0, len(profiles), at_once):
+            similarity = np.stack(profiles[start : start + at_once]) @ directions
             found.extend(cells[_greatest(similarity, count)])
         return pd.Series(found)
 
