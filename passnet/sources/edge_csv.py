@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passnet.functions.numbers import parse_integer
-from passnet.operators.frames import column_of, empty_frame
+from passnet.operators.frames import empty_frame
 from passnet.operators.keys import has_null
 from passnet.operators.merge import key_bytes
 from passnet.schemas import FACT_COLUMNS, FACT_KEY, PASS_COUNTS
 from passnet.scratch import materialize_measured
 from passnet.settings import MAX_BROADCAST_BYTES
-from passnet.sources.objects import ObjectFolder, open_folder
+from passnet.sources.objects import ObjectFolder, is_hidden, open_folder
 from passnet.sources.storage import Versions
 
 RECORDS = f"file_name STRING, {PASS_COUNTS}, count_text STRING, status STRING"
@@ -60,7 +60,7 @@ class EdgeLists:
             raise ValueError(f"only {', '.join(FACT_COLUMNS)} can have other names")
         _, export = Versions(spark, folder).current()
         self._spark, self._folder = spark, ObjectFolder(spark, f"{folder}/{export['folder']}" if export else folder)
-        listing = self._folder.list(column_of(spark, "folder", [""])).where(~F.col("path").rlike(_NOT_DATA))
+        listing = self._folder.list_all(spark).where(~F.col("path").rlike(_NOT_DATA))
         headed = listing.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
             partial(_with_headers, self._folder.root), f"{listing.schema.toDDL()}, header ARRAY<STRING>, line INT"
         )
@@ -73,8 +73,12 @@ class EdgeLists:
             F.when(F.col("line") > 1, header).alias("late_header"),
             F.size(header).alias("width"),
         )
-        size = F.sum(key_bytes(["path", "late_header"]))
-        self._layouts, self._measured = materialize_measured(layouts, width=F.max("width"), bytes=size)
+        self._layouts, self._measured = materialize_measured(
+            layouts,
+            width=F.max("width"),
+            bytes=F.sum(key_bytes(["path", "late_header"])),
+            hidden=F.count_if(is_hidden()),
+        )
 
     def files(self) -> DataFrame:
         """Each ``file_name``, with the names that are ``missing`` from its header."""
@@ -92,7 +96,7 @@ class EdgeLists:
         # As long as one declared column is not asked for, the reader takes records of any length without complaint.
         *positions, _ = declared = [f"field{number}" for number in range(self._measured["width"] + 2)]
         reader = self._spark.read.format("csv").schema(", ".join(f"{name} STRING" for name in declared))
-        scanned = self._folder.scan(reader.options(**_RFC_4180), layouts)
+        scanned = self._folder.scan(reader.options(**_RFC_4180), layouts.where(F.lit(self._measured["hidden"] > 0)))
         rows = scanned.select("path", F.array(positions).alias("fields"))
         is_small = self._measured["bytes"] <= MAX_BROADCAST_BYTES.of(self._spark)
         placed = rows.join(F.broadcast(layouts) if is_small else layouts, "path").where(_is_record())

@@ -17,11 +17,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passnet.functions.paths import decode_uri
+from passnet.operators.frames import column_of
 from passnet.scratch import materialize, materialize_measured, scratch_path
 from passnet.settings import task_count
 from passnet.sources.storage import Storage
@@ -32,9 +33,6 @@ _BUFFER_BYTES = 16 << 20
 # File systems on which a file is visible while it is being written. Object stores show it only when whole.
 _WRITES_IN_PLACE = ("local", "hdfs")
 
-# Spark's readers pass over these paths without a word.
-_HIDDEN_FROM_SPARK = r"(\A|/)[_.]"
-
 _SCHEME = r"\A[^:/]*:/*"
 _LISTED_AT_ONCE = 10_000
 
@@ -46,6 +44,11 @@ def open_folder(uri: str) -> fs.SubTreeFileSystem:
     return fs.SubTreeFileSystem(path, filesystem)
 
 
+def is_hidden() -> Column:
+    """Whether Spark's readers would pass over a ``path`` without a word."""
+    return F.col("path").rlike(r"(\A|/)[_.]")
+
+
 class ObjectFolder:
     """The files under ``root``, each known by its ``path`` relative to it."""
 
@@ -55,8 +58,11 @@ class ObjectFolder:
     def list(self, folders: DataFrame) -> DataFrame:
         """``path`` and ``byte_count`` of every file under each ``folder``. A missing folder has none."""
         tasks = folders.sparkSession.sparkContext.defaultParallelism
-        spread = folders.select("folder").repartition(tasks)
-        return spread.mapInArrow(partial(_list_files, self.root), "path STRING, byte_count BIGINT")
+        return self._listed(folders.select("folder").repartition(tasks))
+
+    def list_all(self, spark: SparkSession) -> DataFrame:
+        """``path`` and ``byte_count`` of every file."""
+        return self._listed(column_of(spark, "folder", [""]))
 
     def read(self, listing: DataFrame) -> DataFrame:
         """Add each listed file's content as ``payload``."""
@@ -68,8 +74,7 @@ class ObjectFolder:
 
         Files in ``listing`` whose names Spark would skip are read from scratch copies under other names.
         """
-        is_hidden = F.col("path").rlike(_HIDDEN_FROM_SPARK)
-        rows, hidden = self._rows(reader, folders).where(~is_hidden), listing.where(is_hidden)
+        rows, hidden = self._rows(reader, folders).where(~is_hidden()), listing.where(is_hidden())
         if hidden.isEmpty():
             return rows
         copies = ObjectFolder(listing.sparkSession, scratch_path(listing.sparkSession, "copies"))
@@ -87,6 +92,9 @@ class ObjectFolder:
         schema = StructType(objects.drop("payload").schema.fields[:]).add("byte_count", "long").add("sha256", "string")
         return materialize(objects.mapInArrow(partial(_write_files, self.root), schema.toNullable()))
 
+    def _listed(self, folders: DataFrame) -> DataFrame:
+        return folders.mapInArrow(partial(_list_files, self.root), "path STRING, byte_count BIGINT")
+
     def _rows(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
         rows = reader.option("recursiveFileLookup", True).load([f"{self.root}/{folder}" for folder in folders])
         location = F.regexp_replace(decode_uri("_metadata.file_path"), _SCHEME, "")
