@@ -44,7 +44,7 @@ class GraphLoop:
             links, measured = materialize_measured(links, senders=senders)
         self._size = measured["rows"]
         pairs = min(measured["senders"] ** 2, MAX_SEARCH_PAIRS.of(self._caller))
-        self.links = _move_to(_sized_session(self._caller, max(self._size, pairs)), links)
+        self.links = _move_to(_sized_session(self._caller, max(self._size, pairs), per_source), links)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the caller's session."""
@@ -121,7 +121,7 @@ def until_stable(state: DataFrame, step: Step, steps_per_job: int = 4) -> DataFr
             return state.drop("changed")
 
 
-def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
+def _sized_session(spark: SparkSession, rows: int, per_source: bool) -> SparkSession:
     """A session with the settings of ``spark``, but partitioned for stages of about ``rows`` rows."""
     # Every iteration is the same code; these two let all of them use one compiled class.
     settings = {"spark.sql.codegen.useIdInClassName": False, "spark.sql.artifact.isolation.enabled": False}
@@ -130,6 +130,9 @@ def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
     settings["spark.sql.shuffle.partitions"] = max(needed, useful)
     settings["spark.sql.adaptive.enabled"] = rows > _MOST_TASK_GROUPS * MAX_GROUP_ROWS.of(spark)
     settings["spark.sql.adaptive.forceOptimizeSkewedJoin"] = True
+    if per_source:
+        # A stage then chains many aggregates, and each would reserve a page of memory for a small map that cannot help.
+        settings["spark.sql.codegen.aggregate.map.twolevel.enabled"] = False
     return derive_session(spark, settings)
 
 
