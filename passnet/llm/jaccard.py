@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 TILE_TEXTS = Limit("spark.passnet.llm.tileTexts", 500)
 
 _GROUPS = "text_id BIGINT, group BIGINT"
-_VERDICTS = "low BIGINT, high BIGINT, similarity DOUBLE"
+_OUTCOMES = "low BIGINT, high BIGINT, similarity DOUBLE"
 
 
 def near_duplicate_groups(
@@ -95,6 +95,7 @@ class _PrefixJoin:
         sets = shingle_sets(docs, shingle_words, id_col, text_col).withColumn("prefix", prefix)
         self._sets = store(sets.withColumn("tokens", F.when(F.col("prefix") > 0, F.col("tokens"))))
         self._linkable = self._sets.where(F.col("prefix") > 0)
+        self._postings = store(self._viable_postings())
 
     def labels(self) -> DataFrame:
         """Each text with its ``component_id``, and whether it ``is_least`` in its group."""
@@ -121,23 +122,28 @@ class _PrefixJoin:
         bridges = self._verify(open_pairs).dropna()
         return groups if bridges.isEmpty() else _components(tried.dropna().unionByName(bridges))
 
-    def _postings(self) -> DataFrame:
-        """A row for each prefix token of each text. ``rest`` counts that token and all after it."""
+    def _viable_postings(self) -> DataFrame:
+        """A row for each prefix token of each text, with the token's ``centre``: the text with the fewest rarer ones.
+
+        An entry's ``rest`` counts the token and all after it. If that is too little even for the smallest text under
+        the token, the positional filter would refuse all its pairs, so it never enters a join.
+        """
         prefixes = F.posexplode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("place", "token")
         exploded = self._linkable.select("text_id", "n_shingles", F.size("tokens").alias("shared"), prefixes)
         rest, size = F.col("shared") - F.col("place"), F.col("n_shingles")
         entry = F.struct((size - rest).alias("position"), rest.alias("rest"), size.alias("size"), "text_id")
-        return exploded.select("token", "text_id", entry.alias("entry"))
+        postings = exploded.select("token", "text_id", entry.alias("entry"))
+        tokens = postings.groupBy("token").agg(F.min("entry").alias("centre"), F.min("entry.size").alias("smallest"))
+        is_viable = F.col("entry.rest") >= self._needed(F.col("entry.size") + F.col("smallest"))
+        return postings.join(store(tokens), "token").where(is_viable).drop("smallest")
 
     def _pairs_with_centres(self) -> DataFrame:
-        """Under each token, every text with the one that has the fewest rarer shingles."""
-        centres = store(self._postings().groupBy("token").agg(F.min("entry").alias("partner")))
-        return self._postings().join(centres, "token").where(F.col("text_id") != F.col("partner.text_id"))
+        return self._postings.where(F.col("text_id") != F.col("centre.text_id")).withColumnRenamed("centre", "partner")
 
     def _pairs_across(self, groups: DataFrame) -> DataFrame:
         """Under each token, the texts of different groups. Those of its largest group never meet each other."""
-        grouped = self._postings().join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
-        tile = TILE_TEXTS.of(self._spark)
+        joined, tile = self._postings.drop("centre").join(groups, "text_id", "left"), TILE_TEXTS.of(self._spark)
+        grouped = joined.withColumn("group", F.coalesce("group", "text_id"))
         tokens = (
             grouped.groupBy("token", "group")
             .count()
@@ -157,7 +163,7 @@ class _PrefixJoin:
         """The distinct pairs that pass the length and positional filters, with the overlap that they need."""
         sizes, ids = ("entry.size", "partner.size"), ("entry.text_id", "partner.text_id")
         both = F.col(sizes[0]) + F.col(sizes[1])
-        needed = _times(both, self._threshold / (1 + self._threshold))
+        needed = self._needed(both)
         lengths_allow = F.least(*sizes) >= _times(F.greatest(*sizes), self._threshold)
         positions_allow = F.least("entry.rest", "partner.rest") >= needed
         return (
@@ -166,11 +172,15 @@ class _PrefixJoin:
             .agg(F.min("token").alias("token"), F.min(both).alias("both"), F.min(needed).alias("needed"))
         )
 
+    def _needed(self, both_sizes: Column) -> Column:
+        """The least overlap with which two texts reach the threshold."""
+        return _times(both_sizes, self._threshold / (1 + self._threshold))
+
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """Each candidate with its ``similarity`` if it is a link, and with null if it is not."""
         pairs, measured = store_measured(candidates)
         if not measured["rows"]:
-            return empty_frame(self._spark, _VERDICTS)
+            return empty_frame(self._spark, _OUTCOMES)
         ends = pairs.select(F.explode(F.array("low", "high")).alias("text_id")).distinct()
         wanted = self._linkable.select("text_id", "tokens").join(ends, "text_id", "left_semi")
         sets, measured = store_measured(wanted, size=F.sum(F.size("tokens") * 8 + 64))

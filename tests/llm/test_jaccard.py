@@ -55,9 +55,9 @@ def verified(monkeypatch) -> list[list[tuple]]:
     steps, verify = [], jaccard._PrefixJoin._verify
 
     def recording(join, candidates):
-        verdicts = verify(join, candidates)
-        steps.append(tuples(verdicts.select("low", "high")))
-        return verdicts
+        outcomes = verify(join, candidates)
+        steps.append(tuples(outcomes.select("low", "high")))
+        return outcomes
 
     monkeypatch.setattr(jaccard._PrefixJoin, "_verify", recording)
     return steps
@@ -89,6 +89,14 @@ def test_a_large_group_costs_a_few_pairs_per_text_and_one_of_it_stays(spark, ver
     assert sum(map(len, verified)) < 3 * len(near)
 
 
+def test_variants_that_are_too_far_apart_never_meet_in_the_join(spark):
+    base = prose(1, 150)
+    variants = [[f"own{seed}" if place % 25 == 20 else word for place, word in enumerate(base)] for seed in range(300)]
+    docs = documents(spark, enumerate(map(" ".join, [base, *variants])))
+    join = jaccard._PrefixJoin(docs, 0.75, 5, "doc_id", "text")
+    assert join._pairs_across(join._groups()).isEmpty()
+
+
 @given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)))
 def test_the_suffix_filter_never_underestimates(left, right):
     assert overlap_bound(np.array(sorted(left)), np.array(sorted(right))) >= len(left & right)
