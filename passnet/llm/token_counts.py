@@ -5,16 +5,21 @@ may lead elsewhere, so every vocabulary string is merged once before the job sta
 are counted by a set lookup, and only the rest are merged.
 """
 
-from itertools import filterfalse
+import re
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from passnet.llm.tasks import Memo, add_columns, share, text_of
-from passnet.llm.vocabulary import SPLIT_PATTERN, MergeTable, apply_merges, read_merge_table
+from passnet.llm.arrays import content, offsets_of
+from passnet.llm.pretokens import PreTokenizer
+from passnet.llm.tasks import add_columns, share, text_of
+from passnet.llm.vocabulary import SINGLE_BYTES, MergeTable, Pair, apply_merges, read_merge_table
 
-_REMEMBERED_PIECES = 1_000_000
+# Pre-tokens up to this length are merged side by side, which is quadratic in the length. Longer ones use a heap.
+_MATRIX_BYTES = 48
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -24,38 +29,71 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     as that one token. A null or empty text has 0 tokens.
     """
     counter = share(docs.sparkSession, TokenCounter(read_merge_table(tokenizer_path)))
-
-    def counted(texts: pa.Array) -> tuple:
-        return ([counter.value.count(text) for text in texts.to_pylist()],)
-
-    return add_columns(docs, [text_of(text_col)], "n_tokens BIGINT", counted)
-
-
-def whole_tokens(table: MergeTable) -> frozenset[str]:
-    """The vocabulary strings that, as a pre-token, encode as one token."""
-    proven = (token for token in table.tokens if len(apply_merges(token, table.ranks.get)) == 1)
-    # A token that is part of a character becomes a lone surrogate here, which no pre-token holds.
-    return frozenset(token.decode(errors="surrogateescape") for token in proven)
+    return add_columns(docs, [text_of(text_col)], "n_tokens BIGINT", lambda texts: (counter.value.count(texts),))
 
 
 class TokenCounter:
-    """A tokenizer's merges with its proven whole tokens."""
+    """A tokenizer's merges, and its ``whole_tokens``: the vocabulary strings proven to encode as one token."""
 
     def __init__(self, table: MergeTable):
-        self._ranks, self._whole = table.ranks, whole_tokens(table)
-        self._splitter = regex.compile(SPLIT_PATTERN)
-        longest_first = sorted(table.added, key=len, reverse=True)
-        self._added = regex.compile("|".join(map(regex.escape, longest_first))) if table.added else None
-        self._merged = Memo(self._merged_count, _REMEMBERED_PIECES)
-
-    def count(self, text: str) -> int:
-        stretches = self._added.split(text) if self._added else [text]
-        return sum(map(self._count_ordinary, stretches)) + len(stretches) - 1
-
-    def _count_ordinary(self, text: str) -> int:
-        pieces = self._splitter.findall(text)
-        rest = list(filterfalse(self._whole.__contains__, pieces))
-        return len(pieces) - len(rest) + sum(map(self._merged.__getitem__, rest))
-
-    def _merged_count(self, piece: str) -> int:
-        return len(apply_merges(piece.encode(), self._ranks.get))
+        self._splitter, self._merger = PreTokenizer(), _Merger(table.ranks)
+        vocabulary = pa.array(table.tokens, pa.binary())
+        self.whole_tokens = vocabulary.filter(self._merger.counts(vocabulary) == 1)
+        self._added = re.compile("|".join(map(re.escape, sorted(table.added, key=len, reverse=True))) or "(?!)")
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Added tokens count as one each, and the stretches between them are counted apart."""
+        stretches = pa.array(map(self._added.split, texts.to_pylist()), pa.list_(pa.string()))
+        pieces = self._splitter.split(stretches.flatten())
+        rest = np.flatnonzero(pc.invert(pc.is_in(pieces.distinct, self.whole_tokens)))
+        counts = np.ones(len(pieces.distinct), np.int64)
+        counts[rest] = self._merger.counts(pieces.distinct.take(rest))
+        first_stretches = stretches.offsets.to_numpy()
+        return np.diff(offsets_of(counts[pieces.sequence])[pieces.offsets[first_stretches]] + first_stretches) - 1
+
+
+class _Merger:
+    """Applies merges to many pre-tokens at once, on numbers that stand for their parts."""
+
+    def __init__(self, ranks: dict[Pair, int]):
+        pairs = sorted(ranks, key=ranks.get)
+        parts = [*SINGLE_BYTES, *(part for left, right in pairs for part in (left, right, left + right))]
+        numbers = {part: number for number, part in enumerate(dict.fromkeys(parts))}
+        self._ranks, self._base = ranks, len(numbers)
+        self._pairs = pd.Index([numbers[left] * self._base + numbers[right] for left, right in pairs], np.int64)
+        self._results = np.array([numbers[left + right] for left, right in pairs], np.int64)
+
+    def counts(self, pieces: pa.Array) -> np.ndarray:
+        """Pieces of equally many parts are the rows of a matrix. One merge in each row makes them fit the next one."""
+        raw, offsets = content(pieces)
+        data, lengths, counts = np.frombuffer(raw, np.uint8), np.diff(offsets), np.diff(offsets).clip(max=1)
+        for piece in np.flatnonzero(lengths > _MATRIX_BYTES):
+            counts[piece] = len(apply_merges(pieces[piece].as_py(), self._ranks.get))
+        widest = max(min(lengths.max(initial=0), _MATRIX_BYTES), 1)
+        owners, parts = np.zeros(0, np.int64), np.zeros((0, widest), np.int64)
+        ranks = self._pair_ranks(parts[:, :-1], parts[:, 1:])
+        for width in range(widest, 1, -1):
+            joining = np.flatnonzero(lengths == width)
+            spelled = data[offsets[joining, None] + np.arange(width)].astype(np.int64)
+            owners, parts = np.append(owners, joining), np.vstack([parts, spelled])
+            ranks = np.vstack([ranks, self._pair_ranks(spelled[:, :-1], spelled[:, 1:])])
+            places = ranks.argmin(axis=1)
+            goes_on = ranks[np.arange(len(ranks)), places] < len(self._pairs)
+            counts[owners[~goes_on]] = width
+            owners, (parts, ranks) = owners[goes_on], self._merged(parts[goes_on], ranks[goes_on], places[goes_on])
+        return counts
+
+    def _merged(self, parts: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the pair at one place in each row, and rank the two new pairs."""
+        rows, width = np.arange(len(parts)), ranks.shape[1]
+        parts[rows, places] = self._results[ranks[rows, places]]
+        parts = np.delete(parts, rows * (width + 1) + places + 1).reshape(len(rows), width)
+        ranks = np.delete(ranks, rows * width + places).reshape(len(rows), width - 1)
+        for pairs in (places - 1, places):
+            own = np.flatnonzero((pairs >= 0) & (pairs < width - 1))
+            ranks[own, pairs[own]] = self._pair_ranks(parts[own, pairs[own]], parts[own, pairs[own] + 1])
+        return parts, ranks
+
+    def _pair_ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """A pair that is not merged gets -1, which is the greatest unsigned number."""
+        return self._pairs.get_indexer((lefts * self._base + rights).ravel()).astype(np.uint32).reshape(lefts.shape)

@@ -9,9 +9,6 @@ from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
-# The pre-tokens of GPT-2: merges never cross from one match of this pattern into the next.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 Pair = tuple[bytes, bytes]

@@ -1,12 +1,13 @@
 """Counts equal those of the tokenizers library."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from passnet.llm import queries
-from passnet.llm.token_counts import TokenCounter, count_tokens, whole_tokens
+from passnet.llm.token_counts import TokenCounter, count_tokens
 from passnet.llm.vocabulary import MergeTable, read_merge_table, vocabulary_path
 from tests.llm.corpora import documents, given_texts, with_odd_rows
 from tests.support import assert_same, dataset
@@ -36,15 +37,17 @@ def test_odd_rows_are_counted(spark, library_count):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*" \n'sd0.é", "the", "<|endoftext|>"]) | st.characters(exclude_categories=["Cs", "Cn"])))
+@given(st.lists(st.sampled_from([*" \n'sd0.é", "the", "<|endoftext|>"]) | st.characters(codec="utf-8")))
 def test_any_text_is_counted_like_the_library(counter, library_count, parts):
-    assert counter.count("".join(parts)) == library_count("".join(parts))
+    assert counter.count(pa.array(["".join(parts)])).tolist() == [library_count("".join(parts))]
 
 
 def test_a_vocabulary_string_that_merges_elsewhere_gets_no_shortcut():
-    table = MergeTable([b"a", b"b", b"c", b"ab", b"bc", b"abc"], {(b"a", b"b"): 0, (b"b", b"c"): 1, (b"a", b"bc"): 2}, [])
-    assert whole_tokens(table) == {"a", "b", "c", "ab", "bc"}
-    assert [TokenCounter(table).count(text) for text in ("bc", "abc")] == [1, 2]
+    ranks = {(b"a", b"b"): 0, (b"b", b"c"): 1, (b"a", b"bc"): 2}
+    table = MergeTable([b"a", b"b", b"c", b"ab", b"bc", b"abc"], ranks, [])
+    counter = TokenCounter(table)
+    assert counter.whole_tokens.to_pylist() == [b"a", b"b", b"c", b"ab", b"bc"]
+    assert counter.count(pa.array(["bc", "abc"])).tolist() == [1, 2]
 
 
 def test_another_kind_of_tokenizer_is_refused():
