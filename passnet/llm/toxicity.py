@@ -31,9 +31,9 @@ _ORDERS = range(3, 9)
 _HASH_BITS = 48
 
 # A feature is this many times as common in one class, and has a G statistic that chance exceeds once in a thousand.
-# With very few examples, the best are taken anyway.
+# With very few examples, the best of those that chance exceeds once in a hundred are taken too.
 _LEAST_RATIO = 2.0
-_SIGNIFICANT = 10.83
+_SIGNIFICANT, _SUGGESTIVE = 10.83, 6.63
 _LEAST_FEATURES = 100
 
 _MOST_OCCURRENCES = 2
@@ -128,10 +128,12 @@ def _telling_ngrams(examples: DataFrame, toxic: int, clean: int, limit: int) ->
     partial_counts = examples.mapInArrow(_count_by_class, "feature BIGINT, clean BIGINT, toxic BIGINT")
     counts = partial_counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     with_it, without_it = (F.col("toxic"), F.col("clean")), (toxic - F.col("toxic"), clean - F.col("clean"))
-    g_statistic = 2 * (_entropy(F.lit(toxic), F.lit(clean)) - _entropy(*with_it) - _entropy(*without_it))
+    information = _entropy(F.lit(toxic), F.lit(clean))
+    tested = counts.withColumn("g", 2 * (information - _entropy(*with_it) - _entropy(*without_it)))
     rates = F.col("toxic") / toxic, F.col("clean") / clean
-    lopsided = counts.where(F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates))
-    best = lopsided.withColumn("g", g_statistic).orderBy(F.desc("g"), "feature").limit(limit).toArrow()
+    is_lopsided = F.greatest(*rates) >= _LEAST_RATIO * F.least(*rates)
+    contenders = tested.where(is_lopsided & (F.col("g") >= F.least(F.lit(_SUGGESTIVE), information)))
+    best = contenders.orderBy(F.desc("g"), "feature").limit(limit).toArrow()
     return best[: max(np.count_nonzero(best["g"].to_numpy() >= _SIGNIFICANT), _LEAST_FEATURES)].sort_by("feature")
 
 
