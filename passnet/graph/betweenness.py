@@ -4,7 +4,7 @@ Paths are directed and measured in hops, so pass counts and self-passes do not m
 Every variant sends a credit from each reached player back towards the source, and sums what flows over the links.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -14,19 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passnet.graph.components import component_leaders
-from passnet.graph.iteration import GraphLoop, Step, until_stable
-from passnet.graph.links import forward_and_backward, is_loop, players_on, reverse
+from passnet.graph.iteration import Step
+from passnet.graph.links import forward_and_backward, is_loop, players_on
 from passnet.graph.packed import LinkSize, PackedNetworks
 from passnet.graph.routing import by_network_size, from_every_source, on_numbers
-from passnet.graph.search import (
-    FRONTIER,
-    frontier_links,
-    gather,
-    own_value,
-    packed_searches,
-    path_counts,
-    source_batches,
-)
+from passnet.graph.search import packed_searches
+from passnet.graph.tiles import TiledSearch
 from passnet.operators.frames import union_all
 from passnet.operators.skew import join_summary
 from passnet.scratch import materialize
@@ -135,55 +128,31 @@ def _packed_link_flows(graph: PackedNetworks) -> Iterator[pa.RecordBatch]:
 
 
 def _joined_player_flows(links: DataFrame, by: Sequence[str], measure: _Measure) -> DataFrame:
-    def earned(pairs: DataFrame, _: Step) -> DataFrame:
+    def earned(pairs: DataFrame) -> DataFrame:
         flow = (F.col("dependency") * F.col("hops") ** measure.power).alias("flow")
         return pairs.where(F.col("hops") >= measure.nearest).select("player", flow)
 
-    return _joined_flows(links, by, measure, earned).unionByName(players_on(links).withColumn("flow", F.lit(0.0)))
+    flows = _joined_flows(TiledSearch(links, by), measure, earned, "dependency")
+    return flows.unionByName(players_on(links).withColumn("flow", F.lit(0.0)))
 
 
 def _joined_link_flows(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    def earned(pairs: DataFrame, send: Step) -> DataFrame:
-        before = (F.col("hops") - 1).alias("hops")
-        heads = pairs.select("source", F.col("player").alias("neighbour"), before, _log_offer(_LINK).alias("offer"))
-        on_paths = send(pairs.withColumn("changed", F.lit(True))).join(heads, ["source", "neighbour", "hops"])
-        flow = F.exp(F.col("log_paths") + F.col("log_weight") + F.col("offer"))
+    def earned(pairs: DataFrame) -> DataFrame:
+        heads = pairs.select("slot", F.col("player").alias("neighbour"), (F.col("hops") - 1).alias("hops"), "offer")
+        on_paths = send(pairs.drop("offer")).join(heads.hint("shuffle_hash"), ["slot", "neighbour", "hops"])
+        flow = F.exp(F.col("log_paths") + F.log("weight") + F.col("offer"))
         return on_paths.select("player", "neighbour", flow).toDF("src", "dst", "flow")
 
-    return _joined_flows(links, by, _LINK, earned)
+    search = TiledSearch(links, by)
+    with search.loop.sending_along(search.loop.links.select("src", "dst", "weight"), kept_by="slot") as send:
+        return _joined_flows(search, _LINK, earned, "log_paths", "offer")
 
 
-def _joined_flows(
-    links: DataFrame, by: Sequence[str], measure: _Measure, earned: Callable[[DataFrame, Step], DataFrame]
-) -> DataFrame:
-    """Search from each batch of sources and back, and sum the ``flow`` that is ``earned`` before storing any of it."""
-    loop, sums = GraphLoop(links, per_source=True), []
-    with (
-        loop.sending_along(frontier_links(loop.links), FRONTIER, kept_by="source") as send,
-        loop.sending_along(frontier_links(reverse(loop.links)), FRONTIER, kept_by="source") as send_back,
-    ):
-        for sources in source_batches(loop.links, by):
-            flows = union_all([earned(_dependencies(send_back, path_counts(send, sources), measure), send), *sums])
-            sums = [materialize(flows.groupBy(*flows.drop("flow").columns).agg(F.sum("flow").alias("flow")))]
-    return loop.result(sums[0])
-
-
-def _dependencies(send_back: Step, pairs: DataFrame, measure: _Measure) -> DataFrame:
-    """Walk a search from its last level to its first. A pair's ``turn`` counts down to the step in which it sends."""
-    turn = F.col("turn")
-    own = {name: own_value(name) for name in ("hops", "log_paths", "dependency", "turn")}
-    received = F.coalesce(F.when(turn == 1, F.exp(F.col("log_paths") + F.col("arrived"))), "dependency")
-    updated = {"dependency": received, "turn": turn - 1, "changed": (turn == 1) & (F.col("hops") > measure.nearest)}
-
-    def step(state: DataFrame) -> DataFrame:
-        sent = send_back(state.withColumn("offer", F.when(F.col("changed"), _log_offer(measure))))
-        return gather(sent, F.col("offer") + F.col("log_weight"), own).withColumns(updated).drop("arrived")
-
-    first_turn = (pairs.agg(F.max("hops")).first()[0] or 1) - F.col("hops")
-    start = pairs.withColumns({"dependency": F.lit(0.0), "turn": first_turn, "changed": first_turn == 0})
-    return until_stable(start, step)
-
-
-def _log_offer(measure: _Measure) -> Column:
-    """What a pair hands back for each shortest path to it."""
-    return F.log(F.col("hops") ** -measure.power + F.col("dependency")) - F.col("log_paths")
+def _joined_flows(search: TiledSearch, measure: _Measure, earned: Step, *values: str) -> DataFrame:
+    """Search from each batch of sources and back, and sum the ``flow`` ``earned`` from the pairs' ``values``."""
+    sums = []
+    for sources in search.batches():
+        levels = search.with_dependencies(search.levels(sources), lambda hops: hops**-measure.power)
+        flows = union_all([earned(search.pairs(levels, *values)), *sums])
+        sums = [materialize(flows.groupBy(*flows.drop("flow").columns).agg(F.sum("flow").alias("flow")))]
+    return search.loop.result(sums[0])

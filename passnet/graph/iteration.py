@@ -5,7 +5,7 @@ what arrives. Its column expressions are built once, outside the loop, because b
 an iteration on a small graph.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +35,13 @@ class GraphLoop:
     the state has a row for each source at each player, which makes it far larger than the links.
     """
 
-    def __init__(self, links: DataFrame, per_source: bool = False, stored: LinkSize | None = None):
+    def __init__(
+        self,
+        links: DataFrame,
+        per_source: bool = False,
+        stored: LinkSize | None = None,
+        settings: Mapping[str, int] | None = None,
+    ):
         self._caller, self._per_source = links.sparkSession, per_source
         if stored and not per_source:
             measured = {"rows": stored.rows, "senders": 0}
@@ -44,7 +50,7 @@ class GraphLoop:
             links, measured = materialize_measured(links, senders=senders)
         self._size = measured["rows"]
         pairs = min(measured["senders"] ** 2, MAX_SEARCH_PAIRS.of(self._caller))
-        self.links = _move_to(_sized_session(self._caller, max(self._size, pairs), per_source), links)
+        self.links = _move_to(_sized_session(self._caller, max(self._size, pairs), settings or {}), links)
 
     def result(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the caller's session."""
@@ -121,7 +127,7 @@ def until_stable(state: DataFrame, step: Step, steps_per_job: int = 4) -> DataFr
             return state.drop("changed")
 
 
-def _sized_session(spark: SparkSession, rows: int, per_source: bool) -> SparkSession:
+def _sized_session(spark: SparkSession, rows: int, further: Mapping[str, int]) -> SparkSession:
     """A session with the settings of ``spark``, but partitioned for stages of about ``rows`` rows."""
     # Every iteration is the same code; these two let all of them use one compiled class.
     settings = {"spark.sql.codegen.useIdInClassName": False, "spark.sql.artifact.isolation.enabled": False}
@@ -130,10 +136,7 @@ def _sized_session(spark: SparkSession, rows: int, per_source: bool) -> SparkSes
     settings["spark.sql.shuffle.partitions"] = max(needed, useful)
     settings["spark.sql.adaptive.enabled"] = rows > _MOST_TASK_GROUPS * MAX_GROUP_ROWS.of(spark)
     settings["spark.sql.adaptive.forceOptimizeSkewedJoin"] = True
-    if per_source:
-        # A stage then chains many aggregates, and each would reserve a page of memory for a small map that cannot help.
-        settings["spark.sql.codegen.aggregate.map.twolevel.enabled"] = False
-    return derive_session(spark, settings)
+    return derive_session(spark, {**settings, **further})
 
 
 def _move_to(session: SparkSession, rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def packed_bytes() -> Column:
     return F.octet_length("src") + F.octet_length("dst") + _LINK_OVERHEAD_BYTES
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All integers of the given ranges: for each one, the index of its range and its value."""
     lengths = stops - starts
     owner = np.repeat(np.arange(len(starts)), lengths)
@@ -127,15 +127,15 @@ class PackedNetworks:
 
     def links_from(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The links that leave the vertices, each with the index of its vertex."""
-        return _ranges(self._first_link[vertices], self._first_link[vertices + 1])
+        return ranges(self._first_link[vertices], self._first_link[vertices + 1])
 
     def links_around(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All links of the vertices' components, each with the index of its vertex."""
-        return _ranges(*self._component_links(vertices))
+        return ranges(*self._component_links(vertices))
 
     def vertices_around(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All vertices of the vertices' components, each with the index of its vertex, in the order of ``cells``."""
-        return _ranges(self.component_start[vertices], self._component_stop[vertices])
+        return ranges(self.component_start[vertices], self._component_stop[vertices])
 
     def rows(self, vertices: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
         """Result rows: the keys of the vertices' networks, then ``columns``."""

@@ -25,6 +25,9 @@ MAX_NETWORK_BYTES = Limit("spark.passnet.maxNetworkBytes", 64 << 20)
 # Pairs of source and player that a search with joins tracks at once. Further sources wait their turn.
 MAX_SEARCH_PAIRS = Limit("spark.passnet.maxSearchPairs", 200_000_000)
 
+# Players whose part of such a search travels as one row.
+TILE_PLAYERS = Limit("spark.passnet.tilePlayers", 1024)
+
 # Size of the largest set of keys that is broadcast to pick rows from a table. Larger sets are joined with a shuffle.
 MAX_BROADCAST_BYTES = Limit("spark.passnet.maxBroadcastBytes", 32 << 20)
 

@@ -16,7 +16,7 @@ from passnet.graph.distances import closeness
 from passnet.graph.links import links_of, name_groups
 from passnet.graph.pagerank import NotConverged, converged_pagerank, pagerank, personal_pagerank
 from passnet.graph.removal import removal_impact
-from passnet.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_NETWORK_BYTES, MAX_SEARCH_PAIRS
+from passnet.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_NETWORK_BYTES, MAX_SEARCH_PAIRS, TILE_PLAYERS
 from tests.brute_force import graphs
 from tests.support import assert_same, frame, tuples
 
@@ -97,6 +97,18 @@ def test_sources_are_searched_in_batches_and_hubs_in_shards(spark, set_limit):
     assert_as_defined(spark, betweenness, {"star": parse("HA1 HB1 HC1 HD1 HE1 AH1 BH1 BH1 CH1 AB1")})
 
 
+@pytest.mark.parametrize("algorithm", [betweenness, link_betweenness, closeness])
+def test_searches_cross_tiles_of_players_and_blocks_of_sources(spark, set_limit, algorithm):
+    set_limit(MAX_NETWORK_BYTES, 100)
+    set_limit(TILE_PLAYERS, 7)
+    assert_as_defined(spark, algorithm, {"one": random_edges(5, 30, 160), "other": random_edges(6, 9, 40)})
+
+
+def test_an_oversized_network_without_a_path_scores_nothing(spark, set_limit):
+    set_limit(MAX_NETWORK_BYTES, 10)
+    assert_same(betweenness(links(spark, parse("AA1"))), [("A", 0.0)])
+
+
 def test_a_network_that_is_shared_among_tasks(spark):
     edges = random_edges(1, 90, 3_000)
     for algorithm in (betweenness, closeness):
@@ -138,7 +150,9 @@ def test_pagerank_that_has_not_converged_fails(spark):
         converged_pagerank(links(spark, parse("AB1 BA1 CA1 DA1")), max_iterations=8)
 
 
-def test_estimated_betweenness_is_exact_with_enough_pivots(spark):
+@pytest.mark.parametrize("network_bytes", [100, MAX_NETWORK_BYTES.default])
+def test_estimated_betweenness_is_exact_with_enough_pivots(spark, set_limit, network_bytes):
+    set_limit(MAX_NETWORK_BYTES, network_bytes)
     edges = random_edges(2, 25, 45)
     estimate = dict(tuples(estimated_betweenness(links(spark, edges))))
     assert estimate == pytest.approx(graphs.betweenness(edges), abs=1e-4)
