@@ -1,8 +1,8 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in column expressions alone.
 
-A licence may be a whole document, a paragraph or one line of it, so each of those is compared with the templates. If a
-passage has n bigrams, only a template with between n·t/(2-t) and n·(2-t)/t of them can reach the threshold t. The
-templates are part of the plan, and the scan needs neither a shuffle nor Python.
+A licence may be a whole document, or a paragraph, line or sentence of it, so each of those is compared with the
+templates. If a passage has n bigrams, only a template with between n·t/(2-t) and n·(2-t)/t of them can reach the
+threshold t. The templates are part of the plan, and the scan needs neither a shuffle nor Python.
 """
 
 import json
@@ -25,6 +25,9 @@ _COPYRIGHT = r"copyright *(?:\(c\)|©|\d)[^.\n]*"
 # Any run of other characters than letters, digits and line feeds, unless it is just the space that it would become.
 _SEPARATORS = r"(?! [\p{L}\p{N}])[^\p{L}\p{N}\n]+"
 
+# The space keeps the dot in a version number from ending a sentence.
+_SENTENCE_END = r"[.!?][ \t]"
+
 _BIGRAM = r"([^ ]++ [^ ]++)"
 
 _LICENSES = "ARRAY<STRUCT<license: STRING, dice: DOUBLE>>"
@@ -64,7 +67,7 @@ def scan_licenses(
 
         return _let(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)), among_templates)
 
-    passages = _let(_normalised(text_of(text_col)), _passages)
+    passages = _let(_plain(text_of(text_col)), _passages)
     matches = F.filter(F.transform(passages, lambda passage: _let(_bigrams(passage), best_match)), F.isnotnull)
     scanned = docs.withColumn("licenses", _let(F.sort_array(matches), _first_of_each_license))
     best = F.get("licenses", 0)
@@ -77,18 +80,26 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> lis
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes; scan for them in several passes")
     given = _constant([template._asdict() for template in templates], "ARRAY<STRUCT<license: STRING, text: STRING>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(given))
-    prepared = rows.select("license", _bigrams(_normalised(F.col("text"))).alias("bigrams"))
+    prepared = rows.select("license", _bigrams(_words(_plain(F.col("text")))).alias("bigrams"))
     return [row.asDict() for row in prepared.collect()]
 
 
-def _normalised(text: Column) -> Column:
-    """Lower-case words between spaces, in the lines of the original."""
-    plain = F.replace(F.regexp_replace(F.lower(text), _COPYRIGHT, ""), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(plain, _SEPARATORS, " ")
+def _plain(text: Column) -> Column:
+    """In lower case and one spelling, without copyright statements."""
+    return F.replace(F.regexp_replace(F.lower(text), _COPYRIGHT, ""), F.lit("licence"), F.lit("license"))
+
+
+def _words(text: Column) -> Column:
+    """Words between spaces, in the lines of the original."""
+    return F.regexp_replace(text, _SEPARATORS, " ")
+
 
+def _passages(plain: Column) -> Column:
+    def by_layout(text: Column) -> Column:
+        return F.concat(F.array(text), F.split(text, r"\n[ \n]*\n"), F.split(text, "\n"))
 
-def _passages(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[ \n]*\n"), F.split(text, "\n")))
+    sentences = F.split(_words(F.regexp_replace(plain, _SENTENCE_END, "\n")), "\n")
+    return F.array_distinct(F.transform(F.concat(_let(_words(plain), by_layout), sentences), lambda one: F.trim(one)))
 
 
 def _bigrams(passage: Column) -> Column:

@@ -21,7 +21,8 @@ def bigrams(text: str) -> set:
 
 def best_licenses(text: str | None, templates: list[tuple[str, set]], threshold: float = 0.8) -> dict[str, float]:
     matches = []
-    for own in map(bigrams, [text, *re.split(r"\n\W*\n", text), *text.split("\n")] if text else []):
+    parts = (part for gap in (r"\n\W*\n", r"\n", r"\n|[.!?][ \t]") for part in re.split(gap, text))
+    for own in map(bigrams, [text, *parts] if text else []):
         sizes = ((len(own & known), len(own) + len(known), name) for name, known in templates)
         scored = ((-2 * shared / both, -shared, name) for shared, both, name in sizes)
         matches.append(min(scored))
@@ -40,7 +41,7 @@ def test_the_query_equals_brute_force(spark):
     assert_same(queries.document_licenses(spark, dataset("sf0.001")), expected)
 
 
-def test_texts_paragraphs_and_lines_are_recognised(spark):
+def test_texts_paragraphs_lines_and_sentences_are_recognised(spark):
     filler = " ".join(prose(1, 400))
     cases = {
         f"Copyright (c) 2031 A. N. Other\n\n{MIT}": ["MIT"],
@@ -51,6 +52,8 @@ def test_texts_paragraphs_and_lines_are_recognised(spark):
             "CC-BY-NC-4.0",
             "LicenseRef-All-Rights-Reserved",
         ],
+        f"{filler}. Licensed under the Apache License, Version 2.0. {filler}": ["Apache-2.0"],
+        f"{filler}! Copyright 2031 Someone. All rights reserved. {filler}": ["LicenseRef-All-Rights-Reserved"],
         "// SPDX-License-Identifier: BSD-3-Clause\nint main() {}": ["BSD-3-Clause"],
         "They were released under the terms of a treaty and studied at MIT.": [],
     }
