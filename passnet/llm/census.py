@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from passnet.llm.arrays import pack, run_offsets, unpack
 from passnet.llm.staging import store, store_measured
-from passnet.llm.tasks import digest_of, text_of
+from passnet.llm.tasks import digest_of, release_memory, text_of
 from passnet.settings import Limit
 
 # The text that a task holds at once. A bucket gets the fingerprints of twice as much.
@@ -60,6 +60,7 @@ class Corpus:
             for batch in batches:
                 for start, stop in pairwise(run_offsets(batch["block"].to_numpy())):
                     yield _to_buckets(batch["block"][start].as_py(), report(batch[start:stop]), buckets)
+            release_memory()
 
         def settle(reports: pa.Table) -> pa.Table:
             repeated = _repeated(reports)

@@ -1,5 +1,6 @@
 """Running Python over texts in chunks of bounded size, and what such tasks share and remember."""
 
+import ctypes
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -56,6 +57,7 @@ def add_columns(rows: DataFrame, inputs: Sequence[Column], columns: str, compute
             for chunk in chunks(batch.field(0)):
                 results = zip(compute(*batch[chunk].flatten()), fields, strict=True)
                 yield pa.StructArray.from_arrays([_as_array(*result) for result in results], fields=fields)
+        release_memory()
 
     # A filter cannot pass a generator, so the optimizer never copies the Python call into a later condition.
     once = F.explode(F.array(computed(F.struct(*(value.alias(f"input{n}") for n, value in enumerate(inputs))))))
@@ -70,6 +72,14 @@ def chunks(values: pa.Array) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(run_offsets(ends // _CHUNK_BYTES).tolist())]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and each idle one would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
+
+
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast ``value`` together with the code of its class, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passnet.llm.arrays import lists, look_up
+from passnet.llm.arrays import lists, look_up, run_offsets
 from passnet.llm.char_ngrams import SparseRows, count_ngrams, sieve_for, sigmoid
 from passnet.llm.staging import bounded_sample, store_measured
-from passnet.llm.tasks import add_columns, chunks, text_of
+from passnet.llm.tasks import add_columns, chunks, release_memory, text_of
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
@@ -36,6 +36,9 @@ _LEAST_RATIO = 2.0
 _SIGNIFICANT, _SUGGESTIVE = 10.83, 6.63
 _LEAST_FEATURES = 100
 
+# Counts that a task gathers before it hands them to Spark, and how many it hands over at once.
+_HELD_COUNTS, _SENT_COUNTS = 1 << 21, 1 << 16
+
 _MOST_OCCURRENCES = 2
 _SMOOTHING = 1.0
 _PENALTY = 1.0
@@ -144,16 +147,39 @@ def _entropy(one: Column, other: Column) -> Column:
 
 
 def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each class in a batch have each n-gram."""
+    """Partial counts of each class's texts with each n-gram. A key is an n-gram with the label as its last bit."""
+    keys, texts = nothing = np.zeros(0, np.int64), np.zeros(0, np.int32)
     for batch in batches:
-        counts = []
         for chunk in chunks(batch["text"]):
-            ngrams, labels = count_ngrams(batch["text"][chunk], _ORDERS, _HASH_BITS), batch["label"][chunk].to_numpy()
-            keys, texts = np.unique(2 * ngrams.columns + labels[ngrams.rows], return_counts=True)
-            counts.append(pa.table({"feature": keys >> 1, "clean": texts * (~keys & 1), "toxic": texts * (keys & 1)}))
-        by_feature = pa.concat_tables(counts).group_by("feature", use_threads=False)
-        summed = by_feature.aggregate([("clean", "sum"), ("toxic", "sum")])
-        yield from summed.rename_columns(["feature", "clean", "toxic"]).to_batches()
+            keys, texts = _added(keys, texts, *_keyed_counts(batch[chunk]))
+            if len(keys) > _HELD_COUNTS:
+                yield from _count_rows(keys, texts)
+                keys, texts = nothing
+    yield from _count_rows(keys, texts)
+    del keys, texts
+    release_memory()
+
+
+def _keyed_counts(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    ngrams = count_ngrams(examples["text"], _ORDERS, _HASH_BITS)
+    return np.unique(2 * ngrams.columns + examples["label"].to_numpy()[ngrams.rows], return_counts=True)
+
+
+def _added(keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more: np.ndarray) -> tuple:
+    """The sum of two tallies whose keys are sorted."""
+    places = np.searchsorted(keys, more_keys)
+    is_new = places == np.searchsorted(keys, more_keys, "right")
+    summed = np.insert(counts, places[is_new], 0)
+    summed[places + np.cumsum(is_new) - is_new] += more
+    return np.insert(keys, places[is_new], more_keys[is_new]), summed
+
+
+def _count_rows(keys: np.ndarray, texts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(keys), _SENT_COUNTS):
+        features, labels = np.divmod(keys[start : start + _SENT_COUNTS], 2)
+        firsts, counts = run_offsets(features)[:-1], texts[start : start + _SENT_COUNTS]
+        clean, toxic = (np.add.reduceat(counts * side, firsts) for side in (1 - labels, labels))
+        yield pa.record_batch({"feature": features[firsts], "clean": clean, "toxic": toxic})
 
 
 def _with_features(examples: DataFrame, features: np.ndarray) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from passnet.llm import queries
+from passnet.llm import queries, toxicity
 from passnet.llm.char_ngrams import count_ngrams
 from passnet.llm.language import identify_languages, train_languages
 from passnet.llm.staging import bounded_sample
@@ -45,6 +45,19 @@ def test_ngram_counts_equal_a_plain_count(texts):
         assert sorted(counted.values[counted.rows == row]) == sorted(grams.values())
 
 
+@pytest.mark.parametrize("held", [500, 1 << 21])
+def test_partial_counts_add_up_however_many_a_task_holds(monkeypatch, held):
+    monkeypatch.setattr(toxicity, "_HELD_COUNTS", held)
+    monkeypatch.setattr(toxicity, "_SENT_COUNTS", 33)
+    texts = pa.array(["", "", "", *(" ".join(prose(seed % 9, 20)) for seed in range(37))])
+    examples, counted = pa.record_batch({"text": texts, "label": np.arange(40) % 2}), Counter()
+    for batch in toxicity._count_by_class(examples[start : start + 3] for start in range(0, 40, 3)):
+        for row in batch.to_pylist():
+            counted.update({(row["feature"], 0): row["clean"], (row["feature"], 1): row["toxic"]})
+    ngrams = count_ngrams(texts, toxicity._ORDERS, toxicity._HASH_BITS)
+    assert counted == Counter(zip(ngrams.columns.tolist(), (ngrams.rows % 2).tolist()))
+
+
 def test_held_out_toxicity_is_predicted(spark):
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(dataset("sf0.1"), "labels")}
     held_out = queries.toxicity_scores(spark, dataset("sf0.1")).where("held_out").collect()
