@@ -1,8 +1,9 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in column expressions alone.
 
-A licence may be a whole document, or a paragraph, line or sentence of it, so each of those is compared with the
-templates. If a passage has n bigrams, only a template with between n·t/(2-t) and n·(2-t)/t of them can reach the
-threshold t. The templates are part of the plan, and the scan needs neither a shuffle nor Python.
+A licence may stand anywhere in a document and be wrapped in any way. So a text is cut into pieces at the ends of lines
+and sentences, and a passage is any run of consecutive pieces. A template with m bigrams can reach the threshold t only
+if the text has m·t/(2-t) of them, and only in a passage of at most m·(2-t)/t. That bounds the work for each piece.
+The templates are part of the plan, and the scan needs neither a shuffle nor Python.
 """
 
 import json
@@ -30,6 +31,9 @@ _SENTENCE_END = r"[.!?][ \t]"
 
 _BIGRAM = r"([^ ]++ [^ ]++)"
 
+# ``first`` and ``last`` are the numbers of a passage's outer pieces. The matches of a passage sort best first.
+_MATCHES = "ARRAY<STRUCT<first: INT, last: INT, minus_dice: DOUBLE, minus_shared: INT, license: STRING>>"
+
 _LICENSES = "ARRAY<STRUCT<license: STRING, dice: DOUBLE>>"
 
 
@@ -39,37 +43,22 @@ def scan_licenses(
     """Add ``licenses``, each with its best ``dice`` coefficient, and the best as ``license`` and ``license_dice``.
 
     Case, punctuation, copyright statements and the spelling 'licence' do not matter. A passage counts for its best
-    template only. Better means a greater coefficient, then more shared bigrams, then the lesser identifier. A text
-    without a match, also a null or empty one, has an empty list and nulls.
+    template only. Better means a greater coefficient, then more shared bigrams, then the lesser identifier. Of passages
+    that overlap, the one with the greatest product of coefficient and shared bigrams counts, so that a part of one
+    licence is not taken for another. A text without a match, also a null or empty one, has an empty list and nulls.
     """
+    if threshold <= 0:
+        raise ValueError("the threshold must be positive")
     known = _template_bigrams(docs.sparkSession, common_templates() if templates is None else templates)
-    vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
-    table = _constant(known, "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>>>")
-
-    def best_match(bigrams: Column) -> Column:
-        def dice(shared: Column, template_size: Column) -> Column:
-            return 2 * shared / F.greatest(F.size(bigrams) + template_size, F.lit(1))
-
-        def among_templates(familiar: Column) -> Column:
-            def size_allows(template: Column) -> Column:
-                size = F.size(template["bigrams"])
-                return dice(F.least(F.size(familiar), size), size) >= threshold
-
-            def compared(template: Column) -> Column:
-                shared = F.size(F.array_intersect(familiar, template["bigrams"]))
-                score = dice(shared, F.size(template["bigrams"]))
-                match = F.struct((-score).alias("minus_dice"), -shared, template["license"].alias("license"))
-                return F.when(score >= threshold, match)
 
-            # At best, a template consists of just those bigrams of the passage that any template has.
-            is_possible = dice(F.size(familiar), F.size(familiar)) >= threshold
-            return F.when(is_possible, F.array_min(F.transform(F.filter(table, size_allows), compared)))
+    def licenses_in(plain: Column) -> Column:
+        def among(candidates: Column) -> Column:
+            matches = _without_overlaps(_let(_pieces(plain), lambda pieces: _matches(pieces, candidates, threshold)))
+            return F.when(F.size(candidates) > 0, _best_of_each_license(matches)).otherwise(_constant([], _LICENSES))
 
-        return _let(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)), among_templates)
+        return _let(_candidates(plain, known, threshold), among)
 
-    passages = _let(_plain(text_of(text_col)), _passages)
-    matches = F.filter(F.transform(passages, lambda passage: _let(_bigrams(passage), best_match)), F.isnotnull)
-    scanned = docs.withColumn("licenses", _let(F.sort_array(matches), _first_of_each_license))
+    scanned = docs.withColumn("licenses", _let(_plain(text_of(text_col)), licenses_in))
     best = F.get("licenses", 0)
     return scanned.withColumns({"license": best["license"], "license_dice": best["dice"]})
 
@@ -80,7 +69,7 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> lis
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes; scan for them in several passes")
     given = _constant([template._asdict() for template in templates], "ARRAY<STRUCT<license: STRING, text: STRING>>")
     rows = spark.range(1, numPartitions=1).select(F.inline(given))
-    prepared = rows.select("license", _bigrams(_words(_plain(F.col("text")))).alias("bigrams"))
+    prepared = rows.select("license", F.array_distinct(_bigrams(_words(_plain(F.col("text"))))).alias("bigrams"))
     return [row.asDict() for row in prepared.collect()]
 
 
@@ -94,18 +83,147 @@ def _words(text: Column) -> Column:
     return F.regexp_replace(text, _SEPARATORS, " ")
 
 
-def _passages(plain: Column) -> Column:
-    def by_layout(text: Column) -> Column:
-        return F.concat(F.array(text), F.split(text, r"\n[ \n]*\n"), F.split(text, "\n"))
-
-    sentences = F.split(_words(F.regexp_replace(plain, _SENTENCE_END, "\n")), "\n")
-    return F.array_distinct(F.transform(F.concat(_let(_words(plain), by_layout), sentences), lambda one: F.trim(one)))
+def _pieces(plain: Column) -> Column:
+    """The words of each line, or of each sentence within a line."""
+    pieces = F.split(_words(F.regexp_replace(plain, _SENTENCE_END, "\n")), "\n")
+    return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), "")
 
 
 def _bigrams(passage: Column) -> Column:
     """The lookahead captures a word with the next one, and the match then moves on by one word."""
     on_one_line = F.when(passage.contains("\n"), F.regexp_replace(passage, r" ?\n[ \n]*", " ")).otherwise(passage)
-    return F.array_distinct(F.regexp_extract_all(on_one_line, F.lit(rf"(?<![^ ])(?={_BIGRAM})[^ ]++ "), 1))
+    return F.regexp_extract_all(on_one_line, F.lit(rf"(?<![^ ])(?={_BIGRAM})[^ ]++ "), 1)
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / F.greatest(size + template["size"], F.lit(1))
+
+
+def _candidates(plain: Column, known: list[dict], threshold: float) -> Column:
+    """The templates that some passage could match, each with its full ``size`` and those bigrams that the text has."""
+    sized = [{**template, "size": len(template["bigrams"])} for template in known]
+    table = _constant(sized, "ARRAY<STRUCT<license: STRING, size: INT, bigrams: ARRAY<STRING>>>")
+    # As SQL, because ``isin`` calls the JVM for each value. Bigrams hold only letters, digits and a space.
+    vocabulary = ", ".join(sorted({f"'{bigram}'" for template in known for bigram in template["bigrams"]}))
+    is_familiar = F.expr(f"bigram -> bigram IN ({vocabulary or 'NULL'})")
+
+    def sharing(familiar: Column) -> Column:
+        def narrowed(template: Column) -> Column:
+            return template.withField("bigrams", F.array_intersect(familiar, template["bigrams"]))
+
+        def suffice(bigrams: Column, template: Column) -> Column:
+            return _dice(F.size(bigrams), F.size(bigrams), template) >= threshold
+
+        small_enough = F.filter(table, lambda template: suffice(familiar, template))
+        return F.filter(F.transform(small_enough, narrowed), lambda template: suffice(template["bigrams"], template))
+
+    return _let(F.array_distinct(F.call_function("filter", _bigrams(_words(plain)), is_familiar)), sharing)
+
+
+def _matches(pieces: Column, candidates: Column, threshold: float) -> Column:
+    """The matches of all passages that end in a piece with a bigram of a candidate, in one pass over the pieces.
+
+    The pass keeps a *trail*: the distinct bigrams so far, from the latest piece backwards, with each piece's number as
+    a mark after its bigrams. Before a mark stand just the bigrams of the passage from that piece to the latest.
+    """
+
+    def step(state: Column, number: Column) -> Column:
+        piece = F.get(pieces, number)
+        across = F.concat(
+            F.substring_index(F.get(pieces, number - 1), " ", -1), F.lit(" "), F.substring_index(piece, " ", 1)
+        )
+
+        def advanced(head: Column) -> Column:
+            def with_matches(trail: Column) -> Column:
+                def added(new: Column) -> Column:
+                    return F.when(F.size(new) > 0, F.concat(state["found"], F.array(new)))
+
+                new = _matches_ending_at(number, trail, candidates, threshold)
+                found = F.coalesce(F.when(F.arrays_overlap(head, state["wanted"]), _let(new, added)), state["found"])
+                return state_of(state["wanted"], state["reach"], trail, found)
+
+            return _let(_extended(state["trail"], head, state["reach"]), with_matches)
+
+        return _let(F.concat(_bigrams(piece), F.filter(F.array(number.cast("string"), across), F.isnotnull)), advanced)
+
+    def state_of(wanted: Column, reach: Column, trail: Column, found: Column) -> Column:
+        return F.struct(wanted.alias("wanted"), reach.alias("reach"), trail.alias("trail"), found.alias("found"))
+
+    start = state_of(
+        F.array_distinct(F.flatten(candidates["bigrams"])),
+        _reach(F.array_max(candidates["size"]), threshold),
+        _constant([], "ARRAY<STRING>"),
+        _constant([], f"ARRAY<{_MATCHES}>"),
+    )
+    return F.flatten(F.aggregate(F.transform(pieces, lambda _, number: number), start, step)["found"])
+
+
+def _reach(size: Column, threshold: float) -> Column:
+    """So much of a trail holds every passage that can match a template of ``size``, even with a mark to each bigram."""
+    return (2 * F.ceil(size * ((2 - threshold) / threshold)) + 1).cast("int")
+
+
+def _is_mark(entry: Column) -> Column:
+    return ~entry.contains(" ")
+
+
+def _extended(trail: Column, head: Column, reach: Column) -> Column:
+    """The trail with ``head`` in front. A mark right after another goes, as its passage adds nothing to the shorter."""
+
+    def without_idle_marks(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, at: ~(_is_mark(entry) & (at > 0) & _is_mark(F.get(entries, at - 1))))
+
+    return F.slice(_let(F.array_union(head, trail), without_idle_marks), 1, reach)
+
+
+def _bigrams_before_marks(trail: Column) -> Column:
+    """For each mark, how many bigrams stand before it."""
+    places = F.filter(F.transform(trail, lambda entry, place: F.when(_is_mark(entry), place)), F.isnotnull)
+    return F.transform(places, lambda place, earlier_marks: place - earlier_marks)
+
+
+def _matches_ending_at(last: Column, trail: Column, candidates: Column, threshold: float) -> Column:
+    """The best match of each passage of the trail that has one."""
+
+    def of_passages(passages: Column) -> Column:
+        def compared(template: Column) -> Column:
+            def match(unshared: Column, place: Column) -> Column:
+                size = F.get(passages["sizes"], place)
+                score = _dice(size - unshared, size, template)
+                first = F.get(passages["marks"], place).cast("int")
+                return F.when(score >= threshold, F.struct(first, last, -score, unshared - size, template["license"]))
+
+            foreign = F.array_except(F.slice(trail, 1, _reach(template["size"], threshold)), template["bigrams"])
+            return F.filter(F.transform(_bigrams_before_marks(foreign), match), F.isnotnull)
+
+        return F.sort_array(F.flatten(F.transform(candidates, compared)).cast(_MATCHES))
+
+    def best_of_each(matches: Column) -> Column:
+        return F.filter(matches, lambda match, place: ~match["first"].eqNullSafe(F.get(matches, place - 1)["first"]))
+
+    passages = F.struct(F.filter(trail, _is_mark).alias("marks"), _bigrams_before_marks(trail).alias("sizes"))
+    return _let(_let(passages, of_passages), best_of_each)
+
+
+def _without_overlaps(matches: Column) -> Column:
+    """Keep the matches that overlap none kept before, taking the weightiest first and of equals the shortest."""
+
+    def ranked(match: Column) -> Column:
+        weight = match["minus_dice"] * match["minus_shared"]
+        return F.struct(-weight, match["last"] - match["first"], match.alias("match"))
+
+    def step(kept: Column, match: Column) -> Column:
+        is_taken = F.exists(kept, lambda other: (other["first"] <= match["last"]) & (match["first"] <= other["last"]))
+        return F.when(is_taken, kept).otherwise(F.concat(F.array(match), kept))
+
+    return F.aggregate(F.sort_array(F.transform(matches, ranked))["match"], _constant([], _MATCHES), step)
+
+
+def _best_of_each_license(matches: Column) -> Column:
+    def ranked(match: Column) -> Column:
+        return F.struct(*(match[name].alias(name) for name in ("minus_dice", "minus_shared", "license")))
+
+    return _let(F.sort_array(F.transform(matches, ranked)), _first_of_each_license)
 
 
 def _first_of_each_license(matches: Column) -> Column:

@@ -1,7 +1,9 @@
 """The licence scan against a comparison of every passage with every template."""
 
+import random
 import re
-from itertools import pairwise
+import textwrap
+from itertools import combinations, pairwise
 
 import pytest
 import regex
@@ -33,6 +35,29 @@ def best_licenses(text: str | None, templates: list[tuple[str, set]], threshold:
     return found
 
 
+def licenses_of_runs(lines: list[str], templates: list[tuple[str, set]], threshold: float) -> dict[str, float]:
+    matches = []
+    for start, stop in combinations(range(len(lines) + 1), 2):
+        own = bigrams(" ".join(lines[start:stop]))
+        sizes = ((len(own & known), len(own) + len(known), name) for name, known in templates)
+        best = min((-2 * shared / both, -shared, name) for shared, both, name in sizes)
+        if -best[0] >= threshold:
+            matches.append((-best[0] * best[1], stop - start, start, best))
+    taken, kept, found = set(), [], {}
+    for _, length, start, best in sorted(matches):
+        if taken.isdisjoint(range(start, start + length)):
+            taken.update(range(start, start + length))
+            kept.append(best)
+    for minus_dice, _, name in sorted(kept):
+        found.setdefault(name, -minus_dice)
+    return found
+
+
+def short_text(identifier: str) -> str:
+    """The whole of a short licence, or the file header of a long one."""
+    return max((text for name, text in common_templates() if name == identifier and len(text) < 2_000), key=len)
+
+
 def test_the_query_equals_brute_force(spark):
     templates = [(name, bigrams(text)) for name, text in common_templates()]
     found = [(doc_id, best_licenses(text, templates)) for doc_id, text in given_texts()]
@@ -72,6 +97,46 @@ def test_size_bounds_lose_no_match(spark, threshold):
     assert_same(result.select("doc_id", "license", "license_dice"), [(row, *own) for row, own in enumerate(best)])
 
 
+def test_wrapped_licences_are_found_inside_a_long_document(spark):
+    filler, cases = textwrap.fill(" ".join(prose(1, 1_000))), []
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-3.0"):
+        text = short_text(name)
+        lines = textwrap.wrap(text, 60)
+        layouts = [f"\n{gap.join(lines)}\n" for gap in ("\n", "\n\n", "\r\n * ")] + [f". {' '.join(lines)} "]
+        cases += [(name, filler + layout + filler) for layout in layouts]
+    result = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    expected = [(row, [name], 1.0) for row, (name, _) in enumerate(cases)]
+    assert_same(result.select("doc_id", "licenses.license", "license_dice"), expected)
+
+
+def test_neighbouring_and_repeated_licences_are_all_found(spark):
+    cases = {
+        "\n".join(map(short_text, ("BSD-2-Clause", "BSD-3-Clause", "ISC"))): ["BSD-2-Clause", "BSD-3-Clause", "ISC"],
+        "Licensed under the MIT License.\nLicensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "Released under\nthe MIT License\n" * 500 + short_text("MPL-2.0"): ["MIT", "MPL-2.0"],
+    }
+    result = scan_licenses(documents(spark, enumerate(cases))).select("doc_id", "licenses.license")
+    assert [sorted(names) for _, names in tuples(result)] == list(cases.values())
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_scan_equals_a_comparison_of_every_run_of_lines(spark, threshold):
+    draw, words = random.Random(1), [f"w{number}" for number in range(25)]
+    templates = [Template(f"L{length}", " ".join(draw.choices(words, k=length))) for length in (3, 8, 15, 30)]
+    texts = []
+    for _ in range(80):
+        parts = [*(text for _, text in draw.choices(templates, k=3)), " ".join(draw.choices(words, k=20))]
+        changed = [word if draw.random() < 0.9 else "other" for word in " ".join(draw.sample(parts, 4)).split()]
+        lines = textwrap.wrap(" ".join(changed), draw.choice([5, 12, 30]))
+        texts.append([line for line in lines for _ in range(draw.choice([1, 1, 1, 1, 3]))])
+    known = [(name, bigrams(text)) for name, text in templates]
+    found = [licenses_of_runs(lines, known, threshold) for lines in texts]
+    result = scan_licenses(documents(spark, enumerate(map("\n".join, texts))), templates, threshold)
+    expected = [(row, list(own), list(own.values())) for row, own in enumerate(found)]
+    assert any(found)
+    assert_same(result.select("doc_id", "licenses.license", "licenses.dice"), expected)
+
+
 def test_no_templates_match_nothing(spark):
     assert tuples(scan_licenses(documents(spark, [(1, MIT)]), []).drop("text")) == [(1, [], None, None)]
 
