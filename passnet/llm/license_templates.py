@@ -1,6 +1,7 @@
 """The wording by which common licences are recognised, under their SPDX identifiers."""
 
 from collections import Counter
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -111,10 +112,20 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# What follows is advice on applying a licence. Copies often leave it out, and its file header is a template of its own.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def published_texts() -> dict[str, str]:
+    """The licence texts that ship as files of this package, by identifier."""
+    folder = files("passnet.llm") / "license_texts"
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
+
 
 def common_templates() -> list[Template]:
-    """Whole texts, those of their paragraphs that no other licence has, one-line notices and SPDX tags."""
+    """Published terms, short texts and headers with their unshared paragraphs, one-line notices and SPDX tags."""
     names, texts = dict(_NAMES), dict(_TEXTS)
+    terms = {identifier: text.partition(_END_OF_TERMS)[0] for identifier, text in published_texts().items()}
     for identifier, (variant, version) in _GNU.items():
         name = f"the GNU {variant}General Public License"
         names[identifier] = [f"{name}, version {version}", f"the {identifier.split('-')[0]}v{version}"]
@@ -123,10 +134,13 @@ def common_templates() -> list[Template]:
         spelled = "-".join(_CONDITIONS[condition] for condition in conditions.split("-"))
         in_full = f"a Creative Commons {spelled} 4.0 International License"
         names[f"CC-{conditions}-4.0"] = [f"CC {conditions} 4.0", in_full]
+        # These licences share most of their wording, so each needs its own title lest it be taken for ShareAlike.
+        terms.setdefault(f"CC-{conditions}-4.0", terms["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", spelled))
 
     whole = [Template(*entry) for entry in texts.items()]
     paragraphs = [Template(identifier, part) for identifier, text in whole for part in text.split("\n\n")]
     uses = Counter(text for _, text in paragraphs)
     notices = [Template(key, phrase.format(name)) for key in names for name in names[key] for phrase in _PHRASES]
     tags = [Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in names]
-    return sorted({*whole, *(paragraph for paragraph in paragraphs if uses[paragraph.text] == 1), *notices, *tags})
+    unshared = [paragraph for paragraph in paragraphs if uses[paragraph.text] == 1]
+    return sorted({*map(Template._make, terms.items()), *whole, *unshared, *notices, *tags})

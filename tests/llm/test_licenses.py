@@ -9,7 +9,7 @@ import pytest
 import regex
 
 from passnet.llm import queries
-from passnet.llm.license_templates import Template, common_templates
+from passnet.llm.license_templates import Template, common_templates, published_texts
 from passnet.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, edited, given_texts, prose, with_odd_rows
 from tests.support import assert_same, dataset, tuples
@@ -137,6 +137,16 @@ def test_the_scan_equals_a_comparison_of_every_run_of_lines(spark, threshold):
     assert_same(result.select("doc_id", "licenses.license", "licenses.dice"), expected)
 
 
+def test_published_texts_are_recognised_as_their_own_licence_only(spark):
+    texts, filler = published_texts(), " ".join(prose(1, 400))
+    assert {"BSL-1.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "LGPL-3.0"} <= texts.keys()
+    cases = [*texts.items(), ("CC0-1.0", f"{filler}\n{texts['CC0-1.0']}{filler}")]
+    # Made up for the test: the wording of one Creative Commons licence under the title of another.
+    cases.append(("CC-BY-NC-4.0", texts["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")))
+    result = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    assert_same(result.select("doc_id", "licenses.license"), [(row, [name]) for row, (name, _) in enumerate(cases)])
+
+
 def test_no_templates_match_nothing(spark):
     assert tuples(scan_licenses(documents(spark, [(1, MIT)]), []).drop("text")) == [(1, [], None, None)]
 
