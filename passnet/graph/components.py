@@ -1,8 +1,7 @@
 """Groups of connected players."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +18,16 @@ from passnet.graph.links import (
     with_end_values,
     with_loops,
 )
-from passnet.graph.packed import PackedNetworks, in_tasks, packed_bytes
 from passnet.operators.skew import join_summary
 from passnet.scratch import materialize, materialize_measured
-from passnet.settings import MAX_NETWORK_BYTES
 
 
 def component_leaders(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give all players that links connect, in either direction, the same ``leader``.
 
     Each player joins the neighbour with the lowest hash and the graph is contracted. It shrinks by a constant
-    factor each time, however long its paths are (Bögeholz, Brand and Todor, 2020). Once what remains of
-    it is within ``MAX_NETWORK_BYTES``, that is finished without further shuffles.
+    factor each time, however long its paths are (Bögeholz, Brand and Todor, 2020). This goes on until no link
+    remains, so no task ever holds the graph.
     """
     loop = GraphLoop(unordered_pairs(links, by))
     pairs, levels = loop.links, []
@@ -39,10 +36,9 @@ def component_leaders(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         leaders = both_ways(pairs).groupBy(*by, F.col("src").alias("player")).agg(lowest["name"].alias("leader"))
         levels.append(materialize(leaders))
         remaining = between_leaders(pairs, levels[-1], by).where(~is_loop())
-        pairs, left = materialize_measured(unordered_pairs(remaining, by), bytes=F.sum(packed_bytes()))
-        if (left["bytes"] or 0) <= MAX_NETWORK_BYTES.of(pairs.sparkSession):
-            last = in_tasks(pairs.withColumn("weight", F.lit(1)), by, _packed_leaders, "player STRING, leader STRING")
-            return loop.result(final_leaders([*levels, last], by))
+        pairs, left = materialize_measured(unordered_pairs(remaining, by))
+        if not left["rows"]:
+            return loop.result(final_leaders(levels, by))
 
 
 def player_components(facts: DataFrame) -> DataFrame:
@@ -83,10 +79,6 @@ def circulation_groups(links: DataFrame) -> DataFrame:
     return loop.result(name_groups(final_leaders([cores, settled]), "group_name", "group_players"))
 
 
-def _packed_leaders(graph: PackedNetworks) -> Iterator[pa.RecordBatch]:
-    yield graph.player_rows(leader=graph.names.take(graph.component_start))
-
-
 def _drawn(player: str, draw: int) -> Column:
     """A player's place in a random order, which is another one for each ``draw``."""
     return F.struct(F.xxhash64(F.lit(draw), player).alias("lot"), F.col(player).alias("name"))

@@ -164,6 +164,15 @@ def test_a_long_chain_is_one_component(spark):
     assert_same(named.select("player", "component"), graphs.components(edges).items())
 
 
+def test_no_task_gathers_a_whole_graph_for_its_components(spark):
+    edges = random_edges(7, 40, 35)
+    leaders = component_leaders(links(spark, edges))
+    plan = leaders._jdf.queryExecution().toString()
+    assert "SinglePartition" not in plan and "collect_list" not in plan
+    named = name_groups(leaders, "component", "size")
+    assert_same(named.select("player", "component"), graphs.components(edges).items())
+
+
 def test_one_way_rings_are_circulation_groups(spark):
     rings = [(f"{ring}{n}", f"{ring}{(n + 1) % size}", 1) for ring, size in (("a", 60), ("b", 3)) for n in range(size)]
     edges = [*rings, ("a0", "m", 1), ("m", "b0", 1), *random_edges(3, 12, 20)]
