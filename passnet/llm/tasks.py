@@ -1,6 +1,5 @@
 """Running Python over texts in chunks of bounded size, and what such tasks share and remember."""
 
-import ctypes
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -16,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passnet.llm.arrays import run_offsets
+from passnet.workers import release_memory
 
 # Input that is worked on at once. Working arrays are many times larger, and should still fit the processor's cache.
 _CHUNK_BYTES = 512 << 10
@@ -72,14 +72,6 @@ def chunks(values: pa.Array) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(run_offsets(ends // _CHUNK_BYTES).tolist())]
 
 
-def release_memory() -> None:
-    """Give freed memory back to the system. Workers outlive their tasks, and each idle one would keep its peak."""
-    pa.default_memory_pool().release_unused()
-    # Only the GNU C library has this function.
-    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
-        trim(ctypes.c_size_t(0))
-
-
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast ``value`` together with the code of its class, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(value))

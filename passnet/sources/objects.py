@@ -26,6 +26,7 @@ from passnet.operators.frames import column_of
 from passnet.scratch import materialize, materialize_measured, scratch_path
 from passnet.settings import task_count
 from passnet.sources.storage import Storage
+from passnet.workers import map_wide_rows
 
 # Content that a reading task holds before it hands it to Spark.
 _BUFFER_BYTES = 16 << 20
@@ -90,7 +91,7 @@ class ObjectFolder:
         A task that runs twice writes the same files again, which is harmless.
         """
         schema = StructType(objects.drop("payload").schema.fields[:]).add("byte_count", "long").add("sha256", "string")
-        return materialize(objects.mapInArrow(partial(_write_files, self.root), schema.toNullable()))
+        return materialize(map_wide_rows(objects, partial(_write_files, self.root), schema.toNullable()))
 
     def _listed(self, folders: DataFrame) -> DataFrame:
         return folders.mapInArrow(partial(_list_files, self.root), "path STRING, byte_count BIGINT")
