@@ -26,10 +26,7 @@ from passnet.operators.frames import column_of
 from passnet.scratch import materialize, materialize_measured, scratch_path
 from passnet.settings import task_count
 from passnet.sources.storage import Storage
-from passnet.workers import map_wide_rows
-
-# Content that a reading task holds before it hands it to Spark.
-_BUFFER_BYTES = 16 << 20
+from passnet.workers import BATCH_BYTES, map_wide_rows
 
 # File systems on which a file is visible while it is being written. Object stores show it only when whole.
 _WRITES_IN_PLACE = ("local", "hdfs")
@@ -68,7 +65,7 @@ class ObjectFolder:
     def read(self, listing: DataFrame) -> DataFrame:
         """Add each listed file's content as ``payload``."""
         schema = StructType(listing.schema.fields[:]).add("payload", "binary")
-        return spread_files(listing).mapInArrow(partial(_read_files, self.root), schema.toNullable())
+        return map_wide_rows(spread_files(listing), partial(_read_files, self.root), schema.toNullable())
 
     def scan(self, reader: DataFrameReader, listing: DataFrame, folders: Sequence[str] = ("",)) -> DataFrame:
         """The rows that one of Spark's readers finds under ``folders``, each with the ``path`` of its file.
@@ -140,7 +137,7 @@ def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for done, path in enumerate(batch["path"].to_pylist(), start=1):
             payloads.append(_read_file(files, path))
             buffered += len(payloads[-1])
-            if buffered >= _BUFFER_BYTES or done == len(batch):
+            if buffered >= BATCH_BYTES or done == len(batch):
                 yield batch[done - len(payloads) : done].append_column("payload", pa.array(payloads, pa.binary()))
                 payloads, buffered = [], 0
 

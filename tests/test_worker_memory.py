@@ -1,5 +1,6 @@
 """What a Python worker holds at once does not grow with its task's input. All files here are made up for the test."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +44,12 @@ def test_files_are_written_a_few_at_a_time(session, tmp_path, written_batches):
     written = ObjectFolder(session, str(tmp_path / "files")).write(files)
     assert_same(written.select("path", "byte_count"), [(f"{number}.json", 100_000) for number in range(100)])
     assert max(written_batches()) < MOST_BYTES
+
+
+def test_files_are_read_a_few_at_a_time(tmp_path):
+    contents = {f"{number}.json": b"%d" % number * 50_000 for number in range(100)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    batches = list(objects._read_files(f"file:{tmp_path}", [pa.record_batch({"path": list(contents)})]))
+    assert {row["path"]: row["payload"] for batch in batches for row in batch.to_pylist()} == contents
+    assert max(batch.nbytes for batch in batches) < MOST_BYTES
