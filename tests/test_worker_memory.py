@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from passnet.graph.packed import in_tasks
 from passnet.session import derive_session
 from passnet.sources import objects
 from passnet.sources.objects import ObjectFolder
@@ -53,3 +54,17 @@ def test_files_are_read_a_few_at_a_time(tmp_path):
     batches = list(objects._read_files(f"file:{tmp_path}", [pa.record_batch({"path": list(contents)})]))
     assert {row["path"]: row["payload"] for batch in batches for row in batch.to_pylist()} == contents
     assert max(batch.nbytes for batch in batches) < MOST_BYTES
+
+
+@pytest.mark.parametrize("search_tasks", [0, 1])
+def test_a_task_unpacks_its_networks_a_few_at_a_time(session, search_tasks):
+    def count_links(graph):
+        yield graph.player_rows(held=pa.repeat(len(graph.src), graph.size))
+
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    number = F.col("id")
+    ends = {"src": F.format_string("%0200d", number % 7), "dst": F.format_string("%0200d", number % 11)}
+    links = in_one_task(session, 400 * 77, network=number % 400, weight=F.lit(1), **ends)
+    players = in_tasks(links, ["network"], count_links, "player STRING, held BIGINT", search_tasks).collect()
+    assert len({(row.network, row.player) for row in players}) == len(players) == 400 * 11
+    assert max(row.held for row in players) * 2 * 200 < MOST_BYTES
