@@ -1,7 +1,7 @@
 """Strict JSON decoding, whatever a document's size, and questions about values of Spark's variant type."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
+from passnet.workers import release_memory
+
 # Spark's parsers stop after the first value and ignore what follows. A text is therefore parsed as the first
 # element of an array, and is whole only if this mark, which no input can know, comes out in the second.
 _MARK = f"mark_{uuid.uuid4().hex}"
@@ -94,11 +96,13 @@ def document_elements(payload: Column, openers: str = "[{") -> Column:
     """The text of each element of a document, byte for byte; a lone object counts as one. Null if it is no document.
 
     Spark's parsers cannot tell where an element began and ended, so a document that they have checked is cut in Python.
+    That takes several times the size of a batch, so callers use ``limit_batches``.
     """
 
     @F.arrow_udf(ArrayType(StringType()))
-    def elements(documents: pa.Array) -> pa.Array:
-        return pa.array((document and _cut(document) for document in documents.to_pylist()), pa.list_(pa.string()))
+    def elements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(_cut_all, batches)
+        release_memory()
 
     return elements(F.when(is_document(payload, openers), payload))
 
@@ -153,6 +157,10 @@ def value_kind(value: Column) -> Column:
     )
 
 
+def _cut_all(documents: pa.Array) -> pa.Array:
+    return pa.array((document and _cut(document) for document in documents.to_pylist()), pa.list_(pa.string()))
+
+
 def _cut(document: bytes) -> list[bytes]:
     """In a valid array, elements end at the commas that lie outside all strings and inside only its own brackets."""
     text = document.strip()

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from passnet import schemas
 from passnet.functions import json
 from passnet.functions.paths import match_id_from_path, season_of_key
+from passnet.workers import limit_batches
 
 REJECTS = "batch_id STRING, object_key STRING, element_index INT, reason STRING, raw BINARY"
 _ORIGIN = ("batch_id", "object_key", "element_index")
@@ -126,6 +127,7 @@ def rejected(scanned: DataFrame, *keep: str) -> DataFrame:
 def _scan(files: DataFrame, kind: str, elements: Column) -> DataFrame:
     """One row for each of a file's ``elements`` or, where those are null, one for the whole unreadable file."""
     json.allow_repeated_keys(files.sparkSession)
+    limit_batches(files.sparkSession)
     payload = F.col("payload")
     unreadable = _element(reason=F.when(json.is_utf8(payload), "bad_json").otherwise("bad_encoding"), raw=payload)
     of_kind = files.where(F.col("object_key").startswith(f"{kind}/"))

@@ -4,9 +4,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from passnet.functions import json
 from passnet.graph.packed import in_tasks
 from passnet.session import derive_session
-from passnet.sources import objects
+from passnet.sources import documents, objects
 from passnet.sources.objects import ObjectFolder
 from tests.support import assert_same
 
@@ -36,10 +37,32 @@ def written_batches(monkeypatch, tmp_path):
     return lambda: [int(size) for size in log.read_text().split()]
 
 
+@pytest.fixture
+def small_cuts_only(monkeypatch):
+    """Fails the task that cuts too many bytes of JSON into elements at once."""
+    cut = json._cut_all
+
+    def checked(batch, most=MOST_BYTES):
+        if batch.nbytes >= most:
+            raise MemoryError(f"{batch.nbytes} bytes at once")
+        return cut(batch)
+
+    monkeypatch.setattr(json, "_cut_all", checked)
+
+
 def in_one_task(session, count, **columns):
     return session.range(count, numPartitions=1).withColumns(columns).drop("id")
 
 
+def padded_list():
+    return F.format_string('[{"match_id": %d, "note": "%100000s"}]', F.col("id") + 1, F.lit("")).cast("binary")
+
+
+def landed_files(session, kind):
+    key = F.format_string(f"{kind}/%d.json", "id")
+    return in_one_task(session, 100, batch_id=F.lit("b1"), object_key=key, payload=padded_list())
+
+
 def test_files_are_written_a_few_at_a_time(session, tmp_path, written_batches):
     files = in_one_task(session, 100, path=F.format_string("%d.json", "id"), payload=F.lit(b" " * 100_000))
     written = ObjectFolder(session, str(tmp_path / "files")).write(files)
@@ -68,3 +91,8 @@ def test_a_task_unpacks_its_networks_a_few_at_a_time(session, search_tasks):
     players = in_tasks(links, ["network"], count_links, "player STRING, held BIGINT", search_tasks).collect()
     assert len({(row.network, row.player) for row in players}) == len(players) == 400 * 11
     assert max(row.held for row in players) * 2 * 200 < MOST_BYTES
+
+
+def test_scans_cut_a_few_files_at_a_time(session, small_cuts_only):
+    scanned = documents.scan_matches(landed_files(session, "matches"))
+    assert_same(scanned.select("match_id"), [(number + 1,) for number in range(100)])
