@@ -12,6 +12,7 @@ from passnet.functions import json
 from passnet.functions.paths import join_url, match_list_key, match_list_path
 from passnet.operators.frames import column_of
 from passnet.sources.feed import Feed, is_answered
+from passnet.workers import limit_batches
 
 COMPETITIONS = "competitions.json"
 REQUEST_COLUMNS = ("kind", "match_id", "source_path", "object_key")
@@ -43,6 +44,7 @@ def listed_documents(lists: DataFrame) -> DataFrame:
 
     A list that is empty, or is not a JSON array, keeps one row in which both are null.
     """
+    limit_batches(lists.sparkSession)
     documents = json.document_elements(F.col("payload"), openers="[")
     match_ids = F.transform(documents, lambda document: json.integer_member(document, "match_id"))
     return lists.select("*", F.posexplode_outer(match_ids).alias("position", "match_id")).drop("payload")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from passnet.functions import json
 from passnet.graph.packed import in_tasks
+from passnet.reports import landings
 from passnet.session import derive_session
 from passnet.sources import documents, objects
 from passnet.sources.objects import ObjectFolder
-from tests.support import assert_same
+from tests.support import assert_same, frame
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MOST_BYTES = 4 << 20
@@ -96,3 +97,13 @@ def test_a_task_unpacks_its_networks_a_few_at_a_time(session, search_tasks):
 def test_scans_cut_a_few_files_at_a_time(session, small_cuts_only):
     scanned = documents.scan_matches(landed_files(session, "matches"))
     assert_same(scanned.select("match_id"), [(number + 1,) for number in range(100)])
+
+
+def test_the_profile_cuts_a_few_files_at_a_time(session, small_cuts_only):
+    profile = landings.event_schema_profile(landed_files(session, "events"))
+    assert_same(profile, [("b1", "match_id", "number", 100, 100), ("b1", "note", "string", 100, 100)])
+
+
+def test_the_coverage_audit_cuts_a_few_files_at_a_time(session, small_cuts_only):
+    audit = landings.coverage_audit(landed_files(session, "matches"), frame(session, "batch_id STRING", [("b1",)]))
+    assert_same(audit, [(str(number + 1), True, "missing", "missing") for number in range(100)])
