@@ -1,11 +1,14 @@
 """What a Python worker holds at once does not grow with its task's input. All files here are made up for the test."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from passnet.functions import json
-from passnet.graph.packed import in_tasks
+from passnet.graph.packed import PackedNetworks, in_tasks
 from passnet.reports import landings
 from passnet.session import derive_session
 from passnet.sources import documents, objects
@@ -107,3 +110,23 @@ def test_the_profile_cuts_a_few_files_at_a_time(session, small_cuts_only):
 def test_the_coverage_audit_cuts_a_few_files_at_a_time(session, small_cuts_only):
     audit = landings.coverage_audit(landed_files(session, "matches"), frame(session, "batch_id STRING", [("b1",)]))
     assert_same(audit, [(str(number + 1), True, "missing", "missing") for number in range(100)])
+
+
+def large_network(count):
+    names, ends = pa.array([f"player {number:09d}" for number in range(5_000)]), np.random.default_rng(1)
+    src, dst = (names.take(ends.integers(len(names), size=count)) for _ in range(2))
+    fields = {"src": src, "dst": dst, "weight": np.ones(count), "from_source": np.ones(count, bool)}
+    return pa.record_batch(fields).to_struct_array(), names
+
+
+def test_unpacking_a_large_network_takes_little_more_room_than_its_links():
+    links, names = large_network(200_000)
+    tracemalloc.start()
+    try:
+        graph = PackedNetworks.searched_from(links, names)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    unpacked = zip(graph.names.take(graph.src).to_pylist(), graph.names.take(graph.dst).to_pylist())
+    assert list(unpacked) == sorted(zip(links.field("src").to_pylist(), links.field("dst").to_pylist()))
+    assert peak < 1.5 * links.nbytes
