@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from passnet.functions import json
+from passnet.graph import betweenness
 from passnet.graph.packed import PackedNetworks, in_tasks
 from passnet.reports import landings
 from passnet.session import derive_session
@@ -130,3 +131,17 @@ def test_unpacking_a_large_network_takes_little_more_room_than_its_links():
     unpacked = zip(graph.names.take(graph.src).to_pylist(), graph.names.take(graph.dst).to_pylist())
     assert list(unpacked) == sorted(zip(links.field("src").to_pylist(), links.field("dst").to_pylist()))
     assert peak < 1.5 * links.nbytes
+
+
+def test_a_large_graph_is_searched_a_few_components_at_a_time(session, monkeypatch):
+    def checked(graph, measure, flows=betweenness._packed_flows):
+        if len(graph.src) * 2 * 10_000 >= MOST_BYTES:
+            raise MemoryError(f"{len(graph.src)} links at once")
+        return flows(graph, measure)
+
+    monkeypatch.setattr(betweenness, "_packed_flows", checked)
+    players, number = 3 * 200 * session.sparkContext.defaultParallelism, F.col("id")
+    in_rings = {"src": number, "dst": number - number % 3 + (number + 1) % 3}
+    links = in_one_task(session, players, **{end: F.format_string("%010000d", at) for end, at in in_rings.items()})
+    scores = betweenness.betweenness(links, parallel_edges="collapse")
+    assert_same(scores.groupBy("betweenness").count(), [(1.0, players)])
