@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from passnet.functions import json
 from passnet.graph import betweenness
 from passnet.graph.packed import PackedNetworks, in_tasks
+from passnet.plans.ingestion import ingest
 from passnet.reports import landings
 from passnet.session import derive_session
 from passnet.sources import documents, objects
+from passnet.sources.feed import RecordedFeed
 from passnet.sources.objects import ObjectFolder
 from tests.support import assert_same, frame
 
@@ -145,3 +147,17 @@ def test_a_large_graph_is_searched_a_few_components_at_a_time(session, monkeypat
     links = in_one_task(session, players, **{end: F.format_string("%010000d", at) for end, at in in_rings.items()})
     scores = betweenness.betweenness(links, parallel_edges="collapse")
     assert_same(scores.groupBy("betweenness").count(), [(1.0, players)])
+
+
+def test_an_ingestion_lands_a_few_files_at_a_time(session, tmp_path, written_batches):
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    listed = ",".join(f'{{"match_id": {number}}}' for number in range(1, 101))
+    bodies = {f"{kind}/{n}.json": b"[]" + b" " * 100_000 for kind in ("events", "lineups") for n in range(1, 101)}
+    bodies |= {"competitions.json": b"[]", "matches/1/2.json": f"[{listed}]".encode()}
+    answers = [(path, 200, body) for path, body in bodies.items()]
+    recording = frame(session, "source_path STRING, http_status INT, body BINARY", answers)
+    recording.coalesce(1).write.parquet(str(tmp_path / "recording"))
+    feed = RecordedFeed("feed", session.read.parquet(str(tmp_path / "recording")))
+    report = ingest(feed, frame(session, "competition_id BIGINT, season_id BIGINT", [(1, 2)]), str(tmp_path / "bronze"))
+    assert_same(report.select("source_path", "byte_count"), [(path, len(body)) for path, body in bodies.items()])
+    assert max(written_batches()) < MOST_BYTES
