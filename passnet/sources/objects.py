@@ -6,11 +6,13 @@ before any content is read, so superseded files are never opened and no content
 """
 
 import hashlib
+import os
 import posixpath
 import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import partial
 from itertools import batched
 from urllib.parse import quote
@@ -91,7 +93,7 @@ class ObjectFolder:
         return materialize(map_wide_rows(objects, partial(_write_files, self.root), schema.toNullable()))
 
     def _listed(self, folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(partial(_list_files, self.root), "path STRING, byte_count BIGINT")
+        return map_wide_rows(folders, partial(_list_files, self.root), "path STRING, byte_count BIGINT")
 
     def _rows(self, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
         rows = reader.option("recursiveFileLookup", True).load([f"{self.root}/{folder}" for folder in folders])
@@ -110,9 +112,29 @@ def _list_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     files = open_folder(root)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
-            for found in batched((entry for entry in entries if entry.is_file), _LISTED_AT_ONCE):
-                yield pa.record_batch({"path": [one.path for one in found], "byte_count": [one.size for one in found]})
+            for found in batched(_files_under(files, folder), _LISTED_AT_ONCE):
+                paths, sizes = zip(*found)
+                yield pa.record_batch({"path": paths, "byte_count": sizes})
+
+
+def _files_under(files: fs.SubTreeFileSystem, folder: str) -> Iterator[tuple[str, int]]:
+    """Each file's path and size. Arrow gives a listing only whole, so a mounted folder is walked entry by entry."""
+    if files.base_fs.type_name == "local":
+        return _walk(files.base_path, folder)
+    entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+    return ((entry.path, entry.size) for entry in entries if entry.is_file)
+
+
+def _walk(root: str, folder: str) -> Iterator[tuple[str, int]]:
+    with suppress(FileNotFoundError), os.scandir(root + folder) as entries:
+        for entry in entries:
+            path = posixpath.join(folder, entry.name)
+            # A file that is renamed meanwhile must not end the walk.
+            with suppress(FileNotFoundError):
+                if entry.is_dir():
+                    yield from _walk(root, path)
+                elif entry.is_file():
+                    yield path, entry.stat().st_size
 
 
 def _copy_files(root: str, target_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

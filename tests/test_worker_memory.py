@@ -86,6 +86,28 @@ def test_files_are_read_a_few_at_a_time(tmp_path):
     assert max(batch.nbytes for batch in batches) < MOST_BYTES
 
 
+def test_a_folder_is_listed_a_few_files_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr(objects, "_LISTED_AT_ONCE", 50)
+    sizes = {f"batch/{kind}/{number}.json": number % 3 for kind in ("events", "_é 1") for number in range(2_500)}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b" " * size)
+
+    def listed(folder):
+        return objects._list_files(f"file:{tmp_path}", [pa.record_batch({"folder": ["missing", folder]})])
+
+    for folder in ("", "batch", "batch/"):
+        rows = [(row["path"], row["byte_count"]) for batch in listed(folder) for row in batch.to_pylist()]
+        assert sorted(rows) == sorted(sizes.items())
+    tracemalloc.start()
+    try:
+        assert sum(map(len, listed("batch"))) == len(sizes)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * len(sizes)
+
+
 @pytest.mark.parametrize("search_tasks", [0, 1])
 def test_a_task_unpacks_its_networks_a_few_at_a_time(session, search_tasks):
     def count_links(graph):
