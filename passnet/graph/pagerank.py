@@ -16,7 +16,7 @@ from passnet.functions.numbers import SCORE_PLACES, best_score_first
 from passnet.graph.iteration import GraphLoop, Step, is_own, receiver
 from passnet.graph.links import players_on, with_loops
 from passnet.graph.packed import LinkSize, PackedNetworks
-from passnet.graph.routing import by_network_size, from_every_source
+from passnet.graph.routing import by_component_size, by_network_size, from_every_source
 from passnet.graph.search import source_batches
 from passnet.operators.frames import union_all
 from passnet.operators.ranking import top
@@ -28,6 +28,8 @@ ITERATIONS = 20
 
 _ITERATIONS_PER_JOB = 7
 
+_SCORES = "player STRING, pagerank DOUBLE"
+
 # About this share of a club's score stays within the club in one update.
 _RETAINED = 0.96
 
@@ -48,13 +50,18 @@ def pagerank(
     iterations: int = ITERATIONS,
     stored: LinkSize | None = None,
 ) -> DataFrame:
-    """Each player's ``pagerank`` after exactly ``iterations`` simultaneous updates from the base score."""
+    """Each player's ``pagerank`` after exactly ``iterations`` simultaneous updates from the base score.
+
+    No score leaves a connected component. If the links name their ``component``, only the large ones need joins.
+    """
     with_joins = partial(_pagerank_with_joins, damping=damping, iterations=iterations)
+    kernel = partial(_packed_pagerank, damping=damping, iterations=iterations)
+    if "component" in links.columns and not by:
+        return by_component_size(links.select("component", "src", "dst", "weight"), _SCORES, kernel, with_joins, stored)
     slim = links.select(*by, "src", "dst", "weight")
     if not by:
         return with_joins(slim, by, stored=stored)
-    kernel = partial(_packed_pagerank, damping=damping, iterations=iterations)
-    return by_network_size(slim, by, "player STRING, pagerank DOUBLE", kernel, with_joins, stored=stored)
+    return by_network_size(slim, by, _SCORES, kernel, with_joins, stored=stored)
 
 
 def top_playmakers(links: DataFrame, by: Sequence[str], count: int = 5, stored: LinkSize | None = None) -> DataFrame:

@@ -47,6 +47,24 @@ def by_network_size(
     return union_all(results)
 
 
+def share_components(links: DataFrame, stored: LinkSize) -> DataFrame:
+    """Store each link's ``component`` if the graph is large enough to be split, so that no algorithm finds it again."""
+    is_small = stored.bytes <= _SPLIT_SHARE * MAX_NETWORK_BYTES.of(links.sparkSession)
+    return links if is_small else materialize(_with_component(links, ()))
+
+
+def by_component_size(
+    links: DataFrame, columns: str, kernel: Kernel, with_joins: WithJoins, stored: LinkSize | None = None
+) -> DataFrame:
+    """Apply ``kernel`` to each small ``component`` of one network, and ``with_joins`` to all the others together."""
+
+    def together(large: DataFrame, _: Sequence[str]) -> DataFrame:
+        return with_joins(large.drop("component"), ()).withColumn("component", F.lit(None))
+
+    scored = by_network_size(links, ["component"], columns, kernel, together, limit_share=_SPLIT_SHARE, stored=stored)
+    return scored.drop("component")
+
+
 def from_every_source(
     links: DataFrame,
     by: Sequence[str],
@@ -58,18 +76,19 @@ def from_every_source(
     """Route a search from every player, or from those on links where ``from_source`` is true.
 
     Such a search is quadratic and never leaves a connected component, so all but small networks are first
-    split into their components. A network's sources are shared out, and each share gives rows of its own.
+    split into their components, unless the links name their ``component`` already. A network's sources are
+    shared out, and each share gives rows of its own.
     """
 
     def by_component(large: DataFrame, by: Sequence[str]) -> DataFrame:
-        leaders = component_leaders(large, by).withColumnsRenamed({"player": "src", "leader": "component"})
-        parts = large.join(leaders, [*by, "src"])
-        scored = by_network_size(parts, [*by, "component"], columns, kernel, with_joins, per_source=True)
+        parts, size = (large, stored) if known else (_with_component(large, by), None)
+        scored = by_network_size(parts, [*by, "component"], columns, kernel, with_joins, per_source=True, stored=size)
         return scored.drop("component")
 
     if "from_source" not in links.columns:
         links = links.withColumn("from_source", F.lit(True))
-    slim = links.select(*by, "src", "dst", "weight", "from_source")
+    known = ["component"] if "component" in links.columns and not by else []
+    slim = links.select(*by, *known, "src", "dst", "weight", "from_source")
     return by_network_size(
         slim, by, columns, kernel, by_component, per_source=True, limit_share=_SPLIT_SHARE, stored=stored
     )
@@ -98,3 +117,8 @@ def on_numbers(search: WithJoins, *player_columns: str) -> WithJoins:
         return result
 
     return run
+
+
+def _with_component(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    leaders = component_leaders(links, by).withColumnsRenamed({"player": "src", "leader": "component"})
+    return links.join(leaders, [*by, "src"])

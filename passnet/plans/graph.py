@@ -11,6 +11,7 @@ from passnet.graph.betweenness import betweenness, estimated_betweenness
 from passnet.graph.links import links_of
 from passnet.graph.packed import store_links
 from passnet.graph.pagerank import base_score, pagerank
+from passnet.graph.routing import share_components
 from passnet.operators import players as rows
 from passnet.operators.merge import compare
 from passnet.plans.lake import PlayerGraph, quarantine
@@ -78,6 +79,7 @@ def score_players(players: DataFrame, edges: DataFrame, pivots: int | None = Non
     Exact betweenness is quadratic in the size of a connected component; ``pivots`` asks for the estimate instead.
     """
     links, size = store_links(rows.between_players(links_of(edges), players))
+    links = share_components(links, size)
     ranks, bridges = run_together(
         players.sparkSession,
         lambda: pagerank(links, stored=size),
