@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from passnet.functions import json
-from passnet.graph import betweenness
+from passnet.graph import betweenness, tiles
 from passnet.graph.packed import PackedNetworks, in_tasks
 from passnet.plans.ingestion import ingest
 from passnet.reports import landings
 from passnet.session import derive_session
+from passnet.settings import TILE_PLAYERS
 from passnet.sources import documents, objects
 from passnet.sources.feed import RecordedFeed
 from passnet.sources.objects import ObjectFolder
@@ -171,6 +172,25 @@ def test_a_large_graph_is_searched_a_few_components_at_a_time(session, monkeypat
     assert_same(scores.groupBy("betweenness").count(), [(1.0, players)])
 
 
+def test_a_tile_sums_what_many_others_send_a_little_at_a_time(session, monkeypatch):
+    def checked(rows, entries=tiles._entries):
+        if rows.nbytes >= MOST_BYTES:
+            raise MemoryError(f"{rows.nbytes} bytes at once")
+        return entries(rows)
+
+    monkeypatch.setattr(tiles, "_entries", checked)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    tile = TILE_PLAYERS.default
+    sources, targets = range(256), range(tile, tile + 256)
+    bridges = {(weight + 1) * tile: float(weight) for weight in range(1, 17)}
+    inward = [(source, bridge, weight, True) for source in sources for bridge, weight in bridges.items()]
+    outward = [(bridge, target, 1.0, False) for bridge in bridges for target in targets]
+    links = frame(session, "src BIGINT, dst BIGINT, weight DOUBLE, from_source BOOLEAN", inward + outward)
+    flows = betweenness._joined_player_flows(links, (), betweenness._PLAYER)
+    share = len(sources) * len(targets) / sum(bridges.values())
+    assert_same(flows.where("flow != 0"), [(bridge, weight * share) for bridge, weight in bridges.items()])
+
+
 def test_an_ingestion_lands_a_few_files_at_a_time(session, tmp_path, written_batches):
     session.conf.set("spark.sql.shuffle.partitions", 1)
     listed = ",".join(f'{{"match_id": {number}}}' for number in range(1, 101))
