stream_pass_receipts: search stored touches once per batch

Symptom: On 3.16 million events the query read 34.6 million rows in 67 stages.
Evidence: A batch scanned the stored touches three times (repeats, passes, receipts), listed its matches up to three times and paired whole matches again; a large table of pairs also ran the join twice.
Fix: Fetch the stored touches within the batch's time span in each match once and use them for both steps; pick stored pairs by the batch's matches instead of by the join's result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1643 -> 1004 s, shuffle 4.64 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 5.59 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 201 -> 164 MB; at 6 GB of input CPU 5628 -> 4226 s, shuffle 28.52 -> 20.46 GB, spill 0.00 -> 0.00 GB, read 43.90 -> 35.59 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 470 -> 505 MB; with hot keys, at 1 GB of input CPU 1439 -> 1053 s, shuffle 4.64 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 5.59 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 201 -> 164 MB.

@@ -99,10 +99,14 @@ class Table:
         """Make ``rows`` the whole table and return their number."""
         return self._upsert(_State(self.version(), StructType.fromDDL(self.schema), []), rows, even_if_empty=True)
 
-    def insert_missing(self, rows: DataFrame) -> int:
-        """Add the rows whose key is not stored yet, null being equal to null, and return their number."""
+    def insert_missing(self, rows: DataFrame, among: DataFrame | None = None) -> int:
+        """Add the rows whose key is not stored yet, null being equal to null, and return their number.
+
+        ``among`` spares the search of the table. It must hold every stored row that shares a key with one of ``rows``.
+        """
         state = self._state()
-        missing = join_null_safe(rows, self._rows_for(state, rows).select(*self.key), self.key, "left_anti")
+        stored = self._rows_for(state, rows) if among is None else among
+        missing = join_null_safe(rows, stored.select(*self.key), self.key, "left_anti")
         return self._upsert(state, missing.withColumn(IS_NEW, F.lit(True)))
 
     def upsert(self, rows: DataFrame, step: int | None = None) -> int:

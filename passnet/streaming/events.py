@@ -132,7 +132,8 @@ def keep_pass_receipts(
     """Pair each completed pass with its recipient's ball receipts in the next ``within_seconds``, each pair once.
 
     The join is on a time slot as well as on match and player, so a pass only ever meets the receipts around it.
-    A receipt at the start of a slot is offered to the slot before as well.
+    A receipt at the start of a slot is offered to the slot before as well. A batch therefore needs only the stored
+    touches from its first to its last slot in each match.
     """
     spark, meeting = events.sparkSession, ["match_id", "recipient", "slot"]
     seen, pairs = _set_table(spark, f"{table_dir}/seen", _SEEN_TOUCHES), _set_table(spark, table_dir, _RECEIPTS)
@@ -141,15 +142,15 @@ def keep_pass_receipts(
     def pair(touches: DataFrame, _: int) -> None:
         with scratch_scope(spark):
             arrived = materialize(touches.distinct())
-            seen.insert_missing(arrived)
-            around = _touched(seen, arrived, ["match_id"])
+            around = _remember(seen, arrived, along="slot").unionByName(arrived)
             passes, receipts = (
                 around.where(F.col("is_pass") == (kind == "pass")).withColumnsRenamed(
                     {"event_id": f"{kind}_event_id", "event_time": f"{kind}_time"}
                 )
                 for kind in ("pass", "receipt")
             )
-            pairs.insert_missing(passes.join(receipts, meeting).where(in_time).select(*pairs.key).distinct())
+            found = passes.join(receipts, meeting).where(in_time).select(*pairs.key).distinct()
+            pairs.insert_missing(found, among=pairs.read_for(arrived))
 
     slot_seconds, is_pass = _SLOT_DELAYS * within_seconds, event.is_completed_pass()
     earliest = F.unix_seconds("event_time") - F.when(is_pass, 0).otherwise(within_seconds)
@@ -168,9 +169,24 @@ def _set_table(spark: SparkSession, folder: str, schema: str) -> Table:
     return Table(spark, folder, schema, tuple(StructType.fromDDL(schema).names), unique=False)
 
 
-def _touched(table: Table, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that agree in ``keys`` with any that has ``arrived``."""
-    return join_summary(table.read_for(arrived), arrived.select(*keys).distinct(), keys, "left_semi")
+def _remember(seen: Table, arrived: DataFrame, along: str | None = None) -> DataFrame:
+    """Add what has ``arrived`` to ``seen``, and return the earlier rows that it touches. One scan serves both."""
+    earlier = materialize(_touched(seen, arrived, ["match_id"], along)) if seen.version() else seen.read()
+    seen.insert_missing(arrived, among=earlier)
+    return earlier
+
+
+def _touched(table: Table, arrived: DataFrame, keys: Sequence[str], along: str | None = None) -> DataFrame:
+    """The stored rows that agree in ``keys`` with any that has ``arrived``.
+
+    With ``along``, only those whose value in that column lies within the span of what has arrived for their key.
+    """
+    stored = table.read_for(arrived)
+    if along is None:
+        return join_summary(stored, arrived.select(*keys).distinct(), keys, "left_semi")
+    spans = arrived.groupBy(*keys).agg(F.min(along).alias("_first"), F.max(along).alias("_last"))
+    in_span = F.col(along).between(F.col("_first"), F.col("_last"))
+    return join_summary(stored, spans, keys).where(in_span).drop("_first", "_last")
 
 
 def _keep_totals(totals: DataFrame, table: Table, interval: str | None) -> StreamingQuery:

@@ -7,6 +7,8 @@ import pytest
 
 from passnet.plans.lake import match_table
 from passnet.schemas import EVENTS, MATCH_DOCUMENTS
+from passnet.settings import MAX_GROUP_ROWS
+from passnet.sources import tables
 from passnet.sources.tables import Table
 from passnet.streaming import events, matches
 from passnet.streaming.runner import read_feed
@@ -47,6 +49,43 @@ def deliver(spark, tmp_path, output):
     return add_and_run
 
 
+@pytest.fixture(params=["small tables", "large tables"])
+def any_table_size(request, set_limit):
+    if request.param == "large tables":
+        set_limit(MAX_GROUP_ROWS, 0)
+
+
+@pytest.fixture
+def searches(monkeypatch, set_limit):
+    """Treat every table as large, and note for each search of one its columns and the plan of the rows sought."""
+    noted = []
+
+    def note_and_narrow(stored, batch, column, narrow_to=tables.narrow_to):
+        noted.append((stored.columns, batch._jdf.queryExecution().optimizedPlan().toString()))
+        return narrow_to(stored, batch, column)
+
+    set_limit(MAX_GROUP_ROWS, 0)
+    monkeypatch.setattr(tables, "narrow_to", note_and_narrow)
+    return noted
+
+
+@pytest.fixture
+def deliver_and_stop(deliver, monkeypatch):
+    """Like ``deliver``, but the job fails as soon as it has loaded the table in ``folder``."""
+
+    def add_and_fail(job, rows, folder):
+        def publish_then_stop(table, state, publish=Table._publish):
+            publish(table, state)
+            if table.path == folder:
+                raise InterruptedError("stopped before the stream could note its progress")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+            patch.setattr(Table, "_publish", publish_then_stop)
+            deliver(job, rows)
+
+    return add_and_fail
+
+
 def test_a_redelivered_pass_counts_once(spark, deliver, output):
     nameless = passed(9, 0) | {"pass": None}
     deliver(events.keep_pass_counts, [passed(1, 0), passed(1, 0), nameless])
@@ -97,6 +136,47 @@ def test_passes_and_receipts_find_each_other_in_either_order(spark, deliver, out
     assert_same(events.read_receipts(spark, output), [("1", 1, 10, "Bea"), ("1", 1, 11, "Bea"), ("1", 2, 20, "Bea")])
 
 
+def test_pairing_searches_each_table_once_and_runs_no_join_for_that(spark, deliver, output, searches):
+    deliver(events.keep_pass_receipts, [passed(1, 0), received(10, 1), passed(2, 59)])
+    deliver(events.keep_pass_receipts, [received(20, 61)])
+    assert ["slot" in columns for columns, _ in searches] == [True, False]
+    assert not any("Join" in plan for _, plan in searches)
+    assert_same(events.read_receipts(spark, output), [("1", 1, 10, "Bea"), ("1", 2, 20, "Bea")])
+
+
+def test_the_rest_of_a_match_is_not_paired_again(deliver, output, monkeypatch):
+    first = [passed(1, 0), received(10, 1), passed(2, 99), passed(3, 200), received(30, 201)]
+    deliver(events.keep_pass_receipts, first)
+    offered = []
+
+    def note_and_insert(table, rows, insert=Table.insert_missing, **options):
+        if table.path == output:
+            offered.extend(rows.collect())
+        return insert(table, rows, **options)
+
+    monkeypatch.setattr(Table, "insert_missing", note_and_insert)
+    deliver(events.keep_pass_receipts, [received(20, 100)])
+    assert_same(offered, [("1", 2, 20, "Bea")])
+
+
+def test_touches_with_nulls_or_reused_ids_are_paired_once(spark, deliver, output, any_table_size):
+    pair = [passed(1, 0), received(10, 1)]
+    gaps = ({"source_file": None}, {"event_time": None}, {"player": None, "pass": None})
+    unmatched = [row | gap | {"event_id": 7} for row in pair for gap in gaps]
+    odd = [*pair, passed(None, 0), *unmatched]
+    for rows in ([], odd * 2, odd, [passed(1, 3000), received(10, 3001)], []):
+        deliver(events.keep_pass_receipts, rows)
+    assert_same(events.read_receipts(spark, output), [("1", 1, 10, "Bea"), ("1", None, 10, "Bea")])
+
+
+@pytest.mark.parametrize("table", ["/seen", ""])
+def test_a_replayed_batch_neither_loses_nor_repeats_a_pair(spark, deliver, deliver_and_stop, output, table):
+    deliver(events.keep_pass_receipts, [passed(1, 28)])
+    deliver_and_stop(events.keep_pass_receipts, [received(10, 31), passed(2, 99), received(20, 99)], output + table)
+    deliver(events.keep_pass_receipts, [])
+    assert_same(events.read_receipts(spark, output), [("1", 1, 10, "Bea"), ("1", 2, 20, "Bea")])
+
+
 def two_days():
     next_day = [row | {"source_file": "live/2.json"} for row in (passed(2, 86_400), received(20, 86_401))]
     return [passed(1, 28), received(10, 31), *next_day] * 2
