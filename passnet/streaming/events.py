@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from passnet.functions import events as event
+from passnet.operators.frames import join_null_safe
 from passnet.operators.keys import has_null
+from passnet.operators.merge import IS_NEW
 from passnet.operators.passes import completed_passes
 from passnet.operators.skew import join_summary
 from passnet.schemas import FACT_KEY, PASS_COUNTS
@@ -57,6 +59,7 @@ def keep_pass_counts(events: DataFrame, table_dir: str, interval: str | None = N
     """Count completed passes per match, passer, recipient and team. An event that is delivered again counts once.
 
     A batch recounts the matches that it touches from their distinct passes, so a replayed one does no harm.
+    Passes are stored before they are counted, so a group without an earlier pass has no count to replace.
     """
     spark = events.sparkSession
     seen, counts = _set_table(spark, f"{table_dir}/seen", _SEEN_PASSES), live_count_table(spark, table_dir)
@@ -64,9 +67,11 @@ def keep_pass_counts(events: DataFrame, table_dir: str, interval: str | None = N
     def count(passes: DataFrame, _: int) -> None:
         with scratch_scope(spark):
             arrived = materialize(passes.distinct())
-            seen.insert_missing(arrived)
-            groups = _touched(seen, arrived, ["match_id"]).groupBy(*counts.key)
-            counts.upsert(groups.agg(F.count("*").alias("pass_count")))
+            earlier = _remember(seen, arrived)
+            added = join_null_safe(arrived, earlier, seen.key, "left_anti")
+            known = earlier.withColumn(IS_NEW, F.lit(False)).unionByName(added.withColumn(IS_NEW, F.lit(True)))
+            groups = known.where(F.col("match_id").isNotNull()).groupBy(*counts.key)
+            counts.upsert(groups.agg(F.count("*").alias("pass_count"), F.bool_and(IS_NEW).alias(IS_NEW)))
 
     return run_stream(spark, completed_passes(events, "event_id").writeStream.foreachBatch(count), table_dir, interval)
 

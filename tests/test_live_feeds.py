@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from passnet.operators.merge import may_replace
 from passnet.plans.lake import match_table
 from passnet.schemas import EVENTS, MATCH_DOCUMENTS
 from passnet.settings import MAX_GROUP_ROWS
@@ -95,6 +96,39 @@ def test_a_redelivered_pass_counts_once(spark, deliver, output):
     assert_same(events.live_count_table(spark, output).read(), expected)
 
 
+def test_counting_searches_the_stored_passes_once(spark, deliver, output, searches):
+    for event_id in (1, 2):
+        deliver(events.keep_pass_counts, [passed(event_id, 0)])
+    assert len(searches) == 1
+    assert_same(events.live_count_table(spark, output).read(), [("1", "Ana", "Bea", "Red", 2)])
+
+
+def test_only_groups_with_earlier_passes_replace_a_count(spark, deliver, output):
+    first = [passed(1, 0) | {"source_file": f"live/{match}.json"} for match in range(4)]
+    for rows in (first, [passed(2, 0), passed(3, 0, team="Blue")]):
+        deliver(events.keep_pass_counts, rows)
+    written = spark.read.parquet(events.live_count_table(spark, output).current_folders()[-1])
+    assert_same(written.select("team", "pass_count", may_replace()), [("Blue", 1, False), ("Red", 2, True)])
+
+
+def test_passes_with_nulls_or_reused_ids_count_once_in_each_group(spark, deliver, output, any_table_size):
+    gaps = ({}, {"event_id": None}, {"source_file": None}, {"player": None, "pass": None, "team": None})
+    odd = [passed(1, 0) | gap for gap in gaps]
+    for rows in ([], odd * 2, [*odd, odd[-1] | {"event_id": 2}], odd, []):
+        deliver(events.keep_pass_counts, rows)
+    expected = [("1", "Ana", "Bea", "Red", 2), ("1", None, None, None, 2)]
+    assert_same(events.live_count_table(spark, output).read(), expected)
+
+
+@pytest.mark.parametrize("table", ["/seen", ""])
+def test_a_replayed_batch_neither_loses_nor_repeats_a_count(spark, deliver, deliver_and_stop, output, table):
+    deliver(events.keep_pass_counts, [passed(1, 0)])
+    deliver_and_stop(events.keep_pass_counts, [passed(2, 0), passed(3, 0, team="Blue")], output + table)
+    deliver(events.keep_pass_counts, [])
+    expected = [("1", "Ana", "Bea", "Red", 2), ("1", "Ana", "Bea", "Blue", 1)]
+    assert_same(events.live_count_table(spark, output).read(), expected)
+
+
 def test_late_passes_still_count_in_their_window(spark, deliver, output):
     deliver(events.keep_team_windows, [passed(1, 900), passed(2, 0, received=1500)])
     watching = deliver(events.keep_team_windows, [passed(3, 899.9, received=1500.1, outcome={})], interval="1 second")
