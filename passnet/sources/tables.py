stream_pass_receipts: rewrite insert-only tables less often

Symptom: 3.9 million of the 26.9 million rows read went into copying the tables of touches and pairs; stream_pass_counts copied its stored passes likewise.
Evidence: A table is rewritten whole once it has grown by half, which clears out replaced rows. These tables never replace a row, so the rewrites wrote back all 1,741,604 touches and 429,895 pairs.
Fix: Fold such tables only when they pass the existing limit on folders. A large batch is still laid out by ranges of matches at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1643 -> 1004 s, shuffle 4.64 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 5.59 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 201 -> 164 MB; at 6 GB of input CPU 5628 -> 4226 s, shuffle 28.52 -> 20.46 GB, spill 0.00 -> 0.00 GB, read 43.90 -> 35.59 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 470 -> 505 MB; with hot keys, at 1 GB of input CPU 1439 -> 1053 s, shuffle 4.64 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 5.59 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 201 -> 164 MB.

@@ -215,6 +215,16 @@ class Table:
         return _Part(posixpath.basename(folder.path), sizes["rows"], sizes["bytes"] or 0)
 
 
+class InsertOnlyTable(Table):
+    """A table whose rows are never replaced. Folding drops none of them, so it waits until there are many folders."""
+
+    def _fold(self, schema: StructType, parts: list[_Part]) -> list[_Part]:
+        *older, newest = parts
+        if len(older) > _FOLD_FOLDERS:
+            return super()._fold(schema, parts)
+        return [*older, *super()._fold(schema, [newest])]
+
+
 def _with_columns_of(schema: StructType | str, rows: DataFrame) -> DataFrame:
     """``rows`` with the columns of ``schema`` first; those that it lacks are null."""
     return empty_frame(rows.sparkSession, schema).unionByName(rows, allowMissingColumns=True)

@@ -19,7 +19,7 @@ from passnet.operators.passes import completed_passes
 from passnet.operators.skew import join_summary
 from passnet.schemas import FACT_KEY, PASS_COUNTS
 from passnet.scratch import materialize, scratch_scope
-from passnet.sources.tables import Table
+from passnet.sources.tables import InsertOnlyTable, Table
 from passnet.streaming.runner import run_stream
 
 _SIDE = ("match_id", "team")
@@ -171,7 +171,7 @@ def keep_pass_receipts(
 
 def _set_table(spark: SparkSession, folder: str, schema: str) -> Table:
     """A table in which the whole row is the key."""
-    return Table(spark, folder, schema, tuple(StructType.fromDDL(schema).names), unique=False)
+    return InsertOnlyTable(spark, folder, schema, tuple(StructType.fromDDL(schema).names), unique=False)
 
 
 def _remember(seen: Table, arrived: DataFrame, along: str | None = None) -> DataFrame:

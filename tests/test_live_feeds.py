@@ -211,6 +211,15 @@ def test_a_replayed_batch_neither_loses_nor_repeats_a_pair(spark, deliver, deliv
     assert_same(events.read_receipts(spark, output), [("1", 1, 10, "Bea"), ("1", 2, 20, "Bea")])
 
 
+def test_touches_and_pairs_are_rewritten_only_once_their_folders_are_many(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLD_FOLDERS", 2)
+    stores = [Table(spark, path, "match_id STRING", ("match_id",)) for path in (f"{output}/seen", output)]
+    for number, folders in enumerate((1, 2, 3, 1)):
+        deliver(events.keep_pass_receipts, [passed(number, 100 * number), received(10 + number, 100 * number + 1)])
+        assert [len(store.current_folders()) for store in stores] == [folders, folders]
+    assert_same(events.read_receipts(spark, output), [("1", number, 10 + number, "Bea") for number in range(4)])
+
+
 def two_days():
     next_day = [row | {"source_file": "live/2.json"} for row in (passed(2, 86_400), received(20, 86_401))]
     return [passed(1, 28), received(10, 31), *next_day] * 2
